@@ -1,0 +1,17 @@
+"""Ridge regression on the days of one ticker."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def ridge_terms(block: np.ndarray, penalty: float) -> dict[str, np.ndarray]:
+    """Fit on the training rows, and give every row its prediction and each feature's term in it.
+
+    The block's columns are: 1 for a training row, the target, then features that are centred on the training rows.
+    """
+    trains, target, features = block[:, 0] == 1, block[:, 1], block[:, 2:]
+    known, intercept = features[trains], target[trains].mean()
+    normal_matrix = known.T @ known + penalty * np.eye(features.shape[1])
+    terms = features * np.linalg.solve(normal_matrix, known.T @ (target[trains] - intercept))
+    return {"predicted_close": intercept + terms.sum(axis=1), "terms": terms}

@@ -1,0 +1,29 @@
+"""Looking into folders on whatever file system the cluster uses."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the Spark job that wrote a folder finished."""
+    return exists(spark, f"{folder}/_SUCCESS")
