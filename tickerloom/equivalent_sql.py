@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what a job returns with its default options. The tests hold the jobs to it.
 
 Each statement is a file `sql/<name>.sql` beside the jobs, over views named like the input tables. It may select from
-other statements, which it lists in a line `-- uses: <name>, <name>`.
+other statements, which it lists in lines like `-- uses: <name>, <name>`.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ def names() -> list[str]:
 
 def _parts(text: str) -> list[str]:
     """The statements that a text uses, directly or not, each after those that it uses itself."""
-    used = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
-    direct = used[1].split(", ") if used else []
+    direct = [name for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE) for name in line.split(", ")]
     return list(dict.fromkeys(part for name in direct for part in (*_parts(_texts()[name]), name)))
 
 

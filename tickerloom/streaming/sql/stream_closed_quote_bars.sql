@@ -1,0 +1,3 @@
+-- uses: real_ticks, stream_quote_bars
+SELECT * FROM stream_quote_bars
+WHERE epoch(window_start) + 300 <= (SELECT epoch(max(quoted_at)) - 600 FROM real_ticks WHERE NOT is_late)
