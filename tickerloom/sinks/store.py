@@ -32,15 +32,9 @@ class Store:
         """An unused subfolder of `name`. Later ones sort after earlier ones."""
         return f"{self.path(name)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    def table(
-        self,
-        name: str,
-        keys: Sequence[str] = (),
-        schema: StructType | str | None = None,
-        clustered_by: str | None = None,
-    ) -> Table:
-        """The table of that name, written or not."""
-        return Table(self.spark, self.path(name), keys, schema, clustered_by)
+    def table(self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None, **layout) -> Table:
+        """The table of that name, written or not. See `Table` for the arguments."""
+        return Table(self.spark, self.path(name), keys, schema, **layout)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the current content of a result table, and return them as stored."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,36 +21,44 @@ from tickerloom.operators.keyed import CHANGED, apply_batch, keep_latest
 from tickerloom.runtime import cached, checkpointed, small_frame
 from tickerloom.sinks import folders
 
-VERSION_NAME = re.compile(r"(\d{10})-(full|changes)-(.+)")
+VERSION_NAME = re.compile(r"(\d{10})-from-(\d+)-(.+)")
+# So many versions of like size are folded into one, which keeps a stream's table at a few dozen folders to read.
+FOLD_VERSIONS = 16
 
 
 class Version(NamedTuple):
-    """One subfolder: either the whole table at the time, or changes to it."""
+    """One subfolder. It stands for all versions from `first` to its own `number`."""
 
     number: int
-    is_full: bool
+    first: int
     label: str
     path: str
 
+    @property
+    def span(self) -> int:
+        return self.number - self.first + 1
 
+
+@dataclass
 class Table:
     """The table in the folder `path`. With `keys` it has one row per key; without, it only grows.
 
     `schema` is needed only to read a table that was never written. `clustered_by` names a column, typically a day,
     that is equal in all rows of a key and close together in a batch. Files are sorted by it, so that looking up a
-    batch skips nearly all of them.
+    batch skips nearly all of them. `insert_only` promises that no key is written twice, which spares the merge.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        schema: StructType | str | None = None,
-        clustered_by: str | None = None,
-    ):
-        self.spark, self.path, self.keys, self.clustered_by = spark, path, list(keys), clustered_by
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    spark: SparkSession
+    path: str
+    keys: Sequence[str] = ()
+    schema: StructType | str | None = None
+    clustered_by: str | None = None
+    insert_only: bool = False
+
+    def __post_init__(self) -> None:
+        self.keys = list(self.keys)
+        if isinstance(self.schema, str):
+            self.schema = StructType.fromDDL(self.schema)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -57,17 +66,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not show in the result."""
-        live = self._live_versions()
-        if not live:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return small_frame(self.spark, [], self.schema)
-        if len(live) == 1 or not self.keys:
-            return self._scan(live)
-        number = F.regexp_extract("_metadata.file_path", r"/(\d{10})-[^/]+/[^/]+$", 1).cast("bigint")
-        changes = self._scan(live[1:]).withColumn("_version", number)
-        unchanged = self._scan(live[:1]).join(changes.select(*self.keys), self.keys, "left_anti")
-        return keep_latest(changes, self.keys, "_version").drop("_version").unionByName(unchanged)
+        return self._merge(self.live_versions())
 
     def lookup(self, batch: DataFrame) -> DataFrame:
         """The stored rows that have the keys of a cached or stored batch.
@@ -75,36 +74,37 @@ class Table:
         Measuring the batch first also tells Spark its size. If it is small, the table is filtered where it lies and
         not shuffled.
         """
-        if not self.exists():
-            return self.read()
-        stored = self.read()
+        live = self.live_versions()
+        if not live:
+            return self._scan()
+        near = F.lit(True)
         if self.clustered_by:
             low, high = batch.agg(F.min(self.clustered_by), F.max(self.clustered_by)).first()
-            stored = stored.where(F.col(self.clustered_by).between(low, high))
+            near = F.col(self.clustered_by).between(low, high)
         else:
             batch.count()
-        return stored.join(batch.select(*self.keys), self.keys, "left_semi").select(*stored.columns)
+        wanted = batch.select(*self.keys)
+        return self._merge(live, lambda rows: rows.where(near).join(wanted, self.keys, "left_semi"))
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, which replace the stored rows of the same key, and return them as written.
 
         A `label` makes the write happen at most once: repeating it returns what it wrote the first time.
         """
-        return self.written(label) or self._add_version(rows, "changes", label)
+        written = self._written(label) or self._add_version(rows, label)
+        self._fold_small_versions()
+        return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._add_version(rows, "full", None)
+        return self._add_version(rows, first=1)
 
     def insert_new(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write those of the rows, unique by key, whose key is not stored yet, and return them."""
-        if earlier := self.written(label):
-            return earlier
-        if not self.exists():
-            return self._add_version(rows, "changes", label)
+        if self._written(label) or not self.exists():
+            return self.write(rows, label)
         with cached(rows):
-            unseen = rows.join(self.lookup(rows).select(*self.keys), self.keys, "left_anti")
-            return self._add_version(unseen.select(*rows.columns), "changes", label)
+            return self.write(rows.join(self.lookup(rows).select(*self.keys), self.keys, "left_anti"), label)
 
     def upsert(self, batch: DataFrame, sets: Mapping[str, Column] | None = None) -> DataFrame:
         """Merge a batch field by field, as `apply_batch` describes, and return its keys with their outcome.
@@ -116,42 +116,60 @@ class Table:
         self.write(applied.where(F.col("outcome").isin(*CHANGED)).drop("outcome"))
         return applied.select(*self.keys, "outcome")
 
-    def compact(self) -> DataFrame:
-        """Fold all changes into one full version, so that reading needs no merge. Older subfolders go out of use."""
-        return self.replace(self.read())
-
-    def written(self, label: str | None) -> DataFrame | None:
-        """The rows of the finished write with that label, if there was one."""
-        for version in self._versions() if label else ():
-            if version.label == label and folders.is_complete(self.spark, version.path):
-                return self._scan([version])
-        return None
+    def live_versions(self) -> list[Version]:
+        """The subfolders that make up the table, oldest first. All others may be deleted while no job uses it."""
+        live: list[Version] = []
+        for version in reversed(self._versions()):
+            if (not live or version.number < live[0].first) and folders.is_complete(self.spark, version.path):
+                live.insert(0, version)
+        return live
 
     def _versions(self) -> list[Version]:
         names = filter(None, map(VERSION_NAME.fullmatch, folders.entries(self.spark, self.path)))
-        return [Version(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}") for name in names]
+        return [Version(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names]
 
-    def _live_versions(self) -> list[Version]:
-        """The finished versions from the last full one on."""
-        live = []
-        for version in reversed(self._versions()):
-            if folders.is_complete(self.spark, version.path):
-                live.append(version)
-                if version.is_full:
-                    break
-        return live[::-1]
+    def _written(self, label: str | None) -> DataFrame | None:
+        for version in self._versions() if label else ():
+            if version.label == label and folders.is_complete(self.spark, version.path):
+                return self._scan(version.path)
+        return None
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*(version.path for version in versions))
+    def _scan(self, *paths: str) -> DataFrame:
+        if paths:
+            return (self.spark.read if self.schema is None else self.spark.read.schema(self.schema)).parquet(*paths)
+        if self.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return small_frame(self.spark, [], self.schema)
+
+    def _merge(
+        self, versions: Sequence[Version], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The latest row per key. The oldest version, usually by far the largest, is only filtered by the others."""
+        paths = [version.path for version in versions]
+        if len(paths) < 2 or self.insert_only or not self.keys:
+            rows = self._scan(*paths)
+            return narrow(rows).select(*rows.columns)
+        oldest = self._scan(paths[0])
+        number = F.regexp_extract("_metadata.file_path", r"/(\d{10})-[^/]+/[^/]+$", 1).cast("bigint")
+        changes = narrow(self._scan(*paths[1:]).withColumn("_version", number))
+        unchanged = narrow(oldest).join(changes.select(*self.keys), self.keys, "left_anti")
+        latest = keep_latest(changes, self.keys, "_version").drop("_version")
+        return unchanged.unionByName(latest).select(*oldest.columns)
 
-    def _add_version(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _add_version(self, rows: DataFrame, label: str | None = None, first: int | None = None) -> DataFrame:
         number = max((version.number for version in self._versions()), default=0) + 1
-        path = f"{self.path}/{number:010d}-{kind}-{label or uuid.uuid4().hex}"
+        path = f"{self.path}/{number:010d}-from-{first or number}-{label or uuid.uuid4().hex}"
         if self.schema is None:
             self.schema = rows.schema
         rows = rows.select(*self.schema.names)
         (rows.sortWithinPartitions(self.clustered_by) if self.clustered_by else rows).write.parquet(path)
         if not folders.is_complete(self.spark, path):
             raise RuntimeError(f"{path} has no _SUCCESS marker; the output committer must be set to write one")
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self._scan(path)
+
+    def _fold_small_versions(self) -> None:
+        """Fold versions of like size, never the oldest, so that a row is rewritten only a few times in its life."""
+        while len(recent := self.live_versions()[1:][-FOLD_VERSIONS:]) == FOLD_VERSIONS:
+            if recent[0].span >= FOLD_VERSIONS * recent[-1].span:
+                return
+            self._add_version(self._merge(recent), first=recent[0].first)

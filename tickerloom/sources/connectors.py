@@ -50,9 +50,8 @@ def as_store_documents(collections: dict[str, DataFrame]) -> DataFrame:
     return numbered.select("doc_id", "collection_name", "doc_json")
 
 
-def read_mongodb(spark: SparkSession, uri: str, database: str, collections: Sequence[str]) -> DataFrame:
-    """Collections of a MongoDB database as rows of the table store_documents."""
-    options = {"connection.uri": uri, "database": database}
+def read_mongodb(spark: SparkSession, database: str, collections: Sequence[str]) -> DataFrame:
+    """Collections of the MongoDB server that the session is set up for, as rows of the table store_documents."""
     return as_store_documents(
-        {name: spark.read.format("mongodb").options(**options, collection=name).load() for name in collections}
+        {name: spark.read.load(format="mongodb", database=database, collection=name) for name in collections}
     )

@@ -19,10 +19,10 @@ FILE_SUFFIX = "_stock_data.csv"
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `TICKER_stock_data.csv` under a folder as rows of the table price_files; newer files get higher ids."""
+    """The files `TICKER_stock_data.csv` anywhere under a folder, with their path, name, time and text."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{FILE_SUFFIX}", recursiveFileLookup=True)
     return reader.load(folder).select(
-        F.unix_micros("modificationTime").alias("file_id"),
+        "path",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("csv_text"),

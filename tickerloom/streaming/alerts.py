@@ -78,7 +78,7 @@ def stream_volume_alerts(
         .where(is_real_tick() & F.col("volume").isNotNull() & ~F.col("is_late"))
         .select("tick_id", "symbol", "quoted_at", "volume", period_number("quoted_at", PERIOD_SECONDS).alias("period"))
     )
-    seen = store.table("inbox/volume_alerts", ["tick_id"], ticks.schema, clustered_by="period")
+    seen = store.table("inbox/volume_alerts", ["tick_id"], ticks.schema, clustered_by="period", insert_only=True)
     counts = store.table("volume_alert_periods")
     alerts = store.table("volume_alerts", ["tick_id"], ALERT_SCHEMA)
 

@@ -54,4 +54,4 @@ def subject(field: Column | str = "ticker") -> Column:
 
 def inbox(store: Store, name: str, messages: DataFrame) -> Table:
     """The table of the messages that a job has taken in, one row for each however often it was delivered."""
-    return store.table(name, MESSAGE_KEY, messages.schema, clustered_by="sent_date")
+    return store.table(name, MESSAGE_KEY, messages.schema, clustered_by="sent_date", insert_only=True)

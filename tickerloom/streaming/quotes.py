@@ -56,7 +56,7 @@ def stream_quote_dedup(
         "is_late",
         "quote_date",
     )
-    table = store.table("live_quotes", ["tick_id"], quotes.schema, clustered_by="quote_date")
+    table = store.table("live_quotes", ["tick_id"], quotes.schema, clustered_by="quote_date", insert_only=True)
     consume(quotes, once_each(table), store, "live_quotes", schedule)
     return table.read().drop("quote_date")
 
@@ -114,7 +114,7 @@ def stream_quote_bars(
         parts = _one_tick_bars(fresh)
         bars.write(_combine_bars(bars.lookup(parts).unionByName(parts)), label)
 
-    seen = store.table("inbox/quote_bars", ["tick_id"], ticks.schema, clustered_by="quote_date")
+    seen = store.table("inbox/quote_bars", ["tick_id"], ticks.schema, clustered_by="quote_date", insert_only=True)
     consume(ticks, once_each(seen, update_bars), store, "quote_bars", schedule)
     return bars.read().where("ticks > 0").drop("late_ticks", "quote_date", "first_tick", "last_tick")
 
