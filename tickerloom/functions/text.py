@@ -52,9 +52,9 @@ def match_template(name: Column, templates: Sequence[str]) -> Column:
     for priority, template in enumerate(templates, start=1):
         prefix, suffix = template.split("{}")
         length = F.length(name) - (len(prefix) + len(suffix))
-        found = F.struct(F.lit(priority).alias("priority"), F.substring(name, len(prefix) + 1, length).alias("value"))
+        found = F.struct(F.lit(priority), F.substring(name, len(prefix) + 1, length))
         matches.append(F.when(name.startswith(prefix) & name.endswith(suffix) & (length > 0), found))
-    return F.coalesce(*matches)
+    return F.coalesce(*matches).cast("struct<priority: int, value: string>")
 
 
 def tweet_key(tweet_id: Column, author_id: Column, created_at: Column) -> Column:

@@ -41,22 +41,24 @@ def _with_blocked_emas(
     rows: DataFrame, value: str, spans: Sequence[int], block_rows: int, by: Sequence[str], order: str
 ) -> DataFrame:
     in_block = Window.partitionBy(*by, "_ema_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*by).orderBy("_ema_block", "_row").rowsBetween(Window.unboundedPreceding, -1)
-    step, start = F.col("_row") % block_rows, F.col("_start")
-    above_start, ends_block = F.col(value) - start, step == block_rows - 1
+    so_far = Window.partitionBy(*by).orderBy("_ema_block", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    step = F.col("_row") % block_rows
+    first, least, greatest = (aggregate(value).over(so_far) for aggregate in (F.first, F.min, F.max))
 
-    decays, restarted, continued = {}, {}, []
+    decays, own_parts, averages = {}, {}, []
     for span in spans:
-        rate, decay, local = ema_rate(span), F.col(f"_decay_{span}"), F.col(f"_local_{span}")
+        rate, decay, own = ema_rate(span), F.col(f"_decay_{span}"), F.col(f"_own_{span}")
         decays[f"_decay_{span}"] = F.pow(1 - rate, step + 1)
-        restarted[f"_local_{span}"] = start + decay * rate * F.sum(above_start / decay).over(in_block)
-        inherited = F.last(F.when(ends_block, local), ignorenulls=True).over(earlier)
-        continued.append((local + decay * (F.coalesce(inherited, start) - start)).alias(f"ema_{span}"))
+        own_parts[f"_own_{span}"] = decay * rate * F.sum(F.col(value) / decay).over(in_block)
+        inherited = F.last(F.when(step == block_rows - 1, own), ignorenulls=True).over(earlier)
+        average = own + decay * F.coalesce(inherited, first)
+        # An average lies between its values. Enforcing that keeps rounding noise out of a flat series.
+        averages.append(F.least(F.greatest(average, least), greatest).alias(f"ema_{span}"))
 
     return (
         rows.withColumn("_row", F.row_number().over(Window.partitionBy(*by).orderBy(order)) - 1)
-        .withColumn("_ema_block", F.col("_row") - step)
-        .withColumns({"_start": F.first(value).over(in_block), **decays})
-        .withColumns(restarted)
-        .select(*rows.columns, *continued)
+        .withColumns({"_ema_block": F.col("_row") - step, **decays})
+        .withColumns(own_parts)
+        .select(*rows.columns, *averages)
     )
