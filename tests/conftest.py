@@ -14,8 +14,12 @@ from tickerloom.session import build_session
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session far from UTC, so that any dependence on the time zone shows."""
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g")
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Auckland"}
+    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+    settings = {
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -66,9 +66,10 @@ def daily_bars() -> list[dict]:
 
 def price_files() -> list[dict]:
     history = "".join(f"{day(i)},1,2,0.5,{close:.2f},{1000 + i}.9\r\n" for i, close in enumerate(random_walk(20, 5)))
+    corrections = f"{day(1)}, 7.5, N/A\n\n{day(1)}, 8.5, -\n{day(2)}, 0, 1\n{day(80)}, 9, 1"
     files = [
         price_file("WALK", f"date,1. open,2. high,3. low,4. close,5. volume\r\n{history}"),
-        price_file("walk", f"Date, Close, Open\n{day(1)}, 7.5, N/A\n\n{day(1)}, 8.5, -\n{day(2)}, 0, 1\n{day(80)}, 9, 1"),
+        price_file("walk", f"Date, Close, Open\n{corrections}"),
         price_file("NEW", f"close,volume,date\n3,NaN,{day(0)}\n4,1,2024-02-30\n5,1\nclose,volume,date\n6,1,{day(1)},x"),
         price_file("NEW", "Date,Open,High,Low,Close,Adj Close,Volume"),
         price_file("GONE", '{"Note": "Too many calls."}'),
@@ -166,7 +167,10 @@ def store_documents() -> list[dict]:
         ("walk_stock", {"date": "2024-01-12", "close": 9}),
         ("stock_data_up.b_stock", {"Date": "2024-01-12T00:30:00", "close": -1}),
         ("stock_data.", "[1]"),
-        ("reddit_data", {"ticker": " ", "symbol": " walk ", "created_utc": "last week", "date": "2024-01-03", "body": ""}),
+        (
+            "reddit_data",
+            {"ticker": " ", "symbol": " walk ", "created_utc": "last week", "date": "2024-01-03", "body": ""},
+        ),
         ("reddit_data", {"created_utc": 1704240000, "title": "no ticker"}),
         ("Walk_reddit", {"timestamp": "2024-01-03T10:00:00Z", "selftext": 5, "text": "not good", "title": None}),
         ("reddit_data.walk", {"title": "no time"}),
@@ -185,7 +189,8 @@ def posts(count: int) -> list[dict]:
         rows.append(
             {"ticker": "walk" if i % 10 == 9 else "WALK", "created_at": moment, "published_at": moment}
             | {"tweet_id": None if i % 4 == 0 else 9007199254740993 + i % 30, "author_id": None if i % 8 == 0 else "7"}
-            | {"permalink": link, "url": link, "subreddit": None if i % 9 == 0 else "board", "author": "", "score": i - 9}
+            | {"permalink": link, "url": link, "subreddit": None if i % 9 == 0 else "board"}
+            | {"author": "", "score": i - 9}
             | {"tweet_text": TEXTS[i % 8], "selftext": TEXTS[i % 8], "title": TEXTS[i % 5], "description": TEXTS[i % 3]}
             | {"sentiment_polarity": polarity, "sentiment_subjectivity": None if i % 3 else 0.5}
         )

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, bar_rows, day, expected, frame, numbered, random_walk, run_sql, tuples
-from tickerloom.kernels.neighbours import nearest_neighbours
+from tickerloom.kernels.neighbours import nearest_neighbours, neighbour_radius
 from tickerloom.kernels.outliers import isolation_scores, two_means
 from tickerloom.operators.anomalies import PRICE_FEATURES
 from tickerloom.operators.neighbours import neighbour_radii
@@ -46,6 +46,11 @@ def test_nearest_neighbours_are_exact_and_ties_go_to_the_earlier_point(size):
     np.testing.assert_allclose(found, np.take_along_axis(distances, wanted, axis=1))
 
 
+def test_a_blocks_radii_are_exact_even_far_from_the_origin():
+    points = np.random.default_rng(2).normal(1e6, 1, (300, 6))
+    np.testing.assert_allclose(neighbour_radius(points, 20)["radius"], true_radii(points, 20), rtol=1e-12)
+
+
 def test_identical_points_are_neither_isolated_nor_split():
     points = np.zeros((300, 6))
     np.testing.assert_allclose(isolation_scores(points, 100, 256, 42)["anomaly_score"], 0.5)
@@ -59,7 +64,7 @@ def test_every_price_method_finds_a_planted_crash(spark, tables, out_dir, method
     closes[-1], volumes[-1] = 40.0, 50_000
     data_dir = tables(daily_bars=numbered("bar_id", bar_rows("A", closes, volumes)))
     anomalies.anomaly_scan_report(spark, data_dir, out_dir=out_dir, detectors=["price"], price_method=method)
-    highest = frame(Store(spark, out_dir).table("anomalies/price").read(), "anomaly_score").iloc[-1]
+    highest = frame(Store(spark, out_dir).read("anomalies/price"), "anomaly_score").iloc[-1]
     assert (highest.trade_date, highest.is_anomaly) == (day(299), True)
 
 
@@ -106,7 +111,7 @@ def test_the_scan_report_totals_the_series_it_writes(spark, data_dir, out_dir):
     report = frame(anomalies.anomaly_scan_report(spark, data_dir, out_dir=out_dir), "ticker").set_index("ticker")
     sentiment = expected(data_dir, "sentiment_anomalies").to_pandas()
     series = {
-        "price": frame(Store(spark, out_dir).table("anomalies/price").read(), *KEY),
+        "price": frame(Store(spark, out_dir).read("anomalies/price"), *KEY),
         "volume": expected(data_dir, "volume_anomalies").to_pandas(),
         "twitter": sentiment[sentiment.platform == "twitter"],
         "reddit": sentiment[sentiment.platform == "reddit"],
@@ -119,8 +124,9 @@ def test_the_scan_report_totals_the_series_it_writes(spark, data_dir, out_dir):
 
 
 def test_a_market_without_posts_still_gets_its_price_detectors(spark, tables):
-    report = anomalies.anomaly_scan_report(spark, tables(daily_bars=numbered("bar_id", bar_rows("A", random_walk(30, 1)))))
-    assert tuples(report, "price_checked", "volume_checked", "twitter_checked", "correlation_checked") == [(26, 11, 0, 10)]
+    data_dir = tables(daily_bars=numbered("bar_id", bar_rows("A", random_walk(30, 1))))
+    checked = (f"{name}_checked" for name in ("price", "volume", "twitter", "correlation"))
+    assert tuples(anomalies.anomaly_scan_report(spark, data_dir), *checked) == [(26, 11, 0, 10)]
 
 
 @pytest.mark.parametrize("choice", [{"detectors": ["volume", "mood"]}, {"detectors": []}, {"price_method": "knn"}])

@@ -2,24 +2,19 @@
 
 import json
 import math
-import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_market
-from tests.support import NOON, assert_same_rows, day, expected, run_sql, tuples
+from tests.support import NOON, assert_same_rows, day, expected, numbered, run_sql, tuples
 from tickerloom.plans import feeds, prices
 from tickerloom.plans.full_ingest import StepsFailed, full_ingest_run
-from tickerloom.plans.landing import land_price_files
 from tickerloom.plans.publishing import publish_market_messages
-from tickerloom.runtime import small_frame
 from tickerloom.sinks.messages import read_outbox
 from tickerloom.sinks.store import Store
-from tickerloom.sources import connectors, documents
-from tickerloom.sources.market import MarketData
 from tickerloom.streaming.runner import CATCH_UP, consume
 
 
@@ -34,7 +29,7 @@ def rows_on_disk(store, name):
 
 def test_bad_lines_and_files_are_set_aside_with_their_reason(spark, odd_dir, store):
     prices.price_file_load(spark, odd_dir, out_dir=store.root)
-    assert tuples(store.table("rejected_price_lines").read(), "file_id", "line_no", "reason") == [
+    assert tuples(store.read("rejected_price_lines"), "file_id", "line_no", "reason") == [
         (2, 5, "bad_close"),
         (3, 3, "bad_date"),
         (3, 4, "wrong_cell_count"),
@@ -65,9 +60,9 @@ def test_the_indicator_job_stores_nothing_if_the_export_fails(spark, odd_dir, st
 
 def test_merging_the_same_bars_again_changes_no_value(spark, odd_dir, store):
     first = prices.bar_store_upsert(spark, odd_dir, out_dir=store.root)
-    assert tuples(store.table("upsert_reports/bars").read()) == [("NEW", 1, 0, 1), ("WALK", 1, 20, 21)]
+    assert tuples(store.read("upsert_reports/bars")) == [("NEW", 1, 0, 1), ("WALK", 1, 20, 21)]
     second = prices.bar_store_upsert(spark, odd_dir, out_dir=store.root)
-    assert tuples(store.table("upsert_reports/bars").read()) == [("NEW", 0, 0, 1), ("WALK", 0, 0, 21)]
+    assert tuples(store.read("upsert_reports/bars")) == [("NEW", 0, 0, 1), ("WALK", 0, 0, 21)]
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
 
 
@@ -82,8 +77,8 @@ def test_merging_the_same_bars_again_changes_no_value(spark, odd_dir, store):
 )
 def test_a_feed_counts_its_answers_and_adds_nothing_when_run_again(spark, odd_dir, store, job, feed, answers):
     first = job(spark, odd_dir, out_dir=store.root)
-    assert dict(tuples(store.table(f"response_reports/{feed.name}").read(), "state", "responses")) == answers
-    reported = store.table(f"upsert_reports/{feed.name}").read().agg(F.sum("inserted")).first()[0]
+    assert dict(tuples(store.read(f"response_reports/{feed.name}"), "state", "responses")) == answers
+    reported = store.read(f"upsert_reports/{feed.name}").agg(F.sum("inserted")).first()[0]
     assert reported == first.where("outcome = 'inserted'").count()
 
     size = rows_on_disk(store, feed.table)
@@ -94,7 +89,7 @@ def test_a_feed_counts_its_answers_and_adds_nothing_when_run_again(spark, odd_di
 
 def test_quotes_are_published_where_a_stream_can_read_them(spark, odd_dir, store):
     feeds.quote_ingest(spark, odd_dir, out_dir=store.root)
-    counts = dict(tuples(store.table("response_reports/quote").read(), "state", "responses"))
+    counts = dict(tuples(store.read("response_reports/quote"), "state", "responses"))
     assert counts == {"ok": 2, "unreadable": 2, "empty": 1}
     received = store.table("received")
     consume(read_outbox(store), received.write, store, "received", CATCH_UP)
@@ -132,7 +127,7 @@ def test_published_messages_decode_to_their_source_rows(spark, odd_dir, store):
                     assert body[name] == (pytest.approx(value) if math.isfinite(value) else None)
                 else:
                     assert body[name] == value
-    delivered = store.table("delivery_report").read().agg(F.sum("delivered"), F.sum("failed")).first()
+    delivered = store.read("delivery_report").agg(F.sum("delivered"), F.sum("failed")).first()
     assert tuple(delivered) == (len(messages), 0)
 
 
@@ -140,7 +135,7 @@ def test_messages_that_no_broker_would_take_are_reported_as_failed(spark, tables
     tweets = [{"doc_id": 1, "ticker": "A B"}, {"doc_id": 2, "ticker": "A"}]
     tweets.append({"doc_id": 3, "ticker": "A", "tweet_text": "x" * 2_000_000})
     publish_market_messages(spark, tables(tweets=tweets), out_dir=store.root)
-    assert tuples(store.table("delivery_report").read()) == [("twitter_sentiment_a", 1, 1), ("twitter_sentiment_a b", 0, 1)]
+    assert tuples(store.read("delivery_report")) == [("twitter_sentiment_a", 1, 1), ("twitter_sentiment_a b", 0, 1)]
 
 
 def test_a_full_run_stores_nothing_for_unloaded_tickers_and_signals_failure(spark, odd_dir, store):
@@ -150,8 +145,8 @@ def test_a_full_run_stores_nothing_for_unloaded_tickers_and_signals_failure(spar
     with pytest.raises(StepsFailed, match="'load': 2"):
         full_ingest_run(spark, odd_dir, out_dir=store.root, raise_on_failure=True)
     assert [rows_on_disk(store, name) for name in names] == sizes
-    assert store.table("run_log").read().select("started_at").distinct().count() == 2
-    assert store.table("reddit_posts").read().where("ticker = 'GONE'").isEmpty()
+    assert store.read("run_log").select("started_at").distinct().count() == 2
+    assert store.read("reddit_posts").where("ticker = 'GONE'").isEmpty()
     assert prices.stock_table(store).read().where("ema_10 IS NOT NULL").count() == 22
 
 
@@ -167,28 +162,10 @@ def test_a_broken_or_skipped_source_stops_no_other(spark, tables):
     }
 
 
-def test_price_files_are_landed_once_per_version(spark, tmp_path):
-    source, data_dir = tmp_path / "raw" / "june", str(tmp_path / "input")
-    source.mkdir(parents=True)
-    (source / "notes.txt").write_text("not a price file")
-    file = source / "abc_stock_data.csv"
-    for close, modified, landed in [(1, 1000, [(1,)]), (1, 1000, []), (2, 2000, [(2,)])]:
-        file.write_text(f"date,4. close\n{day(0)},{close}\n")
-        os.utime(file, (modified, modified))
-        assert tuples(land_price_files(spark, data_dir, source_dir=str(source.parent)), "file_id") == landed
-    assert tuples(prices.price_file_load(spark, data_dir), "ticker", "close_price") == [("ABC", 2.0)]
-
-
-def test_kafka_records_become_rows_of_the_message_log(spark, empty_dir):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = connectors.from_kafka_records(small_frame(spark, [(None, "é".encode(), "t", 1, 2, NOON)], schema))
-    assert messages.dtypes == MarketData(spark, empty_dir).table("stream_messages").dtypes
-    assert tuples(messages) == [("t", 1, 2, None, "é", NOON)]
-    pattern = connectors.kafka_options("broker.example:9092", ["twitter", "news"])["subscribePattern"]
-    assert pattern == "(twitter_sentiment_|financial_news_).*"
-
-
-def test_collections_become_documents_in_the_order_of_their_ids(spark):
-    stored = small_frame(spark, [("02", NOON, 2.0), ("01", NOON, 1.0)], "_id string, date timestamp, `4. close` double")
-    bars = documents.bars(connectors.as_store_documents({"stock_data.abc": stored}))
-    assert tuples(bars, "ticker", "trade_date", "close_price", "doc_id") == [("ABC", NOON.date(), 2.0, 2)]
+def test_an_error_notice_does_not_count_as_a_fresh_price_file(spark, tables):
+    prices_text = f"date,close\n{day(0)},1"
+    fetches = [("OLD", prices_text, 24), ("OLD", "Try again later", 0), ("FRESH", prices_text, 23.5), ("NEVER", "", 1)]
+    files = [odd_market.price_file(name, text) | {"fetched_at": NOON - timedelta(hours=h)} for name, text, h in fetches]
+    due = prices.price_fetches_due(spark, tables(price_files=numbered("file_id", files)))
+    wanted = [("FRESH", 23.5, False), ("NEVER", None, True), ("OLD", 24, True)]
+    assert tuples(due, "ticker", "age_hours", "is_due") == wanted

@@ -19,7 +19,8 @@ from tickerloom.sources.market import MarketData
 def test_vendor_columns_get_the_library_names(spark):
     names = ["Date", "Close", "close", "1. open", "Open", " Adj Close", "symbol"]
     standard = standardize_columns(spark.range(1).select(*map(F.lit, range(7))).toDF(*names))
-    assert standard.first().asDict() == {"trade_date": 0, "close_price": 2, "open_price": 3, "adj_close": 5, "ticker": 6}
+    sources = {"trade_date": 0, "close_price": 2, "open_price": 3, "adj_close": 5, "ticker": 6}
+    assert standard.first().asDict() == sources
 
 
 def test_whole_numbers_are_numeric_too(spark):

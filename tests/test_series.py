@@ -75,12 +75,12 @@ def ticks(spark, many_partitions):
 
 
 def test_running_indicators_do_not_show_where_a_series_was_cut(ticks):
-    result = frame(running_indicators(ticks, block_rows=1100), "quoted_at", "tick_id")
+    result = frame(running_indicators(ticks.union(ticks), block_rows=1100), "quoted_at", "tick_id")
     assert len(result) == ticks.count()
     for _, series in result.groupby("symbol"):
-        price = series.price
+        price, window = series.price, series.price.rolling(20)
         assert series.position.tolist() == list(range(1, len(series) + 1))
-        np.testing.assert_allclose(series.price_z, (price - price.rolling(20).mean()) / price.rolling(20).std(), atol=1e-8)
+        np.testing.assert_allclose(series.price_z, (price - window.mean()) / window.std(), atol=1e-8)
         np.testing.assert_allclose(series.ema_20, ema(price, 20), rtol=1e-12)
         np.testing.assert_allclose(series.macd_signal, ema(ema(price, 12) - ema(price, 26), 9), atol=1e-10)
 
@@ -96,13 +96,15 @@ def test_no_block_of_a_hot_symbol_outgrows_its_bound(ticks):
     assert blocks.groupBy("symbol", "block").count().agg(F.max("count")).first()[0] == 519
 
 
-def test_asof_join_carries_a_state_over_chunks_without_any(spark, ticks):
+@pytest.mark.parametrize("block_rows", [1, 2000, 100_000])
+def test_asof_join_carries_a_state_over_chunks_without_any(spark, ticks, block_rows):
     draw = np.random.default_rng(4)
     seconds = [*draw.integers(-50, 1000, 500).tolist(), *range(2000, 6000)]
     rows = [(i, draw.choice(["HOT", "HOT", "ONE", "NONE"]), NOON + timedelta(seconds=s)) for i, s in enumerate(seconds)]
     events = small_frame(spark, [*rows, (-1, "HOT", None)], "doc_id bigint, symbol string, created_at timestamp")
 
-    result = frame(asof_join(events, ticks, "symbol", ("created_at", "doc_id"), ("quoted_at", "tick_id")), "doc_id")
+    orders = ("created_at", "doc_id"), ("quoted_at", "tick_id")
+    result = frame(asof_join(events, ticks.union(ticks), "symbol", *orders, block_rows), "doc_id")
 
     left, right = frame(events.dropna(), "created_at"), frame(ticks, "quoted_at", "tick_id")
     wanted = pd.merge_asof(left, right, left_on="created_at", right_on="quoted_at", by="symbol").sort_values("doc_id")

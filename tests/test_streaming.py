@@ -23,7 +23,7 @@ from tickerloom.streaming.alerts import stream_volume_alerts
 from tickerloom.streaming.documents import document_table, stream_store_consumer
 from tickerloom.streaming.feeds import timed_multi_feed_streams
 from tickerloom.streaming.indicators import stream_indicator_refresh
-from tickerloom.streaming.quotes import WINDOW_KEY, stream_closed_quote_bars, stream_quote_bars
+from tickerloom.streaming.quotes import stream_closed_quote_bars, stream_quote_bars
 from tickerloom.streaming.records import backfill_then_stream, stream_bar_upsert
 from tickerloom.streaming.runner import Schedule
 
@@ -141,7 +141,7 @@ def test_a_corrected_bar_republishes_only_the_rows_from_its_day_on(spark, tables
 def test_late_ticks_are_counted_once(spark, tables, out_dir):
     late = tick(2, 0, 9.0, delay=601)
     assert stream_quote_bars(spark, tables(quote_ticks=[tick(1, 0, 1.0), late, late]), out_dir=out_dir).count() == 1
-    stored = Store(spark, out_dir).table("quote_bars", WINDOW_KEY).read()
+    stored = Store(spark, out_dir).read("quote_bars")
     assert tuples(stored, "ticks", "late_ticks", "high_price") == [(1, 1, 1.0)]
 
 

@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tickerloom.runtime import small_frame
@@ -40,11 +39,18 @@ def test_an_upsert_merges_field_by_field_and_writes_only_changes(spark, table, r
     table.write(rows((1, "same", 1.0), (2, "old", 2.0), (3, None, None), (4, "other", 4.0)))
     batch = rows((1, "same"), (2, None), (3, None), (5, "new"), schema="key int, a string")
     assert tuples(table.upsert(batch)) == [(1, "unchanged"), (2, "modified"), (3, "unchanged"), (5, "inserted")]
-    assert tuples(table.read()) == [(1, "same", 1.0), (2, None, 2.0), (3, None, None), (4, "other", 4.0), (5, "new", None)]
+    merged = [(1, "same", 1.0), (2, None, 2.0), (3, None, None), (4, "other", 4.0), (5, "new", None)]
+    assert tuples(table.read()) == merged
     assert {outcome for _, outcome in tuples(table.upsert(batch))} == {"unchanged"}
     assert spark.read.parquet(f"{table.path}/*").count() == 6
 
 
+def test_a_reader_need_not_know_the_key(spark, out_dir, table, rows):
+    assert tuples(table.upsert(rows((1, "old", 1.0), (2, "old", 2.0)))) == [(1, "inserted"), (2, "inserted")]
+    table.upsert(rows((2, "new", 2.0)))
+    assert tuples(Store(spark, out_dir).read("things")) == [(1, "old", 1.0), (2, "new", 2.0)]
+
+
 def test_a_labelled_write_happens_once(table, rows):
     table.write(rows((1, "stored", 0.0)))
     for attempt in ("first", "second"):
@@ -54,8 +60,9 @@ def test_a_labelled_write_happens_once(table, rows):
 
 def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, table, rows):
     table.write(rows((1, "stored", 0.0)))
+    failing = spark.range(4).selectExpr("int(id) AS key", "string(raise_error('lost')) AS a", "0d AS b")
     with pytest.raises(PySparkException):
-        table.write(spark.range(4).selectExpr("int(id) AS key", "string(raise_error('lost')) AS a", "0d AS b"), "batch-1")
+        table.write(failing, "batch-1")
     unmarked = Path(table.path) / "0000000009-from-9-batch-1"
     unmarked.mkdir()
     # Made up for the test: what a writer that died half-way might leave behind.

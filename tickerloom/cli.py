@@ -11,10 +11,15 @@ from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
 
+from pyspark.sql import DataFrame
+
+from tickerloom.functions.json_values import WRITE_OPTIONS
 from tickerloom.jobs import Job, all_jobs
 from tickerloom.models.saved import ModelError
 from tickerloom.plans.full_ingest import StepsFailed
 from tickerloom.session import build_session
+from tickerloom.sinks.mongodb import write_collection
+from tickerloom.sinks.store import CSV_OPTIONS
 from tickerloom.streaming.runner import Schedule
 
 log = logging.getLogger("tickerloom")
@@ -24,6 +29,8 @@ SCHEDULE_OPTIONS = {
     "duration": (float, "stop after so many seconds"),
     "files_per_batch": (int, "read at most so many input files in one batch"),
 }
+FILE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": WRITE_OPTIONS}
+FORMATS = (*FILE_OPTIONS, "mongodb")
 # Whatever starts a command judges it by its exit code, so failed steps have to show there.
 COMMAND_LINE_DEFAULTS = {"raise_on_failure": True}
 
@@ -70,8 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables")
         for option in _options_of(job):
             _add_option(command, option)
-        command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
-        command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="for --save")
+        command.add_argument("--save", metavar="TARGET", help="write the result to a new folder or DATABASE.COLLECTION")
+        command.add_argument("--format", default="parquet", choices=FORMATS, help="for --save")
+        command.add_argument("--keys", nargs="+", default=(), help="the columns by which to upsert into MongoDB")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
 
@@ -84,6 +92,16 @@ def _stoppable_schedule(arguments: argparse.Namespace) -> Schedule:
     return schedule
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if not arguments.save:
+        result.show(truncate=40)
+    elif arguments.format == "mongodb":
+        database, _, collection = arguments.save.partition(".")
+        write_collection(result, database, collection, arguments.keys)
+    else:
+        result.write.save(arguments.save, arguments.format, **FILE_OPTIONS[arguments.format])
+
+
 def main(command_line: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit code."""
     arguments = build_parser().parse_args(command_line)
@@ -98,8 +116,5 @@ def main(command_line: Sequence[str] | None = None) -> int:
     except (StepsFailed, ModelError, ValueError) as error:
         log.error("%s", error)
         return 1
-    if arguments.save:
-        result.write.save(arguments.save, arguments.format, header=True)
-    else:
-        result.show(truncate=40)
+    _deliver(result, arguments)
     return 0

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import exceeds, relative_change
-from tickerloom.functions.statistics import pearson
+from tickerloom.functions.numbers import exceeds, or_zero, relative_change
 from tickerloom.functions.trailing import Trailing
 
 RSI_BARS = 14
@@ -26,18 +25,12 @@ def momentum(series: Trailing, rows: int = 1) -> Column:
 
 def z_score(series: Trailing, rows: int) -> Column:
     """How many standard deviations the value lies from its window's mean; null if the window is flat or not full."""
-    return F.try_divide(series.value - series.mean(rows), series.std(rows))
+    return F.try_divide(series.value - series.mean(rows, partial=True), series.std(rows))
 
 
-def variation_pct(series: Trailing, rows: int = 20) -> Column:
-    """The moving standard deviation in percent of the moving average."""
-    return F.try_divide(series.std(rows), series.mean(rows)) * 100
-
-
-def bollinger_bands(series: Trailing, rows: int = 20, width: float = 2.0) -> dict[str, Column]:
-    """The moving average and the bands `width` standard deviations around it."""
-    middle, reach = series.mean(rows), series.std(rows) * width
-    return {"bb_lower": middle - reach, "bb_middle": middle, "bb_upper": middle + reach}
+def variation_pct(mean: Column, std: Column) -> Column:
+    """A moving standard deviation in percent of the moving average."""
+    return F.try_divide(std, mean) * 100
 
 
 def band_side(value: Column, lower: Column, upper: Column) -> Column:
@@ -54,14 +47,14 @@ def rsi(
     if it has no rises either; "null" gives null; "epsilon" assumes a very small loss, so that a chart has no holes.
     """
     gain = series.moves(lambda move: F.greatest(move, F.lit(0.0))).mean(rows)
-    loss = series.moves(lambda move: F.greatest(-move, F.lit(0.0))).mean(rows)
-    if zero_loss == "null":
-        loss = F.when(loss > 0, loss)
-    elif zero_loss == "epsilon":
+    if zero_loss == "saturate":
+        return F.try_divide(gain, series.moves(lambda move: or_zero(F.abs(move))).mean(rows, partial=True)) * 100
+    loss = series.moves(lambda move: F.greatest(-move, F.lit(0.0))).mean(rows, partial=True)
+    if zero_loss == "epsilon":
         loss = F.when(loss == 0, RSI_LEAST_LOSS).otherwise(loss)
-    elif zero_loss != "saturate":
+    elif zero_loss != "null":
         raise ValueError(f"unknown zero_loss rule {zero_loss!r}")
-    return F.try_divide(gain * 100, gain + loss)
+    return 100 - 100 / (1 + F.try_divide(gain, loss))
 
 
 def rsi_zone(value: Column) -> Column:
@@ -95,9 +88,3 @@ def macd(spans: tuple[int, int, int] = MACD_SPANS) -> dict[str, Column]:
     line = F.col(f"ema_{fast}") - F.col(f"ema_{slow}")
     signal_line = smoothed_lead(fast) - smoothed_lead(slow)
     return {"macd": line, "macd_signal": signal_line, "macd_hist": line - signal_line}
-
-
-def rolling_correlation(x: str, y: str, order: WindowSpec, rows: int) -> Column:
-    """The correlation over the last `rows` rows; null unless all pairs are complete and both sides vary."""
-    frame = order.rowsBetween(1 - rows, 0)
-    return F.when(F.count(F.col(x) + F.col(y)).over(frame) == rows, pearson(x, y, frame))

@@ -17,12 +17,14 @@ def varies(value: Column | str, frame: WindowSpec | None = None) -> Column:
     return _over(F.max(value), frame) - _over(F.min(value), frame) >= TOLERANCE
 
 
-def pearson(x: Column | str, y: Column | str, frame: WindowSpec | None = None) -> Column:
-    """The correlation of complete pairs over a group or a window frame; null unless both sides vary."""
-    # The built-in `corr` raises in ANSI mode when one side is constant.
-    spread = _over(F.stddev_pop(x), frame) * _over(F.stddev_pop(y), frame)
-    correlation = F.try_divide(_over(F.covar_pop(x, y), frame), spread)
-    return F.when(varies(x, frame) & varies(y, frame), clamp(correlation, -1.0, 1.0))
+def deviation(value: Column | str, frame: WindowSpec | None = None) -> Column:
+    """The population standard deviation over a group or a window frame; null unless the values vary."""
+    return F.when(varies(value, frame), _over(F.stddev_pop(value), frame))
+
+
+def pearson(covariance: Column, x_deviation: Column, y_deviation: Column) -> Column:
+    """The correlation from its population moments. The built-in `corr` raises in ANSI mode if a side is constant."""
+    return clamp(F.try_divide(covariance, x_deviation * y_deviation), -1.0, 1.0)
 
 
 def error_measures(actual: str, predicted: str) -> list[Column]:

@@ -3,6 +3,8 @@
 Indicators are written once against `Trailing`. Stored history supplies it through window frames, and a forecast
 through an array that grows by one predicted close per step, so that a model is scored on the very features it was
 trained on.
+
+Spark computes a window aggregate once for every mention of it. One that is needed several times belongs in a column.
 """
 
 from __future__ import annotations

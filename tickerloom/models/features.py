@@ -20,6 +20,7 @@ from tickerloom.operators.indicators import high_low_spread
 from tickerloom.operators.macro import ANALYSED_SERIES
 from tickerloom.operators.posts import per_day, polarity
 from tickerloom.operators.splits import time_split
+from tickerloom.runtime import spread
 
 LABEL = "target"
 LAGS = range(1, 6)
@@ -152,7 +153,7 @@ def with_momentum_features(bars: DataFrame) -> DataFrame:
     volume = WindowSeries("traded_volume")
     columns = _momentum_columns(WindowSeries("close_price"))
     columns |= {"volume_change": momentum(volume), "volume_ma_5": volume.mean(5)}
-    return with_emas(bars.withColumns(columns), "close_price", MOMENTUM_EMA_SPANS).withColumns(macd())
+    return with_emas(spread(bars, "ticker").withColumns(columns), "close_price", MOMENTUM_EMA_SPANS).withColumns(macd())
 
 
 ALL_SOURCES = FeatureSet(

@@ -7,28 +7,43 @@ is a stage of its pipeline, which makes it impossible to score with another scal
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.models.features import LABEL, FeatureSet
 from tickerloom.operators.columns import BAR_KEY
 from tickerloom.operators.splits import SEED
-from tickerloom.runtime import cached, concurrently, shared_folder
+from tickerloom.runtime import checkpointed, concurrently
+
+TreeEnsemble = RandomForestRegressionModel | GBTRegressionModel
 
 PREDICTION = "predicted_close"
 
 # Some features are exact sums of others. A penalty this small leaves the fit as it is but makes its solution unique.
 VANISHING_PENALTY = 1e-8
 
+# A forest takes a few heavy passes. Boosting takes hundreds of light ones, in which the cost of a task counts.
+LEAST_FOREST_TASK_ROWS = 1024
+LEAST_BOOSTING_TASK_ROWS = 8192
+MOST_TASK_ROWS = 1_000_000
+# Every boosting task carries the lineage of all trees since the last checkpoint.
+TREES_PER_CHECKPOINT = 4
+
 
 class Regressor(Protocol):
     """A kind of model with its settings."""
@@ -37,48 +52,62 @@ class Regressor(Protocol):
         """Fit the label from the features."""
 
 
-def _fit_trees(trees: Estimator, train: DataFrame, features: FeatureSet) -> PipelineModel:
-    """Fit trees on amounts relative to the row's price level.
+def _laid_out(vectors: DataFrame, label: str, least_task_rows: int) -> DataFrame:
+    """Checkpoint the samples in partitions and an order that depend only on their content.
 
-    Trees cannot carry what they learn at one price over to another, nor predict a price that they have not seen.
-    Relative amounts are alike for a ticker at 3 and one at 300.
+    Spark's trees draw their random numbers per partition and row, so this is what makes a seed reproducible. Tasks
+    grow with the data, in size as in number, until they have `MOST_TASK_ROWS`.
     """
-    level = features.price_level
-    relative = {name: f"relative_{name}" for name in features.in_money if name != level}
-    ratios = ", ".join(f"try_divide({name}, {level}) AS {ratio}" for name, ratio in relative.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {ratios} FROM __THIS__"),
-        VectorAssembler(inputCols=[relative.get(name, name) for name in features.names], outputCol="features"),
-        trees.setLabelCol("move").setPredictionCol("predicted_move"),
-        SQLTransformer(statement=f"SELECT *, {level} * (1 + predicted_move) AS {PREDICTION} FROM __THIS__"),
-    ]
-    return Pipeline(stages=stages).fit(train.withColumn("move", F.try_divide(LABEL, level) - 1))
+    rows = vectors.count()
+    partitions = max(1, math.ceil(math.sqrt(rows / least_task_rows)), rows // MOST_TASK_ROWS)
+    ordered = vectors.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    return checkpointed(ordered.select("features", F.col(label).alias("label")))
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A random forest."""
+class Trees(ABC):
+    """An ensemble of regression trees."""
 
     trees: int = 100
     depth: int = 5
 
-    def estimator(self) -> RandomForestRegressor:
-        """The bare estimator, for a vector column `features`."""
-        return RandomForestRegressor(numTrees=self.trees, maxDepth=self.depth, seed=SEED)
+    @abstractmethod
+    def grow(self, vectors: DataFrame, label: str) -> TreeEnsemble:
+        """Fit the bare trees on daily rows with the vector column `features`."""
 
     def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
-        return _fit_trees(self.estimator(), train, features)
+        """Fit on amounts relative to the row's price level.
+
+        Trees cannot carry what they learn at one price over to another, nor predict a price that they have not seen.
+        Relative amounts are alike for a ticker at 3 and one at 300.
+        """
+        level = features.price_level
+        relative = {name: f"relative_{name}" for name in features.in_money if name != level}
+        ratios = ", ".join(f"try_divide({name}, {level}) AS {ratio}" for name, ratio in relative.items())
+        to_vectors = [
+            SQLTransformer(statement=f"SELECT *, {ratios} FROM __THIS__"),
+            VectorAssembler(inputCols=[relative.get(name, name) for name in features.names], outputCol="features"),
+        ]
+        vectors = PipelineModel(to_vectors).transform(train).withColumn("move", F.try_divide(LABEL, level) - 1)
+        to_price = SQLTransformer(statement=f"SELECT *, {level} * (1 + prediction) AS {PREDICTION} FROM __THIS__")
+        return PipelineModel([*to_vectors, self.grow(vectors, "move"), to_price])
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Gradient-boosted trees with squared error."""
+class Forest(Trees):
+    """A random forest."""
 
-    trees: int = 100
-    depth: int = 5
+    def grow(self, vectors: DataFrame, label: str) -> RandomForestRegressionModel:
+        forest = RandomForestRegressor(numTrees=self.trees, maxDepth=self.depth, seed=SEED, cacheNodeIds=True)
+        return forest.fit(_laid_out(vectors, label, LEAST_FOREST_TASK_ROWS))
 
-    def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
-        return _fit_trees(GBTRegressor(maxIter=self.trees, maxDepth=self.depth, seed=SEED), train, features)
+
+class BoostedTrees(Trees):
+    """Gradient-boosted trees with squared error."""
+
+    def grow(self, vectors: DataFrame, label: str) -> GBTRegressionModel:
+        boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, seed=SEED)
+        boosting.setCheckpointInterval(TREES_PER_CHECKPOINT)
+        return boosting.fit(_laid_out(vectors, label, LEAST_BOOSTING_TASK_ROWS))
 
 
 @dataclass(frozen=True)
@@ -112,32 +141,12 @@ class Ridge:
         return Linear(max(self.penalty * scale, VANISHING_PENALTY)).fit(train, features)
 
 
-def _training_partitions(rows: int) -> int:
-    """Trees take hundreds of passes, so small data wants few tasks; large data wants about a million rows in each."""
-    return max(1, math.ceil(math.sqrt(rows / 4096)), rows // 1_000_000)
-
-
-@contextmanager
-def laid_out_for_training(samples: DataFrame, rows: int) -> Iterator[DataFrame]:
-    """Cache the `rows` samples in an order that depends only on their content.
-
-    Spark's trees draw their random numbers per partition and row, so this is what makes a seed reproducible.
-    Boosting cuts its growing lineage in the shared checkpoint folder.
-    """
-    shared_folder(samples.sparkSession)
-    with cached(samples.repartition(_training_partitions(rows), *BAR_KEY).sortWithinPartitions(*BAR_KEY)) as train:
-        train.count()
-        yield train
-
-
 def fit_all(train: DataFrame, features: FeatureSet, regressors: Mapping[str, Regressor]) -> dict[str, PipelineModel]:
     """Fit the regressors side by side on rows that are cheap to read; without rows there are no models."""
-    rows = train.count()
-    if not rows:
+    if train.isEmpty():
         return {}
-    with laid_out_for_training(train.select(*BAR_KEY, *features.names, LABEL), rows) as ready:
-        fits = [partial(regressor.fit, ready, features) for regressor in regressors.values()]
-        return dict(zip(regressors, concurrently(train.sparkSession, fits), strict=True))
+    fits = [partial(regressor.fit, train, features) for regressor in regressors.values()]
+    return dict(zip(regressors, concurrently(train.sparkSession, fits), strict=True))
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

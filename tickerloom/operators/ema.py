@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,52 +12,62 @@ from tickerloom.functions.indicators import ema_rate
 
 # A weight this small is fourteen orders of magnitude below what a double can register.
 VANISHING_WEIGHT = 1e-30
+# A block may be this many times as long as an average's memory. The weights in it then stay far from overflowing.
+LONGEST_BLOCK = 6
 
 
 def memory_rows(span: int) -> int:
-    """After how many rows an average has forgotten a value. A power of four, so that similar spans share it."""
+    """After how many rows an average has forgotten a value."""
     if span < 2:
         raise ValueError("an exponential average needs a span of at least 2")
-    rows = math.log(VANISHING_WEIGHT) / math.log(1 - ema_rate(span))
-    return 4 ** math.ceil(math.log(rows, 4))
+    return math.ceil(math.log(VANISHING_WEIGHT) / math.log(1 - ema_rate(span)))
 
 
 def with_emas(
-    rows: DataFrame, value: str, spans: Iterable[int], by: Sequence[str] = ("ticker",), order: str = "trade_date"
+    rows: DataFrame,
+    value: str,
+    spans: Iterable[int],
+    by: Sequence[str] = ("ticker",),
+    order: Sequence[str] = ("trade_date",),
 ) -> DataFrame:
     """Add `ema_<span>` for each span: it starts at a series' first value and moves 2/(span+1) towards each next one.
 
     `value` must not be null. The recurrence unrolls into a running sum of values weighted by growing powers. Those
-    would overflow on a long series, so the sum restarts in blocks of `memory_rows`, and each block inherits the level
-    at which the block before it ended. All steps share one shuffle by `by`.
+    would overflow on a long series, so the sum restarts in blocks of at least `memory_rows`, and each block inherits
+    the level at which the block before it ended. All steps share one shuffle by `by`, and similar spans one sort.
     """
-    for block_rows, similar_spans in groupby(sorted(set(spans)), key=memory_rows):
-        rows = _with_blocked_emas(rows, value, list(similar_spans), block_rows, by, order)
+    remaining = sorted(set(spans), reverse=True)
+    while remaining:
+        block_rows = memory_rows(remaining[0])
+        similar = [span for span in remaining if block_rows <= LONGEST_BLOCK * memory_rows(span)]
+        rows, remaining = _with_blocked_emas(rows, value, similar, block_rows, by, order), remaining[len(similar) :]
     return rows
 
 
 def _with_blocked_emas(
-    rows: DataFrame, value: str, spans: Sequence[int], block_rows: int, by: Sequence[str], order: str
+    rows: DataFrame, value: str, spans: Sequence[int], block_rows: int, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     in_block = Window.partitionBy(*by, "_ema_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     so_far = Window.partitionBy(*by).orderBy("_ema_block", "_row").rowsBetween(Window.unboundedPreceding, 0)
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     step = F.col("_row") % block_rows
-    first, least, greatest = (aggregate(value).over(so_far) for aggregate in (F.first, F.min, F.max))
 
+    carried = {"_first": F.first(value), "_least": F.min(value), "_greatest": F.max(value)}
+    carried = {name: aggregate.over(so_far) for name, aggregate in carried.items()}
     decays, own_parts, averages = {}, {}, []
     for span in spans:
         rate, decay, own = ema_rate(span), F.col(f"_decay_{span}"), F.col(f"_own_{span}")
         decays[f"_decay_{span}"] = F.pow(1 - rate, step + 1)
         own_parts[f"_own_{span}"] = decay * rate * F.sum(F.col(value) / decay).over(in_block)
-        inherited = F.last(F.when(step == block_rows - 1, own), ignorenulls=True).over(earlier)
-        average = own + decay * F.coalesce(inherited, first)
+        carried[f"_inherited_{span}"] = F.last(F.when(step == block_rows - 1, own), ignorenulls=True).over(earlier)
+        average = own + decay * F.coalesce(f"_inherited_{span}", "_first")
         # An average lies between its values. Enforcing that keeps rounding noise out of a flat series.
-        averages.append(F.least(F.greatest(average, least), greatest).alias(f"ema_{span}"))
+        averages.append(F.least(F.greatest(average, "_least"), "_greatest").alias(f"ema_{span}"))
 
     return (
-        rows.withColumn("_row", F.row_number().over(Window.partitionBy(*by).orderBy(order)) - 1)
+        rows.withColumn("_row", F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1)
         .withColumns({"_ema_block": F.col("_row") - step, **decays})
         .withColumns(own_parts)
+        .withColumns(carried)
         .select(*rows.columns, *averages)
     )

@@ -10,14 +10,18 @@ from tickerloom.operators.fill import fill_gaps
 from tickerloom.operators.joins import Lookup
 from tickerloom.operators.posts import PLATFORMS, per_day, polarity_by_platform
 from tickerloom.operators.sentiment import score_fields
+from tickerloom.runtime import spread
 
 SENTIMENT_COLUMNS = {platform: f"{platform}_sentiment" for platform in PLATFORMS}
 TEXT_SCORES = {"title_sentiment": "title", "selftext_sentiment": "post_text"}
 
 
 def attach_daily(bars: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per ticker and day. Days without a bar are not used."""
-    return bars.join(daily, list(BAR_KEY), "left")
+    """Add the columns of a table with one row per ticker and day. Days without a bar are not used.
+
+    The result is laid out by ticker for the windows that follow.
+    """
+    return spread(bars.join(daily, list(BAR_KEY), "left"), "ticker")
 
 
 def with_platform_sentiment(bars: DataFrame, posts: DataFrame) -> DataFrame:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.indicators import MACD_SPANS, bollinger_bands, macd, momentum, rsi, variation_pct
+from tickerloom.functions.indicators import MACD_SPANS, macd, momentum, rsi, variation_pct
 from tickerloom.functions.trailing import WindowSeries
-from tickerloom.operators.columns import named
 from tickerloom.operators.ema import with_emas
+from tickerloom.runtime import spread
 
 DAILY_INDICATORS = ("sma_10", "ema_10", "daily_return", "volatility_10", "rsi_14")
+CHART_INDICATORS = (
+    *("ma5", "ma20", "bb_upper", "bb_lower", "volatility_pct", "change_pct", "rsi"),
+    *("macd", "macd_signal", "macd_hist"),
+)
 
 
 def with_daily_indicators(bars: DataFrame) -> DataFrame:
@@ -22,27 +26,27 @@ def with_daily_indicators(bars: DataFrame) -> DataFrame:
         "volatility_10": WindowSeries(momentum(close)).std(10),
         "rsi_14": rsi(close),
     }
-    return with_emas(bars.withColumns(indicators), "close_price", [10]).select(*bars.columns, *DAILY_INDICATORS)
+    smoothed = with_emas(spread(bars, "ticker").withColumns(indicators), "close_price", [10])
+    return smoothed.select(*bars.columns, *DAILY_INDICATORS)
+
+
+def with_bollinger_bands(bars: DataFrame, rows: int = 20, width: float = 2.0) -> DataFrame:
+    """Add bb_middle, the moving average, and bb_lower and bb_upper, which lie `width` times bb_std away from it."""
+    close, middle, reach = WindowSeries("close_price"), F.col("bb_middle"), F.col("bb_std") * width
+    moments = spread(bars, "ticker").withColumns({"bb_middle": close.mean(rows), "bb_std": close.std(rows)})
+    return moments.withColumns({"bb_lower": middle - reach, "bb_upper": middle + reach})
 
 
 def with_chart_indicators(bars: DataFrame) -> DataFrame:
     """Add what a technical chart shows: moving averages, Bollinger bands, volatility, RSI and MACD."""
     close = WindowSeries("close_price")
-    bands = bollinger_bands(close)
-    indicators = {
-        "ma5": close.mean(5),
-        "ma20": bands["bb_middle"],
-        "bb_upper": bands["bb_upper"],
-        "bb_lower": bands["bb_lower"],
-        "volatility_pct": variation_pct(close),
-        "change_pct": momentum(close) * 100,
-        "rsi": rsi(close, zero_loss="epsilon"),
-    }
-    smoothed = with_emas(bars.withColumns(indicators), "close_price", MACD_SPANS)
-    return smoothed.select(*bars.columns, *indicators, *named(macd()))
+    windowed = {"ma5": close.mean(5), "change_pct": momentum(close) * 100, "rsi": rsi(close, zero_loss="epsilon")}
+    derived = {"ma20": F.col("bb_middle"), "volatility_pct": variation_pct(F.col("bb_middle"), F.col("bb_std"))}
+    smoothed = with_emas(with_bollinger_bands(bars).withColumns(windowed), "close_price", MACD_SPANS)
+    return smoothed.withColumns(derived | macd()).select(*bars.columns, *CHART_INDICATORS)
 
 
 def high_low_spread() -> dict[str, Column]:
     """A bar's range, as such and in percent of its close."""
-    spread = F.col("high_price") - F.col("low_price")
-    return {"hl_spread": spread, "hl_spread_pct": F.try_divide(spread, "close_price") * 100}
+    extent = F.col("high_price") - F.col("low_price")
+    return {"hl_spread": extent, "hl_spread_pct": F.try_divide(extent, "close_price") * 100}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,29 +21,35 @@ class Lookup:
     """A narrow table with one row per key, whose size has been checked."""
 
     rows: DataFrame
-    is_small: bool
+    size: int
+    broadcast_rows: int = BROADCAST_ROWS
 
     @classmethod
     def of(cls, rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Lookup:
         """A lookup of rows that are cheap to read again."""
-        return cls(rows, rows.count() <= broadcast_rows)
+        return cls(rows, rows.count(), broadcast_rows)
 
     @classmethod
     def computed(cls, rows: DataFrame) -> Lookup:
         """A lookup of rows that are costly to compute, and are therefore computed once."""
         return cls.of(checkpointed(rows))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the lookup may be broadcast."""
+        return self.size <= self.broadcast_rows
+
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The lookup after a filter or projection, which cannot make it larger."""
-        return Lookup(narrow(self.rows), self.is_small)
+        return replace(self, rows=narrow(self.rows))
 
-    def attach_to(self, rows: DataFrame, key: str) -> DataFrame:
+    def attach_to(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Left-join the lookup to `rows`: by broadcast if it is small, else salted, so that no key fills one task."""
         if self.is_small:
-            return rows.join(F.broadcast(self.rows), key, "left")
+            return rows.join(F.broadcast(self.rows), list(keys), "left")
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

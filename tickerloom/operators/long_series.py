@@ -1,7 +1,8 @@
-"""Ordered work on series that are too long for one task, such as all ticks of a busy symbol.
+"""Ordered work on series of any length, such as all ticks of a busy symbol.
 
-Nothing here partitions by the series' key alone. A range shuffle cuts the ordered rows into chunks of even size,
-whatever their spread over keys and time, and one summary row per chunk carries counts and values across the cuts.
+Series are counted first. A short one takes a single shuffle and a plain window. A long one is never grouped by its key
+alone: a range shuffle cuts its ordered rows into chunks of even size, whatever their spread over time, and one summary
+row per chunk carries counts and values across the cuts.
 """
 
 from __future__ import annotations
@@ -11,18 +12,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import union_all
-from tickerloom.runtime import checkpointed
+from tickerloom.operators.joins import Lookup, union_all
+from tickerloom.runtime import checkpointed, shuffle_partitions, spread
 
 BLOCK_ROWS = 65_536
 
 
+def _by_length(rows: DataFrame, by: str, block_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the series that fit into one block, and those of the longer ones if there are any."""
+    long = Lookup.computed(rows.groupBy(by).agg(F.count("*").alias("_length")).where(F.col("_length") > block_rows))
+    if not long.size:
+        return rows, None
+    marked = long.attach_to(rows, by)
+    return tuple(marked.where(f"_length IS {state}").select(*rows.columns) for state in ("NULL", "NOT NULL"))
+
+
 def _in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into chunks, adding `_chunk` and `_serial`, which counts up by one inside a chunk.
 
     Spark samples the cuts anew for every execution, so the chunks are checkpointed before anything relies on them.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
     marks = {"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     return checkpointed(ordered.withColumns(marks))
 
@@ -32,8 +42,9 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     chunks = _in_chunks(rows, [*by, *order])
     sizes = chunks.groupBy(*by, "_chunk").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     last_position = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_chunk"))
-    shifts = sizes.select(*by, "_chunk", (last_position - F.col("_last")).alias("_shift"))
-    return chunks.join(shifts, [*by, "_chunk"]).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    shifts = Lookup.computed(sizes.select(*by, "_chunk", (last_position - F.col("_last")).alias("_shift")))
+    position = F.col("_serial") + F.col("_shift")
+    return shifts.attach_to(chunks, *by, "_chunk").select(*rows.columns, position.alias(name))
 
 
 def in_blocks(rows: DataFrame, position: str, context_rows: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -46,28 +57,53 @@ def in_blocks(rows: DataFrame, position: str, context_rows: int, block_rows: int
 
 def along_series(
     rows: DataFrame,
-    by: Sequence[str],
+    by: str,
     order: Sequence[str],
     context_rows: int,
-    compute: Callable[[DataFrame, Sequence[str], str], DataFrame],
+    compute: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Run a window computation that looks at most `context_rows` rows back, in blocks of bounded size.
 
-    `compute(rows, partition_columns, order_column)` adds its columns. The result is the one it would give over each
-    whole series, with the column `position` added.
+    `compute(rows, partition_columns, order_columns)` adds its columns. The result is the one it would give over each
+    whole series, with the column `position` added. Identical rows count once, and `order` must break all other ties.
     """
-    blocks = in_blocks(with_position(rows, by, order, "position"), "position", context_rows, block_rows)
-    return compute(blocks, [*by, "block"], "position").where(~F.col("is_context")).drop("block", "is_context")
+    short, long = _by_length(rows, by, block_rows)
+    position = F.row_number().over(Window.partitionBy(by).orderBy(*order)).cast("bigint")
+    whole = compute(spread(short, by).distinct().withColumn("position", position), [by], order)
+    if long is None:
+        return whole
+    blocks = in_blocks(with_position(long.distinct(), [by], order, "position"), "position", context_rows, block_rows)
+    pieces = compute(spread(blocks, by, "block"), [by, "block"], ["position"])
+    return whole.unionByName(pieces.where(~F.col("is_context")).drop("block", "is_context"))
+
+
+def _carry_across_chunks(timeline: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
+    """Give every row of long timelines the last `_state`. Each chunk starts with a row that holds the one before it."""
+    chunks = _in_chunks(timeline, [by, *order]).drop(*order)
+    last_state = F.last("_state", ignorenulls=True)
+    earlier_chunks = Window.partitionBy(by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy(by, "_chunk").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    inherited = (
+        chunks.groupBy(by, "_chunk")
+        .agg(F.max_by("_state", F.when(F.col("_state").isNotNull(), F.col("_serial"))).alias("_state"))
+        .select(by, "_chunk", F.lit(-1).alias("_serial"), last_state.over(earlier_chunks).alias("_state"))
+    )
+    return union_all([chunks, inherited]).withColumn("_state", last_state.over(in_chunk))
 
 
 def asof_join(
-    events: DataFrame, states: DataFrame, by: str, event_order: tuple[str, str], state_order: tuple[str, str]
+    events: DataFrame,
+    states: DataFrame,
+    by: str,
+    event_order: tuple[str, str],
+    state_order: tuple[str, str],
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Give every event the columns of its key's last state at or before its time, or nulls if there is none.
 
-    Each order is a time column and a unique id that breaks ties. Both sides are sorted into one timeline along which
-    the last state is carried, so no pairs are formed. An event without a time gets no state.
+    Each order is a time column and an id that breaks ties; states may have identical copies. Both sides are sorted
+    into one timeline along which the last state is carried, so no pairs are formed. An event without a time gets none.
     """
 
     def on_timeline(rows: DataFrame, side: int, order: tuple[str, str], name: str) -> DataFrame:
@@ -77,21 +113,11 @@ def asof_join(
 
     timed_states = states.where(F.col(state_order[0]).isNotNull())
     sides = [on_timeline(timed_states, 0, state_order, "_state"), on_timeline(events, 1, event_order, "_event")]
-    timeline = _in_chunks(union_all(sides), [by, "_time", "_side", "_id"])
-
-    is_event = F.col("_side") == 1
-    last_state = F.last("_state", ignorenulls=True)
-    earlier_chunks = Window.partitionBy(by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    in_chunk = Window.partitionBy(by, "_chunk").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    inherited = (
-        timeline.groupBy(by, "_chunk")
-        .agg(F.max_by("_state", F.when(~is_event, F.col("_serial"))).alias("_state"))
-        .select(by, "_chunk", last_state.over(earlier_chunks).alias("_inherited"))
-    )
-    return (
-        timeline.withColumn("_state", last_state.over(in_chunk))
-        .where(is_event)
-        .join(inherited, [by, "_chunk"])
-        .withColumn("_state", F.coalesce("_state", "_inherited"))
-        .select(by, "_event.*", "_state.*")
-    )
+    short, long = _by_length(union_all(sides), by, block_rows)
+
+    order = ["_time", "_side", "_id"]
+    so_far = Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = [short.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))]
+    if long is not None:
+        carried.append(_carry_across_chunks(long.distinct(), by, order))
+    return union_all(carried).where(F.col("_event").isNotNull()).select(by, "_event.*", "_state.*")

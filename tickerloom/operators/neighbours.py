@@ -13,8 +13,8 @@ from tickerloom.operators.long_series import in_blocks, with_position
 from tickerloom.operators.numeric import apply_to_groups
 from tickerloom.runtime import checkpointed, spread
 
-SEARCH_BLOCK_ROWS = 2048
-CURVES = 2
+SEARCH_BLOCK_ROWS = 1024
+CURVES = 3
 # How far each curve's grid is moved against the one before, in standard deviations.
 CURVE_SHIFT = 0.37
 

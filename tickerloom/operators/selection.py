@@ -8,12 +8,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import as_column
+
 
 def is_among(ticker: Column | str, tickers: Sequence[str] | None) -> Column:
-    """Whether a ticker is one of the given ones, in any case; always true if `tickers` is None."""
+    """Whether a ticker is one of the given ones, as given or in upper or lower case; true if `tickers` is None.
+
+    The spellings are listed, and the column is left as it is, so that the filter reaches the Parquet scan.
+    """
+    if tickers is None:
+        return F.lit(True)
     if isinstance(tickers, str):
         raise TypeError("tickers must be a list of names, not one string")
-    return F.lit(True) if tickers is None else F.upper(ticker).isin([name.strip().upper() for name in tickers])
+    spellings = {spelling for name in map(str.strip, tickers) for spelling in (name, name.upper(), name.lower())}
+    return as_column(ticker).isin(sorted(spellings))
 
 
 def for_tickers(rows: DataFrame, tickers: Sequence[str] | None, ticker: Column | str = "ticker") -> DataFrame:

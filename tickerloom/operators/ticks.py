@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import MACD_SPANS, macd, momentum, z_score
 from tickerloom.functions.numbers import is_price, or_zero
+from tickerloom.functions.times import utc_day
 from tickerloom.functions.trailing import WindowSeries
 from tickerloom.operators.ema import memory_rows, with_emas
 from tickerloom.operators.long_series import BLOCK_ROWS, along_series
@@ -25,12 +26,12 @@ def is_real_tick() -> Column:
 
 
 def real_ticks(quotes: DataFrame, columns: Sequence[str] = TICK_COLUMNS) -> DataFrame:
-    """The real quotes, each once. Redelivered rows are identical, and collapse before the shuffle."""
-    return quotes.where(is_real_tick()).select(*columns).distinct()
+    """The real quotes. A redelivered one stays as an identical row, which the operators here count once."""
+    return quotes.where(is_real_tick()).select(*columns)
 
 
 def bar_measures() -> list[Column]:
-    """The aggregates that turn a group of ticks into a bar."""
+    """The aggregates that turn a group of distinct ticks into a bar."""
     order = F.struct(*TICK_ORDER)
     return [
         F.min_by("price", order).alias("open_price"),
@@ -42,32 +43,41 @@ def bar_measures() -> list[Column]:
     ]
 
 
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """One bar per symbol and UTC day."""
+    return ticks.distinct().groupBy("symbol", utc_day("quoted_at").alias("trade_date")).agg(*bar_measures())
+
+
+def _series(value: str, by: Sequence[str], order: Sequence[str]) -> WindowSeries:
+    return WindowSeries(value, Window.partitionBy(*by).orderBy(*order))
+
+
 def running_indicators(ticks: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add position, sma_20, price_z, ema_20 and the MACD along each symbol's whole series."""
     spans = (WINDOW_TICKS, *MACD_SPANS)
 
-    def compute(blocks: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-        price = WindowSeries("price", Window.partitionBy(*by).orderBy(order))
-        windowed = blocks.withColumns({"sma_20": price.mean(WINDOW_TICKS), "price_z": z_score(price, WINDOW_TICKS)})
-        return with_emas(windowed, "price", spans, by, order).withColumns(macd())
+    def compute(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        price = _series("price", by, order)
+        windowed = rows.withColumns({"sma_20": price.mean(WINDOW_TICKS), "_std": price.std(WINDOW_TICKS, partial=True)})
+        scored = windowed.withColumn("price_z", F.try_divide(price.value - F.col("sma_20"), "_std")).drop("_std")
+        return with_emas(scored, "price", spans, by, order).withColumns(macd())
 
-    return along_series(ticks, ["symbol"], TICK_ORDER, memory_rows(max(spans)), compute, block_rows)
+    return along_series(ticks, "symbol", TICK_ORDER, memory_rows(max(spans)), compute, block_rows)
 
 
 def with_volume_z(ticks: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add `volume_z`, the z-score of a tick's volume among its symbol's last ticks."""
 
-    def compute(blocks: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-        volume = WindowSeries("volume", Window.partitionBy(*by).orderBy(order))
-        return blocks.withColumn("volume_z", z_score(volume, WINDOW_TICKS))
+    def compute(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        return rows.withColumn("volume_z", z_score(_series("volume", by, order), WINDOW_TICKS))
 
-    return along_series(ticks, ["symbol"], TICK_ORDER, WINDOW_TICKS - 1, compute, block_rows)
+    return along_series(ticks, "symbol", TICK_ORDER, WINDOW_TICKS - 1, compute, block_rows)
 
 
 def price_moves(ticks: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The `move` of every tick but a symbol's first: the size of its relative change from the tick before."""
 
-    def compute(blocks: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-        return blocks.withColumn("move", F.abs(momentum(WindowSeries("price", Window.partitionBy(*by).orderBy(order)))))
+    def compute(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        return rows.withColumn("move", F.abs(momentum(_series("price", by, order))))
 
-    return along_series(ticks, ["symbol"], TICK_ORDER, 1, compute, block_rows).where(F.col("move").isNotNull())
+    return along_series(ticks, "symbol", TICK_ORDER, 1, compute, block_rows).where(F.col("move").isNotNull())

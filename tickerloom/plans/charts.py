@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.indicators import band_side, bollinger_bands, rsi_zone
+from tickerloom.functions.indicators import band_side, rsi_zone
 from tickerloom.functions.numbers import exceeds
-from tickerloom.functions.trailing import WindowSeries
 from tickerloom.operators.columns import BAR_KEY
-from tickerloom.operators.indicators import with_chart_indicators
+from tickerloom.operators.indicators import with_bollinger_bands, with_chart_indicators
 from tickerloom.operators.keyed import keep_latest
 from tickerloom.operators.trend import history_and_trend, trend_summary
 from tickerloom.plans.datasets import prices_with_text_sentiment
@@ -38,9 +37,9 @@ def technical_chart_series(
 
 def bollinger_band_breaches(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:
     """List the days on which a close lies above or below its Bollinger band."""
-    bars = MarketData(spark, data_dir, tickers).bars(["close_price"])
-    side = band_side(F.col("close_price"), F.col("bb_lower"), F.col("bb_upper"))
-    return bars.withColumns(bollinger_bands(WindowSeries("close_price"))).withColumn("side", side).dropna(subset="side")
+    bands = with_bollinger_bands(MarketData(spark, data_dir, tickers).bars(["close_price"]))
+    side = band_side(F.col("close_price"), F.col("bb_lower"), F.col("bb_upper")).alias("side")
+    return bands.select(*BAR_KEY, "close_price", "bb_lower", "bb_middle", "bb_upper", side).dropna(subset="side")
 
 
 def _with_signals(series: DataFrame) -> DataFrame:

@@ -23,7 +23,12 @@ def merged_sources(data: MarketData, bars: DataFrame | None = None) -> DataFrame
 
 def prices_with_text_sentiment(data: MarketData) -> DataFrame:
     """Whole bars with the sentiment of the day's forum texts."""
-    return with_text_sentiment(data.bars(BAR_VALUES), data.posts("reddit"), data.lexicon)
+    return with_text_sentiment(data.bars(BAR_VALUES), data.posts("reddit", for_scoring=True), data.lexicon)
+
+
+def text_sentiment_bars(data: MarketData) -> DataFrame:
+    """All bars with the features of the model on prices and scored forum text."""
+    return features.text_sentiment_table(prices_with_text_sentiment(data))
 
 
 def next_close_bars(data: MarketData) -> DataFrame:

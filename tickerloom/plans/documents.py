@@ -13,7 +13,7 @@ from tickerloom.sources.market import MarketData
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MarketData(spark, data_dir).table("store_documents")
+    return MarketData(spark, data_dir).texts("store_documents")
 
 
 def store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_bar_collections(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:
     """Choose, for each ticker, which of its differently named bar collections to read."""
-    return for_tickers(documents.bar_collections(_documents(spark, data_dir)), tickers)
+    return for_tickers(documents.bar_collections(MarketData(spark, data_dir).table("store_documents")), tickers)
 
 
 def legacy_bars_normalize(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:

@@ -79,7 +79,9 @@ def ingest_feed(data: MarketData, store: Store, feed: Feed, answers: DataFrame)
 
     def fetched_records() -> DataFrame:
         records = checkpointed(feed.fetched(decoded))
-        return with_sentiment(records, feed.keys, join_texts(" ", *feed.texts), data.lexicon) if feed.texts else records
+        if not feed.texts:
+            return records
+        return checkpointed(with_sentiment(records, feed.keys, join_texts(" ", *feed.texts), data.lexicon))
 
     preparations = [
         fetched_records,

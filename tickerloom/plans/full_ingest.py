@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import Lookup, union_all
 from tickerloom.plans.feeds import MACRO, NEWS, REDDIT, TWITTER, ingest_feed
-from tickerloom.plans.prices import export_indicators, import_stored_bars, stock_table
-from tickerloom.runtime import checkpointed, concurrently, small_frame
+from tickerloom.plans.prices import export_indicators, prepare_bar_upsert, stock_table
+from tickerloom.runtime import concurrently, small_frame
 from tickerloom.sinks.store import Store
 from tickerloom.sources.market import MarketData
-from tickerloom.sources.price_files import fetched_bars, file_ticker, named_by_header
+from tickerloom.sources.price_files import file_ticker, named_by_header
 
 log = logging.getLogger(__name__)
 
@@ -101,8 +101,7 @@ def full_ingest_run(
     run with `raise_on_failure`, which the command line sets.
     """
     data, store, started_at = MarketData(spark, data_dir, tickers), Store(spark, out_dir), datetime.now(UTC)
-    preparations = [lambda: checkpointed(fetched_bars(data.price_files())), lambda: import_stored_bars(data, store)]
-    bars = concurrently(spark, preparations)[0]
+    bars = prepare_bar_upsert(data, store)
     known = Lookup.computed(_count_bars(data, bars))
 
     skips = {"news": skip_news, "economic": skip_economic, "twitter": skip_twitter, "reddit": skip_reddit}

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickerloom.functions.numbers import parse_whole
+from tickerloom.operators.columns import named
 from tickerloom.operators.long_series import with_position
-from tickerloom.runtime import checkpointed
-from tickerloom.sinks import folders
-from tickerloom.sources.connectors import read_mongodb
+from tickerloom.plans.prices import STOCK_TABLE
+from tickerloom.runtime import checkpointed, concurrently, small_frame
+from tickerloom.sinks.store import Store
+from tickerloom.sources.connectors import read_mongodb, read_mongodb_export
 from tickerloom.sources.market import MarketData
 from tickerloom.sources.price_files import read_price_folder
+from tickerloom.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 
 
 def land_price_files(spark: SparkSession, data_dir: str, *, source_dir: str) -> DataFrame:
     """Add the new and changed files `TICKER_stock_data.csv` under a folder to price_files, and list them."""
     data, files, last_id = MarketData(spark, data_dir), read_price_folder(spark, source_dir), 0
-    if folders.exists(spark, data.path("price_files")):
+    if data.has("price_files"):
         known = data.table("price_files")
         files = files.join(known, ["file_name", "fetched_at"], "left_anti")
         last_id = known.agg(F.max("file_id")).first()[0] or 0
@@ -29,12 +35,45 @@ def land_price_files(spark: SparkSession, data_dir: str, *, source_dir: str) ->
 
 
 def land_store_documents(
-    spark: SparkSession, data_dir: str, *, database: str, collections: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_dir: str | None = None,
+    database: str | None = None,
+    collections: Sequence[str] = (),
 ) -> DataFrame:
-    """Export MongoDB collections as store_documents, and count the documents of each.
+    """Write MongoDB collections as store_documents, and count the documents of each.
 
-    The connector takes the server's address from the setting `spark.mongodb.read.connection.uri`.
+    They come from the exported files in `source_dir`, or else from the `collections` of a live `database`. The
+    connector takes the server's address from the setting `spark.mongodb.read.connection.uri`.
     """
+    if not (source_dir or (database and collections)):
+        raise ValueError("name a folder of exported collections, or a database and its collections")
     data = MarketData(spark, data_dir)
-    read_mongodb(spark, database, collections).write.parquet(data.path("store_documents"))
+    documents = read_mongodb_export(spark, source_dir) if source_dir else read_mongodb(spark, database, collections)
+    documents.write.parquet(data.path("store_documents"))
     return data.table("store_documents").groupBy("collection_name").agg(F.count("*").alias("documents"))
+
+
+def land_ingested_tables(spark: SparkSession, data_dir: str, *, source_dir: str) -> DataFrame:
+    """Write a snapshot of the bars, posts and economic series that were ingested into `source_dir`, for the analyses.
+
+    `data_dir` must not have those tables yet. Returns the number of rows in each table written.
+    """
+    data, store = MarketData(spark, data_dir), Store(spark, source_dir)
+    # Ingested rows are unique by key, so the order of their ids decides nothing.
+    added = {
+        "bar_id": F.monotonically_increasing_id(),
+        "doc_id": F.monotonically_increasing_id(),
+        "tweet_id": parse_whole(F.col("tweet_key")),
+        "stored_at": F.current_timestamp(),
+    }
+
+    def land(name: str, source: str) -> tuple[str, int]:
+        columns = {column: added.get(column, F.col(column)) for column in StructType.fromDDL(SCHEMAS[name]).names}
+        store.read(source).select(*named(columns)).write.parquet(data.path(name))
+        return name, data.table(name).count()
+
+    sources = {"daily_bars": STOCK_TABLE} | {name: name for name in OPTIONAL_TABLES}
+    steps = [partial(land, name, source) for name, source in sources.items() if store.table(source).exists()]
+    return small_frame(spark, concurrently(spark, steps), "table_name string, row_count bigint")

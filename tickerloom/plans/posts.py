@@ -20,7 +20,7 @@ SKETCH_BITS = 14
 def tweet_text_polarity(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:
     """Score every tweet for polarity and subjectivity with the word list, honouring negations and intensifiers."""
     data = MarketData(spark, data_dir, tickers)
-    return score_polarity(data.posts("twitter"), ["doc_id", "ticker"], "post_text", data.lexicon)
+    return score_polarity(data.posts("twitter", for_scoring=True), ["doc_id", "ticker"], "post_text", data.lexicon)
 
 
 def reddit_compound_sentiment(
@@ -28,7 +28,7 @@ def reddit_compound_sentiment(
 ) -> DataFrame:
     """Score the title and the text of every forum post, and give it an overall score and a category."""
     data = MarketData(spark, data_dir, tickers)
-    return score_fields(data.posts("reddit"), ["doc_id", "ticker"], TEXT_SCORES, data.lexicon, method)
+    return score_fields(data.posts("reddit", for_scoring=True), ["doc_id", "ticker"], TEXT_SCORES, data.lexicon, method)
 
 
 def posts_union_dedup(

@@ -8,16 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.times import seconds_between
 from tickerloom.operators.columns import BAR_KEY, BAR_PRICES, BAR_VALUES, null_non_finite
 from tickerloom.operators.indicators import DAILY_INDICATORS, with_daily_indicators
 from tickerloom.operators.keyed import count_outcomes, keep_latest, latest_n, with_outcomes
 from tickerloom.operators.selection import lookback_or_latest
-from tickerloom.runtime import concurrently
+from tickerloom.runtime import checkpointed, concurrently
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Table
 from tickerloom.sources.market import MarketData
-from tickerloom.sources.price_files import fetched_bars, named_by_header, rejected_lines
+from tickerloom.sources.price_files import fetch_history, fetched_bars, named_by_header, rejected_lines
 
+STOCK_TABLE = "stock_data"
 STOCK_SCHEMA = """
     ticker string, trade_date date, open_price double, high_price double, low_price double, close_price double,
     volume bigint, sma_10 double, ema_10 double, daily_return double, volatility_10 double, rsi_14 double"""
@@ -27,16 +29,24 @@ INDICATOR_COLUMNS = (*BAR_KEY, "close_price", *DAILY_INDICATORS)
 
 def stock_table(store: Store) -> Table:
     """The stored bars with their indicators."""
-    return store.table("stock_data", BAR_KEY, STOCK_SCHEMA, clustered_by="trade_date")
+    return store.table(STOCK_TABLE, BAR_KEY, STOCK_SCHEMA, clustered_by="trade_date")
 
 
-def import_stored_bars(data: MarketData, store: Store) -> None:
+def _import_stored_bars(data: MarketData, store: Store) -> None:
     """Take the last write of each day in daily_bars into the stock table. This happens once per store."""
+    if not data.has("daily_bars"):
+        return
     last_writes = keep_latest(data.table("daily_bars").drop("stored_at"), BAR_KEY, "bar_id")
     without_indicators = dict.fromkeys(DAILY_INDICATORS, F.lit(None).cast("double"))
     stock_table(store).insert_new(null_non_finite(last_writes, BAR_PRICES).withColumns(without_indicators), "import")
 
 
+def prepare_bar_upsert(data: MarketData, store: Store) -> DataFrame:
+    """Parse the price files once and return their bars, while the stock table is made ready to take them."""
+    steps = [lambda: checkpointed(fetched_bars(data.price_files())), lambda: _import_stored_bars(data, store)]
+    return concurrently(data.spark, steps)[0]
+
+
 def export_indicators(store: Store, bars: DataFrame) -> DataFrame:
     """Write bars with their indicators as CSV files, and return the rows as read from those files."""
     return store.export_csv("indicator_csv", with_daily_indicators(bars)).fillna("", "ticker")
@@ -58,6 +68,20 @@ def price_file_load(
     return concurrently(spark, writes)[0]
 
 
+def price_fetches_due(
+    spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None, max_age_hours: float = 24
+) -> DataFrame:
+    """Tell the fetcher which tickers to ask for again: those without a usable price file from the last day.
+
+    A file is usable if it has a valid line. Ages count back from the last fetch of any ticker, not from the clock.
+    """
+    data = MarketData(spark, data_dir, tickers)
+    latest = data.table("price_files").agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    age = seconds_between("last_usable_at", F.timestamp_micros(F.lit(latest))) / 3600
+    is_due = F.coalesce(age >= max_age_hours, F.lit(True))
+    return fetch_history(data.price_files()).withColumns({"age_hours": age, "is_due": is_due})
+
+
 def daily_indicator_etl(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:
@@ -80,9 +104,8 @@ def bar_store_upsert(
     A file sets only the columns that its header names. Writes `stock_data` and, per ticker, `upsert_reports/bars`.
     """
     data, store = MarketData(spark, data_dir, tickers), Store(spark, out_dir)
-    import_stored_bars(data, store)
     table = stock_table(store)
-    outcomes = table.upsert(fetched_bars(data.price_files()), named_by_header())
+    outcomes = table.upsert(prepare_bar_upsert(data, store), named_by_header())
     store.save("upsert_reports/bars", count_outcomes(outcomes, "ticker"))
     return with_outcomes(table.read().select(*BAR_KEY, *BAR_VALUES), outcomes)
 

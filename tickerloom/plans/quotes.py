@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.times import utc_day
 from tickerloom.operators.anomalies import CONTAMINATION
 from tickerloom.operators.long_series import asof_join
-from tickerloom.operators.ticks import TICK_ORDER, bar_measures, price_moves, real_ticks, running_indicators
+from tickerloom.operators.ticks import TICK_ORDER, daily_bars, price_moves, real_ticks, running_indicators
 from tickerloom.sources.market import MarketData
 
 PRICE_COLUMNS = ("tick_id", "symbol", "quoted_at", "price")
@@ -20,8 +19,7 @@ PERCENTILE_ACCURACY = 1000
 
 def quote_daily_bars(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:
     """Build daily open, high, low, close and volume bars from intraday quotes."""
-    ticks = real_ticks(MarketData(spark, data_dir, tickers).quotes())
-    return ticks.groupBy("symbol", utc_day("quoted_at").alias("trade_date")).agg(*bar_measures())
+    return daily_bars(real_ticks(MarketData(spark, data_dir, tickers).quotes()))
 
 
 def quote_running_indicators(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: valid_price_lines
+-- uses: latest_price_lines
 WITH stored AS (
     SELECT ticker, trade_date, {
         open_price: if(isfinite(open_price), open_price, NULL),
@@ -17,7 +17,7 @@ WITH stored AS (
         close_price: if('close' IN header, close_price, earlier.close_price),
         volume: if('volume' IN header, volume, earlier.volume)
     } AS later
-    FROM stored FULL JOIN valid_price_lines USING (ticker, trade_date)
+    FROM stored FULL JOIN latest_price_lines USING (ticker, trade_date)
 )
 SELECT ticker, trade_date, later.*,
     CASE WHEN earlier IS NULL THEN 'inserted' WHEN header IS NULL THEN 'untouched'

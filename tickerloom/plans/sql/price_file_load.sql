@@ -1,2 +1,2 @@
--- uses: valid_price_lines
-SELECT * EXCLUDE (header) FROM valid_price_lines
+-- uses: latest_price_lines
+SELECT * EXCLUDE (header) FROM latest_price_lines

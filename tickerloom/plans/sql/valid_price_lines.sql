@@ -1,4 +1,4 @@
--- Per ticker and day, the last valid line of the latest price file, with that file's header.
+-- Every valid line of the price files, with its file's header.
 WITH files AS (
     SELECT file_id, upper(regexp_replace(file_name, '_stock_data\.csv$', '')) AS ticker,
         regexp_split_to_array(csv_text, '\r?\n') AS lines,
@@ -20,7 +20,4 @@ WITH files AS (
     WHERE line_no > 1 AND len(cells) = len(header)
         AND regexp_full_match(cells[list_position(header, 'date')], '\d{4}-\d\d-\d\d')
 )
-SELECT * EXCLUDE (line_no)
-FROM typed
-WHERE trade_date IS NOT NULL AND close_price > 0
-QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY file_id DESC, line_no DESC) = 1
+SELECT * FROM typed WHERE trade_date IS NOT NULL AND close_price > 0

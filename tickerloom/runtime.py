@@ -64,11 +64,18 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in running]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session starts a shuffle with, and at least one per core."""
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` ahead of work that is heavy for its size, which adaptive execution would over-coalesce."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    """Shuffle ahead of work that is heavy for its size, which adaptive execution would give too few tasks.
+
+    Without `keys`, the rows are dealt out evenly.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A nested JSON object may repeat a name; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Jobs add no classes of their own, and without a class loader per session they can share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

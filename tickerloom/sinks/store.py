@@ -36,6 +36,10 @@ class Store:
         """The table of that name, written or not. See `Table` for the arguments."""
         return Table(self.spark, self.path(name), keys, schema, **layout)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table that a job has written."""
+        return Table.open(self.spark, self.path(name)).read()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the current content of a result table, and return them as stored."""
         return self.table(name).replace(rows)

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom import folders
 from tickerloom.operators.keyed import CHANGED, apply_batch, keep_latest
 from tickerloom.runtime import cached, checkpointed, small_frame
-from tickerloom.sinks import folders
 
 VERSION_NAME = re.compile(r"(\d{10})-from-(\d+)-(.+)")
 # So many versions of like size are folded into one, which keeps a stream's table at a few dozen folders to read.
@@ -60,6 +60,13 @@ class Table:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """A written table, with the keys that it was written with."""
+        table = cls(spark, path)
+        table.keys = [field.name for field in table.read().schema if field.metadata.get("is_key")]
+        return table
+
     def exists(self) -> bool:
         """Whether anything has been written."""
         return any(folders.is_complete(self.spark, version.path) for version in self._versions())
@@ -87,7 +94,7 @@ class Table:
         return self._merge(live, lambda rows: rows.where(near).join(wanted, self.keys, "left_semi"))
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows, which replace the stored rows of the same key, and return them as written.
+        """Add rows, unique by key, which replace the stored rows of the same key, and return them as written.
 
         A `label` makes the write happen at most once: repeating it returns what it wrote the first time.
         """
@@ -107,12 +114,14 @@ class Table:
             return self.write(rows.join(self.lookup(rows).select(*self.keys), self.keys, "left_anti"), label)
 
     def upsert(self, batch: DataFrame, sets: Mapping[str, Column] | None = None) -> DataFrame:
-        """Merge a batch field by field, as `apply_batch` describes, and return its keys with their outcome.
+        """Merge a stored batch field by field, as `apply_batch` describes, and return its keys with their outcome.
 
         Only inserted and modified rows are written, so repeating a batch adds nothing.
         """
-        with cached(batch):
-            applied = checkpointed(apply_batch(self.lookup(batch), batch, self.keys, sets))
+        applied = apply_batch(self.lookup(batch), batch, self.keys, sets)
+        if not self.exists():
+            return self.write(applied.drop("outcome")).select(*self.keys, F.lit("inserted").alias("outcome"))
+        applied = checkpointed(applied)
         self.write(applied.where(F.col("outcome").isin(*CHANGED)).drop("outcome"))
         return applied.select(*self.keys, "outcome")
 
@@ -153,15 +162,15 @@ class Table:
         number = F.regexp_extract("_metadata.file_path", r"/(\d{10})-[^/]+/[^/]+$", 1).cast("bigint")
         changes = narrow(self._scan(*paths[1:]).withColumn("_version", number))
         unchanged = narrow(oldest).join(changes.select(*self.keys), self.keys, "left_anti")
-        latest = keep_latest(changes, self.keys, "_version").drop("_version")
-        return unchanged.unionByName(latest).select(*oldest.columns)
+        latest = changes if len(paths) == 2 else keep_latest(changes, self.keys, "_version")
+        return unchanged.unionByName(latest.drop("_version")).select(*oldest.columns)
 
     def _add_version(self, rows: DataFrame, label: str | None = None, first: int | None = None) -> DataFrame:
         number = max((version.number for version in self._versions()), default=0) + 1
         path = f"{self.path}/{number:010d}-from-{first or number}-{label or uuid.uuid4().hex}"
         if self.schema is None:
             self.schema = rows.schema
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*(F.col(c).alias(c, metadata={"is_key": c in self.keys}) for c in self.schema.names))
         (rows.sortWithinPartitions(self.clustered_by) if self.clustered_by else rows).write.parquet(path)
         if not folders.is_complete(self.spark, path):
             raise RuntimeError(f"{path} has no _SUCCESS marker; the output committer must be set to write one")

@@ -1,4 +1,4 @@
-"""Kafka and MongoDB in the shape of the input tables. Each needs its Spark connector on the class path."""
+"""Kafka and MongoDB in the shape of the input tables. A live server needs its Spark connector on the class path."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ from tickerloom.functions.topics import PREFIXES
 from tickerloom.operators.joins import union_all
 from tickerloom.operators.long_series import with_position
 
+# How MongoDB's Extended JSON wraps typed numbers, and ids and times.
+WRAPPED_NUMBER = r'\{\s*"\$number(?:Int|Long|Double|Decimal)"\s*:\s*"(-?\d[\d.eE+-]*)"\s*\}'
+WRAPPED_TEXT = r'\{\s*"\$(?:oid|date|numberDouble)"\s*:\s*("[^"]*")\s*\}'
+
 
 def kafka_options(brokers: str, data_types: Sequence[str] = (), starting_offsets: str = "earliest") -> dict[str, str]:
     """The options that subscribe to the present and future topics of the data types, or to all but Kafka's own."""
@@ -34,20 +38,35 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def read_kafka(
     spark: SparkSession, brokers: str, data_types: Sequence[str] = (), starting_offsets: str = "earliest"
 ) -> DataFrame:
-    """A stream of messages from Kafka."""
+    """A stream of messages from Kafka. The offsets of a busy partition are split among several tasks."""
     options = kafka_options(brokers, data_types, starting_offsets)
+    options["minPartitions"] = str(spark.sparkContext.defaultParallelism)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """Documents with their `_id` as rows of the table store_documents. Ids grow with time, so they give the order."""
+    numbered = with_position(documents, [], ["_id", "collection_name", "doc_json"], "doc_id")
+    return numbered.select("doc_id", "collection_name", "doc_json")
+
+
 def as_store_documents(collections: dict[str, DataFrame]) -> DataFrame:
-    """Collections with an `_id` column as rows of the table store_documents, numbered in the order of those ids."""
+    """Collections with an `_id` column as rows of the table store_documents."""
     document = F.to_json(F.struct("*"), {"timeZone": "UTC", "timestampFormat": ISO_OUTPUT_FORMAT})
     documents = union_all(
         rows.select(F.col("_id").cast("string"), F.lit(name).alias("collection_name"), document.alias("doc_json"))
         for name, rows in collections.items()
     )
-    numbered = with_position(documents, [], ["_id", "collection_name"], "doc_id")
-    return numbered.select("doc_id", "collection_name", "doc_json")
+    return _numbered(documents)
+
+
+def read_mongodb_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The files `COLLECTION.json` that mongoexport wrote to a folder, as rows of the table store_documents."""
+    lines = spark.read.text(folder, pathGlobFilter="*.json").where(F.trim("value") != "")
+    document = F.regexp_replace(F.regexp_replace("value", WRAPPED_NUMBER, "$1"), WRAPPED_TEXT, "$1")
+    name = F.regexp_replace("_metadata.file_name", r"\.json\z", "")
+    documents = lines.select(name.alias("collection_name"), document.alias("doc_json"))
+    return _numbered(documents.withColumn("_id", F.get_json_object("doc_json", "$._id")))
 
 
 def read_mongodb(spark: SparkSession, database: str, collections: Sequence[str]) -> DataFrame:

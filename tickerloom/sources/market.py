@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -10,14 +11,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom import folders
 from tickerloom.functions.numbers import is_price
 from tickerloom.operators.columns import BAR_KEY
 from tickerloom.operators.joins import Lookup, union_all
 from tickerloom.operators.keyed import keep_latest
 from tickerloom.operators.posts import PLATFORMS, as_posts
 from tickerloom.operators.selection import for_tickers, in_lookback
+from tickerloom.runtime import small_frame, spread
 from tickerloom.sources.price_files import file_ticker
-from tickerloom.sources.schemas import POST_TABLES, SCHEMAS
+from tickerloom.sources.schemas import OPTIONAL_TABLES, POST_TABLES, SCHEMAS
+
+log = logging.getLogger(__name__)
+
+# The usual size of a Parquet row group, which one task has to read alone.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A table this small is parsed in less time than a shuffle takes.
+TRIVIAL_BYTES = 256 * 1024
 
 
 def usable_bars(writes: DataFrame, values: Sequence[str] = ("close_price", "volume")) -> DataFrame:
@@ -42,8 +52,15 @@ class MarketData:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a table."""
+        return folders.exists(self.spark, self.path(name))
+
     def table(self, name: str) -> DataFrame:
-        """A whole table as it is stored."""
+        """A whole table as it is stored. A folder need not have posts or economic series."""
+        if name in OPTIONAL_TABLES and not self.has(name) and folders.exists(self.spark, self.folder):
+            log.warning("there is no %s; going on without it", self.path(name))
+            return small_frame(self.spark, [], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,9 +71,19 @@ class MarketData:
         # A stream's path must be a folder or a pattern. The braces make it a pattern, which may match a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def leaves_cores_idle(self, name: str) -> bool:
+        """Whether a table has enough to parse, but far fewer row groups than there are cores."""
+        most_bytes = self.spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES // 2
+        return TRIVIAL_BYTES < folders.size(self.spark, self.path(name)) < most_bytes
+
+    def texts(self, name: str) -> DataFrame:
+        """A table whose rows are costly to parse, spread over all cores by its id. A large one is not shuffled."""
+        rows = self.table(name)
+        return spread(rows, rows.columns[0]) if self.leaves_cores_idle(name) else rows
+
     def price_files(self) -> DataFrame:
         """The fetched price files."""
-        return for_tickers(self.table("price_files"), self.tickers, file_ticker())
+        return for_tickers(self.texts("price_files"), self.tickers, file_ticker())
 
     def responses(self, feed: str) -> DataFrame:
         """The landed answers of one feed. Economic series belong to no ticker."""
@@ -75,9 +102,10 @@ class MarketData:
         """Every delivered quote."""
         return for_tickers(self.table("quote_ticks"), self.tickers, "symbol")
 
-    def posts(self, *platforms: str) -> DataFrame:
+    def posts(self, *platforms: str, for_scoring: bool = False) -> DataFrame:
         """The stored posts of the platforms, all by default, in the common post columns and with their copies."""
-        posts = union_all(as_posts(self.table(POST_TABLES[name]), name) for name in platforms or PLATFORMS)
+        read = self.texts if for_scoring else self.table
+        posts = union_all(as_posts(read(POST_TABLES[name]), name) for name in platforms or PLATFORMS)
         if self.lookback_days is not None and self.last_day:
             start = datetime.combine(self.last_day - timedelta(self.lookback_days), time(), UTC)
             posts = posts.where(F.col("posted_at") >= start)

@@ -41,14 +41,15 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     places = {f"{field}_at": F.array_position("header", field).cast("int") - 1 for field in ("date", *BAR_FIELDS)}
     is_csv = (F.col("date_at") >= 0) & (F.col("close_at") >= 0)
-    body = F.when(is_csv, F.slice("lines", 2, F.size("lines")))
+    # Split inside the generator, so that the filters which Spark pushes down to it do not split each line again.
+    body = F.when(is_csv, F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.split(line, ",")))
+    file = ("file_id", "fetched_at", "ticker")
     lines = (
-        files.select("file_id", file_ticker().alias("ticker"), F.split("csv_text", "\r?\n").alias("lines"))
+        files.withColumns({"ticker": file_ticker(), "lines": F.split("csv_text", "\r?\n")})
         .withColumn("header", F.transform(F.split(F.get("lines", 0), ","), lambda name: clean_name(F.trim(name))))
-        .select("file_id", "ticker", "lines", F.size("header").alias("width"), *named(places))
+        .select(*file, "lines", F.size("header").alias("width"), *named(places))
         .withColumn("is_empty", F.col("lines").isNull() | ~F.exists("lines", lambda line: F.trim(line) != ""))
-        .select("file_id", "ticker", "width", "is_empty", *places, F.posexplode_outer(body).alias("index", "line"))
-        .withColumn("cells", F.split("line", ","))
+        .select(*file, "width", "is_empty", *places, F.posexplode_outer(body).alias("index", "cells"))
     )
 
     def cell(field: str) -> Column:
@@ -59,7 +60,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("is_empty"), "empty_file")
         .when(~is_csv, "unknown_header")
-        .when(F.coalesce(F.trim("line"), F.lit("")) == "", "blank_line")
+        .when(F.col("cells").isNull() | ((F.size("cells") == 1) & (F.trim(F.get("cells", 0)) == "")), "blank_line")
         .when(F.size("cells") != F.col("width"), "wrong_cell_count")
         .when(F.col("trade_date").isNull(), "bad_date")
         .when(F.coalesce("close_price", F.lit(0.0)) <= 0, "bad_close")
@@ -69,18 +70,38 @@ def parse_lines(files: DataFrame) -> DataFrame:
         *BAR_VALUES,
         *((F.col(f"{field}_at") >= 0).alias(f"has_{column}") for field, column in BAR_FIELDS.items()),
         "file_id",
+        "fetched_at",
         (F.col("index") + 2).alias("line_no"),
-        "line",
+        F.array_join("cells", ",").alias("line"),
         problem.alias("problem"),
     )
 
 
 def fetched_bars(files: DataFrame) -> DataFrame:
     """One bar per ticker and day: the last valid line of the latest file that has one."""
-    valid = parse_lines(files).where(F.col("problem").isNull()).drop("line", "problem")
+    valid = parse_lines(files).where(F.col("problem").isNull()).drop("fetched_at", "line", "problem")
     return keep_latest(valid, BAR_KEY, "file_id", "line_no").drop("line_no")
 
 
+def fetch_history(files: DataFrame) -> DataFrame:
+    """Per ticker: how often and when it was fetched, how often and when with a valid line, and its last valid day."""
+    last_day = F.max(F.when(F.col("problem").isNull(), F.col("trade_date"))).alias("last_day")
+    is_usable = F.col("last_day").isNotNull()
+    return (
+        parse_lines(files)
+        .groupBy("file_id", "fetched_at", "ticker")
+        .agg(last_day)
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if(is_usable).alias("usable_fetches"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max(F.when(is_usable, F.col("fetched_at"))).alias("last_usable_at"),
+            F.max("last_day").alias("last_trade_date"),
+        )
+    )
+
+
 def named_by_header() -> dict[str, Column]:
     """For each value of a fetched bar, whether its file had the column. Only those values overwrite stored ones."""
     return {column: F.col(f"has_{column}") for column in BAR_VALUES}

@@ -38,3 +38,4 @@ SCHEMAS = {
 }
 
 POST_TABLES = {"twitter": "tweets", "reddit": "reddit_posts", "news": "news_articles"}
+OPTIONAL_TABLES = (*POST_TABLES.values(), "macro_observations")

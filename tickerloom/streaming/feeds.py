@@ -8,13 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.topics import carries
 from tickerloom.operators.joins import Lookup, union_all
 from tickerloom.sinks.store import Store
 from tickerloom.sources.connectors import read_kafka
 from tickerloom.sources.market import MarketData
 from tickerloom.streaming.documents import count_documents, document_table, route, start_consumer
-from tickerloom.streaming.messages import decode
+from tickerloom.streaming.messages import decode, read_log
 from tickerloom.streaming.runner import Schedule, supervise
 
 # For each feed: its data types, and how many base intervals pass between its batches.
@@ -65,8 +64,7 @@ def timed_multi_feed_streams(
     def new_messages(data_types: Sequence[str]) -> DataFrame:
         if brokers:
             return read_kafka(spark, brokers, data_types, starting_offsets="latest")
-        log = data.stream("stream_messages", schedule.files_per_batch)
-        return _after_start(log.where(carries(F.col("topic"), *data_types)), start)
+        return _after_start(read_log(data, data_types, schedule), start)
 
     routed = {feed: route(decode(new_messages(data_types)), tickers) for feed, (data_types, _) in FEEDS.items()}
     queries = {

@@ -11,6 +11,7 @@ from tickerloom.functions.json_values import as_string, decode_object
 from tickerloom.functions.text import first_non_empty
 from tickerloom.functions.times import parse_day, utc_day
 from tickerloom.functions.topics import after_prefix, carries
+from tickerloom.runtime import spread
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Table
 from tickerloom.sources.connectors import read_kafka
@@ -28,8 +29,15 @@ def read_messages(
     """The decoded messages of the data types, or of all topics: from Kafka with `brokers`, else from the log table."""
     if brokers:
         return decode(read_kafka(data.spark, brokers, data_types))
+    return decode(read_log(data, data_types, schedule))
+
+
+def read_log(data: MarketData, data_types: Sequence[str], schedule: Schedule) -> DataFrame:
+    """The log table's messages of the data types, or of all topics, as a stream."""
     messages = data.stream("stream_messages", schedule.files_per_batch)
-    return decode(messages.where(carries(F.col("topic"), *data_types)) if data_types else messages)
+    if data_types:
+        messages = messages.where(carries(F.col("topic"), *data_types))
+    return spread(messages) if data.leaves_cores_idle("stream_messages") else messages
 
 
 def decode(messages: DataFrame) -> DataFrame:

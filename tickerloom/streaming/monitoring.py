@@ -77,7 +77,7 @@ def stream_topic_report(
 
     def update_report(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            fresh = seen.insert_new(batch.dropDuplicates(seen.keys), label)
+            fresh = seen.insert_new(batch.distinct(), label)
             report.write(_add_up(report.lookup(batch), batch, fresh), label)
 
     consume(deliveries, update_report, store, "topic_report", schedule)

@@ -57,12 +57,12 @@ def start(stream: DataFrame, handle: BatchHandler, store: Store, name: str, sche
 def once_each(inbox: Table, handle: BatchHandler | None = None) -> BatchHandler:
     """A handler that stores the rows which are new to `inbox`, by its keys, and passes only those on.
 
-    The inbox is written first. If the job dies after that, the repeated batch gets the very same rows back by its
-    label, so a handler that writes under that label too takes effect exactly once.
+    Rows with equal keys must be identical copies. The inbox is written first. If the job dies after that, the repeated
+    batch gets the very same rows back by its label, so a handler that writes under that label takes effect once.
     """
 
     def admit(batch: DataFrame, label: str) -> None:
-        fresh = inbox.insert_new(batch.dropDuplicates(inbox.keys), label)
+        fresh = inbox.insert_new(batch.distinct(), label)
         if handle:
             handle(fresh, label)
 
