@@ -1,0 +1,96 @@
+"""Linear regression with an L1 penalty, solved exactly from the covariances that Spark gathers in one pass.
+
+Prices and their averages are almost collinear. On such features Spark's own L1 solver can stall far from the optimum,
+and at another place in every run, because it reacts to the order in which partitions are summed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.functions.numbers import TOLERANCE
+from tickerloom.models.features import LABEL, FeatureSet
+from tickerloom.models.regressors import PREDICTION, VANISHING_PENALTY
+from tickerloom.operators.correlation import column_pairs
+
+TERM_SCHEMA = "feature string, feature_mean double, feature_std double, weight double, intercept double"
+
+
+class Term(NamedTuple):
+    """A feature's weight, which applies once the feature is standardised, and the intercept that all terms share."""
+
+    feature: str
+    mean: float
+    deviation: float
+    weight: float
+    intercept: float
+
+
+def sparse_weights(gram: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
+    """Minimise w'Gw/2 - pull'w + l1|w| by feature-sign search (Lee, Battle, Raina and Ng, 2006).
+
+    Given the signs of the weights, this is a linear system. The weight that is pulled hardest joins it, and one that
+    would change its sign leaves, until none outside is pulled harder than `l1`.
+    """
+    weights, signs, tried = np.zeros(len(pull)), np.zeros(len(pull)), set()
+    while signs.tobytes() not in tried:
+        tried.add(signs.tobytes())
+        unmet = np.where(signs == 0, pull - gram @ weights, 0)
+        joining = np.abs(unmet).argmax()
+        if abs(unmet[joining]) <= l1 + TOLERANCE:
+            break
+        signs[joining] = np.sign(unmet[joining])
+        while True:
+            free, goal = signs != 0, np.zeros(len(pull))
+            goal[free] = np.linalg.solve(gram[np.ix_(free, free)], (pull - l1 * signs)[free])
+            crossing = np.flatnonzero(goal * signs < 0)
+            if not len(crossing):
+                break
+            steps = weights[crossing] / (weights - goal)[crossing]
+            weights += steps.min() * (goal - weights)
+            weights[crossing[steps.argmin()]] = signs[crossing[steps.argmin()]] = 0
+        weights = goal
+    return weights
+
+
+def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The columns' means and population covariances."""
+    means, covariances = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    cells = column_pairs(rows, columns).groupBy("a", "b").agg(F.avg("x"), F.covar_pop("x", "y"))
+    for a, b, mean, covariance in cells.collect():
+        means[a], covariances[a, b], covariances[b, a] = mean, covariance, covariance
+    return means, covariances
+
+
+@dataclass(frozen=True)
+class ElasticNet:
+    """The penalty and its L1 share mean what they do in Spark's `LinearRegression`. A share of 1 gives a lasso."""
+
+    penalty: float
+    l1_share: float = 1.0
+
+    def terms(self, train: DataFrame, names: Sequence[str]) -> list[Term]:
+        """Fit the label from the named features. A constant feature, or any for a constant label, has no weight."""
+        means, covariances = _moments(train, [*names, LABEL])
+        deviations = np.sqrt(covariances.diagonal())
+        scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+        ridge = max(self.penalty * (1 - self.l1_share) * scales[-1], VANISHING_PENALTY)
+        gram = (covariances * np.outer(scales, scales))[:-1, :-1] + ridge * np.eye(len(names))
+        weights = sparse_weights(gram, (covariances[-1] * scales)[:-1], self.penalty * self.l1_share)
+        numbers = zip(names, means[:-1].tolist(), deviations[:-1].tolist(), weights.tolist(), strict=True)
+        return [Term(*feature, float(means[-1])) for feature in numbers]
+
+    def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
+        """The fitted formula, with its scaling, as a pipeline of one stage."""
+        terms = self.terms(train, features.names)
+        parts = [f"{t.weight!r}D * ({t.feature} - {t.mean!r}D) / {t.deviation!r}D" for t in terms if t.weight]
+        formula = " + ".join([f"{terms[0].intercept!r}D", *parts])
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS {PREDICTION} FROM __THIS__")])

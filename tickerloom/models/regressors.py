@@ -112,19 +112,15 @@ class BoostedTrees(Trees):
 
 @dataclass(frozen=True)
 class Linear:
-    """Least squares on standardised features; with a penalty, an elastic net, or a lasso if `l1_share` is 1."""
+    """Least squares on standardised features."""
 
     penalty: float = VANISHING_PENALTY
-    l1_share: float = 0.0
 
     def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
-        # This solver reads the data once and iterates on its moments, so a tight tolerance costs no passes.
-        solver = {"solver": "normal", "maxIter": 2000, "tol": 1e-12}
-        penalty = {"regParam": self.penalty, "elasticNetParam": self.l1_share}
         stages = [
             VectorAssembler(inputCols=list(features.names), outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            LinearRegression(labelCol=LABEL, predictionCol=PREDICTION, **penalty, **solver),
+            LinearRegression(labelCol=LABEL, predictionCol=PREDICTION, regParam=self.penalty, solver="normal"),
         ]
         return Pipeline(stages=stages).fit(train)
 
