@@ -150,11 +150,14 @@ def test_a_full_run_stores_nothing_for_unloaded_tickers_and_signals_failure(spar
     assert prices.stock_table(store).read().where("ema_10 IS NOT NULL").count() == 22
 
 
-def test_a_broken_or_skipped_source_stops_no_other(spark, tables):
+def test_a_broken_or_skipped_source_stops_no_other(spark, tables, store):
     data_dir = tables(**odd_market.all_tables())
     # Deliberately corrupted for the test.
     Path(data_dir, "tweets.parquet", "part-0000.parquet").write_text("this is no Parquet file")
-    statuses = full_ingest_run(spark, data_dir, tickers=["WALK"], skip_news=True, skip_economic=True)
+    skips = {"skip_news": True, "skip_economic": True}
+    statuses = full_ingest_run(spark, data_dir, out_dir=store.root, tickers=["WALK"], **skips)
+    ((step, error),) = tuples(store.read("run_log").dropna(), "step", "error")
+    assert step == "twitter" and "tweets.parquet" in error
     assert dict(tuples(statuses, "step", "status")) == {
         **dict.fromkeys(["load", "indicators", "store", "reddit"], "ok"),
         **dict.fromkeys(["news", "economic"], "skipped"),

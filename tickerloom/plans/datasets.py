@@ -15,9 +15,9 @@ from tickerloom.runtime import checkpointed
 from tickerloom.sources.market import MarketData
 
 
-def merged_sources(data: MarketData, bars: DataFrame | None = None) -> DataFrame:
+def merged_sources(data: MarketData, bars: DataFrame) -> DataFrame:
     """The bars with the sentiment of all platforms and the analysed economic series."""
-    days = with_platform_sentiment(bars or data.bars(), data.posts())
+    days = with_platform_sentiment(bars, data.posts())
     return attach_series(days, data.table("macro_observations"), ANALYSED_SERIES, calendar=data.bar_writes())
 
 

@@ -25,6 +25,7 @@ TICKER_FEEDS = {"news": NEWS, "twitter": TWITTER, "reddit": REDDIT}
 # A search that finds no news is normal. One that finds no posts at all points to a broken feed.
 STEPS_THAT_NEED_ROWS = ("twitter", "reddit")
 STATUS_SCHEMA = "ticker string, step string, status string, row_count bigint"
+LOG_SCHEMA = f"{STATUS_SCHEMA}, started_at timestamp, error string"
 WHOLE_MARKET = "*"
 
 
@@ -65,21 +66,26 @@ def _ingest_posts(data: MarketData, store: Store, tickers: Lookup, step: str) ->
     return _status_rows(counted, step, F.when(failed, "failed").otherwise("ok"), F.col("count"))
 
 
+def _ingest_economic(data: MarketData, store: Store) -> DataFrame:
+    _, outcomes = ingest_feed(data, store, MACRO, data.responses(MACRO.name))
+    return small_frame(data.spark, [(WHOLE_MARKET, "economic", "ok", outcomes.count())], STATUS_SCHEMA)
+
+
+def _not_done(tickers: DataFrame, step: str, status: str) -> DataFrame:
+    if step in TICKER_FEEDS:
+        return _status_rows(tickers, step, F.lit(status), F.lit(0))
+    return small_frame(tickers.sparkSession, [(WHOLE_MARKET, step, status, 0)], STATUS_SCHEMA)
+
+
 def _optional_step(data: MarketData, store: Store, tickers: Lookup, step: str, skip: bool) -> DataFrame:
     """Run a step whose failure must not stop the others."""
-    status = "skipped"
-    if not skip:
-        try:
-            if step in TICKER_FEEDS:
-                return _ingest_posts(data, store, tickers, step)
-            _, outcomes = ingest_feed(data, store, MACRO, data.responses(MACRO.name))
-            return small_frame(data.spark, [(WHOLE_MARKET, step, "ok", outcomes.count())], STATUS_SCHEMA)
-        except Exception:
-            log.exception("the %s step failed", step)
-            status = "failed"
-    if step in TICKER_FEEDS:
-        return _status_rows(tickers.rows, step, F.lit(status), F.lit(0))
-    return small_frame(data.spark, [(WHOLE_MARKET, step, status, 0)], STATUS_SCHEMA)
+    if skip:
+        return _not_done(tickers.rows, step, "skipped")
+    try:
+        return _ingest_posts(data, store, tickers, step) if step in TICKER_FEEDS else _ingest_economic(data, store)
+    except Exception as error:
+        log.exception("the %s step failed", step)
+        return _not_done(tickers.rows, step, "failed").withColumn("error", F.lit(str(error).partition("\n\tat ")[0]))
 
 
 def full_ingest_run(
@@ -97,8 +103,8 @@ def full_ingest_run(
     """Ingest prices, indicators, news, economic series, tweets and forum posts, with a status per ticker and step.
 
     A ticker without a valid price stores nothing else. Any other source may fail without stopping the rest. The
-    statuses are appended to `run_log`. Failed steps are logged as an error, or raise `StepsFailed` at the end of the
-    run with `raise_on_failure`, which the command line sets.
+    statuses are appended to `run_log`, with the error of a step that raised one. Failed steps are logged, or raise
+    `StepsFailed` at the end of the run with `raise_on_failure`, which the command line sets.
     """
     data, store, started_at = MarketData(spark, data_dir, tickers), Store(spark, out_dir), datetime.now(UTC)
     bars = prepare_bar_upsert(data, store)
@@ -108,7 +114,8 @@ def full_ingest_run(
     steps = [partial(_store_prices, store, bars, known.rows)]
     steps += [partial(_optional_step, data, store, known, step, skip) for step, skip in skips.items()]
     statuses = union_all(concurrently(spark, steps)).withColumn("started_at", F.lit(started_at))
-    logged = store.table("run_log").write(statuses).drop("started_at")
+    run_log = store.table("run_log", schema=LOG_SCHEMA)
+    logged = run_log.write(statuses.to(run_log.schema)).drop("started_at", "error")
 
     if failures := dict(logged.where("status = 'failed'").groupBy("step").count().collect()):
         message = f"failures per step: {failures}; see {store.path('run_log')}"

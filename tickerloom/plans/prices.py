@@ -19,10 +19,12 @@ from tickerloom.sinks.table import Table
 from tickerloom.sources.market import MarketData
 from tickerloom.sources.price_files import fetch_history, fetched_bars, named_by_header, rejected_lines
 
-STOCK_TABLE = "stock_data"
-STOCK_SCHEMA = """
+BAR_SCHEMA = """
     ticker string, trade_date date, open_price double, high_price double, low_price double, close_price double,
-    volume bigint, sma_10 double, ema_10 double, daily_return double, volatility_10 double, rsi_14 double"""
+    volume bigint"""
+LOADED_SCHEMA = f"{BAR_SCHEMA}, file_id bigint"
+STOCK_SCHEMA = f"{BAR_SCHEMA}, sma_10 double, ema_10 double, daily_return double, volatility_10 double, rsi_14 double"
+STOCK_TABLE = "stock_data"
 LOADED_COLUMNS = (*BAR_KEY, *BAR_VALUES, "file_id")
 INDICATOR_COLUMNS = (*BAR_KEY, "close_price", *DAILY_INDICATORS)
 
@@ -62,7 +64,7 @@ def price_file_load(
     """
     files, store = MarketData(spark, data_dir, tickers).price_files(), Store(spark, out_dir)
     writes = [
-        lambda: store.save("loaded_bars", fetched_bars(files).select(*LOADED_COLUMNS)),
+        lambda: store.table("loaded_bars", schema=LOADED_SCHEMA).replace(fetched_bars(files)),
         lambda: store.save("rejected_price_lines", rejected_lines(files)),
     ]
     return concurrently(spark, writes)[0]

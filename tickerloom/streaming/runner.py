@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 # Takes a micro-batch and a label that is the same whenever Spark repeats that batch.
 BatchHandler = Callable[[DataFrame, str], object]
 
+WATCH_SECONDS = 1
 POLL_SECONDS = 0.05
 
 
@@ -103,11 +104,12 @@ def supervise(queries: dict[str, StreamingQuery], schedule: Schedule) -> None:
         return [error for query in queries.values() if (error := query.exception())]
 
     try:
-        while any(query.isActive for query in queries.values()) and not failures():
-            if schedule.stop.wait(POLL_SECONDS) or time.monotonic() >= deadline:
-                for query in queries.values():
+        while (active := [query for query in queries.values() if query.isActive]) and not failures():
+            if schedule.stop.is_set() or time.monotonic() >= deadline:
+                for query in active:
                     _finish_batch(query)
                     query.stop()
+            active[0].awaitTermination(WATCH_SECONDS)
             logged = {name: _log_progress(name, query, logged[name]) for name, query in queries.items()}
     finally:
         for name, query in queries.items():
