@@ -11,14 +11,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import TOLERANCE
-from tickerloom.models.features import LABEL, FeatureSet
-from tickerloom.models.regressors import PREDICTION, VANISHING_PENALTY
+from tickerloom.models.regressors import VANISHING_PENALTY, Regressor
 from tickerloom.operators.correlation import column_pairs
 
 TERM_SCHEMA = "feature string, feature_mean double, feature_std double, weight double, intercept double"
@@ -71,15 +70,15 @@ def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.nd
 
 
 @dataclass(frozen=True)
-class ElasticNet:
+class ElasticNet(Regressor):
     """The penalty and its L1 share mean what they do in Spark's `LinearRegression`. A share of 1 gives a lasso."""
 
     penalty: float
     l1_share: float = 1.0
 
-    def terms(self, train: DataFrame, names: Sequence[str]) -> list[Term]:
+    def terms(self, train: DataFrame, names: Sequence[str], label: str) -> list[Term]:
         """Fit the label from the named features. A constant feature, or any for a constant label, has no weight."""
-        means, covariances = _moments(train, [*names, LABEL])
+        means, covariances = _moments(train, [*names, label])
         deviations = np.sqrt(covariances.diagonal())
         scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
         ridge = max(self.penalty * (1 - self.l1_share) * scales[-1], VANISHING_PENALTY)
@@ -88,9 +87,8 @@ class ElasticNet:
         numbers = zip(names, means[:-1].tolist(), deviations[:-1].tolist(), weights.tolist(), strict=True)
         return [Term(*feature, float(means[-1])) for feature in numbers]
 
-    def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
-        """The fitted formula, with its scaling, as a pipeline of one stage."""
-        terms = self.terms(train, features.names)
+    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
+        terms = self.terms(train, inputs, label)
         parts = [f"{t.weight!r}D * ({t.feature} - {t.mean!r}D) / {t.deviation!r}D" for t in terms if t.weight]
         formula = " + ".join([f"{terms[0].intercept!r}D", *parts])
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS {PREDICTION} FROM __THIS__")])
+        return [SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")]

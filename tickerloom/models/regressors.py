@@ -11,29 +11,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import clamp, percent_change
 from tickerloom.models.features import LABEL, FeatureSet
 from tickerloom.operators.columns import BAR_KEY
 from tickerloom.operators.splits import SEED
 from tickerloom.runtime import checkpointed, concurrently
 
-TreeEnsemble = RandomForestRegressionModel | GBTRegressionModel
-
 PREDICTION = "predicted_close"
 
+# A larger move is nearly always an unadjusted split or a bad price. In training it counts as one of this size.
+GREATEST_MOVE_PCT = 50.0
+# A linear model of a few rows can extrapolate wildly. This limit keeps every predicted price finite and positive.
+PREDICTED_MOVE_LIMIT_PCT = 90
 # Some features are exact sums of others. A penalty this small leaves the fit as it is but makes its solution unique.
 VANISHING_PENALTY = 1e-8
 
@@ -45,96 +41,98 @@ MOST_TASK_ROWS = 1_000_000
 TREES_PER_CHECKPOINT = 4
 
 
-class Regressor(Protocol):
+class Regressor(ABC):
     """A kind of model with its settings."""
 
+    @abstractmethod
+    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
+        """Fit the stages that lead from the input columns of daily rows, as they are, to the column `prediction`."""
+
     def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
-        """Fit the label from the features."""
+        """Fit the move in percent of the row's price level, from amounts relative to that level.
+
+        Those are alike for a ticker at 3 and one at 300. On plain amounts, trees could not predict a price that they
+        have not seen, and a linear forecast that is fed back would run away for cheap tickers.
+        """
+        level = features.price_level
+        relative = {name: f"relative_{name}" for name in features.in_money if name != level}
+        ratios = ", ".join(f"try_divide({name}, {level}) AS {ratio}" for name, ratio in relative.items())
+        limited = f"greatest(least(prediction, {PREDICTED_MOVE_LIMIT_PCT}), -{PREDICTED_MOVE_LIMIT_PCT})"
+        price = f"{level} * (1 + {limited} / 100) AS {PREDICTION}"
+        to_ratios, to_price = (SQLTransformer(statement=f"SELECT *, {new} FROM __THIS__") for new in (ratios, price))
 
+        move = clamp(percent_change(F.col(LABEL), F.col(level)), -GREATEST_MOVE_PCT, GREATEST_MOVE_PCT)
+        inputs = [relative.get(name, name) for name in features.names]
+        fitted = self.stages(to_ratios.transform(train).withColumn("move", move), inputs, "move")
+        return PipelineModel([to_ratios, *fitted, to_price])
 
-def _laid_out(vectors: DataFrame, label: str, least_task_rows: int) -> DataFrame:
-    """Checkpoint the samples in partitions and an order that depend only on their content.
+
+def _grow(
+    trees: Estimator, train: DataFrame, inputs: Sequence[str], label: str, least_task_rows: int
+) -> list[Transformer]:
+    """Fit trees on samples whose partitions and order depend only on their content.
 
     Spark's trees draw their random numbers per partition and row, so this is what makes a seed reproducible. Tasks
     grow with the data, in size as in number, until they have `MOST_TASK_ROWS`.
     """
-    rows = vectors.count()
+    rows = train.count()
     partitions = max(1, math.ceil(math.sqrt(rows / least_task_rows)), rows // MOST_TASK_ROWS)
-    ordered = vectors.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    return checkpointed(ordered.select("features", F.col(label).alias("label")))
+    ordered = train.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    vectors = checkpointed(assembler.transform(ordered).select("features", F.col(label).alias("label")))
+    return [assembler, trees.fit(vectors)]
 
 
 @dataclass(frozen=True)
-class Trees(ABC):
-    """An ensemble of regression trees."""
+class Forest(Regressor):
+    """A random forest."""
 
     trees: int = 100
     depth: int = 5
 
-    @abstractmethod
-    def grow(self, vectors: DataFrame, label: str) -> TreeEnsemble:
-        """Fit the bare trees on daily rows with the vector column `features`."""
-
-    def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
-        """Fit on amounts relative to the row's price level.
-
-        Trees cannot carry what they learn at one price over to another, nor predict a price that they have not seen.
-        Relative amounts are alike for a ticker at 3 and one at 300.
-        """
-        level = features.price_level
-        relative = {name: f"relative_{name}" for name in features.in_money if name != level}
-        ratios = ", ".join(f"try_divide({name}, {level}) AS {ratio}" for name, ratio in relative.items())
-        to_vectors = [
-            SQLTransformer(statement=f"SELECT *, {ratios} FROM __THIS__"),
-            VectorAssembler(inputCols=[relative.get(name, name) for name in features.names], outputCol="features"),
-        ]
-        vectors = PipelineModel(to_vectors).transform(train).withColumn("move", F.try_divide(LABEL, level) - 1)
-        to_price = SQLTransformer(statement=f"SELECT *, {level} * (1 + prediction) AS {PREDICTION} FROM __THIS__")
-        return PipelineModel([*to_vectors, self.grow(vectors, "move"), to_price])
-
-
-class Forest(Trees):
-    """A random forest."""
-
-    def grow(self, vectors: DataFrame, label: str) -> RandomForestRegressionModel:
+    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
         forest = RandomForestRegressor(numTrees=self.trees, maxDepth=self.depth, seed=SEED, cacheNodeIds=True)
-        return forest.fit(_laid_out(vectors, label, LEAST_FOREST_TASK_ROWS))
+        return _grow(forest, train, inputs, label, LEAST_FOREST_TASK_ROWS)
 
 
-class BoostedTrees(Trees):
+@dataclass(frozen=True)
+class BoostedTrees(Regressor):
     """Gradient-boosted trees with squared error."""
 
-    def grow(self, vectors: DataFrame, label: str) -> GBTRegressionModel:
+    trees: int = 100
+    depth: int = 5
+
+    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
         boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, seed=SEED)
         boosting.setCheckpointInterval(TREES_PER_CHECKPOINT)
-        return boosting.fit(_laid_out(vectors, label, LEAST_BOOSTING_TASK_ROWS))
+        return _grow(boosting, train, inputs, label, LEAST_BOOSTING_TASK_ROWS)
 
 
 @dataclass(frozen=True)
-class Linear:
+class Linear(Regressor):
     """Least squares on standardised features."""
 
     penalty: float = VANISHING_PENALTY
 
-    def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
+    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
         stages = [
-            VectorAssembler(inputCols=list(features.names), outputCol="unscaled"),
+            VectorAssembler(inputCols=list(inputs), outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            LinearRegression(labelCol=LABEL, predictionCol=PREDICTION, regParam=self.penalty, solver="normal"),
+            LinearRegression(labelCol=label, regParam=self.penalty, solver="normal"),
         ]
-        return Pipeline(stages=stages).fit(train)
+        return Pipeline(stages=stages).fit(train).stages
 
 
 @dataclass(frozen=True)
-class Ridge:
+class Ridge(Regressor):
     """Minimises the sum of squared errors plus `penalty` times the sum of squared weights."""
 
     penalty: float = 1.0
 
-    def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
+    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
         # Spark weighs the penalty against the mean squared error, in units of the label's deviation.
-        scale = train.agg(F.stddev_pop(LABEL) / F.count(LABEL)).first()[0]
-        return Linear(max(self.penalty * scale, VANISHING_PENALTY)).fit(train, features)
+        scale = train.agg(F.stddev_pop(label) / F.count(label)).first()[0]
+        return Linear(max(self.penalty * scale, VANISHING_PENALTY)).stages(train, inputs, label)
 
 
 def fit_all(train: DataFrame, features: FeatureSet, regressors: Mapping[str, Regressor]) -> dict[str, PipelineModel]:
@@ -150,8 +148,3 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     if model is None:
         return rows.where(F.lit(False)).withColumn(PREDICTION, F.lit(None).cast("double"))
     return model.transform(rows).select(*rows.columns, PREDICTION)
-
-
-def assembled(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the vector `features` of the named columns as they are."""
-    return VectorAssembler(inputCols=list(names), outputCol="features").transform(rows)
