@@ -96,6 +96,17 @@ def test_documents_merge_by_position_and_get_a_processing_time(spark, tables, ou
     assert merged == {"date": str(day(0)), "score": None, "headline": "kept", "source": {"name": "Late"}}
 
 
+def test_every_message_is_either_stored_or_quarantined(spark, tables, out_dir):
+    # Made up for the test: values at and beyond the limits of a JSON parser.
+    values = ["1e999", "9" * 50, "9" * 1200, '"\\ud800"', "[" * 1500 + "]" * 1500, '{"a": 1, "a": 2}', '1, "x": 2']
+    texts = [f' {{"date": "{day(0)}", "x": {value}}}' for value in values] + [" { } "]
+    data_dir = tables(stream_messages=[message("stock_data_a", offset, text) for offset, text in enumerate(texts)])
+    assert tuples(stream_store_consumer(spark, data_dir, out_dir=out_dir)) == [("a_stock_data", 6, 1, 1)]
+    assert tuples(JOBS["stream_dead_letters"](spark, data_dir), "msg_offset") == [(2,), (4,)]
+    stored = tuples(Store(spark, out_dir).read("documents"), "is_merged", "doc_json")
+    assert [json.loads(text).get("x") for _, text in stored] == [None, 2]
+
+
 def test_the_consumer_keeps_to_its_tickers_and_logs_what_it_skips(spark, odd_dir, caplog):
     with caplog.at_level(logging.WARNING, "tickerloom"):
         collections = stream_store_consumer(spark, odd_dir, tickers=["UP.B"])

@@ -19,15 +19,15 @@ CURVES = 3
 CURVE_SHIFT = 0.37
 
 
-def _grid_cell(point: Column, curve: Column, bits: int) -> Column:
-    """The point's cell in a grid that is finest near 0, where standardised values are dense."""
-    return F.transform(point, lambda x: F.floor((F.tanh((x + curve * CURVE_SHIFT) / 2) + 1) * ((2**bits - 1) / 2)))
+def _grid_step(coordinate: Column, bits: int) -> Column:
+    """A coordinate's step in the grid of the row's curve, which is finest near 0, where standardised values lie."""
+    return F.floor((F.tanh((coordinate + F.col("curve") * CURVE_SHIFT) / 2) + 1) * ((2**bits - 1) / 2))
 
 
-def _z_order(cell: str, dimensions: int, bits: int) -> Column:
-    """The cell's coordinates with their bits interleaved, so that close numbers mean close cells."""
-    moves = ((axis, bit, bit * dimensions + axis) for bit in range(bits) for axis in range(dimensions))
-    return F.expr(" | ".join(f"shiftleft(shiftright({cell}[{axis}], {bit}) & 1, {to})" for axis, bit, to in moves))
+def _z_order(steps: Sequence[str], bits: int) -> Column:
+    """The steps along all axes with their bits interleaved, so that close numbers mean close cells."""
+    moves = ((step, bit, bit * len(steps) + axis) for bit in range(bits) for axis, step in enumerate(steps))
+    return F.expr(" | ".join(f"shiftleft({step} & {1 << bit}, {to - bit})" for step, bit, to in moves))
 
 
 def neighbour_radii(
@@ -45,11 +45,12 @@ def neighbour_radii(
     is kept: a row at the edge of its block on one curve usually lies well inside it on another.
     """
     bits = 62 // dimensions
+    steps = {f"step_{axis}": _grid_step(F.col("point")[axis], bits) for axis in range(dimensions)}
     placed = (
         checkpointed(points.select(*keys, "point"))
         .withColumn("curve", F.explode(F.lit(list(range(curves)))))
-        .withColumn("cell", _grid_cell(F.col("point"), F.col("curve"), bits))
-        .select(*keys, "point", "curve", _z_order("cell", dimensions, bits).alias("place"))
+        .withColumns(steps)
+        .select(*keys, "point", "curve", _z_order(list(steps), bits).alias("place"))
     )
     numbered = with_position(placed, ["curve"], ["place", *keys], "position").drop("place")
     by = ["curve", "block"]

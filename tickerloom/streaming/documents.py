@@ -30,9 +30,11 @@ def document_table(store: Store, name: str = "documents") -> Table:
     return store.table(name, DOCUMENT_KEY, DOCUMENT_SCHEMA, clustered_by="collection_name")
 
 
-def _with_processing_time(fields: Column) -> Column:
-    stamp = F.from_json(encode_object(F.current_timestamp().alias("processed_at")), "map<string,variant>")
-    return F.when(F.map_contains_key(fields, "processed_at"), fields).otherwise(F.map_concat(fields, stamp))
+def _with_processing_time(text: Column, fields: Column) -> Column:
+    """A JSON object's text, with processed_at put in front if it lacks that field. The rest stays as it was sent."""
+    stamp = encode_object(F.current_timestamp().alias("processed_at"))
+    joined = F.concat(F.rtrim(stamp, F.lit("}")), F.lit(","), F.substr(text, F.instr(text, "{") + 1))
+    return F.when(F.map_contains_key(fields, "processed_at"), text).when(F.size(fields) > 0, joined).otherwise(stamp)
 
 
 def route(messages: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
@@ -50,7 +52,7 @@ def route(messages: DataFrame, tickers: Sequence[str] | None = None) -> DataFram
             "subject",
             F.when(is_dated, F.col("day").cast("string")).otherwise(F.concat_ws(":", *MESSAGE_KEY)).alias("doc_key"),
             is_dated.alias("is_merged"),
-            F.to_json(_with_processing_time(F.col("fields"))).alias("doc_json"),
+            _with_processing_time(F.col("msg_value"), F.col("fields")).alias("doc_json"),
         )
     )
 

@@ -13,7 +13,7 @@ from tickerloom.functions.text import first_non_empty
 from tickerloom.operators.columns import BAR_KEY
 from tickerloom.operators.macro import MACRO_KEY
 from tickerloom.operators.selection import for_tickers
-from tickerloom.runtime import cached
+from tickerloom.runtime import checkpointed
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Table
 from tickerloom.sources.market import MarketData
@@ -59,8 +59,10 @@ def _follow_bars(data: MarketData, store: Store, schedule: Schedule, brokers: st
     table = _record_table(store, "live_bars", BAR_KEY, updates)
     if load:
         history = fetched_bars(data.price_files()).select(*BAR_KEY, *loaded_update(BAR_PAYLOAD, F.col("file_id")))
-        with cached(history):
-            apply_updates(table, history)
+        if table.exists():
+            apply_updates(table, checkpointed(history))
+        else:
+            table.write(history)
     return _follow(store, "live_bars", table, updates, schedule)
 
 
