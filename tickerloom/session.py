@@ -20,6 +20,8 @@ SETTINGS = {
     # Jobs add no classes of their own, and without a class loader per session they can share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tickers and tokens are ASCII, for which the JVM's own case mapping is much faster.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
