@@ -47,6 +47,11 @@ def test_failed_steps_show_in_the_exit_code(run, odd_dir):
     assert run("full_ingest_run", odd_dir, "--tickers", "GONE", *skips) == 1
 
 
+def test_a_missing_input_or_an_existing_output_is_reported_plainly(run, odd_dir, out_dir, caplog):
+    assert run("latest_bars", out_dir) == 1 and "Path does not exist" in caplog.text
+    assert run("latest_bars", odd_dir, "--save", odd_dir) == 1 and "already exists" in caplog.text
+
+
 def session_on(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

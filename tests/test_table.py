@@ -84,6 +84,19 @@ def test_many_writes_are_folded_into_few_versions(spark, out_dir, rows, monkeypa
     assert tuples(table.read()) == sorted(written[-5:] if keys else written)
 
 
+def test_a_compacted_table_needs_only_its_last_version(spark, out_dir, rows):
+    store = Store(spark, out_dir)
+    table = store.table("things", ["key"], SCHEMA, clustered_by="b")
+    table.write(rows((1, "old", 1.0), (2, "old", 2.0)))
+    table.write(rows((2, "new", 2.0)))
+    earlier = [version.path for version in table.live_versions()]
+    assert store.compact("things") == store.compact("things") == earlier
+    (last,) = table.live_versions()
+    assert tuples(spark.read.parquet(last.path)) == [(1, "old", 1.0), (2, "new", 2.0)]
+    assert tuples(table.upsert(rows((1, "newer", 1.0)))) == [(1, "modified")]
+    assert tuples(store.read("things"), "a") == [("new",), ("newer",)]
+
+
 def test_a_table_without_schema_or_rows_cannot_be_read(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         Store(spark, out_dir).table("nothing").read()

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.json_values import WRITE_OPTIONS
@@ -112,9 +113,8 @@ def main(command_line: Sequence[str] | None = None) -> int:
         arguments.schedule = _stoppable_schedule(arguments)
     options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.job)}
     try:
-        result = arguments.job(spark, arguments.data_dir, **options)
-    except (StepsFailed, ModelError, ValueError) as error:
+        _deliver(arguments.job(spark, arguments.data_dir, **options), arguments)
+    except (AnalysisException, ModelError, StepsFailed, ValueError) as error:
         log.error("%s", error)
         return 1
-    _deliver(result, arguments)
     return 0

@@ -40,6 +40,10 @@ class Store:
         """The current rows of a table that a job has written."""
         return Table.open(self.spark, self.path(name)).read()
 
+    def compact(self, name: str) -> list[str]:
+        """Rewrite a table as one version, and return its obsolete subfolders. See `Table.compact`."""
+        return Table.open(self.spark, self.path(name)).compact()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the current content of a result table, and return them as stored."""
         return self.table(name).replace(rows)

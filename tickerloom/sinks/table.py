@@ -7,6 +7,7 @@ interrupted write is invisible and can simply be repeated. Nothing is ever delet
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -62,10 +63,8 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        """A written table, with the keys that it was written with."""
-        table = cls(spark, path)
-        table.keys = [field.name for field in table.read().schema if field.metadata.get("is_key")]
-        return table
+        """A written table, with the keys and the layout that its files record."""
+        return cls(spark, path, **json.loads(cls(spark, path).read().schema[0].metadata["layout"]))
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -125,8 +124,20 @@ class Table:
         self.write(applied.where(F.col("outcome").isin(*CHANGED)).drop("outcome"))
         return applied.select(*self.keys, "outcome")
 
+    def compact(self) -> list[str]:
+        """Rewrite the table as one version, and return the subfolders that it no longer needs.
+
+        They may be deleted once every job that used the table has ended cleanly: a stream that failed looks in them
+        for what its last batch wrote.
+        """
+        if len(self.live_versions()) > 1:
+            rows = self.read()
+            self.replace(rows.repartitionByRange(self.clustered_by, *self.keys) if self.clustered_by else rows)
+        live = self.live_versions()
+        return [version.path for version in self._versions() if version not in live]
+
     def live_versions(self) -> list[Version]:
-        """The subfolders that make up the table, oldest first. All others may be deleted while no job uses it."""
+        """The subfolders that make up the table, oldest first."""
         live: list[Version] = []
         for version in reversed(self._versions()):
             if (not live or version.number < live[0].first) and folders.is_complete(self.spark, version.path):
@@ -170,7 +181,8 @@ class Table:
         path = f"{self.path}/{number:010d}-from-{first or number}-{label or uuid.uuid4().hex}"
         if self.schema is None:
             self.schema = rows.schema
-        rows = rows.select(*(F.col(c).alias(c, metadata={"is_key": c in self.keys}) for c in self.schema.names))
+        layout = json.dumps({"keys": self.keys, "clustered_by": self.clustered_by, "insert_only": self.insert_only})
+        rows = rows.select(*self.schema.names).withMetadata(self.schema.names[0], {"layout": layout})
         (rows.sortWithinPartitions(self.clustered_by) if self.clustered_by else rows).write.parquet(path)
         if not folders.is_complete(self.spark, path):
             raise RuntimeError(f"{path} has no _SUCCESS marker; the output committer must be set to write one")
