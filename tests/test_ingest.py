@@ -87,6 +87,11 @@ def test_a_feed_counts_its_answers_and_adds_nothing_when_run_again(spark, odd_di
     assert rows_on_disk(store, feed.table) == size
 
 
+def test_the_forums_address_and_the_age_of_its_posts_can_be_chosen(spark, odd_dir):
+    posts = feeds.reddit_ingest(spark, odd_dir, tickers=["WALK"], max_age_hours=1, address="https://board.example")
+    assert tuples(posts.where("outcome <> 'untouched'"), "permalink") == [("https://board.example/1",)]
+
+
 def test_quotes_are_published_where_a_stream_can_read_them(spark, odd_dir, store):
     feeds.quote_ingest(spark, odd_dir, out_dir=store.root)
     counts = dict(tuples(store.read("response_reports/quote"), "state", "responses"))

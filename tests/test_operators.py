@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, day, frame, tuples
 from tickerloom.operators.columns import numeric_columns, standardize_columns
 from tickerloom.operators.joins import Lookup
-from tickerloom.operators.selection import for_tickers
+from tickerloom.operators.selection import for_tickers, may_occur_in
 from tickerloom.operators.sentiment import score_polarity, sentiment_category
 from tickerloom.plans.charts import technical_chart_series
 from tickerloom.plans.features import random_train_test_split
@@ -36,6 +36,13 @@ def test_tickers_are_chosen_in_any_case_but_never_by_substring(spark):
         for_tickers(rows, "AA")
 
 
+@pytest.mark.parametrize(("most_values", "passed"), [(3, [1, 4, 5]), (2, [1, 2, 3, 4, 5])])
+def test_a_batch_opens_only_its_own_days_unless_they_are_many(spark, most_values, passed):
+    stored, batch = (small_frame(spark, zip(map(day, numbers)), "day date") for numbers in (range(7), [1, 4, 4, 5]))
+    assert tuples(stored.where(may_occur_in(batch, "day", most_values))) == list(zip(map(day, passed)))
+    assert stored.where(may_occur_in(batch.limit(0), "day", most_values)).isEmpty()
+
+
 def test_a_modifier_reaches_only_the_next_word_even_at_the_end_of_a_long_text(spark, odd_dir):
     texts = ["not very good", "not so good", "good not", "filler " * 200_000 + "NOT, bad"]
     posts = small_frame(spark, enumerate(texts), "doc_id int, text string")

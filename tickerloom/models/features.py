@@ -173,6 +173,11 @@ ALL_SOURCES = FeatureSet(
     held=("volume", "traded_volume", "volume_change", "volume_ma_5", *SENTIMENT_FEATURES, *ECONOMIC_FEATURES),
     holds_last_known=False,
 )
+FEATURES_BY_SOURCE = {
+    "price": tuple(name for name in ALL_SOURCES.names if name not in SENTIMENT_FEATURES + ECONOMIC_FEATURES),
+    "sentiment": SENTIMENT_FEATURES,
+    "economic": ECONOMIC_FEATURES,
+}
 
 
 def _text_sentiment_columns(close: Trailing) -> dict[str, Column]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import as_column
 
+MOST_LISTED_VALUES = 1000
+
 
 def is_among(ticker: Column | str, tickers: Sequence[str] | None) -> Column:
     """Whether a ticker is one of the given ones, as given or in upper or lower case; true if `tickers` is None.
@@ -29,6 +31,18 @@ def for_tickers(rows: DataFrame, tickers: Sequence[str] | None, ticker: Column |
     return rows if tickers is None else rows.where(is_among(ticker, tickers))
 
 
+def may_occur_in(batch: DataFrame, column: str, most_values: int = MOST_LISTED_VALUES) -> Column:
+    """A filter that passes every non-null value which the batch has in a column, and lets a scan skip most others.
+
+    The values are listed if they are few, so that one stray old day does not open all the days since. Else it is
+    their range.
+    """
+    values = [value for (value,) in batch.select(column).distinct().limit(most_values + 1).collect()]
+    if len(values) <= most_values:
+        return F.col(column).isin(values)
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+
 def in_lookback(day: Column, days: int, as_of: Column | date) -> Column:
     """Whether a day lies between `days` days before `as_of` and `as_of`, both included."""
     return day.between(F.date_sub(F.lit(as_of), days), F.lit(as_of))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,13 +100,21 @@ def _table_after_ingest(data: MarketData, out_dir: str | None, feed: Feed) -> Da
 
 
 def reddit_ingest(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, tickers: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    tickers: Sequence[str] | None = None,
+    max_age_hours: float = responses.FORUM_MAX_AGE_HOURS,
+    address: str = responses.FORUM_ADDRESS,
 ) -> DataFrame:
     """Score the recent posts in forum search listings, and upsert them by ticker and permalink.
 
-    Returns the table `reddit_posts` with each row's outcome: inserted, matched or untouched.
+    A permalink is the forum's `address` and the post's path. Returns the table `reddit_posts` with each row's
+    outcome: inserted, matched or untouched.
     """
-    return _table_after_ingest(MarketData(spark, data_dir, tickers), out_dir, REDDIT)
+    feed = replace(REDDIT, fetched=partial(responses.forum_posts, max_age_hours=max_age_hours, address=address))
+    return _table_after_ingest(MarketData(spark, data_dir, tickers), out_dir, feed)
 
 
 def tweet_ingest(

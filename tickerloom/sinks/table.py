@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom import folders
 from tickerloom.operators.keyed import CHANGED, apply_batch, keep_latest
+from tickerloom.operators.selection import may_occur_in
 from tickerloom.runtime import cached, checkpointed, small_frame
 
 VERSION_NAME = re.compile(r"(\d{10})-from-(\d+)-(.+)")
@@ -85,8 +86,7 @@ class Table:
             return self._scan()
         near = F.lit(True)
         if self.clustered_by:
-            low, high = batch.agg(F.min(self.clustered_by), F.max(self.clustered_by)).first()
-            near = F.col(self.clustered_by).between(low, high)
+            near = may_occur_in(batch, self.clustered_by)
         else:
             batch.count()
         wanted = batch.select(*self.keys)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import exceeds
 from tickerloom.functions.times import period_number
+from tickerloom.operators.selection import may_occur_in
 from tickerloom.operators.ticks import WINDOW_TICKS, is_real_tick, with_volume_z
 from tickerloom.runtime import checkpointed
 from tickerloom.sinks.store import Store
@@ -52,9 +53,8 @@ def periods_to_score(counts: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def _verdicts(ticks: DataFrame, periods: DataFrame, threshold: float) -> DataFrame:
-    """The ticks of the affected periods with their score, reading only the span of periods that is needed."""
-    earliest, latest = periods.agg(F.min("period"), F.max("period")).first()
-    needed = ticks.where(F.col("period").between(earliest, latest)).join(periods, PERIOD_KEY)
+    """The ticks of the affected periods with their score, reading only the periods that are needed."""
+    needed = ticks.where(may_occur_in(periods, "period")).join(periods, PERIOD_KEY)
     is_active = F.coalesce(exceeds(F.abs("volume_z"), threshold), F.lit(False))
     return with_volume_z(needed).where("is_affected").withColumn("is_active", is_active)
 
