@@ -39,6 +39,8 @@ LEAST_BOOSTING_TASK_ROWS = 8192
 MOST_TASK_ROWS = 1_000_000
 # Every boosting task carries the lineage of all trees since the last checkpoint.
 TREES_PER_CHECKPOINT = 4
+# The last bits of a mean depend on the order of summing. Rounded to so many steps per unit, they move no split.
+SPLIT_GRID = 2**40
 
 
 class Regressor(ABC):
@@ -78,8 +80,9 @@ def _grow(
     rows = train.count()
     partitions = max(1, math.ceil(math.sqrt(rows / least_task_rows)), rows // MOST_TASK_ROWS)
     ordered = train.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    rounded = ordered.withColumns({name: F.expr(f"rint({name} * {SPLIT_GRID}D) / {SPLIT_GRID}D") for name in inputs})
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    vectors = checkpointed(assembler.transform(ordered).select("features", F.col(label).alias("label")))
+    vectors = checkpointed(assembler.transform(rounded).select("features", F.col(label).alias("label")))
     return [assembler, trees.fit(vectors)]
 
 
