@@ -1 +1 @@
-"""Where results go: keyed Parquet tables, exported files and message topics."""
+"""Where results go: keyed Parquet tables, exported files, message topics and MongoDB."""

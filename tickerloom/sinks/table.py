@@ -97,7 +97,8 @@ class Table:
 
         A `label` makes the write happen at most once: repeating it returns what it wrote the first time.
         """
-        written = self._written(label) or self._add_version(rows, label)
+        earlier = self._labelled(label)
+        written = self._scan(earlier.path) if earlier else self._add_version(rows, label)
         self._fold_small_versions()
         return written
 
@@ -107,7 +108,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write those of the rows, unique by key, whose key is not stored yet, and return them."""
-        if self._written(label) or not self.exists():
+        if self._labelled(label) or not self.exists():
             return self.write(rows, label)
         with cached(rows):
             return self.write(rows.join(self.lookup(rows).select(*self.keys), self.keys, "left_anti"), label)
@@ -148,10 +149,10 @@ class Table:
         names = filter(None, map(VERSION_NAME.fullmatch, folders.entries(self.spark, self.path)))
         return [Version(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names]
 
-    def _written(self, label: str | None) -> DataFrame | None:
+    def _labelled(self, label: str | None) -> Version | None:
         for version in self._versions() if label else ():
             if version.label == label and folders.is_complete(self.spark, version.path):
-                return self._scan(version.path)
+                return version
         return None
 
     def _scan(self, *paths: str) -> DataFrame:
