@@ -2,18 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.runtime import checkpointed
+from tickerloom.runtime import checkpointed, shuffle_partitions
 
 # A lookup row is a short key and a few numbers, so this many of them take some tens of megabytes.
 BROADCAST_ROWS = 500_000
-SALTS = 64
+# A key with fewer rows is never worth splitting, however small the table.
+MIN_HOT_ROWS = 64
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that hold more than one partition's share of `rows`, or None if there are none.
+
+    `_salts` is the number of shares that a key fills. There cannot be more such keys than partitions, so the result
+    is marked for broadcast.
+    """
+    spark = rows.sparkSession
+    share = max(MIN_HOT_ROWS, rows.count() // shuffle_partitions(spark))
+    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).cast("int").alias("_salts"))
+    hot = salts.where(F.col("_salts") > 1).toArrow()
+    return F.broadcast(spark.createDataFrame(hot, salts.schema)) if len(hot) else None
+
+
+def with_salt(rows: DataFrame, hot: DataFrame | None, spread_by: Sequence[str]) -> DataFrame:
+    """Add `_salt`: 0 for the rows of ordinary keys, and 1 to `_salts`, by the hash of `spread_by`, for hot ones."""
+    if hot is None:
+        return rows.withColumn("_salt", F.lit(0))
+    salt = F.coalesce(F.pmod(F.hash(*spread_by), "_salts") + 1, F.lit(0))
+    return rows.join(hot, hot.columns[:-1], "left").withColumn("_salt", salt).drop("_salts")
+
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join two large tables, of which `rows` may have hot keys and `lookup` has few rows per key.
+
+    Only the hot keys are split, by the columns `spread_by`, and only their lookup rows are copied.
+    """
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+    salts = F.coalesce(F.sequence(F.lit(1), "_salts"), F.array(F.lit(0)))
+    copies = lookup.join(hot, list(keys), "left").withColumn("_salt", F.explode(salts)).drop("_salts")
+    return with_salt(rows, hot, spread_by).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -43,13 +80,11 @@ class Lookup:
         """The lookup after a filter or projection, which cannot make it larger."""
         return replace(self, rows=narrow(self.rows))
 
-    def attach_to(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Left-join the lookup to `rows`: by broadcast if it is small, else salted, so that no key fills one task."""
+    def attach_to(self, rows: DataFrame, *keys: str, spread_by: Sequence[str] | None = None) -> DataFrame:
+        """Left-join the lookup to `rows`: by broadcast if it is small, else with the hot keys split by `spread_by`."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), "left")
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+        return balanced_join(rows, self.rows, keys, spread_by or rows.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
