@@ -12,7 +12,8 @@ SLICE_BYTES = 4 << 20
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets that separate them, from 0."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
