@@ -45,9 +45,10 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class ChunkCache:
     """Applies a function to strings and remembers its results, starting afresh when they outgrow `capacity` bytes."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = CACHE_BYTES):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = CACHE_BYTES):
         self.compute, self.capacity = compute, capacity
-        self.chunks, self.results = pa.array([], pa.string()), compute([])
+        self.chunks = pa.array([], pa.string())
+        self.results = compute(self.chunks)
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
         coded = chunks.dictionary_encode()
@@ -60,7 +61,7 @@ class ChunkCache:
         missing = distinct.filter(places < 0)
         places[places < 0] = len(self.chunks) + np.arange(len(missing))
         self.chunks = pa.concat_arrays([self.chunks, missing])
-        self.results = pa.concat_arrays([self.results, self.compute(missing.to_numpy(zero_copy_only=False).tolist())])
+        self.results = pa.concat_arrays([self.results, self.compute(missing)])
         results = self.results.take(places)
         if self.chunks.nbytes + self.results.nbytes > self.capacity:
             self.chunks, self.results = distinct, results

@@ -86,10 +86,10 @@ class LongestMatchAutomaton:
             node, pieces = self.failure[node], pieces + self.pops[node]
         return None if node is None else pieces
 
-    def count(self, texts: list[str]) -> pa.StructArray:
+    def count(self, texts: pa.Array) -> pa.StructArray:
         """The words, tokens and unknown words of each text."""
         counts = []
-        for text in texts:
+        for text in texts.to_numpy(zero_copy_only=False):
             lengths = [self.pieces(word) or 0 for word in WORD.findall(text)]
             unknown = lengths.count(0)
             counts += len(lengths), sum(lengths) + unknown, unknown

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -41,19 +42,35 @@ class Encoder:
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache = ChunkCache(self._encode)
-        by_chunks = self._encode(split_chunks(pa.array([PROBE]))[0].to_pylist())
+        self.cache = ChunkCache(self._encode_chunks)
+        by_chunks = self._encode_chunks(split_chunks(pa.array([PROBE]))[0])
         self.splits_words = by_chunks.values.equals(self._encode([PROBE]).values)
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
         ids = [
             encoding.ids
-            for start in range(0, len(texts), 1024)
-            for encoding in self.tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
+            for start in range(0, len(texts), 64)
+            for encoding in self.tokenizer.encode_batch_fast(texts[start : start + 64], add_special_tokens=False)
         ]
         bounds = prefix_sums(np.fromiter(map(len, ids), np.int64))
         return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), np.uint32))
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call costs as much as a word, so many words go into one text, and the commas between them part the ids."""
+        lines = [",".join(words[start : start + 64]) + "," for start in range(0, len(words), 64)]
+        ids = self._encode(lines).values.to_numpy()
+        commas = np.flatnonzero(ids == ids[-1:])
+        if len(commas) != len(words):
+            return self._encode(words)
+        return pa.ListArray.from_arrays(np.append(0, commas - np.arange(len(commas))), np.delete(ids, commas))
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(chunks, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        strings = chunks.to_numpy(zero_copy_only=False)
+        others, words = self._encode(strings[~is_word].tolist()), self._encode_words(strings[is_word].tolist())
+        places = np.where(is_word, len(others) + is_word.cumsum(), (~is_word).cumsum()) - 1
+        return pa.concat_arrays([others, words]).take(places)
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text's followed by the end id, and the bounds between the texts."""
         if self.splits_words:
