@@ -33,7 +33,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    gaps = gaps[SOLID[data[gaps + 1]]]
+    gaps = gaps[SOLID[data[gaps + 1]] & ~cut[gaps + 1]]
     cut[gaps] = True
     cut[gaps[data[gaps] == ord("\n")] + 1] = True
     before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))

@@ -85,7 +85,7 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
         readings = [(character, LITERAL_SIGN_COST if character in LOOKALIKES else 0.0)]
         readings += [(letter, SUBSTITUTION_COST) for letter in LOOKALIKES.get(character, "")]
         if character in SPACERS:
-            between_single_letters = far_left in SPACERS and (far_right in SPACERS or far_right == "!")
+            between_single_letters = far_left in SPACERS and far_right in SPACERS
             readings.append(("", SPELLING_OUT_COST if between_single_letters else SPLITTING_COST))
         elif character == left:
             readings.append(("", STRETCHING_COST if character in (far_left, right) else DOUBLING_COST))
@@ -149,9 +149,9 @@ class Restorer:
         for row in np.flatnonzero(np.diff(firsts)):
             text, own, parts, done = texts[row], slice(firsts[row], firsts[row + 1]), [], 0
             for start, stop in zip((starts[own] - origins[row]).tolist(), (stops[own] - origins[row]).tolist()):
-                span = text[start:stop]
+                span = text[start:stop].rstrip("!")
                 if any(map(str.isalpha, span)):
                     parts += text[done:start], (self._decode_short if len(span) < 32 else self.decode)(span)
-                    done = stop
+                    done = start + len(span)
             texts[row] = "".join([*parts, text[done:]])
         return texts

@@ -34,6 +34,7 @@ SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
 EQUIVALENTS = {
     "licence": "license",
     "licenced": "licensed",
+    "sublicence": "sublicense",
     "released": "licensed",
     "distributed": "licensed",
     "v": "version",

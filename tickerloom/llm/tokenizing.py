@@ -18,6 +18,8 @@ from tickerloom.llm.kernels.arrays import from_buffers, prefix_sums
 from tickerloom.llm.kernels.chunks import ChunkCache, split_chunks
 
 ID_BYTES = 4
+# A word whose last letter stays a letter under any normalisation, so that a comma after it is a token of its own.
+PLAIN_WORD = "^ \\pL*[A-Za-zß-öø-ÿα-ωа-я]$"
 # Has every kind of place at which `split_chunks` cuts.
 PROBE = "It's one,  two.\nThree, etc...\n\n\tFour 5.6 \n x.com,y \u00a0\u00e9t\u00e9. \u4e2d\u6587\n"
 
@@ -59,13 +61,13 @@ class Encoder:
         """A call costs as much as a word, so many words go into one text, and the commas between them part the ids."""
         lines = [",".join(words[start : start + 64]) + "," for start in range(0, len(words), 64)]
         ids = self._encode(lines).values.to_numpy()
-        commas = np.flatnonzero(ids == ids[-1:])
+        commas = np.flatnonzero(ids == self._encode([","]).values[-1].as_py())
         if len(commas) != len(words):
             return self._encode(words)
         return pa.ListArray.from_arrays(np.append(0, commas - np.arange(len(commas))), np.delete(ids, commas))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        is_word = pc.match_substring_regex(chunks, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        is_word = pc.match_substring_regex(chunks, PLAIN_WORD).to_numpy(zero_copy_only=False)
         strings = chunks.to_numpy(zero_copy_only=False)
         others, words = self._encode(strings[~is_word].tolist()), self._encode_words(strings[is_word].tolist())
         places = np.where(is_word, len(others) + is_word.cumsum(), (~is_word).cumsum()) - 1
