@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-# A kernel maps a matrix to named arrays with one entry, or one row of entries, per row of the matrix.
+# A kernel maps a matrix to named arrays with one entry, or one row of entries, per row of the matrix. One that sums
+# up the matrix gives a single entry instead, and only the first row is kept with it.
 Kernel = Callable[[np.ndarray], dict[str, np.ndarray]]
 
 INPUT = "_kernel_input"
@@ -20,7 +21,7 @@ def _with_results(rows: pa.RecordBatch, kernel: Kernel) -> pa.RecordBatch:
         values = pa.array(result.ravel(), from_pandas=True)
         if result.ndim == 2:
             values = pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1]), values)
-        rows = rows.append_column(name, values)
+        rows = rows[: len(result)].append_column(name, values)
     return rows
 
 

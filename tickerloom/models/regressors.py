@@ -1,153 +1,75 @@
-"""The kinds of regressor, each a Spark ML pipeline from named feature columns to `predicted_close`.
+"""What all kinds of regressor share: they are fitted on daily samples and add `predicted_close` to rows.
 
-One model serves all tickers, so training is a distributed job however many there are. Whatever scaling a model needs
-is a stage of its pipeline, which makes it impossible to score with another scaling than the one it was trained with.
+Whatever scaling a model needs is part of it, which makes it impossible to score with another scaling than the one it
+was trained with. Neither labels nor predictions are limited.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import clamp, percent_change
-from tickerloom.models.features import LABEL, FeatureSet
-from tickerloom.operators.columns import BAR_KEY
-from tickerloom.operators.splits import SEED
-from tickerloom.runtime import checkpointed, concurrently
+from tickerloom.models.features import FeatureSet
+from tickerloom.runtime import concurrently
 
 PREDICTION = "predicted_close"
 
-# A larger move is nearly always an unadjusted split or a bad price. In training it counts as one of this size.
-GREATEST_MOVE_PCT = 50.0
-# A linear model of a few rows can extrapolate wildly. This limit keeps every predicted price finite and positive.
-PREDICTED_MOVE_LIMIT_PCT = 90
-# Some features are exact sums of others. A penalty this small leaves the fit as it is but makes its solution unique.
-VANISHING_PENALTY = 1e-8
 
-# A forest takes a few heavy passes. Boosting takes hundreds of light ones, in which the cost of a task counts.
-LEAST_FOREST_TASK_ROWS = 1024
-LEAST_BOOSTING_TASK_ROWS = 8192
-MOST_TASK_ROWS = 1_000_000
-# Every boosting task carries the lineage of all trees since the last checkpoint.
-TREES_PER_CHECKPOINT = 4
-# The last bits of a mean depend on the order of summing. Rounded to so many steps per unit, they move no split.
-SPLIT_GRID = 2**40
+class Model(ABC):
+    """A fitted model."""
 
-
-class Regressor(ABC):
-    """A kind of model with its settings."""
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add what `score` has to know about each row's ticker. A forecast does so once for all its steps."""
+        return rows
 
     @abstractmethod
-    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
-        """Fit the stages that lead from the input columns of daily rows, as they are, to the column `prediction`."""
-
-    def fit(self, train: DataFrame, features: FeatureSet) -> PipelineModel:
-        """Fit the move in percent of the row's price level, from amounts relative to that level.
-
-        Those are alike for a ticker at 3 and one at 300. On plain amounts, trees could not predict a price that they
-        have not seen, and a linear forecast that is fed back would run away for cheap tickers.
-        """
-        level = features.price_level
-        relative = {name: f"relative_{name}" for name in features.in_money if name != level}
-        ratios = ", ".join(f"try_divide({name}, {level}) AS {ratio}" for name, ratio in relative.items())
-        limited = f"greatest(least(prediction, {PREDICTED_MOVE_LIMIT_PCT}), -{PREDICTED_MOVE_LIMIT_PCT})"
-        price = f"{level} * (1 + {limited} / 100) AS {PREDICTION}"
-        to_ratios, to_price = (SQLTransformer(statement=f"SELECT *, {new} FROM __THIS__") for new in (ratios, price))
-
-        move = clamp(percent_change(F.col(LABEL), F.col(level)), -GREATEST_MOVE_PCT, GREATEST_MOVE_PCT)
-        inputs = [relative.get(name, name) for name in features.names]
-        fitted = self.stages(to_ratios.transform(train).withColumn("move", move), inputs, "move")
-        return PipelineModel([to_ratios, *fitted, to_price])
-
-
-def _grow(
-    trees: Estimator, train: DataFrame, inputs: Sequence[str], label: str, least_task_rows: int
-) -> list[Transformer]:
-    """Fit trees on samples whose partitions and order depend only on their content.
-
-    Spark's trees draw their random numbers per partition and row, so this is what makes a seed reproducible. Tasks
-    grow with the data, in size as in number, until they have `MOST_TASK_ROWS`.
-    """
-    rows = train.count()
-    partitions = max(1, math.ceil(math.sqrt(rows / least_task_rows)), rows // MOST_TASK_ROWS)
-    ordered = train.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    rounded = ordered.withColumns({name: F.expr(f"rint({name} * {SPLIT_GRID}D) / {SPLIT_GRID}D") for name in inputs})
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    vectors = checkpointed(assembler.transform(rounded).select("features", F.col(label).alias("label")))
-    return [assembler, trees.fit(vectors)]
-
-
-@dataclass(frozen=True)
-class Forest(Regressor):
-    """A random forest."""
-
-    trees: int = 100
-    depth: int = 5
-
-    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
-        forest = RandomForestRegressor(numTrees=self.trees, maxDepth=self.depth, seed=SEED, cacheNodeIds=True)
-        return _grow(forest, train, inputs, label, LEAST_FOREST_TASK_ROWS)
-
-
-@dataclass(frozen=True)
-class BoostedTrees(Regressor):
-    """Gradient-boosted trees with squared error."""
-
-    trees: int = 100
-    depth: int = 5
-
-    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
-        boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, seed=SEED)
-        boosting.setCheckpointInterval(TREES_PER_CHECKPOINT)
-        return _grow(boosting, train, inputs, label, LEAST_BOOSTING_TASK_ROWS)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `predicted_close`, and any working columns, without moving a row."""
 
+    @abstractmethod
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
 
-@dataclass(frozen=True)
-class Linear(Regressor):
-    """Least squares on standardised features."""
+    @classmethod
+    @abstractmethod
+    def load(cls, spark: SparkSession, path: str, features: FeatureSet) -> Model:
+        """The model of these features that `save` wrote."""
 
-    penalty: float = VANISHING_PENALTY
 
-    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
-        stages = [
-            VectorAssembler(inputCols=list(inputs), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            LinearRegression(labelCol=label, regParam=self.penalty, solver="normal"),
-        ]
-        return Pipeline(stages=stages).fit(train).stages
+class Regressor(ABC):
+    """A kind of model with its settings."""
 
+    def prepare(self, samples: DataFrame, features: FeatureSet) -> DataFrame:
+        """Do the work that any number of fits on subsets of the samples can share."""
+        return samples
 
-@dataclass(frozen=True)
-class Ridge(Regressor):
-    """Minimises the sum of squared errors plus `penalty` times the sum of squared weights."""
+    @abstractmethod
+    def fit(self, train: DataFrame, features: FeatureSet) -> Model:
+        """Fit the label from the features of samples that are cheap to read."""
 
-    penalty: float = 1.0
 
-    def stages(self, train: DataFrame, inputs: Sequence[str], label: str) -> list[Transformer]:
-        # Spark weighs the penalty against the mean squared error, in units of the label's deviation.
-        scale = train.agg(F.stddev_pop(label) / F.count(label)).first()[0]
-        return Linear(max(self.penalty * scale, VANISHING_PENALTY)).stages(train, inputs, label)
+def prepare_for(regressors: Iterable[Regressor], samples: DataFrame, features: FeatureSet) -> DataFrame:
+    """The samples, made ready for all the regressors."""
+    for regressor in regressors:
+        samples = regressor.prepare(samples, features)
+    return samples
 
 
-def fit_all(train: DataFrame, features: FeatureSet, regressors: Mapping[str, Regressor]) -> dict[str, PipelineModel]:
+def fit_all(train: DataFrame, features: FeatureSet, regressors: Mapping[str, Regressor]) -> dict[str, Model]:
     """Fit the regressors side by side on rows that are cheap to read; without rows there are no models."""
     if train.isEmpty():
         return {}
+    train = prepare_for(regressors.values(), train, features)
     fits = [partial(regressor.fit, train, features) for regressor in regressors.values()]
     return dict(zip(regressors, concurrently(train.sparkSession, fits), strict=True))
 
 
-def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict(model: Model | None, rows: DataFrame) -> DataFrame:
     """Add the model's `predicted_close`. Where there was nothing to fit a model on, there are no predictions."""
     if model is None:
         return rows.where(F.lit(False)).withColumn(PREDICTION, F.lit(None).cast("double"))
-    return model.transform(rows).select(*rows.columns, PREDICTION)
+    return model.score(model.attach(rows)).select(*rows.columns, PREDICTION)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.kernels.ridge import ridge_terms
+from tickerloom.kernels.linear import ridge_terms
 from tickerloom.models.features import LABEL
 from tickerloom.models.regressors import PREDICTION
 from tickerloom.operators.columns import BAR_KEY
