@@ -148,6 +148,12 @@ def stream_messages() -> list[dict]:
     return messages + messages[::3]
 
 
+def live_messages() -> list[dict]:
+    """The same messages again: unchanged, at later offsets, and in a new partition."""
+    moves = [{}, {"msg_offset": 100}, {"partition_no": 2}]
+    return [row | {name: row[name] + by for name, by in move.items()} for row in stream_messages() for move in moves]
+
+
 def quote_ticks() -> list[dict]:
     prices = random_walk(90, 6)
     ticks = [tick(100 - i, i // 2 * 140, prices[i], 90_000 if i % 29 == 25 else 100 + i % 5) for i in range(90)]
@@ -208,6 +214,7 @@ def all_tables() -> dict[str, list[dict]]:
         "price_files": price_files(),
         "api_responses": api_responses(),
         "stream_messages": stream_messages(),
+        "live_messages": live_messages(),
         "quote_ticks": quote_ticks(),
         "store_documents": store_documents(),
         "daily_bars": daily_bars(),

@@ -28,7 +28,9 @@ FIRST_DAY = date(2024, 1, 1)
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as 'sf0.01'."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
+    return os.path.join(folder, scale)
 
 
 def day(number: int) -> date:

@@ -32,7 +32,8 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert (bars.as_of, bars.tickers, bars.days) == (date(2024, 6, 1), ["A", "B"], 90)
     stream = parse(["backfill_then_stream", "in", "--no-initial-load", "--interval", "30"])
     assert (stream.initial_load, stream.interval, stream.duration) == (False, 30.0, None)
-    assert parse(["timed_multi_feed_streams", "in"]).interval == 60
+    feeds = parse(["timed_multi_feed_streams", "in"])
+    assert (feeds.interval, feeds.duration) == (60, None)
     assert parse(["sentiment_return_correlation", "in", "--leads", "2", "3"]).leads == [2, 3]
 
 

@@ -3,16 +3,14 @@
 import pytest
 
 from tickerloom.jobs import all_jobs
-from tickerloom.streaming.runner import CATCH_UP
 
 JOBS = {name: job for name, job in all_jobs().items() if not name.startswith("land_")}
-OPTIONS = {"timed_multi_feed_streams": {"schedule": CATCH_UP}}
 # These two have a row for the economic series, which belong to no ticker.
 ROWS = {"full_ingest_run": 1, "missing_topics": 1}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir, **OPTIONS.get(name, {}))
+    result = JOBS[name](spark, empty_dir)
     assert len(result.collect()) == ROWS.get(name, 0)
     assert "void" not in dict(result.dtypes).values()

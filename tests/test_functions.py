@@ -109,7 +109,7 @@ def test_json_is_judged_as_strictly_as_the_standard_does(spark):
             return False, False
 
     rows = small_frame(spark, zip(set(texts)), "text string")
-    decoded = rows.select("text", json_values.decode_object(F.col("text")).alias("fields"))
+    decoded = json_values.with_fields(rows, "text")
     judged = decoded.select("text", F.col("fields").isNotNull(), json_values.is_json(F.col("text"))).collect()
     assert {row[0]: row[1:] for row in judged} == {candidate: kind(candidate) for candidate in texts}
 
@@ -118,8 +118,7 @@ def test_json_values_keep_their_type_and_the_last_of_a_name_counts(spark):
     document = '{"twice": 1, "digits": "1.5", "twice": 2.5, "nothing": null, "flag": true, "big": 9007199254740993}'
     fields = F.col("fields")
     row = (
-        spark.range(1)
-        .select(json_values.decode_object(F.lit(document)).alias("fields"))
+        json_values.with_fields(small_frame(spark, [(document,)], "text string"), "text")
         .select(
             F.size(fields),
             *(json_values.as_number(fields[name]) for name in ("twice", "digits", "nothing", "flag")),

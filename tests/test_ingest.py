@@ -13,9 +13,7 @@ from tests.support import NOON, assert_same_rows, day, expected, numbered, run_s
 from tickerloom.plans import feeds, prices
 from tickerloom.plans.full_ingest import StepsFailed, full_ingest_run
 from tickerloom.plans.publishing import publish_market_messages
-from tickerloom.sinks.messages import read_outbox
 from tickerloom.sinks.store import Store
-from tickerloom.streaming.runner import CATCH_UP, consume
 
 
 @pytest.fixture
@@ -24,7 +22,7 @@ def store(spark, out_dir):
 
 
 def rows_on_disk(store, name):
-    return store.spark.read.parquet(store.path(f"{name}/*")).count()
+    return store.spark.read.parquet(store.path(f"{name}/0*")).count()
 
 
 def test_bad_lines_and_files_are_set_aside_with_their_reason(spark, odd_dir, store):
@@ -92,19 +90,6 @@ def test_the_forums_address_and_the_age_of_its_posts_can_be_chosen(spark, odd_di
     assert tuples(posts.where("outcome <> 'untouched'"), "permalink") == [("https://board.example/1",)]
 
 
-def test_quotes_are_published_where_a_stream_can_read_them(spark, odd_dir, store):
-    feeds.quote_ingest(spark, odd_dir, out_dir=store.root)
-    counts = dict(tuples(store.read("response_reports/quote"), "state", "responses"))
-    assert counts == {"ok": 2, "unreadable": 2, "empty": 1}
-    received = store.table("received")
-    consume(read_outbox(store), received.write, store, "received", CATCH_UP)
-    messages = tuples(received.read())
-    assert [(topic, key, json.loads(value)["price"]) for topic, key, value in messages] == [
-        ("stock_data_up.b", "UP.B", 9.5),
-        ("stock_data_up.b", "UP.B", 0.0),
-    ]
-
-
 def test_published_messages_decode_to_their_source_rows(spark, odd_dir, store):
     published = publish_market_messages(spark, odd_dir, out_dir=store.root)
     messages = {(row.data_type, row.msg_key, row.record_key): row for row in published.collect()}
@@ -132,15 +117,17 @@ def test_published_messages_decode_to_their_source_rows(spark, odd_dir, store):
                     assert body[name] == (pytest.approx(value) if math.isfinite(value) else None)
                 else:
                     assert body[name] == value
-    delivered = store.read("delivery_report").agg(F.sum("delivered"), F.sum("failed")).first()
+    delivered = store.read("delivery_reports/market").agg(F.sum("delivered"), F.sum("failed")).first()
     assert tuple(delivered) == (len(messages), 0)
 
 
-def test_messages_that_no_broker_would_take_are_reported_as_failed(spark, tables, store):
-    tweets = [{"doc_id": 1, "ticker": "A B"}, {"doc_id": 2, "ticker": "A"}]
-    tweets.append({"doc_id": 3, "ticker": "A", "tweet_text": "x" * 2_000_000})
-    publish_market_messages(spark, tables(tweets=tweets), out_dir=store.root)
-    assert tuples(store.read("delivery_report")) == [("twitter_sentiment_a", 1, 1), ("twitter_sentiment_a b", 0, 1)]
+@pytest.mark.parametrize("text", ["plain", "two\nlines"])
+def test_exported_csv_comes_back_whole_and_is_split_where_it_can_be(spark, store, setting, text):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    rows = spark.range(0, 500, numPartitions=1).withColumn("text", F.lit(text))
+    read = store.export_csv("rows", rows)
+    assert_same_rows(read, rows)
+    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == (text == "plain")
 
 
 def test_a_full_run_stores_nothing_for_unloaded_tickers_and_signals_failure(spark, odd_dir, store):

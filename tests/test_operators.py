@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, frame, tuples
 from tickerloom.operators.columns import numeric_columns, standardize_columns
-from tickerloom.operators.joins import Lookup
+from tickerloom.operators.joins import Lookup, balanced_join, hot_keys, with_salt
 from tickerloom.operators.selection import for_tickers, may_occur_in
 from tickerloom.operators.sentiment import score_polarity, sentiment_category
 from tickerloom.plans.charts import technical_chart_series
@@ -36,6 +36,21 @@ def test_tickers_are_chosen_in_any_case_but_never_by_substring(spark):
         for_tickers(rows, "AA")
 
 
+@pytest.mark.parametrize("name", ["Brk.b", "A name with Too many spellings", "\u00c9t\u00e9 \u00ff"])
+def test_a_ticker_stored_in_mixed_case_is_found(spark, name):
+    rows = small_frame(spark, zip([name, name.swapcase(), f"{name}x", "B", None]), "ticker string")
+    assert tuples(for_tickers(rows, [name.upper()])) == sorted([(name,), (name.swapcase(),)])
+
+
+def test_only_a_hot_key_is_split_and_the_join_stays_the_same(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, nullif(id % 500, 7)) AS key")
+    lookup = spark.range(-1, 400).selectExpr("id AS key", "id * 2 AS value")
+    hot = hot_keys(rows, ["key"])
+    assert tuples(hot) == [(-1, 3)]
+    assert max(tuples(with_salt(rows, hot, ["id"]).groupBy("key", "_salt").count(), "count")) < (400,)
+    assert_same_rows(balanced_join(rows, lookup, ["key"], ["id"]), rows.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize(("most_values", "passed"), [(3, [1, 4, 5]), (2, [1, 2, 3, 4, 5])])
 def test_a_batch_opens_only_its_own_days_unless_they_are_many(spark, most_values, passed):
     stored, batch = (small_frame(spark, zip(map(day, numbers)), "day date") for numbers in (range(7), [1, 4, 4, 5]))

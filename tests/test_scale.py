@@ -2,11 +2,13 @@
 
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON
+from tests.odd_market import message, tick
+from tests.support import NOON, day, land, make_tables
 from tickerloom.jobs import all_jobs
 from tickerloom.operators.long_series import along_series
 from tickerloom.runtime import small_frame
@@ -96,3 +98,54 @@ def test_no_window_gets_a_hot_third_of_the_ticks(spark, hot_tick):
     sized = along_series(ticks, "symbol", ["quoted_at", "tick_id"], 19, with_window_size, block_rows=200)
     count, largest = sized.agg(F.count("*"), F.max("size")).first()
     assert count == len(set(rows)) and largest <= 219
+
+
+def rows_read(spark, folder: Path, action) -> int:
+    """The rows that the tasks of an action read from files, by an event log that is kept for its duration."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings, context.hadoopConfiguration())
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    counts = re.findall(r'"Input Metrics":\{"Bytes Read":\d+,"Records Read":(\d+)', (folder / "test").read_text())
+    return sum(map(int, counts))
+
+
+def nth_row(table: str, number: int) -> dict:
+    """A row of an endless feed, in which a hundred tickers take turns."""
+    ticker, step = f"T{number % 100}", number // 100
+    if table == "daily_bars":
+        return {"bar_id": number, "ticker": ticker, "trade_date": day(step), "close_price": 10.0 + number % 7}
+    if table == "quote_ticks":
+        return tick(number, step * 60, 10.0, 90_000 if step % 25 == 0 else 100 + number % 7, symbol=ticker)
+    body = {"date": str(day(step)), "close": 1} if number % 2 else {"price": 1}
+    return message(f"stock_data_{ticker}", step, body) | {"sent_at": NOON + timedelta(seconds=step * 30)}
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_indicator_refresh", "daily_bars"),
+        ("stream_volume_alerts", "quote_ticks"),
+        ("stream_quote_dedup", "quote_ticks"),
+        ("stream_quote_bars", "quote_ticks"),
+        ("stream_store_consumer", "stream_messages"),
+    ],
+)
+def test_a_small_batch_reads_about_as_much_after_ten_times_the_history(spark, tmp_path, name, table):
+    def cost(history: int) -> int:
+        folder = tmp_path / str(history)
+        data_dir = make_tables(folder / "input", **{table: [nth_row(table, number) for number in range(history)]})
+        JOBS[name](spark, data_dir, out_dir=str(folder / "output"))
+        land(Path(data_dir), table, [nth_row(table, number) for number in range(history - 50, history + 100)])
+        return rows_read(spark, folder / "events", lambda: JOBS[name](spark, data_dir, out_dir=str(folder / "output")))
+
+    assert 150 < cost(120_000) < 2 * cost(12_000)

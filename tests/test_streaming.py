@@ -17,15 +17,19 @@ from tests import odd_market
 from tests.odd_market import message, tick
 from tests.support import assert_same_rows, bar_rows, day, expected, land, numbered, random_walk, tuples
 from tickerloom.jobs import all_jobs
+from tickerloom.operators.joins import Lookup
+from tickerloom.sinks.messages import outbox
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Table
+from tickerloom.streaming import feeds
 from tickerloom.streaming.alerts import stream_volume_alerts
-from tickerloom.streaming.documents import document_table, stream_store_consumer
+from tickerloom.streaming.documents import Documents, stream_store_consumer
 from tickerloom.streaming.feeds import timed_multi_feed_streams
+from tickerloom.streaming.full_run import full_load_then_stream
 from tickerloom.streaming.indicators import stream_indicator_refresh
-from tickerloom.streaming.quotes import stream_closed_quote_bars, stream_quote_bars
+from tickerloom.streaming.quotes import stream_quote_bars
 from tickerloom.streaming.records import backfill_then_stream, stream_bar_upsert
-from tickerloom.streaming.runner import Schedule
+from tickerloom.streaming.runner import Schedule, supervise
 
 JOBS = all_jobs()
 SOURCES = {
@@ -89,7 +93,7 @@ def test_documents_merge_by_position_and_get_a_processing_time(spark, tables, ou
     land(Path(data_dir), "stream_messages", [earlier])
     stream_store_consumer(spark, data_dir, out_dir=out_dir)
 
-    stored = tuples(document_table(Store(spark, out_dir)).read(), "is_merged", "doc_json")
+    stored = tuples(Documents(Store(spark, out_dir)).read(), "is_merged", "doc_json")
     appended, merged = (json.loads(text) for _, text in stored)
     assert appended == {"processed_at": "as sent"}
     assert merged.pop("processed_at").endswith("Z")
@@ -103,10 +107,20 @@ def test_every_message_is_either_stored_or_quarantined(spark, tables, out_dir):
     data_dir = tables(stream_messages=[message("stock_data_a", offset, text) for offset, text in enumerate(texts)])
     assert tuples(stream_store_consumer(spark, data_dir, out_dir=out_dir)) == [("a_stock_data", 6, 1, 1)]
     assert tuples(JOBS["stream_dead_letters"](spark, data_dir), "msg_offset") == [(2,), (4,)]
-    stored = tuples(Store(spark, out_dir).read("documents"), "is_merged", "doc_json")
+    stored = tuples(Documents(Store(spark, out_dir)).read(), "is_merged", "doc_json")
     assert [json.loads(text).get("x") for _, text in stored] == [None, 2]
 
 
+def test_json_is_judged_alike_in_a_session_without_the_librarys_settings(spark, tables):
+    # Made up for the test; the last one tries to end the decoder's own wrapping early.
+    texts = ['{"a":{"b":1,"b":2}}', '[{"a":1,"a":2}]', '{"a":1},{"end of text":0}] junk']
+    plain = spark.newSession()
+    data_dir = tables(stream_messages=[message("a", i, text) for i, text in enumerate(texts)])
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    letters = JOBS["stream_dead_letters"](plain, data_dir)
+    assert tuples(letters, "msg_offset", "reason") == [(1, "not_object"), (2, "malformed")]
+
+
 def test_the_consumer_keeps_to_its_tickers_and_logs_what_it_skips(spark, odd_dir, caplog):
     with caplog.at_level(logging.WARNING, "tickerloom"):
         collections = stream_store_consumer(spark, odd_dir, tickers=["UP.B"])
@@ -118,6 +132,18 @@ def test_the_initial_load_can_be_left_out(spark, odd_dir):
     assert tuples(backfill_then_stream(spark, odd_dir, initial_load=False), "origin") == [("stream",), ("stream",)]
 
 
+def test_a_later_full_load_undoes_and_doubles_nothing_that_was_streamed(spark, odd_dir, out_dir):
+    streamed = full_load_then_stream(spark, odd_dir, out_dir=out_dir, initial_load=False)
+    assert set(tuples(streamed, "loaded_rows")) == {(0,)}
+    assert_same_rows(full_load_then_stream(spark, odd_dir, out_dir=out_dir), expected(odd_dir, "full_load_then_stream"))
+    store = Store(spark, out_dir)
+    corrected = store.read("live_bars").where(f"ticker = 'WALK' AND trade_date = '{day(1)}'")
+    assert tuples(corrected, "loaded", "close_price", "high_price") == [(True, 4.0, None)]
+    tweets = store.read("tweets").where("tweet_key LIKE 'urn:%'")
+    assert tuples(tweets, "tweet_text", "sentiment_polarity") == [(None, None), (None, 0.9), *[("good", 0.05)] * 2]
+    assert not store.read("run_log").where("status = 'failed'").isEmpty()
+
+
 def test_a_running_stream_takes_new_files_and_stops_on_request(spark, tables, out_dir):
     data_dir, schedule = tables(), Schedule(interval=0.1, duration=120)
     bars = Store(spark, out_dir).table("live_bars")
@@ -136,13 +162,13 @@ def test_a_running_stream_takes_new_files_and_stops_on_request(spark, tables, ou
 
 def test_a_corrected_bar_republishes_only_the_rows_from_its_day_on(spark, tables, out_dir):
     bars = numbered("bar_id", bar_rows("A", random_walk(30, 1)) + bar_rows("B", random_walk(30, 2)))
-    data_dir, outbox = tables(daily_bars=bars), Store(spark, out_dir).table("outbox/indicators")
+    data_dir, log = tables(daily_bars=bars), outbox(Store(spark, out_dir))
     stream_indicator_refresh(spark, data_dir, out_dir=out_dir)
-    first = outbox.read()
+    first = log.table("stream_messages")
     land(Path(data_dir), "daily_bars", [{**bars[27], "bar_id": 99, "close_price": 50.0}, bars[40]])
     stream_indicator_refresh(spark, data_dir, out_dir=out_dir)
 
-    refreshed = tuples(outbox.read().exceptAll(first), "topic", "msg_value")
+    refreshed = tuples(log.table("stream_messages").exceptAll(first), "topic", "msg_value")
     assert first.count() == 60
     assert [(topic, json.loads(value)["trade_date"]) for topic, value in refreshed] == [
         ("indicators_a", str(day(n))) for n in (27, 28, 29)
@@ -165,22 +191,33 @@ def test_an_alert_is_withdrawn_when_a_tick_from_days_before_explains_it(spark, t
     assert tuples(stream_volume_alerts(spark, data_dir, out_dir=out_dir), "tick_id") == [(99,)]
 
 
-def test_a_closed_bar_is_never_revised(spark, tables, out_dir):
-    data_dir = tables(quote_ticks=[tick(1, 0, 1.0), tick(1, 0, 1.0), tick(2, 1000, 2.0)])
-    assert tuples(stream_closed_quote_bars(spark, data_dir, out_dir=out_dir), "ticks", "close_price") == [(1, 1.0)]
-    land(Path(data_dir), "quote_ticks", [tick(3, 10, 3.0), tick(2, 1000, 2.0), tick(4, 1010, 4.0), tick(5, 9000, 5.0)])
-    bars = stream_closed_quote_bars(spark, data_dir, out_dir=out_dir)
-    assert tuples(bars, "ticks", "close_price") == [(1, 1.0), (2, 4.0)]
+def test_indicators_go_on_after_a_gap_of_years_and_from_before_the_first_bar(spark, tables, out_dir):
+    bars = numbered("bar_id", bar_rows("A", random_walk(40, 1)) + bar_rows("B", random_walk(20, 2)))
+    data_dir = tables(daily_bars=bars)
+    for number, (bar, new_day) in enumerate([(bars[0], 900), (bars[40], -3), (bars[41], 2), (bars[1], 500)]):
+        land(Path(data_dir), "daily_bars", [{**bar, "bar_id": 100 + number, "trade_date": day(new_day)}])
+    refreshed = stream_indicator_refresh(spark, data_dir, out_dir=out_dir, schedule=FILE_BY_FILE)
+    assert_same_rows(refreshed, expected(data_dir, "stream_indicator_refresh"))
+
 
+@pytest.mark.parametrize("few_partitions", [True, False])
+def test_timed_feeds_skip_the_backlog_and_run_at_their_own_pace(spark, tables, out_dir, monkeypatch, few_partitions):
+    def note_triggers(queries, schedule):
+        triggers.update({feed: query._jsq.streamingQuery().trigger().intervalMs() for feed, query in queries.items()})
+        supervise(queries, schedule)
 
-def test_timed_feeds_skip_the_backlog_and_run_at_their_own_pace(spark, tables, out_dir):
     def run():
         return timed_multi_feed_streams(spark, data_dir, out_dir=out_dir, schedule=Schedule(interval=60, duration=0))
 
+    triggers = {}
+    monkeypatch.setattr(feeds, "supervise", note_triggers)
+    monkeypatch.setattr(Lookup, "is_small", few_partitions)
     topics = ["stock_data_a", "reddit_sentiment_a", "financial_news_a", "economic_indicators_general"]
     data_dir = tables(stream_messages=[message(topic, 5, {}) for topic in topics[:3]])
     assert run().isEmpty()
-    land(Path(data_dir), "stream_messages", [message(topic, offset, {}) for topic in topics for offset in (5, 6)])
+    assert triggers == {"prices": 60_000, "sentiment": 600_000, "news": 1_200_000, "economic": 14_400_000}
+    for table, offset in (("stream_messages", 5), ("live_messages", 6)):
+        land(Path(data_dir), table, [message(topic, offset, {}) for topic in topics])
     assert tuples(run().select(F.col("interval_seconds").cast("int"), "feed", "collection_name", "messages")) == [
         (60, "prices", "a_stock_data", 1),
         (600, "sentiment", "a_reddit", 1),

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import tuples
+from tickerloom import folders
 from tickerloom.runtime import small_frame
 from tickerloom.sinks import table as table_module
 from tickerloom.sinks.store import Store
+from tickerloom.sinks.table import Label
 
 SCHEMA = "key int, a string, b double"
 
@@ -42,7 +44,7 @@ def test_an_upsert_merges_field_by_field_and_writes_only_changes(spark, table, r
     merged = [(1, "same", 1.0), (2, None, 2.0), (3, None, None), (4, "other", 4.0), (5, "new", None)]
     assert tuples(table.read()) == merged
     assert {outcome for _, outcome in tuples(table.upsert(batch))} == {"unchanged"}
-    assert spark.read.parquet(f"{table.path}/*").count() == 6
+    assert spark.read.parquet(f"{table.path}/0*").count() == 6
 
 
 def test_a_reader_need_not_know_the_key(spark, out_dir, table, rows):
@@ -54,7 +56,8 @@ def test_a_reader_need_not_know_the_key(spark, out_dir, table, rows):
 def test_a_labelled_write_happens_once(table, rows):
     table.write(rows((1, "stored", 0.0)))
     for attempt in ("first", "second"):
-        assert tuples(table.insert_new(rows((1, attempt, 0.0), (2, attempt, 0.0)), "batch-7")) == [(2, "first", 0.0)]
+        written = table.insert_new(rows((1, attempt, 0.0), (2, attempt, 0.0)), Label("stream", 7))
+        assert tuples(written) == [(2, "first", 0.0)]
     assert tuples(table.read(), "a") == [("first",), ("stored",)]
 
 
@@ -62,25 +65,28 @@ def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, table, row
     table.write(rows((1, "stored", 0.0)))
     failing = spark.range(4).selectExpr("int(id) AS key", "string(raise_error('lost')) AS a", "0d AS b")
     with pytest.raises(PySparkException):
-        table.write(failing, "batch-1")
-    unmarked = Path(table.path) / "0000000009-from-9-batch-1"
+        table.write(failing, Label("stream", 1))
+    unmarked = Path(table.path) / "0000000002-unfinished"
     unmarked.mkdir()
     # Made up for the test: what a writer that died half-way might leave behind.
     (unmarked / "part-0.parquet").write_bytes(b"PAR1")
     assert tuples(table.read(), "a") == [("stored",)]
-    table.write(rows((1, "repeated", 0.0)), "batch-1")
+    table.write(rows((1, "repeated", 0.0)), Label("stream", 1))
     assert tuples(table.read(), "a") == [("repeated",)]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_many_writes_are_folded_into_few_versions(spark, out_dir, rows, monkeypatch, keys):
+def test_many_writes_are_folded_into_few_versions_and_never_listed(spark, out_dir, rows, monkeypatch, keys):
+    monkeypatch.delattr(folders, "entries")
     monkeypatch.setattr(table_module, "FOLD_VERSIONS", 3)
     table = Store(spark, out_dir).table("things", keys, SCHEMA)
     written = [(number % 5, f"write {number}", 0.0) for number in range(14)]
     for number, row in enumerate(written):
-        table.write(rows(row), f"batch-{number}")
+        table.write(rows(row), Label("stream", number))
+        assert tuples(table.write(rows((0, "repeat", 0.0)), Label("stream", number))) == [row]
     assert len(table.live_versions()) == 4
-    assert tuples(table.write(rows((0, "repeat", 0.0)), "batch-2")) == [written[2]]
+    with pytest.raises(ValueError, match="too old"):
+        table.write(rows((0, "repeat", 0.0)), Label("stream", 2))
     assert tuples(table.read()) == sorted(written[-5:] if keys else written)
 
 
@@ -89,10 +95,10 @@ def test_a_compacted_table_needs_only_its_last_version(spark, out_dir, rows):
     table = store.table("things", ["key"], SCHEMA, clustered_by="b")
     table.write(rows((1, "old", 1.0), (2, "old", 2.0)))
     table.write(rows((2, "new", 2.0)))
-    earlier = [version.path for version in table.live_versions()]
+    earlier = [f"{table.path}/{version.name}" for version in table.live_versions()]
     assert store.compact("things") == store.compact("things") == earlier
     (last,) = table.live_versions()
-    assert tuples(spark.read.parquet(last.path)) == [(1, "old", 1.0), (2, "new", 2.0)]
+    assert tuples(spark.read.parquet(f"{table.path}/{last.name}")) == [(1, "old", 1.0), (2, "new", 2.0)]
     assert tuples(table.upsert(rows((1, "newer", 1.0)))) == [(1, "modified")]
     assert tuples(store.read("things"), "a") == [("new",), ("newer",)]
 

@@ -32,8 +32,8 @@ SCHEDULE_OPTIONS = {
 }
 FILE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": WRITE_OPTIONS}
 FORMATS = (*FILE_OPTIONS, "mongodb")
-# Whatever starts a command judges it by its exit code, so failed steps have to show there.
-COMMAND_LINE_DEFAULTS = {"raise_on_failure": True}
+# Whatever starts a command judges it by its exit code, so failed steps have to show there. It can also stop a stream.
+COMMAND_LINE_DEFAULTS = {"raise_on_failure": True, "duration": None}
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
@@ -49,7 +49,8 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     kind = option.annotation
     if kind is Schedule:
         for name, (number, meaning) in SCHEDULE_OPTIONS.items():
-            parser.add_argument(_flag(name), type=number, default=getattr(option.default, name), help=meaning)
+            default = COMMAND_LINE_DEFAULTS.get(name, getattr(option.default, name))
+            parser.add_argument(_flag(name), type=number, default=default, help=meaning)
         return
     if isinstance(kind, UnionType):
         (kind,) = set(typing.get_args(kind)) - {NoneType}

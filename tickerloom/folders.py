@@ -1,7 +1,9 @@
-"""Looking into folders on whatever file system the cluster uses."""
+"""Folders and small files on whatever file system the cluster uses."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +39,25 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote a folder finished."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    (file_system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"{path} could not be moved to {target}; is another writer at work?")

@@ -6,7 +6,9 @@ tells an absent field from a null one and the number 1 from the string "1", whic
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +19,10 @@ READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": ISO_OUTPUT_FORMAT}
 
 # Spark stops reading after the first JSON value and ignores any rest. Reading the text as the first element of a
-# list that must end with this marker makes it read on, so that text after the value is an error.
-END_MARKER = "end of text"
+# list that must end with this marker makes it read on, so that text after the value is an error. It is drawn at random,
+# so that no input can close the list early with a marker of its own.
+END_MARKER = uuid.uuid4().hex
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _followed_by_marker(text: Column) -> Column:
@@ -33,23 +37,24 @@ def _last_value_per_name(fields: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(F.map_from_entries(last_entries))
 
 
-def decode_object(text: Column) -> Column:
-    """The fields of a text that is exactly one well-formed JSON object, else null.
+def with_fields(rows: DataFrame, text: str) -> DataFrame:
+    """Add the `fields` of the column `text` if that is exactly one well-formed JSON object, else null.
 
-    This is a generator of one row, so it has to stand at the top of a `select`. In return the text is parsed once,
-    however many filters and columns use the result.
+    The text is parsed once, however many filters and columns use the result. An object may repeat a name, whose last
+    value then counts. For nested objects Spark offers that only as a setting of the session, which is turned on here.
     """
+    rows.sparkSession.conf.set(REPEATED_NAMES, "true")
 
     def sole_object(values: Column) -> Column:
         complete = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), END_MARKER)
         return F.when(complete, _last_value_per_name(F.get(values, 0)))
 
-    parsed = F.from_json(_followed_by_marker(text), "array<map<string,variant>>", READ_OPTIONS)
-    return F.explode_outer(F.transform(F.array(parsed), sole_object))
+    parsed = F.from_json(_followed_by_marker(F.col(text)), "array<map<string,variant>>", READ_OPTIONS)
+    return rows.select("*", F.explode_outer(F.transform(F.array(parsed), sole_object)).alias("fields"))
 
 
 def is_json(text: Column) -> Column:
-    """Whether a text is exactly one well-formed JSON value of any kind."""
+    """Whether a text is exactly one well-formed JSON value of any kind; for rows from `with_fields`."""
     values = F.try_parse_json(_followed_by_marker(text))
     return F.try_variant_get(values, f"$[1]['{END_MARKER}']", "int").isNotNull()
 
@@ -72,6 +77,8 @@ def as_number(value: Column, data_type: str = "double") -> Column:
 
 def as_declared(value: Column, data_type: str) -> Column:
     """The variant's value if it is of the JSON type that `data_type` stands for, else null."""
+    if data_type == "timestamp":
+        return as_instant(value)
     return as_string(value) if data_type == "string" else as_number(value, data_type)
 
 

@@ -17,8 +17,11 @@ CHART_INDICATORS = (
 )
 
 
-def with_daily_indicators(bars: DataFrame) -> DataFrame:
-    """Add the indicators that are stored with every bar."""
+def with_daily_indicators(bars: DataFrame, ema_input: str = "close_price") -> DataFrame:
+    """Add the indicators that are stored with every bar.
+
+    To go on from a stored exponential average, name a column that has it in the first row and the closes after that.
+    """
     close = WindowSeries("close_price")
     indicators = {
         "sma_10": close.mean(10),
@@ -26,7 +29,7 @@ def with_daily_indicators(bars: DataFrame) -> DataFrame:
         "volatility_10": WindowSeries(momentum(close)).std(10),
         "rsi_14": rsi(close),
     }
-    smoothed = with_emas(spread(bars, "ticker").withColumns(indicators), "close_price", [10])
+    smoothed = with_emas(spread(bars, "ticker").withColumns(indicators), ema_input, [10])
     return smoothed.select(*bars.columns, *DAILY_INDICATORS)
 
 

@@ -39,13 +39,19 @@ def with_salt(rows: DataFrame, hot: DataFrame | None, spread_by: Sequence[str])
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join two large tables, of which `rows` may have hot keys and `lookup` has few rows per key.
 
-    Only the hot keys are split, by the columns `spread_by`, and only their lookup rows are copied.
+    Only the hot keys are split, by the columns `spread_by`, and only their lookup rows are copied. A stream cannot
+    be counted, so it needs a table that it is `like`.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if like is None else like, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     salts = F.coalesce(F.sequence(F.lit(1), "_salts"), F.array(F.lit(0)))
@@ -80,11 +86,13 @@ class Lookup:
         """The lookup after a filter or projection, which cannot make it larger."""
         return replace(self, rows=narrow(self.rows))
 
-    def attach_to(self, rows: DataFrame, *keys: str, spread_by: Sequence[str] | None = None) -> DataFrame:
-        """Left-join the lookup to `rows`: by broadcast if it is small, else with the hot keys split by `spread_by`."""
+    def attach_to(
+        self, rows: DataFrame, *keys: str, spread_by: Sequence[str] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """Left-join the lookup to `rows`: by broadcast if it is small, else as `balanced_join` does."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), "left")
-        return balanced_join(rows, self.rows, keys, spread_by or rows.columns)
+        return balanced_join(rows, self.rows, keys, spread_by or rows.columns, like=like)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import chain, islice, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,17 +14,27 @@ from tickerloom.functions.numbers import as_column
 MOST_LISTED_VALUES = 1000
 
 
+def _spellings(name: str) -> Iterator[str]:
+    return map("".join, product(*(sorted({letter, letter.lower()}) for letter in name)))
+
+
 def is_among(ticker: Column | str, tickers: Sequence[str] | None) -> Column:
-    """Whether a ticker is one of the given ones, as given or in upper or lower case; true if `tickers` is None.
+    """Whether a ticker is one of the given ones, in any case; true if `tickers` is None.
 
-    The spellings are listed, and the column is left as it is, so that the filter reaches the Parquet scan.
+    The condition leaves the column as it is wherever it can, so that it reaches the Parquet scan: it lists all
+    spellings if they are few, and else bounds them before it compares in upper case.
     """
     if tickers is None:
         return F.lit(True)
     if isinstance(tickers, str):
         raise TypeError("tickers must be a list of names, not one string")
-    spellings = {spelling for name in map(str.strip, tickers) for spelling in (name, name.upper(), name.lower())}
-    return as_column(ticker).isin(sorted(spellings))
+    ticker, names = as_column(ticker), sorted({name.strip().upper() for name in tickers})
+    if not all(map(str.isascii, names)):
+        return F.upper(ticker).isin(names)
+    spellings = list(islice(chain.from_iterable(map(_spellings, names)), MOST_LISTED_VALUES + 1))
+    if len(spellings) <= MOST_LISTED_VALUES:
+        return ticker.isin(spellings)
+    return ticker.between(names[0], max(map(str.lower, names))) & F.upper(ticker).isin(names)
 
 
 def for_tickers(rows: DataFrame, tickers: Sequence[str] | None, ticker: Column | str = "ticker") -> DataFrame:

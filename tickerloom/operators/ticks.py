@@ -30,22 +30,17 @@ def real_ticks(quotes: DataFrame, columns: Sequence[str] = TICK_COLUMNS) -> Data
     return quotes.where(is_real_tick()).select(*columns)
 
 
-def bar_measures() -> list[Column]:
-    """The aggregates that turn a group of distinct ticks into a bar."""
-    order = F.struct(*TICK_ORDER)
-    return [
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """One bar per symbol and UTC day."""
+    order, days = F.struct(*TICK_ORDER), ticks.distinct().groupBy("symbol", utc_day("quoted_at").alias("trade_date"))
+    return days.agg(
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.max_by("price", order).alias("close_price"),
         or_zero(F.sum("volume")).alias("volume"),
         F.count("*").alias("ticks"),
-    ]
-
-
-def daily_bars(ticks: DataFrame) -> DataFrame:
-    """One bar per symbol and UTC day."""
-    return ticks.distinct().groupBy("symbol", utc_day("quoted_at").alias("trade_date")).agg(*bar_measures())
+    )
 
 
 def _series(value: str, by: Sequence[str], order: Sequence[str]) -> WindowSeries:

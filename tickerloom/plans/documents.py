@@ -33,7 +33,7 @@ def resolve_bar_collections(spark: SparkSession, data_dir: str, *, tickers: Sequ
 
 def legacy_bars_normalize(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:
     """Read bar documents with mixed field names, date forms and number types into one typed bar table."""
-    return for_tickers(documents.bars(_documents(spark, data_dir)), tickers)
+    return documents.bars(_documents(spark, data_dir), resolve_bar_collections(spark, data_dir, tickers=tickers))
 
 
 def legacy_posts_normalize(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:

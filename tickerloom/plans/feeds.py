@@ -15,13 +15,14 @@ from tickerloom.functions.topics import topic_of
 from tickerloom.operators.keyed import count_outcomes, keep_latest, with_outcomes
 from tickerloom.operators.macro import MACRO_KEY
 from tickerloom.operators.sentiment import with_sentiment
-from tickerloom.runtime import checkpointed, concurrently
+from tickerloom.runtime import cached, checkpointed, concurrently, small_frame
 from tickerloom.sinks.messages import as_messages, publish
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Table
 from tickerloom.sources import responses
 from tickerloom.sources.market import MarketData
 from tickerloom.sources.responses import NEWS_KEY, REDDIT_KEY, TWEET_KEY
+from tickerloom.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,10 @@ class Feed:
     # The fields whose joined text is scored for sentiment.
     texts: tuple[str, ...] = ()
 
+    def table_in(self, store: Store) -> Table:
+        """The feed's table in a store, written or not."""
+        return store.table(self.table, self.keys, self.stored(small_frame(store.spark, [], SCHEMAS[self.table])).schema)
+
 
 def _last_stored(posts: DataFrame, keys: tuple[str, str]) -> DataFrame:
     return keep_latest(posts.dropna(subset=list(keys)), keys, "doc_id").drop("doc_id")
@@ -74,21 +79,17 @@ def ingest_feed(data: MarketData, store: Store, feed: Feed, answers: DataFrame)
     The first run in a store imports the input table of the same name. Failed and malformed answers are counted in
     `response_reports/<feed>`, and inserted and modified rows in `upsert_reports/<feed>`.
     """
-    decoded = responses.decode_responses(answers, feed.name)
-    existing = feed.stored(data.table(feed.table))
-    table = store.table(feed.table, feed.keys, existing.schema)
+    decoded, table = responses.decode_responses(answers, feed.name), feed.table_in(store)
 
     def fetched_records() -> DataFrame:
-        records = checkpointed(feed.fetched(decoded))
-        if not feed.texts:
-            return records
-        return checkpointed(with_sentiment(records, feed.keys, join_texts(" ", *feed.texts), data.lexicon))
-
-    preparations = [
-        fetched_records,
-        lambda: table.insert_new(existing, "import"),
-        lambda: _report_responses(store, feed.name, decoded),
-    ]
+        with cached(decoded):
+            _report_responses(store, feed.name, decoded)
+            records = feed.fetched(decoded)
+            if feed.texts:
+                records = with_sentiment(records, feed.keys, join_texts(" ", *feed.texts), data.lexicon)
+            return checkpointed(records)
+
+    preparations = [fetched_records, lambda: table.import_once(feed.stored(data.table(feed.table)))]
     outcomes = table.upsert(concurrently(data.spark, preparations)[0])
     store.save(f"upsert_reports/{feed.name}", count_outcomes(outcomes, feed.keys[0]))
     return table, outcomes
@@ -145,6 +146,11 @@ def macro_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return _table_after_ingest(MarketData(spark, data_dir), out_dir, MACRO)
 
 
+def quote_messages(quotes: DataFrame) -> DataFrame:
+    """Each quote as a message on its ticker's topic of prices."""
+    return as_messages(quotes, topic_of("stock_data", "symbol"), "symbol")
+
+
 def quote_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -159,7 +165,8 @@ def quote_ingest(
     """
     store = Store(spark, out_dir)
     decoded = responses.decode_responses(MarketData(spark, data_dir, tickers).responses("quote"), "quote")
-    quotes = responses.quotes(decoded)
-    messages = as_messages(quotes, topic_of("stock_data", "symbol"), "symbol", F.col("*"))
-    writes = [lambda: publish(store, "quotes", messages, brokers), lambda: _report_responses(store, "quote", decoded)]
-    return concurrently(spark, writes)[0].select("response_id", "topic", *quotes.columns[1:])
+    with cached(decoded):
+        _report_responses(store, "quote", decoded)
+        quotes = checkpointed(responses.quotes(decoded))
+    publish(store, "quotes", quote_messages(quotes), brokers)
+    return quotes.select("response_id", topic_of("stock_data", "symbol").alias("topic"), *quotes.columns[1:])

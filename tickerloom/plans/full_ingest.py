@@ -59,8 +59,8 @@ def _store_prices(store: Store, bars: DataFrame, tickers: DataFrame) -> DataFram
 
 def _ingest_posts(data: MarketData, store: Store, tickers: Lookup, step: str) -> DataFrame:
     by_subject = tickers.narrowed(lambda rows: rows.withColumnRenamed("ticker", "subject"))
-    answers = by_subject.attach_to(data.responses(step), "subject").where("bars > 0").drop("bars")
-    _, outcomes = ingest_feed(data, store, TICKER_FEEDS[step], answers)
+    answers = by_subject.attach_to(data.responses(step), "subject", spread_by=["response_id"])
+    _, outcomes = ingest_feed(data, store, TICKER_FEEDS[step], answers.where("bars > 0").drop("bars"))
     counted = tickers.rows.join(outcomes.groupBy("ticker").count(), "ticker", "left").fillna(0, "count")
     failed = (F.col("count") == 0) & F.lit(step in STEPS_THAT_NEED_ROWS)
     return _status_rows(counted, step, F.when(failed, "failed").otherwise("ok"), F.col("count"))

@@ -13,11 +13,18 @@ from tickerloom.operators.columns import BAR_KEY, BAR_PRICES, BAR_VALUES, null_n
 from tickerloom.operators.indicators import DAILY_INDICATORS, with_daily_indicators
 from tickerloom.operators.keyed import count_outcomes, keep_latest, latest_n, with_outcomes
 from tickerloom.operators.selection import lookback_or_latest
-from tickerloom.runtime import checkpointed, concurrently
+from tickerloom.runtime import cached, checkpointed, concurrently
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Table
 from tickerloom.sources.market import MarketData
-from tickerloom.sources.price_files import fetch_history, fetched_bars, named_by_header, rejected_lines
+from tickerloom.sources.price_files import (
+    fetch_history,
+    fetched_bars,
+    latest_valid_lines,
+    named_by_header,
+    parse_lines,
+    rejected_lines,
+)
 
 BAR_SCHEMA = """
     ticker string, trade_date date, open_price double, high_price double, low_price double, close_price double,
@@ -40,7 +47,7 @@ def _import_stored_bars(data: MarketData, store: Store) -> None:
         return
     last_writes = keep_latest(data.table("daily_bars").drop("stored_at"), BAR_KEY, "bar_id")
     without_indicators = dict.fromkeys(DAILY_INDICATORS, F.lit(None).cast("double"))
-    stock_table(store).insert_new(null_non_finite(last_writes, BAR_PRICES).withColumns(without_indicators), "import")
+    stock_table(store).import_once(null_non_finite(last_writes, BAR_PRICES).withColumns(without_indicators))
 
 
 def prepare_bar_upsert(data: MarketData, store: Store) -> DataFrame:
@@ -62,12 +69,13 @@ def price_file_load(
     Where files disagree about a day, the latest wins. Writes `loaded_bars`, and sets invalid lines and unreadable
     files aside in `rejected_price_lines`, each with its reason.
     """
-    files, store = MarketData(spark, data_dir, tickers).price_files(), Store(spark, out_dir)
+    lines, store = parse_lines(MarketData(spark, data_dir, tickers).price_files()), Store(spark, out_dir)
     writes = [
-        lambda: store.table("loaded_bars", schema=LOADED_SCHEMA).replace(fetched_bars(files)),
-        lambda: store.save("rejected_price_lines", rejected_lines(files)),
+        lambda: store.table("loaded_bars", schema=LOADED_SCHEMA).replace(latest_valid_lines(lines)),
+        lambda: store.save("rejected_price_lines", rejected_lines(lines)),
     ]
-    return concurrently(spark, writes)[0]
+    with cached(lines):
+        return concurrently(spark, writes)[0]
 
 
 def price_fetches_due(

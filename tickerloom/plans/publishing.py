@@ -13,16 +13,33 @@ from tickerloom.operators.joins import union_all
 from tickerloom.operators.selection import for_tickers
 from tickerloom.plans.prices import INDICATOR_COLUMNS, LOADED_COLUMNS
 from tickerloom.runtime import checkpointed, small_frame
-from tickerloom.sinks.messages import as_messages, delivery_report, publish
+from tickerloom.sinks.messages import as_messages, publish
 from tickerloom.sinks.store import Store
 from tickerloom.sources.market import MarketData
 from tickerloom.sources.price_files import fetched_bars
 from tickerloom.sources.schemas import POST_TABLES
 
 
-def _messages(data_type: str, rows: DataFrame, record_key: str, key: str = "ticker") -> DataFrame:
-    labels = F.lit(data_type).alias("data_type"), F.col(record_key).cast("string").alias("record_key")
-    return as_messages(rows, topic_of(data_type, key), key, *labels)
+def market_messages(data: MarketData, dated: bool = False) -> DataFrame:
+    """One message per bar, indicator row, post, article and economic record, with its `data_type` and `record_key`.
+
+    With `dated`, daily records also carry their day as `date`, by which consumers merge them.
+    """
+
+    def messages(data_type: str, rows: DataFrame, record_key: str, key: str = "ticker") -> DataFrame:
+        labels = F.lit(data_type).alias("data_type"), F.col(record_key).cast("string").alias("record_key")
+        payload = rows.withColumn("date", F.col(record_key)) if dated and data_type not in POST_TABLES else rows
+        return as_messages(payload, topic_of(data_type, key), key, *labels)
+
+    bars = checkpointed(with_daily_indicators(fetched_bars(data.price_files()).select(*LOADED_COLUMNS)))
+    posts = {name: for_tickers(data.table(table), data.tickers) for name, table in POST_TABLES.items()}
+    kinds = [
+        messages("stock_data", bars.select(*LOADED_COLUMNS), "trade_date"),
+        messages("indicators", bars.select(*INDICATOR_COLUMNS), "trade_date"),
+        *(messages(name, rows, "doc_id") for name, rows in posts.items()),
+        messages("economic", data.table("macro_observations"), "obs_date", key="indicator_code"),
+    ]
+    return union_all(kinds)
 
 
 def publish_market_messages(
@@ -35,18 +52,10 @@ def publish_market_messages(
 ) -> DataFrame:
     """Publish bars, indicators, posts, news and economic records as keyed JSON messages on their topics.
 
-    Writes `outbox/market`, and the delivered and failed messages per topic to `delivery_report`.
+    Without `brokers` they go to the log in `outbox`, which every consumer can read as its input folder. The delivered
+    and failed messages per topic go to `delivery_reports/market`.
     """
-    data, store = MarketData(spark, data_dir, tickers), Store(spark, out_dir)
-    bars = checkpointed(fetched_bars(data.price_files()).select(*LOADED_COLUMNS))
-    messages = [
-        _messages("stock_data", bars, "trade_date"),
-        _messages("indicators", with_daily_indicators(bars).select(*INDICATOR_COLUMNS), "trade_date"),
-        *(_messages(name, for_tickers(data.table(table), tickers), "doc_id") for name, table in POST_TABLES.items()),
-        _messages("economic", data.table("macro_observations"), "obs_date", key="indicator_code"),
-    ]
-    published = publish(store, "market", union_all(messages), brokers)
-    store.save("delivery_report", delivery_report(published))
+    published = publish(Store(spark, out_dir), "market", market_messages(MarketData(spark, data_dir, tickers)), brokers)
     return published.select("data_type", "msg_key", "record_key", "topic", "msg_value")
 
 

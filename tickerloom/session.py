@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark drop the checkpoints that a long-running stream no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A nested JSON object may repeat a name; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs add no classes of their own, and without a class loader per session they can share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.functions.json_values import WRITE_OPTIONS
@@ -49,10 +50,14 @@ class Store:
         return self.table(name).replace(rows)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write CSV files with a header to a new subfolder of `name`, and return the rows as read from them."""
-        path = self.new_path(name)
-        rows.write.csv(path, **CSV_OPTIONS)
-        return self.spark.read.csv(path, rows.schema, multiLine=True, **CSV_OPTIONS)
+        """Write CSV files with a header to a new subfolder of `name`, and return the rows as read from them.
+
+        Several tasks can read one file, unless a value has a line break.
+        """
+        path, seen = self.new_path(name), Observation()
+        texts = F.concat_ws("", *(column for column, kind in rows.dtypes if kind == "string"))
+        rows.observe(seen, F.count_if(texts.rlike("[\r\n]")).alias("broken")).write.csv(path, **CSV_OPTIONS)
+        return self.spark.read.csv(path, rows.schema, multiLine=seen.get["broken"] > 0, **CSV_OPTIONS)
 
     def export_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write each row as a JSON document to a new subfolder of `name`, and return the rows as read from there."""

@@ -1,14 +1,12 @@
 """A Parquet table that takes upserts.
 
 Plain Parquet cannot change a row, so every write goes to a new numbered subfolder, and on reading the latest row of a
-key wins. A write costs as much as the rows it changes. A subfolder counts once Spark has marked it complete, so an
+key wins. A write costs as much as the rows it changes. A subfolder counts once a small manifest names it, so an
 interrupted write is invisible and can simply be repeated. Nothing is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,23 +20,30 @@ from tickerloom import folders
 from tickerloom.operators.keyed import CHANGED, apply_batch, keep_latest
 from tickerloom.operators.selection import may_occur_in
 from tickerloom.runtime import cached, checkpointed, small_frame
+from tickerloom.sinks.journal import Journal
 
-VERSION_NAME = re.compile(r"(\d{10})-from-(\d+)-(.+)")
+MANIFESTS = "_manifests"
 # So many versions of like size are folded into one, which keeps a stream's table at a few dozen folders to read.
 FOLD_VERSIONS = 16
+# A page is the least that a scan can skip or has to read.
+CLUSTERED_OPTIONS = {"parquet.page.row.count.limit": "1024"}
 
 
-class Version(NamedTuple):
-    """One subfolder. It stands for all versions from `first` to its own `number`."""
+class Label(NamedTuple):
+    """Names a write that must happen at most once. A writer may repeat its last batch, but no earlier one."""
 
-    number: int
-    first: int
-    label: str
-    path: str
+    writer: str
+    batch: int = 0
+
+
+IMPORT = Label("import")
+
+
+class Version(NamedTuple):
+    """One subfolder, and the number of writes that it stands for."""
 
-    @property
-    def span(self) -> int:
-        return self.number - self.first + 1
+    name: str
+    writes: int
 
 
 @dataclass
@@ -58,22 +63,26 @@ class Table:
     insert_only: bool = False
 
     def __post_init__(self) -> None:
-        self.keys = list(self.keys)
+        self.keys, self._manifests = list(self.keys), Journal(self.spark, f"{self.path}/{MANIFESTS}")
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        """A written table, with the keys and the layout that its files record."""
-        return cls(spark, path, **json.loads(cls(spark, path).read().schema[0].metadata["layout"]))
+        """A written table, with the keys and the layout that its manifest records."""
+        return cls(spark, path, **Journal(spark, f"{path}/{MANIFESTS}").last().get("layout", {}))
+
+    def revision(self) -> int:
+        """A number that grows with every write, from 0."""
+        return self._manifests.last_number()
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return any(folders.is_complete(self.spark, version.path) for version in self._versions())
+        return self.revision() > 0
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not show in the result."""
-        return self._merge(self.live_versions())
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as of now; later writes do not show. `where` may test the keys and the clustering column."""
+        return self._merge(self.live_versions(), lambda rows: rows if where is None else rows.where(where))
 
     def lookup(self, batch: DataFrame) -> DataFrame:
         """The stored rows that have the keys of a cached or stored batch.
@@ -92,27 +101,31 @@ class Table:
         wanted = batch.select(*self.keys)
         return self._merge(live, lambda rows: rows.where(near).join(wanted, self.keys, "left_semi"))
 
-    def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, label: Label | None = None) -> DataFrame:
         """Add rows, unique by key, which replace the stored rows of the same key, and return them as written.
 
-        A `label` makes the write happen at most once: repeating it returns what it wrote the first time.
+        A write whose `label` is repeated returns what it wrote the first time.
         """
-        earlier = self._labelled(label)
-        written = self._scan(earlier.path) if earlier else self._add_version(rows, label)
+        written = self._scan(self._labelled(label) or self._add_version(rows, label))
         self._fold_small_versions()
         return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._add_version(rows, first=1)
+        return self._scan(self._add_version(rows, replaced=self.live_versions()))
 
-    def insert_new(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def insert_new(self, rows: DataFrame, label: Label | None = None) -> DataFrame:
         """Write those of the rows, unique by key, whose key is not stored yet, and return them."""
         if self._labelled(label) or not self.exists():
             return self.write(rows, label)
         with cached(rows):
             return self.write(rows.join(self.lookup(rows).select(*self.keys), self.keys, "left_anti"), label)
 
+    def import_once(self, rows: DataFrame) -> None:
+        """Insert the rows whose key is new, unless the table has had its import."""
+        if not self._labelled(IMPORT):
+            self.insert_new(rows, IMPORT)
+
     def upsert(self, batch: DataFrame, sets: Mapping[str, Column] | None = None) -> DataFrame:
         """Merge a stored batch field by field, as `apply_batch` describes, and return its keys with their outcome.
 
@@ -134,64 +147,62 @@ class Table:
         if len(self.live_versions()) > 1:
             rows = self.read()
             self.replace(rows.repartitionByRange(self.clustered_by, *self.keys) if self.clustered_by else rows)
-        live = self.live_versions()
-        return [version.path for version in self._versions() if version not in live]
+        needed = {MANIFESTS, *(version.name for version in self.live_versions())}
+        return [f"{self.path}/{name}" for name in folders.entries(self.spark, self.path) if name not in needed]
 
     def live_versions(self) -> list[Version]:
         """The subfolders that make up the table, oldest first."""
-        live: list[Version] = []
-        for version in reversed(self._versions()):
-            if (not live or version.number < live[0].first) and folders.is_complete(self.spark, version.path):
-                live.insert(0, version)
-        return live
-
-    def _versions(self) -> list[Version]:
-        names = filter(None, map(VERSION_NAME.fullmatch, folders.entries(self.spark, self.path)))
-        return [Version(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names]
-
-    def _labelled(self, label: str | None) -> Version | None:
-        for version in self._versions() if label else ():
-            if version.label == label and folders.is_complete(self.spark, version.path):
-                return version
-        return None
-
-    def _scan(self, *paths: str) -> DataFrame:
-        if paths:
-            return (self.spark.read if self.schema is None else self.spark.read.schema(self.schema)).parquet(*paths)
-        if self.schema is None:
+        return [Version(*version) for version in self._manifests.last().get("versions", [])]
+
+    def _labelled(self, label: Label | None) -> str | None:
+        batch, name = self._manifests.last().get("writers", {}).get(label and label.writer, (None, None))
+        if name and label.batch < batch:
+            raise ValueError(f"{self.path} already has batch {batch} of {label.writer}; {label.batch} is too old")
+        return name if name and label.batch == batch else None
+
+    def _scan(self, *names: str) -> DataFrame:
+        if self.schema is None and not names:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return small_frame(self.spark, [], self.schema)
+        schema = self.schema or StructType.fromJson(self._manifests.last()["schema"])
+        paths = [f"{self.path}/{name}" for name in names]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def _merge(
         self, versions: Sequence[Version], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The latest row per key. The oldest version, usually by far the largest, is only filtered by the others."""
-        paths = [version.path for version in versions]
-        if len(paths) < 2 or self.insert_only or not self.keys:
-            rows = self._scan(*paths)
+        names = [version.name for version in versions]
+        if len(names) < 2 or self.insert_only or not self.keys:
+            rows = self._scan(*names)
             return narrow(rows).select(*rows.columns)
-        oldest = self._scan(paths[0])
+        oldest = self._scan(names[0])
         number = F.regexp_extract("_metadata.file_path", r"/(\d{10})-[^/]+/[^/]+$", 1).cast("bigint")
-        changes = narrow(self._scan(*paths[1:]).withColumn("_version", number))
+        changes = narrow(self._scan(*names[1:]).withColumn("_version", number))
         unchanged = narrow(oldest).join(changes.select(*self.keys), self.keys, "left_anti")
-        latest = changes if len(paths) == 2 else keep_latest(changes, self.keys, "_version")
+        latest = changes if len(names) == 2 else keep_latest(changes, self.keys, "_version")
         return unchanged.unionByName(latest.drop("_version")).select(*oldest.columns)
 
-    def _add_version(self, rows: DataFrame, label: str | None = None, first: int | None = None) -> DataFrame:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        path = f"{self.path}/{number:010d}-from-{first or number}-{label or uuid.uuid4().hex}"
-        if self.schema is None:
-            self.schema = rows.schema
-        layout = json.dumps({"keys": self.keys, "clustered_by": self.clustered_by, "insert_only": self.insert_only})
-        rows = rows.select(*self.schema.names).withMetadata(self.schema.names[0], {"layout": layout})
-        (rows.sortWithinPartitions(self.clustered_by) if self.clustered_by else rows).write.parquet(path)
-        if not folders.is_complete(self.spark, path):
-            raise RuntimeError(f"{path} has no _SUCCESS marker; the output committer must be set to write one")
-        return self._scan(path)
+    def _add_version(self, rows: DataFrame, label: Label | None = None, replaced: Sequence[Version] = ()) -> str:
+        added = Version(f"{self.revision() + 1:010d}-{uuid.uuid4().hex}", sum(old.writes for old in replaced) or 1)
+        self.schema = self.schema or rows.schema
+        rows = rows.select(*self.schema.names)
+        writer = rows.write
+        if self.clustered_by:
+            writer = rows.sortWithinPartitions(self.clustered_by).write.options(**CLUSTERED_OPTIONS)
+        writer.parquet(f"{self.path}/{added.name}")
+        writers = self._manifests.last().get("writers", {})
+        manifest = {
+            "layout": {"keys": self.keys, "clustered_by": self.clustered_by, "insert_only": self.insert_only},
+            "schema": self.schema.jsonValue(),
+            "versions": [*(version for version in self.live_versions() if version not in replaced), added],
+            "writers": writers | {label.writer: (label.batch, added.name)} if label else writers,
+        }
+        self._manifests.append(manifest)
+        return added.name
 
     def _fold_small_versions(self) -> None:
         """Fold versions of like size, never the oldest, so that a row is rewritten only a few times in its life."""
         while len(recent := self.live_versions()[1:][-FOLD_VERSIONS:]) == FOLD_VERSIONS:
-            if recent[0].span >= FOLD_VERSIONS * recent[-1].span:
+            if recent[0].writes >= FOLD_VERSIONS * recent[-1].writes:
                 return
-            self._add_version(self._merge(recent), first=recent[0].first)
+            self._add_version(self._merge(recent), replaced=recent)

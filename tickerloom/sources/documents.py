@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json_values import as_instant, as_lenient_number, as_string, decode_object, is_number
+from tickerloom.functions.json_values import as_instant, as_lenient_number, as_string, is_number, with_fields
 from tickerloom.functions.numbers import truncate
 from tickerloom.functions.text import clean_name, match_template, normal_ticker
 from tickerloom.functions.times import utc_day
 from tickerloom.operators.columns import BAR_KEY, named
+from tickerloom.operators.joins import Lookup
 from tickerloom.operators.keyed import keep_latest
 
 FOLDERS = ("stock_data", "economic_indicators", "reddit_data", "twitter_data", "news_data")
@@ -40,7 +41,7 @@ ANY_TIME_FIELDS = ("date", "Date", "created_utc", "post_date", "created_at", "pu
 
 
 def _decoded(documents: DataFrame) -> DataFrame:
-    return documents.select("*", decode_object(F.col("doc_json")).alias("fields")).drop("doc_json")
+    return with_fields(documents, "doc_json").drop("doc_json")
 
 
 def first_time(fields: Column, names: Sequence[str]) -> Column:
@@ -128,10 +129,10 @@ def bar_collections(documents: DataFrame) -> DataFrame:
     )
 
 
-def bars(documents: DataFrame) -> DataFrame:
-    """One bar per ticker and day from the ticker's chosen collection: the last document with a day and a close.
+def bars(documents: DataFrame, collections: DataFrame) -> DataFrame:
+    """One bar per ticker and day from the chosen `collections`: the last document with a day and a close.
 
-    Each collection is reduced to one row a day before the choice is joined, so that a huge one cannot skew the join.
+    The documents of other collections are not parsed.
     """
     fields = F.col("fields")
     values = {
@@ -140,13 +141,10 @@ def bars(documents: DataFrame) -> DataFrame:
     }
     values["volume"] = truncate(values["volume"])
     day = utc_day(first_time(fields, BAR_TIME_FIELDS)["instant"])
-    typed = (
-        _decoded(_in_bar_collections(documents))
-        .select("collection_name", day.alias("trade_date"), *named(values), "doc_id")
-        .dropna(subset=["trade_date", "close_price"])
-    )
-    daily = keep_latest(typed, ["collection_name", "trade_date"], "doc_id")
-    return daily.join(bar_collections(documents), "collection_name").select(*BAR_KEY, *values, "doc_id")
+    owners = Lookup.computed(collections.select("collection_name", "ticker"))
+    chosen = owners.attach_to(documents, "collection_name", spread_by=["doc_id"]).where(F.col("ticker").isNotNull())
+    typed = _decoded(chosen).select("ticker", day.alias("trade_date"), *named(values), "doc_id")
+    return keep_latest(typed.dropna(subset=["trade_date", "close_price"]), BAR_KEY, "doc_id")
 
 
 def forum_posts(documents: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tickerloom.operators.posts import PLATFORMS, as_posts
 from tickerloom.operators.selection import for_tickers, in_lookback
 from tickerloom.runtime import small_frame, spread
 from tickerloom.sources.price_files import file_ticker
-from tickerloom.sources.schemas import OPTIONAL_TABLES, POST_TABLES, SCHEMAS
+from tickerloom.sources.schemas import MESSAGE_LOGS, OPTIONAL_TABLES, POST_TABLES, SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -61,15 +61,15 @@ class MarketData:
         if name in OPTIONAL_TABLES and not self.has(name) and folders.exists(self.spark, self.folder):
             log.warning("there is no %s; going on without it", self.path(name))
             return small_frame(self.spark, [], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name), recursiveFileLookup=name in MESSAGE_LOGS)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its present and future files."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+    def stream(self, *names: str, files_per_batch: int | None = None) -> DataFrame:
+        """Tables of one schema as a stream of their present and future files."""
+        reader = self.spark.readStream.schema(SCHEMAS[names[0]]).option("recursiveFileLookup", names[0] in MESSAGE_LOGS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream's path must be a folder or a pattern. The braces make it a pattern, which may match a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{','.join(names)}}}.parquet")
 
     def leaves_cores_idle(self, name: str) -> bool:
         """Whether a table has enough to parse, but far fewer row groups than there are cores."""

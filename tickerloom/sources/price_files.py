@@ -37,7 +37,7 @@ def file_ticker() -> Column:
 def parse_lines(files: DataFrame) -> DataFrame:
     """One typed row per line after the header, and one for a file without such lines.
 
-    `problem` is null for a valid line. `has_<column>` tells whether the file's header names that column.
+    `problem` and `line` are null for a valid line. `has_<column>` tells whether the file's header names that column.
     """
     places = {f"{field}_at": F.array_position("header", field).cast("int") - 1 for field in ("date", *BAR_FIELDS)}
     is_csv = (F.col("date_at") >= 0) & (F.col("close_at") >= 0)
@@ -65,24 +65,29 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.col("trade_date").isNull(), "bad_date")
         .when(F.coalesce("close_price", F.lit(0.0)) <= 0, "bad_close")
     )
-    return lines.withColumns(values).select(
+    return lines.withColumns(values).withColumn("problem", problem).select(
         *BAR_KEY,
         *BAR_VALUES,
         *((F.col(f"{field}_at") >= 0).alias(f"has_{column}") for field, column in BAR_FIELDS.items()),
         "file_id",
         "fetched_at",
         (F.col("index") + 2).alias("line_no"),
-        F.array_join("cells", ",").alias("line"),
-        problem.alias("problem"),
+        F.when(F.col("problem").isNotNull(), F.array_join("cells", ",")).alias("line"),
+        "problem",
     )
 
 
-def fetched_bars(files: DataFrame) -> DataFrame:
-    """One bar per ticker and day: the last valid line of the latest file that has one."""
-    valid = parse_lines(files).where(F.col("problem").isNull()).drop("fetched_at", "line", "problem")
+def latest_valid_lines(lines: DataFrame) -> DataFrame:
+    """Of parsed lines, one bar per ticker and day: the last valid line of the latest file that has one."""
+    valid = lines.where(F.col("problem").isNull()).drop("fetched_at", "line", "problem")
     return keep_latest(valid, BAR_KEY, "file_id", "line_no").drop("line_no")
 
 
+def fetched_bars(files: DataFrame) -> DataFrame:
+    """The bars in price files, one per ticker and day."""
+    return latest_valid_lines(parse_lines(files))
+
+
 def fetch_history(files: DataFrame) -> DataFrame:
     """Per ticker: how often and when it was fetched, how often and when with a valid line, and its last valid day."""
     last_day = F.max(F.when(F.col("problem").isNull(), F.col("trade_date"))).alias("last_day")
@@ -107,7 +112,7 @@ def named_by_header() -> dict[str, Column]:
     return {column: F.col(f"has_{column}") for column in BAR_VALUES}
 
 
-def rejected_lines(files: DataFrame) -> DataFrame:
-    """The invalid lines and unreadable files, with the `reason`. Blank lines are not worth reporting."""
-    rejected = parse_lines(files).where(F.col("problem") != "blank_line")
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Of parsed lines, the invalid ones and unreadable files, with the `reason`. Blank lines are not reported."""
+    rejected = lines.where(F.col("problem") != "blank_line")
     return rejected.select("file_id", "ticker", "line_no", "line", F.col("problem").alias("reason"))

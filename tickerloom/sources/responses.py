@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json_values import apply_schema, decode_object
+from tickerloom.functions.json_values import apply_schema, with_fields
 from tickerloom.functions.numbers import or_zero, parse_decimal, parse_percent, parse_whole
 from tickerloom.functions.text import first_non_empty, or_empty, tweet_key
 from tickerloom.functions.times import from_epoch_seconds, parse_day, parse_instant, seconds_between
@@ -62,7 +62,7 @@ def decode_responses(responses: DataFrame, feed: str) -> DataFrame:
         problem = problem.when(or_zero(F.size(F.col("body")["Global Quote"])) <= 0, "empty")
         problem = problem.when(unreadable, "unreadable")
     return (
-        responses.select("*", decode_object(F.col("payload")).alias("fields"))
+        with_fields(responses, "payload")
         .withColumn("body", apply_schema(F.col("fields"), PAYLOAD_SCHEMAS[feed]))
         .withColumn("problem", problem)
         .drop("payload", "fields")

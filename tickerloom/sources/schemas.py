@@ -1,5 +1,7 @@
 """The declared schemas of the input tables. Where a table has an id, a higher id means a later row."""
 
+MESSAGE = "topic string, partition_no int, msg_offset bigint, msg_key string, msg_value string, sent_at timestamp"
+
 SCHEMAS = {
     # Fetched CSV files of daily prices, one row per fetch.
     "price_files": "file_id bigint, file_name string, fetched_at timestamp, csv_text string",
@@ -8,8 +10,9 @@ SCHEMAS = {
         response_id bigint, feed string, subject string, channel string, fetched_at timestamp, http_status int,
         payload string""",
     # The message log of all topics. A redelivered message is an identical row.
-    "stream_messages": """
-        topic string, partition_no int, msg_offset bigint, msg_key string, msg_value string, sent_at timestamp""",
+    "stream_messages": MESSAGE,
+    # What has been delivered since that log was closed, if it was.
+    "live_messages": MESSAGE,
     # Polled intraday quotes. A redelivered quote is an identical row.
     "quote_ticks": """
         tick_id bigint, symbol string, quoted_at timestamp, received_at timestamp, price double, price_change double,
@@ -37,5 +40,7 @@ SCHEMAS = {
     "sentiment_lexicon": "token string, polarity double, subjectivity double, valence double, factor double",
 }
 
+# The files of a message log may lie in subfolders.
+MESSAGE_LOGS = ("stream_messages", "live_messages")
 POST_TABLES = {"twitter": "tweets", "reddit": "reddit_posts", "news": "news_articles"}
 OPTIONAL_TABLES = (*POST_TABLES.values(), "macro_observations")

@@ -13,38 +13,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import exceeds
-from tickerloom.functions.times import period_number
+from tickerloom.operators.joins import union_all
 from tickerloom.operators.selection import may_occur_in
 from tickerloom.operators.ticks import WINDOW_TICKS, is_real_tick, with_volume_z
 from tickerloom.runtime import checkpointed
 from tickerloom.sinks.store import Store
+from tickerloom.sinks.table import Label
 from tickerloom.sources.market import MarketData
 from tickerloom.streaming.quotes import read_quotes
 from tickerloom.streaming.runner import CATCH_UP, Schedule, consume, once_each
+from tickerloom.streaming.series import SeriesTable
 
-PERIOD_SECONDS = 900
 PERIOD_KEY = ["symbol", "period"]
-ALERT_SCHEMA = "tick_id bigint, symbol string, quoted_at timestamp, volume bigint, volume_z double, is_active boolean"
+PERIOD_SCHEMA = "symbol string, period bigint, count bigint"
+ALERT_SCHEMA = """
+    tick_id bigint, symbol string, quoted_at timestamp, volume bigint, volume_z double, is_active boolean,
+    period bigint"""
 
 
-def periods_to_score(counts: DataFrame, touched: DataFrame) -> DataFrame:
+def periods_to_score(counts: DataFrame) -> DataFrame:
     """The periods whose ticks are needed, and whether their own verdicts may have changed (`is_affected`).
 
-    `counts` has any number of partial counts of ticks per period; `touched` has the periods that just got ticks.
+    `counts` has the ticks per period, and `is_new` for the periods that just got some.
     """
     reach = WINDOW_TICKS - 1
     forwards = Window.partitionBy("symbol").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     backwards = Window.partitionBy("symbol").orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, 0)
     last = F.col("last_tick")
     first = last - F.col("count") + 1
-    last_touched = F.max(F.when(F.col("is_touched"), last)).over(forwards)
+    last_touched = F.max(F.when(F.col("is_new"), last)).over(forwards)
     next_affected = F.min(F.when(F.col("is_affected"), first)).over(backwards)
     return (
-        counts.join(touched.select("symbol").distinct(), "symbol", "left_semi")
-        .unionByName(touched.select(*PERIOD_KEY, F.lit(True).alias("is_touched")), allowMissingColumns=True)
-        .groupBy(*PERIOD_KEY)
-        .agg(F.sum("count").alias("count"), F.max("is_touched").alias("is_touched"))
-        .withColumn("last_tick", F.sum("count").over(forwards))
+        counts.withColumn("last_tick", F.sum("count").over(forwards))
         .withColumn("is_affected", first - last_touched <= reach)
         .withColumn("is_needed", next_affected - last <= reach)
         .where("is_needed")
@@ -53,10 +53,9 @@ def periods_to_score(counts: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def _verdicts(ticks: DataFrame, periods: DataFrame, threshold: float) -> DataFrame:
-    """The ticks of the affected periods with their score, reading only the periods that are needed."""
-    needed = ticks.where(may_occur_in(periods, "period")).join(periods, PERIOD_KEY)
+    """The ticks of the affected periods with their score."""
     is_active = F.coalesce(exceeds(F.abs("volume_z"), threshold), F.lit(False))
-    return with_volume_z(needed).where("is_affected").withColumn("is_active", is_active)
+    return with_volume_z(ticks.join(periods, PERIOD_KEY)).where("is_affected").withColumn("is_active", is_active)
 
 
 def stream_volume_alerts(
@@ -76,18 +75,24 @@ def stream_volume_alerts(
     ticks = (
         read_quotes(MarketData(spark, data_dir, tickers), schedule)
         .where(is_real_tick() & F.col("volume").isNotNull() & ~F.col("is_late"))
-        .select("tick_id", "symbol", "quoted_at", "volume", period_number("quoted_at", PERIOD_SECONDS).alias("period"))
+        .select("tick_id", "symbol", "quoted_at", "volume", "period")
     )
     seen = store.table("inbox/volume_alerts", ["tick_id"], ticks.schema, clustered_by="period", insert_only=True)
-    counts = store.table("volume_alert_periods")
-    alerts = store.table("volume_alerts", ["tick_id"], ALERT_SCHEMA)
-
-    def update_alerts(fresh: DataFrame, label: str) -> None:
-        touched = counts.write(fresh.groupBy(*PERIOD_KEY).count(), label)
-        verdicts = _verdicts(seen.read(), checkpointed(periods_to_score(counts.read(), touched)), threshold)
-        raised = alerts.read().where("is_active").select("tick_id", F.col("volume_z").alias("raised_z"))
+    periods = SeriesTable(store, "volume_alert_periods", PERIOD_SCHEMA, WINDOW_TICKS - 1)
+    alerts = store.table("volume_alerts", ["tick_id"], ALERT_SCHEMA, clustered_by="period")
+
+    def update_alerts(fresh: DataFrame, label: Label) -> None:
+        parts = union_all([periods.around(fresh), fresh.selectExpr(*PERIOD_KEY, "1L AS count", "true AS is_new")])
+        totals = F.sum("count").alias("count"), F.max("is_new").alias("is_new")
+        counts = checkpointed(parts.groupBy(*PERIOD_KEY).agg(*totals))
+        scored = checkpointed(periods_to_score(counts))
+        near = may_occur_in(scored, "period")
+        raised = alerts.read(near).where("is_active").select("tick_id", F.col("volume_z").alias("raised_z"))
         is_news = ~F.when(F.col("is_active"), F.col("volume_z")).eqNullSafe(F.col("raised_z"))
+        verdicts = _verdicts(seen.read(near), scored, threshold)
         alerts.write(verdicts.join(raised, "tick_id", "left").where(is_news), label)
+        # Written last, so that a repeated batch finds the counts as they were.
+        periods.write(counts, label)
 
     consume(ticks, once_each(seen, update_alerts), store, "volume_alerts", schedule)
-    return alerts.read().where("is_active").drop("is_active")
+    return alerts.read().where("is_active").drop("is_active", "period")

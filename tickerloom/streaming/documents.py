@@ -8,26 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.json_values import decode_object, encode_object
+from tickerloom.functions.json_values import encode_object, with_fields
 from tickerloom.functions.topics import carries, collection_of
+from tickerloom.operators.joins import union_all
 from tickerloom.operators.selection import is_among
+from tickerloom.runtime import concurrently
 from tickerloom.sinks.store import Store
-from tickerloom.sinks.table import Table
+from tickerloom.sinks.table import Label
 from tickerloom.sources.market import MarketData
 from tickerloom.streaming.merge import POSITION_TYPE, message_position
-from tickerloom.streaming.messages import ENVELOPE, MESSAGE_KEY, inbox, read_messages, subject
-from tickerloom.streaming.runner import CATCH_UP, Schedule, once_each, start, supervise
+from tickerloom.streaming.messages import ENVELOPE, ENVELOPE_SCHEMA, MESSAGE_KEY, inbox, read_messages, subject
+from tickerloom.streaming.runner import CATCH_UP, BatchHandler, Schedule, once_each, start, supervise
 
 # doc_key is the day of a merged document, and the message's place in the log for an appended one.
 DOCUMENT_KEY = ("collection_name", "subject", "doc_key")
-DOCUMENT_SCHEMA = f"""
-    collection_name string, subject string, doc_key string, is_merged boolean, doc_json string, messages bigint,
-    set_by map<string, {POSITION_TYPE}>"""
-
-
-def document_table(store: Store, name: str = "documents") -> Table:
-    """The documents of all collections. Files are sorted by collection, so that reading one skips the others."""
-    return store.table(name, DOCUMENT_KEY, DOCUMENT_SCHEMA, clustered_by="collection_name")
+DOCUMENT_SCHEMA = "collection_name string, subject string, doc_key string, is_merged boolean, doc_json string"
 
 
 def _with_processing_time(text: Column, fields: Column) -> Column:
@@ -62,7 +57,7 @@ def merge_documents(stored: DataFrame, messages: DataFrame) -> DataFrame:
     parts = stored.unionByName(messages.withColumn("position", message_position()), allowMissingColumns=True)
     position = F.coalesce("position", F.col("set_by")[F.col("name")])
     fields = (
-        parts.select("*", decode_object(F.col("doc_json")).alias("fields"))
+        with_fields(parts, "doc_json")
         .select("*", F.posexplode("fields").alias("place", "name", "value"))
         .groupBy(*DOCUMENT_KEY, "name")
         .agg(
@@ -80,16 +75,39 @@ def merge_documents(stored: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def start_consumer(routed: DataFrame, store: Store, name: str, schedule: Schedule) -> StreamingQuery:
-    """Start storing routed messages in the document table `name`."""
-    table = document_table(store, name)
+class Documents:
+    """The documents of all collections, in the tables `<name>/merged` and `<name>/appended`.
+
+    A batch looks up only merged documents, and only those of its own days. Appended ones are sorted by collection.
+    """
+
+    def __init__(self, store: Store, name: str = "documents"):
+        counted = f"{DOCUMENT_SCHEMA}, messages bigint"
+        positioned = f"{counted}, set_by map<string, {POSITION_TYPE}>"
+        self.store, self.name = store, name
+        self.inbox = inbox(store, f"inbox/{name}", f"{ENVELOPE_SCHEMA}, {DOCUMENT_SCHEMA}")
+        self.merged = store.table(f"{name}/merged", DOCUMENT_KEY, positioned, clustered_by="doc_key")
+        self.appended = store.table(f"{name}/appended", schema=counted, clustered_by="collection_name")
+
+    def read(self) -> DataFrame:
+        """All documents."""
+        return union_all([self.merged.read(), self.appended.read()])
+
+    def start(self, routed: DataFrame, schedule: Schedule, then: BatchHandler | None = None) -> StreamingQuery:
+        """Start storing routed messages, and `then` hand on the documents that each batch has added or changed."""
 
-    def store_documents(fresh: DataFrame, label: str) -> None:
-        fresh = fresh.withColumn("messages", F.lit(1).cast("bigint"))
-        dated, undated = fresh.where("is_merged"), fresh.where("NOT is_merged")
-        table.write(merge_documents(table.lookup(dated), dated).unionByName(undated, allowMissingColumns=True), label)
+        def store_documents(fresh: DataFrame, label: Label) -> None:
+            fresh = fresh.withColumn("messages", F.lit(1).cast("bigint"))
+            dated = fresh.where("is_merged")
+            writes = [
+                lambda: self.merged.write(merge_documents(self.merged.lookup(dated), dated), label),
+                lambda: self.appended.write(fresh.where("NOT is_merged"), label),
+            ]
+            changed = union_all(concurrently(self.store.spark, writes))
+            if then:
+                then(changed, label)
 
-    return start(routed, once_each(inbox(store, f"inbox/{name}", routed), store_documents), store, name, schedule)
+        return start(routed, once_each(self.inbox, store_documents), self.store, self.name, schedule)
 
 
 def count_documents(documents: DataFrame, *by: str) -> DataFrame:
@@ -112,9 +130,9 @@ def stream_store_consumer(
 ) -> DataFrame:
     """Route the messages of all topics to their collections, merging dated ones by day and appending the rest.
 
-    Writes the table `documents`, and returns what each collection holds.
+    Writes `documents/merged` and `documents/appended`, and returns what each collection holds.
     """
-    store = Store(spark, out_dir)
+    documents = Documents(Store(spark, out_dir))
     routed = route(read_messages(MarketData(spark, data_dir), [], schedule, brokers), tickers)
-    supervise({"documents": start_consumer(routed, store, "documents", schedule)}, schedule)
-    return count_documents(document_table(store).read(), "collection_name")
+    supervise({"documents": documents.start(routed, schedule)}, schedule)
+    return count_documents(documents.read(), "collection_name")

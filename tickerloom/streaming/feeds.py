@@ -12,7 +12,8 @@ from tickerloom.operators.joins import Lookup, union_all
 from tickerloom.sinks.store import Store
 from tickerloom.sources.connectors import read_kafka
 from tickerloom.sources.market import MarketData
-from tickerloom.streaming.documents import count_documents, document_table, route, start_consumer
+from tickerloom.sources.schemas import MESSAGE_LOGS
+from tickerloom.streaming.documents import Documents, count_documents, route
 from tickerloom.streaming.messages import decode, read_log
 from tickerloom.streaming.runner import Schedule, supervise
 
@@ -23,22 +24,21 @@ FEEDS = {
     "news": (("news",), 20),
     "economic": (("economic",), 240),
 }
-EVERY_MINUTE = Schedule(interval=60)
+ONE_BATCH_EACH = Schedule(interval=60, duration=0)
+PARTITION_KEY = ("topic", "partition_no")
 
 
-def _with_partition_name(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("partition_name", F.concat_ws(":", "topic", "partition_no"))
-
-
-def mark_start(data: MarketData, store: Store) -> DataFrame:
+def _mark_start(backlog: DataFrame, store: Store) -> Lookup:
     """The offset that each partition of the message log had reached when this was first called for the store."""
-    messages = _with_partition_name(data.table("stream_messages"))
-    latest = messages.groupBy("partition_name").agg(F.max("msg_offset").alias("start_after"))
-    return store.table("feeds/start_offsets").write(latest, "start")
+    marks = store.table("feeds/start_offsets")
+    if not marks.exists():
+        marks.write(backlog.groupBy(*PARTITION_KEY).agg(F.max("msg_offset").alias("start_after")))
+    return Lookup.of(marks.read())
 
 
-def _after_start(messages: DataFrame, start: Lookup) -> DataFrame:
-    marked = start.attach_to(_with_partition_name(messages), "partition_name")
+def _after_start(data: MarketData, store: Store, data_types: Sequence[str], schedule: Schedule) -> DataFrame:
+    backlog, messages = data.table("stream_messages"), read_log(data, data_types, schedule, MESSAGE_LOGS)
+    marked = _mark_start(backlog, store).attach_to(messages, *PARTITION_KEY, spread_by=["msg_offset"], like=backlog)
     return marked.where("start_after IS NULL OR msg_offset > start_after").select(*messages.columns)
 
 
@@ -48,35 +48,31 @@ def timed_multi_feed_streams(
     *,
     out_dir: str | None = None,
     tickers: Sequence[str] | None = None,
-    schedule: Schedule = EVERY_MINUTE,
+    schedule: Schedule = ONE_BATCH_EACH,
     brokers: str | None = None,
 ) -> DataFrame:
-    """Run the price, sentiment, news and economic streams side by side until stopped, each at its own pace.
+    """Run the price, sentiment, news and economic streams side by side, each at its own pace.
 
-    They read at 1, 10, 20 and 240 times the schedule's interval. A first start skips what the topics already hold;
-    a restart goes on where it stopped. Each feed writes the document table `feeds/<feed>`, and the result tells what
-    each of its collections holds.
+    They read at 1, 10, 20 and 240 times the schedule's interval: by default for one batch each, and without a
+    duration, as on the command line, until stopped. A first start skips what `stream_messages` already holds, and
+    takes what arrives there or in `live_messages`; a restart goes on where it stopped. Each feed writes its documents
+    under `feeds/<feed>`, and the result tells what each of its collections holds.
     """
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
-    start = None if brokers else Lookup.of(mark_start(data, store))
+    documents = {feed: Documents(store, f"feeds/{feed}") for feed in FEEDS}
     intervals = {feed: schedule.interval and schedule.interval * pace for feed, (_, pace) in FEEDS.items()}
 
     def new_messages(data_types: Sequence[str]) -> DataFrame:
         if brokers:
             return read_kafka(spark, brokers, data_types, starting_offsets="latest")
-        return _after_start(read_log(data, data_types, schedule), start)
+        return _after_start(data, store, data_types, schedule)
 
     routed = {feed: route(decode(new_messages(data_types)), tickers) for feed, (data_types, _) in FEEDS.items()}
-    queries = {
-        feed: start_consumer(routed[feed], store, f"feeds/{feed}", replace(schedule, interval=intervals[feed]))
-        for feed in FEEDS
-    }
+    queries = {feed: documents[feed].start(routed[feed], replace(schedule, interval=intervals[feed])) for feed in FEEDS}
     supervise(queries, schedule)
 
-    documents = union_all(
-        document_table(store, f"feeds/{feed}")
-        .read()
-        .withColumns({"feed": F.lit(feed), "interval_seconds": F.lit(interval).cast("double")})
+    stored = union_all(
+        documents[feed].read().withColumns({"feed": F.lit(feed), "interval_seconds": F.lit(interval).cast("double")})
         for feed, interval in intervals.items()
     )
-    return count_documents(documents, "feed", "interval_seconds", "collection_name")
+    return count_documents(stored, "feed", "interval_seconds", "collection_name")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.indicators import RSI_BARS
 from tickerloom.functions.topics import topic_of
 from tickerloom.functions.trailing import by_day
 from tickerloom.operators.columns import BAR_KEY
@@ -15,8 +16,10 @@ from tickerloom.operators.selection import for_tickers
 from tickerloom.runtime import cached
 from tickerloom.sinks.messages import as_messages, publish
 from tickerloom.sinks.store import Store
+from tickerloom.sinks.table import Label
 from tickerloom.sources.market import MarketData, usable_bars
 from tickerloom.streaming.runner import CATCH_UP, Schedule, consume
+from tickerloom.streaming.series import SeriesTable
 
 BAR_COLUMNS = (*BAR_KEY, "close_price", "bar_id")
 INDICATOR_SCHEMA = """
@@ -24,17 +27,18 @@ INDICATOR_SCHEMA = """
     daily_return double, volatility_10 double, rsi_14 double"""
 
 
-def refreshed_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows whose indicators the arriving bars change: a ticker's rows from its earliest new or corrected day on."""
-    history = stored.join(arrivals.select("ticker").distinct(), "ticker", "left_semi").select(*BAR_COLUMNS)
-    writes = history.withColumn("stored_id", F.col("bar_id")).unionByName(arrivals, allowMissingColumns=True)
+def recomputed(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Recent stored rows merged with the arriving bars, with their indicators and whether each bar `is_new`."""
+    writes = stored.withColumn("stored_id", F.col("bar_id")).unionByName(arrivals, allowMissingColumns=True)
     bars = writes.groupBy(*BAR_KEY).agg(
         F.max_by("close_price", "bar_id").alias("close_price"),
         F.max("bar_id").alias("bar_id"),
+        F.max("ema_10").alias("average"),
         (~F.max("bar_id").eqNullSafe(F.max("stored_id"))).alias("is_new"),
     )
-    follows_new = F.max("is_new").over(by_day().rowsBetween(Window.unboundedPreceding, 0))
-    return with_daily_indicators(bars.withColumn("is_new", follows_new)).where("is_new").drop("is_new")
+    goes_on = (F.row_number().over(by_day()) == 1) & ~F.col("is_new")
+    seeded = bars.withColumn("average", F.when(goes_on, F.col("average")).otherwise(F.col("close_price")))
+    return with_daily_indicators(seeded, ema_input="average")
 
 
 def stream_indicator_refresh(
@@ -48,16 +52,17 @@ def stream_indicator_refresh(
 ) -> DataFrame:
     """Keep `live_indicators` current as bars are stored, late and corrected ones included, and publish what changed.
 
-    The refreshed rows go to `outbox/indicators`, on each ticker's indicators topic.
+    A batch recomputes a ticker from its earliest new or corrected day on, from 14 bars of context. The refreshed rows
+    go to each ticker's indicators topic.
     """
     store = Store(spark, out_dir)
-    table = store.table("live_indicators", BAR_KEY, INDICATOR_SCHEMA)
-    writes = for_tickers(MarketData(spark, data_dir).stream("daily_bars", schedule.files_per_batch), tickers)
+    table = SeriesTable(store, "live_indicators", INDICATOR_SCHEMA, RSI_BARS)
+    writes = MarketData(spark, data_dir).stream("daily_bars", files_per_batch=schedule.files_per_batch)
 
-    def refresh(batch: DataFrame, label: str) -> None:
+    def refresh(batch: DataFrame, label: Label) -> None:
         with cached(usable_bars(batch, ["close_price"])) as arrivals:
-            refreshed = table.write(refreshed_rows(table.read(), arrivals), label).drop("bar_id")
+            refreshed = table.write(recomputed(table.around(arrivals), arrivals), label).drop("bar_id")
         publish(store, "indicators", as_messages(refreshed, topic_of("indicators", "ticker"), "ticker"), brokers, label)
 
-    consume(writes.select(*BAR_COLUMNS), refresh, store, "live_indicators", schedule)
-    return table.read().drop("bar_id")
+    consume(for_tickers(writes, tickers).select(*BAR_COLUMNS), refresh, store, "live_indicators", schedule)
+    return table.rows.read().drop("bar_id", "context_from")

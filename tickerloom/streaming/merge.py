@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.json_values import as_declared
 from tickerloom.operators.columns import named
-from tickerloom.sinks.table import Table
+from tickerloom.sinks.table import Label, Table
 
-# For each column of a record: the payload field that sets it, and its type.
-Payload = Mapping[str, tuple[str, str]]
+# For each column of a record: the payload field that sets it, if any does, and its type.
+Payload = Mapping[str, tuple[str | None, str]]
 
 POSITION_TYPE = "struct<streamed: boolean, offset: bigint, partition_no: int, topic: string>"
 
@@ -26,9 +26,19 @@ def _position(streamed: bool, offset: Column, partition_no: Column, topic: Colum
     return F.struct(F.lit(streamed), offset, partition_no, topic).cast(POSITION_TYPE)
 
 
-def _bookkeeping(set_by: Mapping[str, Column], streamed: bool) -> list[Column]:
-    messages = F.lit(int(streamed)).cast("bigint")
-    return named({"set_by": F.struct(*named(set_by)), "messages": messages, "loaded": F.lit(not streamed)})
+def _update(payload: Payload, sets: Mapping[str, tuple[Column, Column]], streamed: bool) -> list[Column]:
+    """The columns of an update, from the value and position of each column that it may set."""
+    unset = {name: (F.lit(None).cast(kind), F.lit(None).cast(POSITION_TYPE)) for name, (_, kind) in payload.items()}
+    values, set_by = ({name: pair[part] for name, pair in {**unset, **sets}.items()} for part in range(2))
+    origin = {"messages": F.lit(int(streamed)).cast("bigint"), "loaded": F.lit(not streamed)}
+    return named(values | {"set_by": F.struct(*named(set_by))} | origin)
+
+
+def record_schema(payload: Payload) -> str:
+    """The columns that a record has beside its key."""
+    values = ", ".join(f"{name} {kind}" for name, (_, kind) in payload.items())
+    set_by = ", ".join(f"{name}: {POSITION_TYPE}" for name in payload)
+    return f"{values}, set_by struct<{set_by}>, messages bigint, loaded boolean"
 
 
 def message_position() -> Column:
@@ -42,15 +52,19 @@ def streamed_update(payload: Payload) -> list[Column]:
     A field that is present sets its column, to null if it is of the wrong type. An absent field sets nothing.
     """
     fields, position = F.col("fields"), message_position()
-    values = {column: as_declared(fields[field], data_type) for column, (field, data_type) in payload.items()}
-    set_by = {column: F.when(F.map_contains_key(fields, field), position) for column, (field, _) in payload.items()}
-    return [*named(values), *_bookkeeping(set_by, streamed=True)]
+    sets = {
+        name: (as_declared(fields[field], kind), F.when(F.map_contains_key(fields, field), position))
+        for name, (field, kind) in payload.items()
+        if field
+    }
+    return _update(payload, sets, streamed=True)
 
 
-def loaded_update(payload: Payload, version: Column) -> list[Column]:
-    """The columns of the update that a batch-loaded row makes. It ranks below every message, then by `version`."""
-    set_by = dict.fromkeys(payload, _position(False, version, F.lit(0), F.lit("")))
-    return [*map(F.col, payload), *_bookkeeping(set_by, streamed=False)]
+def loaded_updates(rows: DataFrame, keys: Sequence[str], payload: Payload, version: Column) -> DataFrame:
+    """The updates that batch-loaded rows make to the columns they have. They rank below messages, then by `version`."""
+    position = _position(False, version, F.lit(0), F.lit(""))
+    sets = {name: (F.col(name), position) for name in payload if name in rows.columns}
+    return rows.select(*keys, *_update(payload, sets, streamed=False))
 
 
 def merge_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +78,7 @@ def merge_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def apply_updates(table: Table, updates: DataFrame, label: str | None = None) -> None:
+def apply_updates(table: Table, updates: DataFrame, label: Label | None = None) -> None:
     """Merge cached or stored updates into the records that they touch."""
     touched = table.lookup(updates)
     table.write(merge_updates(touched.unionByName(updates.select(*touched.columns)), table.keys), label)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickerloom.functions.json_values import as_string, decode_object
+from tickerloom.functions.json_values import as_string, with_fields
 from tickerloom.functions.text import first_non_empty
-from tickerloom.functions.times import parse_day, utc_day
+from tickerloom.functions.times import parse_day, period_number
 from tickerloom.functions.topics import after_prefix, carries
 from tickerloom.runtime import spread
 from tickerloom.sinks.store import Store
@@ -19,8 +20,10 @@ from tickerloom.sources.market import MarketData
 from tickerloom.streaming.runner import Schedule
 
 MESSAGE_KEY = ("topic", "partition_no", "msg_offset")
-# Copies of a message were sent on the same day, so only that day has to be searched for them.
-ENVELOPE = (*MESSAGE_KEY, "sent_date")
+# Copies of a message were sent at the same time, so only that period has to be searched for them.
+SENT_PERIOD_SECONDS = 900
+ENVELOPE = (*MESSAGE_KEY, "sent_period")
+ENVELOPE_SCHEMA = "topic string, partition_no int, msg_offset bigint, sent_period bigint"
 
 
 def read_messages(
@@ -32,9 +35,11 @@ def read_messages(
     return decode(read_log(data, data_types, schedule))
 
 
-def read_log(data: MarketData, data_types: Sequence[str], schedule: Schedule) -> DataFrame:
-    """The log table's messages of the data types, or of all topics, as a stream."""
-    messages = data.stream("stream_messages", schedule.files_per_batch)
+def read_log(
+    data: MarketData, data_types: Sequence[str], schedule: Schedule, tables: Sequence[str] = ("stream_messages",)
+) -> DataFrame:
+    """The log tables' messages of the data types, or of all topics, as a stream."""
+    messages = data.stream(*tables, files_per_batch=schedule.files_per_batch)
     if data_types:
         messages = messages.where(carries(F.col("topic"), *data_types))
     return spread(messages) if data.leaves_cores_idle("stream_messages") else messages
@@ -48,9 +53,9 @@ def decode(messages: DataFrame) -> DataFrame:
     fields = F.col("fields")
     day = parse_day(F.substring(as_string(fields["date"]), 1, 10))
     return (
-        messages.select("*", decode_object(F.col("msg_value")).alias("fields"))
+        with_fields(messages, "msg_value")
         .observe("decoding", F.count_if(fields.isNull()).alias("undecodable"))
-        .withColumns({"day": day, "sent_date": utc_day("sent_at")})
+        .withColumns({"day": day, "sent_period": period_number("sent_at", SENT_PERIOD_SECONDS)})
     )
 
 
@@ -60,6 +65,6 @@ def subject(field: Column | str = "ticker") -> Column:
     return F.coalesce(stated, after_prefix(F.col("topic")))
 
 
-def inbox(store: Store, name: str, messages: DataFrame) -> Table:
+def inbox(store: Store, name: str, schema: StructType | str) -> Table:
     """The table of the messages that a job has taken in, one row for each however often it was delivered."""
-    return store.table(name, MESSAGE_KEY, messages.schema, clustered_by="sent_date", insert_only=True)
+    return store.table(name, MESSAGE_KEY, schema, clustered_by="sent_period", insert_only=True)

@@ -9,6 +9,7 @@ from tickerloom.functions.json_values import is_json
 from tickerloom.operators.joins import union_all
 from tickerloom.runtime import cached
 from tickerloom.sinks.store import Store
+from tickerloom.sinks.table import Label
 from tickerloom.sources.market import MarketData
 from tickerloom.streaming.messages import ENVELOPE, inbox, read_messages
 from tickerloom.streaming.runner import CATCH_UP, Schedule, consume, once_each
@@ -36,9 +37,9 @@ def stream_dead_letters(
         .where("fields IS NULL")
         .select(*ENVELOPE, "msg_key", text, "sent_at", reason.alias("reason"))
     )
-    table = inbox(store, "dead_letters", letters)
+    table = inbox(store, "dead_letters", letters.schema)
     consume(letters, once_each(table), store, "dead_letters", schedule)
-    return table.read().drop("sent_date")
+    return table.read().drop("sent_period")
 
 
 def _add_up(stored: DataFrame, deliveries: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def stream_topic_report(
     report = store.table("topic_report", PARTITION_KEY, REPORT_SCHEMA)
     messages = read_messages(MarketData(spark, data_dir), [], schedule, brokers)
     deliveries = messages.selectExpr(*ENVELOPE, "sent_at", "fields IS NULL AS is_rejected")
-    seen = inbox(store, "inbox/topic_report", deliveries)
+    seen = inbox(store, "inbox/topic_report", deliveries.schema)
 
-    def update_report(batch: DataFrame, label: str) -> None:
+    def update_report(batch: DataFrame, label: Label) -> None:
         with cached(batch):
             fresh = seen.insert_new(batch.distinct(), label)
             report.write(_add_up(report.lookup(batch), batch, fresh), label)

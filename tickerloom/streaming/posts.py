@@ -14,6 +14,7 @@ from tickerloom.operators.posts import SOCIAL_PLATFORMS
 from tickerloom.operators.selection import for_tickers
 from tickerloom.operators.sentiment import sentiment_category
 from tickerloom.sinks.store import Store
+from tickerloom.sinks.table import Label
 from tickerloom.sources.market import MarketData
 from tickerloom.streaming.messages import ENVELOPE, inbox, read_messages, subject
 from tickerloom.streaming.runner import CATCH_UP, Schedule, consume, once_each
@@ -91,9 +92,9 @@ def stream_post_append(
     """Append streamed social posts to `live_posts`, once each, filling in their ticker and times."""
     store = Store(spark, out_dir)
     posts = _read_posts(MarketData(spark, data_dir, tickers), schedule, brokers)
-    table = inbox(store, "live_posts", posts)
+    table = inbox(store, "live_posts", posts.schema)
     consume(posts, once_each(table), store, "live_posts", schedule)
-    return table.read().drop("sent_date")
+    return table.read().drop("sent_period")
 
 
 def stream_daily_sentiment(
@@ -114,9 +115,9 @@ def stream_daily_sentiment(
         .dropna(subset=["post_date", "sentiment_score"])
     )
 
-    def update_days(fresh: DataFrame, label: str) -> None:
+    def update_days(fresh: DataFrame, label: Label) -> None:
         days.write(_combine_days(days.lookup(fresh).unionByName(_summarise_days(fresh))), label)
 
-    handle = once_each(inbox(store, "inbox/daily_sentiment", scores), update_days)
+    handle = once_each(inbox(store, "inbox/daily_sentiment", scores.schema), update_days)
     consume(scores, handle, store, "daily_sentiment", schedule)
     return days.read()

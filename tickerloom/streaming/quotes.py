@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import or_zero, parse_percent
-from tickerloom.functions.times import period_start, seconds_between, utc_day
+from tickerloom.functions.times import period_number, period_start, seconds_between
 from tickerloom.operators.selection import for_tickers
-from tickerloom.operators.ticks import TICK_COLUMNS, TICK_ORDER, bar_measures, is_real_tick
+from tickerloom.operators.ticks import TICK_COLUMNS, TICK_ORDER, is_real_tick
 from tickerloom.sinks.store import Store
+from tickerloom.sinks.table import Label
 from tickerloom.sources.market import MarketData
 from tickerloom.streaming.runner import CATCH_UP, Schedule, consume, once_each
 
@@ -20,19 +21,18 @@ MAX_DELAY_SECONDS = 600
 BAR_SECONDS = 300
 
 WINDOW_KEY = ("symbol", "window_start")
+# A bar can still change, so it also knows its first and last tick, and how many late ones it left out.
 WINDOW_SCHEMA = """
     symbol string, window_start timestamp, open_price double, high_price double, low_price double, close_price double,
-    volume bigint, ticks bigint"""
-# A bar that can still change also knows its first and last tick, and how many late ones it left out.
-OPEN_WINDOW_SCHEMA = f"""{WINDOW_SCHEMA}, late_ticks bigint, quote_date date,
+    volume bigint, ticks bigint, late_ticks bigint, period bigint,
     first_tick struct<quoted_at: timestamp, tick_id: bigint>, last_tick struct<quoted_at: timestamp, tick_id: bigint>"""
 
 
 def read_quotes(data: MarketData, schedule: Schedule) -> DataFrame:
-    """The quote stream, with each quote's day and whether it `is_late`."""
-    quotes = for_tickers(data.stream("quote_ticks", schedule.files_per_batch), data.tickers, "symbol")
+    """The quote stream, with the number of each quote's five-minute `period` and whether it `is_late`."""
+    quotes = for_tickers(data.stream("quote_ticks", files_per_batch=schedule.files_per_batch), data.tickers, "symbol")
     is_late = seconds_between("quoted_at", "received_at") > MAX_DELAY_SECONDS
-    return quotes.withColumns({"quote_date": utc_day("quoted_at"), "is_late": is_late})
+    return quotes.withColumns({"period": period_number("quoted_at", BAR_SECONDS), "is_late": is_late})
 
 
 def stream_quote_dedup(
@@ -54,11 +54,11 @@ def stream_quote_dedup(
         "volume",
         F.coalesce("simulated", F.lit(False)).alias("simulated"),
         "is_late",
-        "quote_date",
+        "period",
     )
-    table = store.table("live_quotes", ["tick_id"], quotes.schema, clustered_by="quote_date", insert_only=True)
+    table = store.table("live_quotes", ["tick_id"], quotes.schema, clustered_by="period", insert_only=True)
     consume(quotes, once_each(table), store, "live_quotes", schedule)
-    return table.read().drop("quote_date")
+    return table.read().drop("period")
 
 
 def _one_tick_bars(ticks: DataFrame) -> DataFrame:
@@ -74,13 +74,13 @@ def _one_tick_bars(ticks: DataFrame) -> DataFrame:
         or_zero(on_time(F.col("volume"))).alias("volume"),
         (~F.col("is_late")).cast("bigint").alias("ticks"),
         F.col("is_late").cast("bigint").alias("late_ticks"),
-        "quote_date",
+        "period",
         *(on_time(F.struct(*TICK_ORDER)).alias(name) for name in ("first_tick", "last_tick")),
     )
 
 
 def _combine_bars(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*WINDOW_KEY, "quote_date").agg(
+    return parts.groupBy(*WINDOW_KEY, "period").agg(
         F.min_by("open_price", "first_tick").alias("open_price"),
         F.max_by("close_price", "last_tick").alias("close_price"),
         *(F.min(name).alias(name) for name in ("low_price", "first_tick")),
@@ -102,47 +102,18 @@ def stream_quote_bars(
     Lateness is a tick's own delay, so a replay gives the same bars as the live run did, in any order.
     """
     store = Store(spark, out_dir)
-    bars = store.table("quote_bars", WINDOW_KEY, OPEN_WINDOW_SCHEMA, clustered_by="quote_date")
+    bars = store.table("quote_bars", WINDOW_KEY, WINDOW_SCHEMA, clustered_by="period")
     ticks = (
         read_quotes(MarketData(spark, data_dir, tickers), schedule)
         .where(is_real_tick())
-        .select(*TICK_COLUMNS, "quote_date", "is_late")
+        .select(*TICK_COLUMNS, "period", "is_late")
         .observe("lateness", F.count_if("is_late").alias("late_deliveries"))
     )
 
-    def update_bars(fresh: DataFrame, label: str) -> None:
+    def update_bars(fresh: DataFrame, label: Label) -> None:
         parts = _one_tick_bars(fresh)
         bars.write(_combine_bars(bars.lookup(parts).unionByName(parts)), label)
 
-    seen = store.table("inbox/quote_bars", ["tick_id"], ticks.schema, clustered_by="quote_date", insert_only=True)
+    seen = store.table("inbox/quote_bars", ["tick_id"], ticks.schema, clustered_by="period", insert_only=True)
     consume(ticks, once_each(seen, update_bars), store, "quote_bars", schedule)
-    return bars.read().where("ticks > 0").drop("late_ticks", "quote_date", "first_tick", "last_tick")
-
-
-def stream_closed_quote_bars(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    tickers: Sequence[str] | None = None,
-    schedule: Schedule = CATCH_UP,
-) -> DataFrame:
-    """Append each five-minute bar to `closed_quote_bars` once, when the watermark has passed its end.
-
-    This is the cheap way for a feed that arrives roughly in order and for readers that cannot take revisions: its
-    state covers only the last ten minutes, and a tick for a bar that has been closed is dropped.
-    """
-    store = Store(spark, out_dir)
-    table = store.table("closed_quote_bars", schema=WINDOW_SCHEMA)
-    bars = (
-        read_quotes(MarketData(spark, data_dir, tickers), schedule)
-        .where(is_real_tick() & ~F.col("is_late"))
-        .select(*TICK_COLUMNS)
-        .withWatermark("quoted_at", f"{MAX_DELAY_SECONDS} seconds")
-        .dropDuplicatesWithinWatermark(["tick_id"])
-        .groupBy("symbol", F.window("quoted_at", f"{BAR_SECONDS} seconds"))
-        .agg(*bar_measures())
-        .withColumn("window_start", F.col("window.start"))
-    )
-    consume(bars, table.write, store, "closed_quote_bars", schedule)
-    return table.read()
+    return bars.read().where("ticks > 0").drop("late_ticks", "period", "first_tick", "last_tick")

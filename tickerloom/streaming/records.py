@@ -3,32 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.json_values import as_string
 from tickerloom.functions.text import first_non_empty
-from tickerloom.operators.columns import BAR_KEY
+from tickerloom.operators.columns import BAR_FIELDS, BAR_KEY
+from tickerloom.operators.indicators import DAILY_INDICATORS
 from tickerloom.operators.macro import MACRO_KEY
-from tickerloom.operators.selection import for_tickers
+from tickerloom.operators.selection import is_among
 from tickerloom.runtime import checkpointed
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Table
 from tickerloom.sources.market import MarketData
 from tickerloom.sources.price_files import fetched_bars
-from tickerloom.streaming.merge import Payload, apply_updates, loaded_update, streamed_update
+from tickerloom.streaming.merge import Payload, apply_updates, loaded_updates, record_schema, streamed_update
 from tickerloom.streaming.messages import ENVELOPE, inbox, read_messages, subject
-from tickerloom.streaming.runner import CATCH_UP, Schedule, consume, once_each
-
-BAR_PAYLOAD = {
-    "open_price": ("open", "double"),
-    "high_price": ("high", "double"),
-    "low_price": ("low", "double"),
-    "close_price": ("close", "double"),
-    "volume": ("volume", "bigint"),
-}
+from tickerloom.streaming.runner import CATCH_UP, Schedule, once_each, start, supervise
+
+BAR_PAYLOAD = {column: (field, "bigint" if field == "volume" else "double") for field, column in BAR_FIELDS.items()}
 # An indicator message either has some of the usual figures, or names a single one.
 INDICATOR_FIGURES = ("sma_20", "ema_20", "rsi_14", "macd", "macd_signal", "macd_hist", "volatility")
 INDICATOR_PAYLOAD = {
@@ -39,31 +36,55 @@ INDICATOR_PAYLOAD = {
 MACRO_PAYLOAD = {"obs_value": ("value", "double")}
 
 
-def _ticker_updates(messages: DataFrame, payload: Payload, tickers: Sequence[str] | None) -> DataFrame:
-    key = F.upper(subject()).alias("ticker"), F.col("day").alias("trade_date")
-    return for_tickers(messages.dropna(subset="day").select(*ENVELOPE, *key, *streamed_update(payload)), tickers)
+@dataclass(frozen=True)
+class Records:
+    """A table with one record per subject and day, which the messages of one data type update."""
+
+    name: str
+    data_type: str
+    keys: tuple[str, str]
+    payload: Payload
+
+    def table(self, store: Store) -> Table:
+        """The table in a store, written or not."""
+        schema = f"{self.keys[0]} string, {self.keys[1]} date, {record_schema(self.payload)}"
+        return store.table(self.name, self.keys, schema, clustered_by=self.keys[1])
 
+    def load(self, store: Store, rows: DataFrame, version: Column) -> None:
+        """Merge rows that are unique by key. They replace values of a lower `version`, but none from a message."""
+        table, updates = self.table(store), loaded_updates(rows, self.keys, self.payload, version)
+        if table.exists():
+            apply_updates(table, checkpointed(updates))
+        else:
+            table.write(updates)
 
-def _record_table(store: Store, name: str, keys: tuple[str, str], updates: DataFrame) -> Table:
-    return store.table(name, keys, updates.drop(*ENVELOPE).schema, clustered_by=keys[1])
+    def _subject(self, tickers: Sequence[str] | None) -> Column:
+        if self.data_type == "economic":
+            return first_non_empty(as_string(F.col("fields")["indicator"]), "msg_key")
+        return F.when(is_among(subject(), tickers), F.upper(subject()))
 
+    def start(self, data: MarketData, store: Store, schedule: Schedule, brokers: str | None) -> StreamingQuery:
+        """Start applying the messages that have a subject and a day."""
+        key = self._subject(data.tickers).alias(self.keys[0]), F.col("day").alias(self.keys[1])
+        messages = read_messages(data, [self.data_type], schedule, brokers)
+        updates = messages.select(*ENVELOPE, *key, *streamed_update(self.payload)).dropna(subset=list(self.keys))
+        seen = inbox(store, f"inbox/{self.name}", updates.schema)
+        return start(updates, once_each(seen, partial(apply_updates, self.table(store))), store, self.name, schedule)
 
-def _follow(store: Store, name: str, table: Table, updates: DataFrame, schedule: Schedule) -> DataFrame:
-    handle = once_each(inbox(store, f"inbox/{name}", updates), partial(apply_updates, table))
-    consume(updates, handle, store, name, schedule)
-    return table.read()
+    def follow(self, data: MarketData, store: Store, schedule: Schedule, brokers: str | None) -> DataFrame:
+        """Apply messages for as long as the schedule says, and return the records."""
+        supervise({self.name: self.start(data, store, schedule, brokers)}, schedule)
+        return self.table(store).read()
 
 
-def _follow_bars(data: MarketData, store: Store, schedule: Schedule, brokers: str | None, load: bool) -> DataFrame:
-    updates = _ticker_updates(read_messages(data, ["stock_data"], schedule, brokers), BAR_PAYLOAD, data.tickers)
-    table = _record_table(store, "live_bars", BAR_KEY, updates)
-    if load:
-        history = fetched_bars(data.price_files()).select(*BAR_KEY, *loaded_update(BAR_PAYLOAD, F.col("file_id")))
-        if table.exists():
-            apply_updates(table, checkpointed(history))
-        else:
-            table.write(history)
-    return _follow(store, "live_bars", table, updates, schedule)
+BARS = Records("live_bars", "stock_data", BAR_KEY, BAR_PAYLOAD)
+INDICATORS = Records(
+    "received_indicators",
+    "indicators",
+    BAR_KEY,
+    dict.fromkeys(("close_price", *DAILY_INDICATORS), (None, "double")) | INDICATOR_PAYLOAD,
+)
+ECONOMIC_SERIES = Records("live_macro", "economic", MACRO_KEY, MACRO_PAYLOAD)
 
 
 def stream_bar_upsert(
@@ -76,7 +97,7 @@ def stream_bar_upsert(
     brokers: str | None = None,
 ) -> DataFrame:
     """Keep the table `live_bars` current from bar messages and partial corrections."""
-    bars = _follow_bars(MarketData(spark, data_dir, tickers), Store(spark, out_dir), schedule, brokers, load=False)
+    bars = BARS.follow(MarketData(spark, data_dir, tickers), Store(spark, out_dir), schedule, brokers)
     return bars.select(*BAR_KEY, *BAR_PAYLOAD, "messages")
 
 
@@ -95,7 +116,10 @@ def backfill_then_stream(
     Loaded values rank below streamed ones, so loading again at a restart undoes no update. The schedule gives the
     stream's interval and duration. `origin` tells whether a bar came from the batch, the stream or both.
     """
-    bars = _follow_bars(MarketData(spark, data_dir, tickers), Store(spark, out_dir), schedule, brokers, initial_load)
+    data, store = MarketData(spark, data_dir, tickers), Store(spark, out_dir)
+    if initial_load:
+        BARS.load(store, fetched_bars(data.price_files()), F.col("file_id"))
+    bars = BARS.follow(data, store, schedule, brokers)
     origin = F.when(F.col("messages") == 0, "batch").when(F.col("loaded"), "both").otherwise("stream")
     return bars.select(*BAR_KEY, *BAR_PAYLOAD, origin.alias("origin"))
 
@@ -110,11 +134,8 @@ def stream_indicator_upsert(
     brokers: str | None = None,
 ) -> DataFrame:
     """Merge wide and single-value indicator messages into `received_indicators`, one record per ticker and day."""
-    store = Store(spark, out_dir)
-    messages = read_messages(MarketData(spark, data_dir), ["indicators"], schedule, brokers)
-    updates = _ticker_updates(messages, INDICATOR_PAYLOAD, tickers)
-    table = _record_table(store, "received_indicators", BAR_KEY, updates)
-    return _follow(store, "received_indicators", table, updates, schedule).select(*BAR_KEY, *INDICATOR_PAYLOAD)
+    records = INDICATORS.follow(MarketData(spark, data_dir, tickers), Store(spark, out_dir), schedule, brokers)
+    return records.select(*BAR_KEY, *INDICATOR_PAYLOAD)
 
 
 def stream_macro_upsert(
@@ -127,13 +148,6 @@ def stream_macro_upsert(
 ) -> DataFrame:
     """Keep `live_macro`, which starts from the stored economic series, current from the shared economic topic."""
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
-    code = first_non_empty(as_string(F.col("fields")["indicator"]), "msg_key").alias("indicator_code")
-    updates = (
-        read_messages(data, ["economic"], schedule, brokers)
-        .select(*ENVELOPE, code, F.col("day").alias("obs_date"), *streamed_update(MACRO_PAYLOAD))
-        .dropna(subset=list(MACRO_KEY))
-    )
-    table = _record_table(store, "live_macro", MACRO_KEY, updates)
-    stored = data.table("macro_observations").select(*MACRO_KEY, *loaded_update(MACRO_PAYLOAD, F.lit(0)))
-    table.insert_new(stored, "import")
-    return _follow(store, "live_macro", table, updates, schedule).select(*MACRO_KEY, *MACRO_PAYLOAD, "messages")
+    stored = loaded_updates(data.table("macro_observations"), MACRO_KEY, MACRO_PAYLOAD, F.lit(0))
+    ECONOMIC_SERIES.table(store).import_once(stored)
+    return ECONOMIC_SERIES.follow(data, store, schedule, brokers).select(*MACRO_KEY, *MACRO_PAYLOAD, "messages")

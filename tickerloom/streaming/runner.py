@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.sinks.store import Store
-from tickerloom.sinks.table import Table
+from tickerloom.sinks.table import Label, Table
 
 log = logging.getLogger(__name__)
 
 # Takes a micro-batch and a label that is the same whenever Spark repeats that batch.
-BatchHandler = Callable[[DataFrame, str], object]
+BatchHandler = Callable[[DataFrame, Label], object]
 
 WATCH_SECONDS = 1
 POLL_SECONDS = 0.05
@@ -46,7 +46,7 @@ def start(stream: DataFrame, handle: BatchHandler, store: Store, name: str, sche
 
     def handle_labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        handle(batch, Label(query_id, batch_id))
 
     trigger = {"availableNow": True}
     if schedule.interval is not None:
@@ -62,7 +62,7 @@ def once_each(inbox: Table, handle: BatchHandler | None = None) -> BatchHandler:
     batch gets the very same rows back by its label, so a handler that writes under that label takes effect once.
     """
 
-    def admit(batch: DataFrame, label: str) -> None:
+    def admit(batch: DataFrame, label: Label) -> None:
         fresh = inbox.insert_new(batch.distinct(), label)
         if handle:
             handle(fresh, label)
