@@ -46,8 +46,8 @@ def test_only_a_hot_key_is_split_and_the_join_stays_the_same(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, nullif(id % 500, 7)) AS key")
     lookup = spark.range(-1, 400).selectExpr("id AS key", "id * 2 AS value")
     hot = hot_keys(rows, ["key"])
-    assert tuples(hot) == [(-1, 3)]
-    assert max(tuples(with_salt(rows, hot, ["id"]).groupBy("key", "_salt").count(), "count")) < (400,)
+    assert tuples(hot) == [(-1, 16)]
+    assert max(tuples(with_salt(rows, hot, ["id"]).groupBy("key", "_salt").count(), "count")) < (100,)
     assert_same_rows(balanced_join(rows, lookup, ["key"], ["id"]), rows.join(lookup, "key", "left"))
 
 

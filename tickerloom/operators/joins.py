@@ -15,16 +15,18 @@ from tickerloom.runtime import checkpointed, shuffle_partitions
 BROADCAST_ROWS = 500_000
 # A key with fewer rows is never worth splitting, however small the table.
 MIN_HOT_ROWS = 64
+# Hashing may put several large keys into one partition, so each is kept well below a partition's size.
+SHARES_PER_PARTITION = 8
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that hold more than one partition's share of `rows`, or None if there are none.
+    """The keys that hold more than a share of `rows`, an eighth of a partition, or None if there are none.
 
-    `_salts` is the number of shares that a key fills. There cannot be more such keys than partitions, so the result
-    is marked for broadcast.
+    `_salts` is the number of shares that a key fills. There cannot be more such keys than shares, so the result is
+    marked for broadcast.
     """
     spark = rows.sparkSession
-    share = max(MIN_HOT_ROWS, rows.count() // shuffle_partitions(spark))
+    share = max(MIN_HOT_ROWS, rows.count() // (shuffle_partitions(spark) * SHARES_PER_PARTITION))
     salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).cast("int").alias("_salts"))
     hot = salts.where(F.col("_salts") > 1).toArrow()
     return F.broadcast(spark.createDataFrame(hot, salts.schema)) if len(hot) else None
