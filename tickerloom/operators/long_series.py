@@ -18,7 +18,7 @@ from tickerloom.runtime import checkpointed, shuffle_partitions, spread
 BLOCK_ROWS = 65_536
 
 
-def _by_length(rows: DataFrame, by: str, block_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_length(rows: DataFrame, by: str, block_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the series that fit into one block, and those of the longer ones if there are any."""
     long = Lookup.computed(rows.groupBy(by).agg(F.count("*").alias("_length")).where(F.col("_length") > block_rows))
     if not long.size:
@@ -68,7 +68,7 @@ def along_series(
     `compute(rows, partition_columns, order_columns)` adds its columns. The result is the one it would give over each
     whole series, with the column `position` added. Identical rows count once, and `order` must break all other ties.
     """
-    short, long = _by_length(rows, by, block_rows)
+    short, long = split_by_length(rows, by, block_rows)
     position = F.row_number().over(Window.partitionBy(by).orderBy(*order)).cast("bigint")
     whole = compute(spread(short, by).distinct().withColumn("position", position), [by], order)
     if long is None:
@@ -113,7 +113,7 @@ def asof_join(
 
     timed_states = states.where(F.col(state_order[0]).isNotNull())
     sides = [on_timeline(timed_states, 0, state_order, "_state"), on_timeline(events, 1, event_order, "_event")]
-    short, long = _by_length(union_all(sides), by, block_rows)
+    short, long = split_by_length(union_all(sides), by, block_rows)
 
     order = ["_time", "_side", "_id"]
     so_far = Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
