@@ -7,7 +7,7 @@ import inspect
 import logging
 import signal
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 
@@ -68,11 +68,11 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(_flag(option.name), default=default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default those on market data."""
     parser = argparse.ArgumentParser(prog="tickerloom", description="Market-data analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -104,9 +104,9 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.write.save(arguments.save, arguments.format, **FILE_OPTIONS[arguments.format])
 
 
-def main(command_line: Sequence[str] | None = None) -> int:
+def main(command_line: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job, and return the exit code."""
-    arguments = build_parser().parse_args(command_line)
+    arguments = build_parser(jobs).parse_args(command_line)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(arguments.master)

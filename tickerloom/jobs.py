@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +21,16 @@ def _is_job(name: str, member: object) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules that takes a session and a `data_dir`."""
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(name, member)}
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of `plans` and `streaming` that takes a session and a `data_dir`."""
+    """The jobs of `plans` and `streaming`."""
     modules = (
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     )
-    return {name: member for module in modules for name, member in vars(module).items() if _is_job(name, member)}
+    return jobs_in(*modules)
