@@ -9,12 +9,21 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import CLASHING, by_id, documents, odd_rows, prose, sample_rows
+from tests.llm.support import CLASHING, by_id, documents, odd_rows, plan, prose, sample_rows
 from tests.support import tuples
-from tickerloom.llm import queries
-from tickerloom.llm.kernels.suffixes import from_block, merge_scan, merged, sample_suffixes, suffix_type, to_block
+from tickerloom.llm import queries, suffix_index
+from tickerloom.llm.kernels.suffixes import (
+    from_block,
+    merge_scan,
+    merged,
+    sample_suffixes,
+    split_ties,
+    suffix_type,
+    to_block,
+)
 from tickerloom.llm.suffix_dedup import cut_repeats, find_repeats, repeated_spans
 from tickerloom.llm.suffix_index import SuffixIndex
+from tickerloom.llm.workspace import Workspace
 from tickerloom.operators.joins import hot_keys
 
 
@@ -49,8 +58,8 @@ def test_the_sample_corpus_matches_brute_force(spark, market_dir):
 
 def test_odd_rows_and_matches_at_the_threshold(spark):
     passage = "".join(random.Random(1).choices("abcdefgh", k=101))
-    around = [(60, passage), (61, f"X{passage[:99]}X"), (62, f"Y{passage[1:]}Y"), (63, passage[:50]), (64, passage[50:])]
-    assert_exact(spark, odd_rows() + around)
+    around = [passage, f"X{passage[:99]}X", f"Y{passage[1:]}Y", passage[:50], passage[50:]]
+    assert_exact(spark, [*odd_rows(), *enumerate(around, 60)])
 
 
 @pytest.mark.parametrize(("length", "batches"), [(8, 1), (13, 3), (50, 5)])
@@ -77,11 +86,29 @@ def test_levels_merge_like_a_binary_counter_and_outlast_the_run(spark, out_dir):
         index.add(documents(spark, [row]))
         sizes.append(list(index.levels.values()))
         # Made up for the test: what a run that died while adding a batch leaves behind.
-        Path(index.tables.path(f"runs-{max(index.levels) + 1}")).mkdir()
+        Path(index.tables.path(f"level-{max(index.levels) + 1}")).mkdir()
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
     assert tuples(repeated_spans(documents(spark, rows), index)) == [(4, *brute_force(rows, 100)[4][0][0])]
 
 
+def test_a_new_batch_is_shuffled_but_no_level(spark, monkeypatch):
+    plans, write = [], Workspace.write_buckets
+
+    def note_plan(tables, name, rows, *layout, **options):
+        plans.append(plan(rows))
+        write(tables, name, rows, *layout, **options)
+
+    monkeypatch.setattr(Workspace, "write_buckets", note_plan)
+    assert_exact(spark, [(i, prose(i % 3, 40) if i > 1 else "") for i in range(9)], batches=4)
+    assert [text.count("Exchange") for text in plans] == [1] * 4
+    assert [text.count("Bucketed: true") for text in plans] == [0, 1, 1, 2]
+
+
+def test_shards_beyond_the_fan_out_are_reached_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(suffix_index, "FAN_OUT", 2)
+    assert_exact(spark, [(i, f"{prose(i, 30)} {prose(100 + i % 7, 60)}") for i in range(40)])
+
+
 def test_cut_texts_keep_their_columns_and_only_whole_characters(spark):
     shared = prose(1, 40)
     rows = [(1, f"{shared}\u00e9"), (2, f"mine {shared}\u00e8 end"), (3, f"{shared}\u00e9"), (4, None)]
@@ -103,5 +130,6 @@ def test_an_array_is_in_the_order_of_its_suffixes_and_anchors_every_window_once(
     anchored = [start + i for start, windows in array[["start", "windows"]].tolist() for i in range(windows)]
     assert sorted(anchored) == list(range(len(data) - 99))
     assert (from_block(to_block(array), len(array), kind) == array).all()
+    array, _ = split_ties(array)
     new, ties = merge_scan(array[::2], array[::3])
     assert len(ties) == 2 * len(array[::6]) and len(new) == len(array[::2]) - len(array[::6])

@@ -7,7 +7,7 @@ prefixes at equal places, and an array of the anchors misses no match.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +69,7 @@ def sample_suffixes(doc_ids: np.ndarray, texts: pa.Array, min_length: int) -> It
         yield np.asarray(np.rec.fromarrays(fields, kind)).compress(starts < stops)
 
 
-def merged(arrays: Sequence[np.ndarray], kind: np.dtype) -> np.ndarray:
+def merged(arrays: Iterable[np.ndarray], kind: np.dtype) -> np.ndarray:
     """All entries in lexicographic order. The sort finds the arrays that are sorted already and only merges them."""
     suffixes = np.concatenate([np.empty(0, np.uint8), *(array.view(np.uint8) for array in arrays)]).view(kind)
     return suffixes.take(np.argsort(suffixes["prefix"], kind="stable"))

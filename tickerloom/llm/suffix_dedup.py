@@ -13,7 +13,7 @@ from tickerloom.llm.corpus import id_key, one_row_per_id
 from tickerloom.llm.kernels.arrays import whole_groups
 from tickerloom.llm.kernels.suffixes import settle_ties
 from tickerloom.llm.suffix_index import MIN_LENGTH, SHARD_BYTES, SuffixIndex
-from tickerloom.llm.workspace import materialized
+from tickerloom.llm.workspace import Workspace, materialized
 from tickerloom.operators.joins import hot_keys, with_salt
 from tickerloom.runtime import shuffle_partitions, spread
 
@@ -57,19 +57,24 @@ def _maximal(spans: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     """`doc_id`, `start` and `stop` of the maximal byte ranges covered by windows that also start earlier.
 
-    `docs` are those in the index. Tied suffixes are compared by their bytes, so no hash decides. A tie too large for
-    one task is spread over several, and each hands on only its earliest copy of a window.
+    `docs` are those in the index, which this closes. Tied suffixes are compared by their bytes, so no hash decides. A
+    tie too large for one task is spread over several, and each hands on only its earliest copy of a window. Every
+    step is written and frees the one before it.
     """
-    min_length, ties = index.min_length, materialized(index.ties())
-    contexts = with_salt(_contexts(docs, ties, min_length), hot_keys(ties, ["head"]), ["doc_id", "start"])
-    part = ["head", "_salt"]
+    min_length, scratch, part = index.min_length, Workspace(docs.sparkSession), ["head", "_salt"]
+    ties = scratch.write("ties", index.ties())
+    index.close()
+    contexts = scratch.write("contexts", _contexts(docs, ties, min_length))
+    scratch.release("ties")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, part):
             yield from settle_ties(rows, min_length)
 
-    grouped = spread(contexts, *part).sortWithinPartitions(*part)
-    findings = materialized(grouped.mapInArrow(settle, "doc_id long, start int, stop int, window binary"))
+    salted = with_salt(contexts, hot_keys(contexts, ["head"]), ["doc_id", "start"])
+    grouped = spread(salted, *part).sortWithinPartitions(*part)
+    findings = scratch.write("findings", grouped.mapInArrow(settle, "doc_id long, start int, stop int, window binary"))
+    scratch.release("contexts")
     copy = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "start"))
     later = findings.where(F.col("window").isNotNull()).withColumn("copy", copy).where(F.col("copy") > 1).drop("copy")
     return _maximal(findings.where(F.col("window").isNull()).union(later).drop("window"))
@@ -79,7 +84,6 @@ def _with_spans(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
     """Each document as a struct `row`, with its removed `spans` and the `pieces` of its text between them."""
     docs = one_row_per_id(docs)
     index = build_index(docs, min_length, batches)
-    index.close()
     spans = F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans")
     by_doc = materialized(repeated_spans(docs, index).groupBy("doc_id").agg(spans))
     joined = docs.select(id_key("doc_id"), F.struct("*").alias("row")).join(by_doc, "doc_id", "left")

@@ -2,7 +2,8 @@
 
 Each batch of documents gets a suffix array, which is merge-scanned against the levels that exist. Levels of equally
 many batches merge, as digits carry in a binary counter, so n batches make at most log2(n) + 1 levels and an entry is
-rewritten as often. An array is cut into shards by the hash of its prefixes, and a task handles one shard.
+rewritten as often. An array is cut into shards by the hash of its prefixes, and a task handles one shard at a time.
+Levels are stored in buckets by shard, so only a new batch is ever shuffled.
 
 Suffixes are sorted to the depth of a stored prefix. Those that tie at that depth are logged, and only one of them
 stays in the family; so a passage with millions of copies does not swell its shard.
@@ -10,10 +11,14 @@ stays in the family; so a passage with millions of copies does not swell its sha
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +34,21 @@ from tickerloom.llm.kernels.suffixes import (
     suffix_type,
     to_block,
 )
-from tickerloom.llm.workspace import Workspace
+from tickerloom.llm.workspace import BATCH_BYTES, Buckets, Workspace
 from tickerloom.operators.joins import union_all
 from tickerloom.runtime import small_frame, spread
 
 MIN_LENGTH = 100
-# The text whose suffixes a task sorts at a time, and the text of the whole corpus that one shard stands for.
-RUN_BYTES = SHARD_BYTES = 16 << 20
+# The text of the whole corpus that one shard stands for.
+SHARD_BYTES = 8 << 20
+# A sorted run is cut into at most so many blocks. More shards are reached in several steps, so that blocks stay large.
+FAN_OUT = 4096
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
 
 SUFFIXES, TIES = "suffixes", "ties"
-BLOCKS = "shard long, size long, block binary, kind string"
+BLOCK = "shard long, size long, block binary"
+BLOCKS = f"{BLOCK}, kind string"
 TIE = "doc_id long, start int, lead short, windows short, head long"
 
 
@@ -56,21 +66,41 @@ def _arrays(blocks: pa.Table | pa.RecordBatch, entry: np.dtype) -> Iterator[np.n
     return (from_block(block.as_buffer(), size.as_py(), entry) for block, size in zip(blocks["block"], blocks["size"]))
 
 
+def _cut_run(run: np.ndarray, shards: int, width: int) -> list[pa.RecordBatch]:
+    """A sorted run as one block for each `width` shards. Its ties are only logged, so any one shard may carry them."""
+    carrier = zlib.crc32(run["doc_id"].tobytes()) % shards
+    run, ties = split_ties(run)
+    homes = prefix_hashes(run) % shards // width
+    order = np.argsort(homes, kind="stable")
+    cuts = run_starts(homes[order])
+    by_shard = zip(homes[order[cuts]].tolist(), map(run.take, np.split(order, cuts[1:])))
+    return _blocks(chain([(TIES, carrier, ties)], ((SUFFIXES, *shard) for shard in by_shard))).to_batches()
+
+
 def _sorted_runs(texts: DataFrame, min_length: int, shards: int) -> DataFrame:
     """The suffix arrays of each few megabytes of a batch, by shard, and the ties inside them."""
+    entry, width = suffix_type(min_length), 1
+    while shards > width * FAN_OUT:
+        width *= FAN_OUT
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, part in text_slices(batch["text"], RUN_BYTES):
+            for rows, part in text_slices(batch["text"], BATCH_BYTES):
                 sampled = sample_suffixes(batch["doc_id"][rows].to_numpy(), part, min_length)
-                run, ties = split_ties(merged(list(sampled), suffix_type(min_length)))
-                homes = prefix_hashes(run) % shards
-                order = np.argsort(homes, kind="stable")
-                cuts = run_starts(homes[order])
-                by_shard = zip(homes[order[cuts]].tolist(), np.split(run.take(order), cuts[1:]))
-                yield from _blocks([(TIES, 0, ties), *((SUFFIXES, *shard) for shard in by_shard)]).to_batches()
+                yield from _cut_run(merged(sampled, entry), shards, width)
+
+    def merge(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pc.equal(batch["kind"], TIES))
+            arrays = _arrays(batch.filter(pc.equal(batch["kind"], SUFFIXES)), entry)
+            yield from _cut_run(merged(arrays, entry), shards, width)
 
-    return texts.select("doc_id", "text").mapInArrow(sort, BLOCKS)
+    runs = texts.select("doc_id", "text").mapInArrow(partial(sort, width=width), BLOCKS)
+    while width > 1:
+        gathered = spread(runs.withColumn("part", F.crc32("block") % width), "shard", "part").drop("part")
+        width //= FAN_OUT
+        runs = gathered.sortWithinPartitions("shard").mapInArrow(partial(merge, width=width), BLOCKS)
+    return runs
 
 
 def _scanned(blocks: DataFrame, min_length: int, batch: int, absorbed: list[int]) -> DataFrame:
@@ -78,7 +108,8 @@ def _scanned(blocks: DataFrame, min_length: int, batch: int, absorbed: list[int]
     entry = suffix_type(min_length)
 
     def scan(shard: pa.Table) -> pa.Table:
-        arrays = list(zip(shard["level"].to_pylist(), _arrays(shard, entry)))
+        logged, sorted_runs = (shard.filter(pc.equal(shard["kind"], kind)) for kind in (TIES, SUFFIXES))
+        arrays = list(zip(sorted_runs["level"].to_pylist(), _arrays(sorted_runs, entry)))
         new, inner_ties = split_ties(merged([array for level, array in arrays if level == batch], entry))
         ties = [inner_ties]
         for level, array in arrays:
@@ -87,9 +118,10 @@ def _scanned(blocks: DataFrame, min_length: int, batch: int, absorbed: list[int]
                 ties.append(found)
         grown = merged([new, *(array for level, array in arrays if level in absorbed)], entry)
         number = shard["shard"][0].as_py()
-        return _blocks([(SUFFIXES, number, grown), (TIES, number, np.concatenate(ties))])
+        results = _blocks([(SUFFIXES, number, grown), (TIES, number, np.concatenate(ties))])
+        return pa.concat_tables([results, logged.drop_columns("level").cast(results.schema)])
 
-    return spread(blocks, "shard").groupBy("shard").applyInArrow(scan, BLOCKS)
+    return blocks.groupBy("shard").applyInArrow(scan, BLOCKS)
 
 
 class SuffixIndex:
@@ -104,8 +136,9 @@ class SuffixIndex:
             raise ValueError("min_length must be from 8 to 32767 bytes")
         self.spark, self.shards, self.min_length = spark, shards, min_length
         self.tables = Workspace(spark, folder and f"{folder}/length-{min_length}-shards-{shards}")
+        self.buckets = Buckets(min(shards, MAX_BUCKETS), "shard")
         names = folders.entries(spark, self.tables.folder)
-        steps = sorted(int(name.removeprefix("runs-")) for name in names if name.startswith("runs-"))
+        steps = sorted(int(name.removeprefix("level-")) for name in names if name.startswith("level-"))
         self._next_step = max(steps, default=0) + 1
         # The step that added each batch. One that was interrupted is passed over.
         self._steps = [step for step in steps if folders.is_complete(spark, self.tables.path(f"level-{step}"))]
@@ -117,8 +150,9 @@ class SuffixIndex:
         sizes = (1 << bit for bit in reversed(range(count.bit_length())) if count >> bit & 1)
         return {self._steps[count // size * size - 1]: size for size in sizes}
 
-    def _read(self, name: str, kind: str) -> DataFrame:
-        return self.spark.read.schema(BLOCKS).parquet(self.tables.path(name)).where(F.col("kind") == kind)
+    def _level(self, step: int) -> DataFrame:
+        blocks = self.tables.read_buckets(f"level-{step}/kind={SUFFIXES}", BLOCK, self.buckets)
+        return blocks.withColumns({"kind": F.lit(SUFFIXES), "level": F.lit(step)})
 
     def add(self, texts: DataFrame) -> None:
         """Index a batch of `doc_id` (a long) and `text`, whose ids are new, distinct and not null."""
@@ -126,13 +160,13 @@ class SuffixIndex:
         self._next_step += 1
         count = len(self._steps) + 1
         absorbed = [level for level, size in levels.items() if size < count & -count]
-        names = {step: f"runs-{step}"} | {level: f"level-{level}" for level in levels}
-        self.tables.write(names[step], _sorted_runs(texts, self.min_length, self.shards), ["kind"])
-        blocks = union_all(self._read(names[level], SUFFIXES).withColumn("level", F.lit(level)) for level in names)
-        self.tables.write(f"level-{step}", _scanned(blocks, self.min_length, step, absorbed), ["kind"])
+        runs = _sorted_runs(texts, self.min_length, self.shards).withColumn("level", F.lit(step))
+        blocks = union_all([runs.repartition(*self.buckets), *map(self._level, levels)])
+        grown = _scanned(blocks, self.min_length, step, absorbed)
+        self.tables.write_buckets(f"level-{step}", grown, self.buckets, partition_by="kind")
         self._steps.append(step)
-        for level in (step, *absorbed):
-            self.tables.release(f"{names[level]}/kind={SUFFIXES}")
+        for level in absorbed:
+            self.tables.release(f"level-{level}/kind={SUFFIXES}")
 
     def ties(self) -> DataFrame:
         """The suffixes that share their prefix with another, some of them repeatedly.
@@ -148,10 +182,11 @@ class SuffixIndex:
                     places = {name: np.ascontiguousarray(ties[name]) for name in entry.names[1:]}
                     yield pa.record_batch(places | {"head": prefix_hashes(ties)})
 
-        logs = [self._read(f"{name}-{step}", TIES) for step in self._steps for name in ("runs", "level")]
-        return union_all(logs).mapInArrow(unpack, TIE) if logs else small_frame(self.spark, [], TIE)
+        steps = (self.spark.read.schema(BLOCKS).parquet(self.tables.path(f"level-{step}")) for step in self._steps)
+        logs = union_all([small_frame(self.spark, [], BLOCKS), *steps]).where(F.col("kind") == TIES)
+        return logs.mapInArrow(unpack, TIE)
 
     def close(self) -> None:
-        """Free the levels of an index without a folder. Its ties can still be read, but no batch can be added."""
-        for level in self.levels:
-            self.tables.release(f"level-{level}/kind={SUFFIXES}")
+        """Free the space of an index without a folder, which cannot be used afterwards."""
+        for step in self._steps:
+            self.tables.release(f"level-{step}")

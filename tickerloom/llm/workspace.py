@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickerloom import folders
 from tickerloom.runtime import new_run_folder, setting
@@ -16,7 +19,19 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A kernel's memory is a multiple of its batch.
+BATCH_BYTES = 8 << 20
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
+
+
+class Buckets(NamedTuple):
+    """A table's layout in so many files by the hash of a column. Grouping by that column then needs no shuffle."""
+
+    count: int
+    column: str
 
 
 class Workspace:
@@ -31,12 +46,44 @@ class Workspace:
         """Where the table of that name lies."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    @contextmanager
+    def _writer(self, rows: DataFrame) -> Iterator[DataFrameWriter]:
+        with ExitStack() as settings:
+            for key, value in WRITE_SETTINGS.items():
+                settings.enter_context(setting(self.spark, key, value))
+            yield rows.write.format("parquet").options(**PARQUET_OPTIONS)
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """Spark knows buckets only from its catalog. The table there is external, so dropping it keeps the files."""
+        name = f"tickerloom_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute `rows` into a new table, release the shuffle files that this took, and read the table."""
-        with setting(self.spark, FREE_SHUFFLE_FILES, "true"):
-            rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(self.path(name))
+        with self._writer(rows) as writer:
+            writer.save(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_buckets(self, name: str, rows: DataFrame, buckets: Buckets, partition_by: str) -> None:
+        """Compute `rows` into a new table with a subfolder of buckets for each value of `partition_by`."""
+        with self._writer(rows) as writer, self._catalog_name() as table:
+            writer.partitionBy(partition_by).bucketBy(*buckets).saveAsTable(table, path=self._address(name))
+
+    def read_buckets(self, name: str, schema: str, buckets: Buckets) -> DataFrame:
+        """One subfolder of buckets, in a partition for each."""
+        with self._catalog_name() as table:
+            layout = f"USING parquet CLUSTERED BY ({buckets.column}) INTO {buckets.count} BUCKETS"
+            self.spark.sql(f"CREATE TABLE {table} ({schema}) {layout} LOCATION {{path}}", path=self._address(name))
+            return self.spark.table(table)
+
+    def _address(self, name: str) -> str:
+        file_system, location = folders.locate(self.spark, self.path(name))
+        return file_system.makeQualified(location).toString()
+
     def release(self, name: str) -> None:
         """Free the space of a table that is no longer needed. In a folder that the caller named, it is left alone."""
         if self.is_scratch:
