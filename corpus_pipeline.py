@@ -7,9 +7,12 @@ documents returns none. Further columns pass through unchanged, whatever their n
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.cli import main
 from tickerloom.llm.corpus import read_table
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.packing import pack
@@ -64,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             tables.release(STAGES[number - 1][0])
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

@@ -53,7 +53,7 @@ def test_the_sample_corpus_is_stored_in_order_and_close_to_its_entropy(spark, ma
     doc_ids, texts = zip(*sample_rows(market_dir))
     ids = [np.array([*tokens, 2], "<u4") for tokens in library_ids(NAME, texts)]
     wanted = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
-    assert tuples(queries.token_store(spark, market_dir, out_dir)) == list(wanted)
+    assert tuples(queries.token_store(spark, market_dir, out_dir=out_dir)) == list(wanted)
 
     files = sorted(Path(out_dir).glob("segments/*/*.parquet"))
     assert [i for file in files for row in pq.read_table(file)["doc_ids"].to_pylist() for i in row] == list(doc_ids)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,9 +22,9 @@ NO_ID = 2**63 - 1
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet` of a corpus."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
 def id_key(column: str) -> Column:
@@ -73,12 +74,12 @@ def lower_words(text: str, pattern: str) -> Column:
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """Broadcast the bounded `arguments`; in a task, the result gives `build(*arguments)`, built once per worker."""
-    shared = spark.sparkContext.broadcast({"arguments": arguments})
+    shared = spark.sparkContext.broadcast({"arguments": cloudpickle.dumps(arguments)})
 
     def built() -> T:
         slot = shared.value
         if "built" not in slot:
-            slot["built"] = build(*slot["arguments"])
+            slot["built"] = build(*cloudpickle.loads(slot["arguments"]))
         return slot["built"]
 
     return built

@@ -1,7 +1,7 @@
 """Each operator over the whole corpus in a folder, reported in counts and digests that are cheap to keep and compare.
 
-The folder holds `documents` (doc_id, text, source) and, for the jobs that need them, `labels` (doc_id, toxic) and
-`benchmark` (item_id, text), each as `<name>.parquet`.
+The folder holds `documents` (doc_id, text, source) and, for the jobs that need them, `labels` (doc_id, toxic),
+`benchmark` (item_id, text) and `conversations` (conv_id, turn, role, text), each as `<name>.parquet`.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm.chat import format_windows, loss_text, parse_turns
+from tickerloom.llm.chat import BUDGET, format_windows, loss_text, parse_turns
 from tickerloom.llm.corpus import read_table
 from tickerloom.llm.decontamination import find_contamination
 from tickerloom.llm.licenses import scan_licenses
@@ -32,10 +32,10 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
     """The corpus's toxicity model. A third of the labels, chosen by id, is held out to measure it."""
-    labels = read_table(spark, data_dir, "labels").where(~_held_out())
-    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    labels = read_table(spark, corpus_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, corpus_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,12 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return pack(training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
-def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def word_piece_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of words, greedy word pieces and unknown words."""
     vocabulary = read_word_pieces(tokenizer_file(WORD_PIECES, tokenizer_dir))
     return count_word_pieces(read_table(spark, data_dir, "documents"), vocabulary)
@@ -85,7 +85,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents to a Huffman-coded token store, and list them with a CRC-32 as they are read back from it."""
     path, tokenizer = out_dir or new_run_folder(spark), tokenizer_file(STORAGE_TOKENIZER, tokenizer_dir)
@@ -93,6 +93,11 @@ def token_store(
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def conversation_windows(spark: SparkSession, data_dir: str, *, budget: int = BUDGET) -> DataFrame:
+    """Format all conversations as training windows that keep to a token budget, with their loss masks."""
+    return format_windows(read_table(spark, data_dir, "conversations"), budget)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations as windows, and digest the turns and the loss text that are read back from the windows.
 
