@@ -21,7 +21,7 @@ from tickerloom.llm.kernels.suffixes import (
     suffix_type,
     to_block,
 )
-from tickerloom.llm.suffix_dedup import cut_repeats, find_repeats, repeated_spans
+from tickerloom.llm.suffix_dedup import add_batch, cut_repeats, find_repeats, repeated_spans
 from tickerloom.llm.suffix_index import SuffixIndex
 from tickerloom.llm.workspace import Workspace
 from tickerloom.operators.joins import hot_keys
@@ -91,6 +91,17 @@ def test_levels_merge_like_a_binary_counter_and_outlast_the_run(spark, out_dir):
     assert tuples(repeated_spans(documents(spark, rows), index)) == [(4, *brute_force(rows, 100)[4][0][0])]
 
 
+def test_each_batch_of_a_lasting_index_gets_its_own_spans(spark, out_dir):
+    passage = prose(0, 200)
+    rows = [(i, f"{prose(i, 20)} {passage[i * 97 % 900 :][: 110 + 13 * i]} {prose(-i, 5)}") for i in range(1, 19)]
+    wanted = [(doc_id, *span) for doc_id, (spans, _) in brute_force(rows, 100).items() for span in spans]
+    found = []
+    for first in range(0, 18, 6):
+        batch, indexed = documents(spark, rows[first : first + 6]), documents(spark, rows[:first])
+        found += tuples(add_batch(batch, indexed, SuffixIndex(spark, shards=2, folder=out_dir)))
+    assert found == wanted and len(wanted) > 8
+
+
 def test_a_new_batch_is_shuffled_but_no_level(spark, monkeypatch):
     plans, write = [], Workspace.write_buckets
 

@@ -54,15 +54,14 @@ def _maximal(spans: DataFrame) -> DataFrame:
     return numbered.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
-def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
-    """`doc_id`, `start` and `stop` of the maximal byte ranges covered by windows that also start earlier.
+def _settled(docs: DataFrame, index: SuffixIndex, ties: DataFrame) -> DataFrame:
+    """Compare tied suffixes by their bytes, so that no hash decides.
 
-    `docs` are those in the index, which this closes. Tied suffixes are compared by their bytes, so no hash decides. A
-    tie too large for one task is spread over several, and each hands on only its earliest copy of a window. Every
+    A tie too large for one task is spread over several, and each hands on only its earliest copy of a window. Every
     step is written and frees the one before it.
     """
     min_length, scratch, part = index.min_length, Workspace(docs.sparkSession), ["head", "_salt"]
-    ties = scratch.write("ties", index.ties())
+    ties = scratch.write("ties", ties)
     index.close()
     contexts = scratch.write("contexts", _contexts(docs, ties, min_length))
     scratch.release("ties")
@@ -80,6 +79,25 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     return _maximal(findings.where(F.col("window").isNull()).union(later).drop("window"))
 
 
+def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
+    """`doc_id`, `start` and `stop` of the maximal byte ranges covered by windows that also start earlier.
+
+    `docs` are those in the index. One without a folder is closed.
+    """
+    return _settled(docs, index, index.ties())
+
+
+def add_batch(batch: DataFrame, indexed: DataFrame, index: SuffixIndex) -> DataFrame:
+    """Add a batch with new, distinct ids to a lasting index of the documents `indexed`, and give its `repeated_spans`.
+
+    Only the ties in which the batch takes part are compared.
+    """
+    batch = _texts(batch)
+    index.add(batch)
+    spans = _settled(_texts(indexed).union(batch), index, index.ties(last_batch_only=True))
+    return spans.join(batch, "doc_id", "semi")
+
+
 def _with_spans(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
     """Each document as a struct `row`, with its removed `spans` and the `pieces` of its text between them."""
     docs = one_row_per_id(docs)

@@ -35,7 +35,7 @@ from tickerloom.llm.kernels.suffixes import (
     to_block,
 )
 from tickerloom.llm.workspace import BATCH_BYTES, Buckets, Workspace
-from tickerloom.operators.joins import union_all
+from tickerloom.operators.joins import balanced_join, union_all
 from tickerloom.runtime import small_frame, spread
 
 MIN_LENGTH = 100
@@ -168,11 +168,12 @@ class SuffixIndex:
         for level in absorbed:
             self.tables.release(f"level-{level}/kind={SUFFIXES}")
 
-    def ties(self) -> DataFrame:
+    def ties(self, last_batch_only: bool = False) -> DataFrame:
         """The suffixes that share their prefix with another, some of them repeatedly.
 
         Returns `doc_id`, `start`, `lead`, `windows` and `head`, a hash of the shared prefix. Every window that occurs
-        twice in the index is anchored by one of them, wherever it occurs.
+        twice in the index is anchored by one of them, wherever it occurs. With `last_batch_only`, that holds for the
+        windows that occur in the last batch.
         """
         entry = suffix_type(self.min_length)
 
@@ -182,9 +183,15 @@ class SuffixIndex:
                     places = {name: np.ascontiguousarray(ties[name]) for name in entry.names[1:]}
                     yield pa.record_batch(places | {"head": prefix_hashes(ties)})
 
-        steps = (self.spark.read.schema(BLOCKS).parquet(self.tables.path(f"level-{step}")) for step in self._steps)
-        logs = union_all([small_frame(self.spark, [], BLOCKS), *steps]).where(F.col("kind") == TIES)
-        return logs.mapInArrow(unpack, TIE)
+        def logged(steps: list[int]) -> DataFrame:
+            logs = (self.spark.read.schema(BLOCKS).parquet(self.tables.path(f"level-{step}")) for step in steps)
+            blocks = union_all([small_frame(self.spark, [], BLOCKS), *logs])
+            return blocks.where(F.col("kind") == TIES).mapInArrow(unpack, TIE)
+
+        if not last_batch_only:
+            return logged(self._steps)
+        heads = logged(self._steps[-1:]).select("head").distinct()
+        return balanced_join(logged(self._steps), heads, ["head"], ["doc_id", "start"], "semi")
 
     def close(self) -> None:
         """Free the space of an index without a folder, which cannot be used afterwards."""
