@@ -70,10 +70,11 @@ def test_windows_match_a_loop_over_the_turns(spark, options):
     assert windows.where("over_budget AND n_turns > 1 + conv_id % 2").isEmpty()
 
 
-def test_the_sample_conversations_come_back_without_python(spark, market_dir):
+def test_the_sample_conversations_come_back_without_python_after_one_shuffle(spark, market_dir):
     turns = read_table(spark, market_dir, "conversations")
     assert_round_trip(turns)
-    assert not re.search("Python|Pandas|Arrow|SinglePartition|NestedLoop", plan(queries.conversation_digests(turns)))
+    steps = plan(queries.conversation_digests(turns))
+    assert not re.search("Python|Pandas|Arrow|SinglePartition|NestedLoop", steps) and steps.count("Exchange") == 1
 
 
 def test_hostile_and_odd_rows_come_back_and_forge_no_turn(spark):

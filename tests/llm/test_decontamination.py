@@ -77,6 +77,13 @@ def test_a_twentieth_of_the_words_contaminates_and_twelve_shared_words_do_not(sp
     assert tuples(kept, "doc_id") == [(2,), (3,), (4,)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_a_passage_after_a_million_words_is_found(spark, broadcast_bytes):
+    docs = documents(spark, [(1, f"{prose(1, 1000)} " * 1000 + prose(2, 20))])
+    found = find_contamination(docs, benchmark(spark, [(1, prose(2, 20))]), broadcast_bytes=broadcast_bytes)
+    assert tuples(found, "n_words", "spans") == [(1_000_020, [{"start": 1_000_000, "stop": 1_000_020}])]
+
+
 def test_empty_tables(spark):
     assert_exact(spark, [(1, prose(1, 20))], [])
     assert_exact(spark, [], [(1, prose(1, 20))])

@@ -7,14 +7,16 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import CLASHING, documents, odd_rows, plan, prose, sample_rows
 from tests.support import frame, tuples
 from tickerloom.llm import queries
-from tickerloom.llm.kernels.lattice import CONTEXTS, SYMBOLS, Restorer, count_grams, lattice, symbol_table
-from tickerloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tickerloom.llm.kernels.characters import CONTEXTS, RARE_WORD_COST, SYMBOLS, count_grams
+from tickerloom.llm.kernels.lattice import LOOKALIKES, Restorer, lattice
+from tickerloom.llm.toxicity import drop_toxic, fit_character_model, fit_toxicity, score_toxicity
 from tickerloom.runtime import small_frame
 
 INSULTS = ["idiot", "stupid", "loser"]
@@ -29,6 +31,10 @@ DISGUISES = {
     "iddiot": "idiot",
     "l 0 s 3 r": "loser",
     "l0000serrrr": "loser",
+    "i. d. i. o. t!": "idiot!",
+    "stu pid": "stupid",
+    "lloosseerr": "loser",
+    "id\u200b\u0456\uff4ft": "idiot",
 }
 
 
@@ -45,30 +51,56 @@ def model(spark):
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(model):
-    restore = Restorer(model.character_costs)
+    restore = Restorer(model.characters)
     assert restore([f"Bake {word} rimo" for word in DISGUISES]) == [f"bake {word} rimo" for word in DISGUISES.values()]
     plain = [prose(7777, 500), "", "2024, 3 4 5 6 + $10"]
-    assert restore(plain) == plain
+    assert restore(plain) == plain == [restore([text])[0] for text in plain]
+
+
+def test_nearly_every_disguise_is_undone_under_the_sample_corpus(spark, market_dir):
+    draw, restore = random.Random(1), Restorer(fit_character_model(documents(spark, sample_rows(market_dir))))
+    signs = {letter: [sign for sign, meant in LOOKALIKES.items() if letter in meant] for letter in "aeiost"}
+    styles = [
+        lambda word, at: "".join(draw.choice([letter, *signs.get(letter, "")]) for letter in word),
+        lambda word, at: draw.choice([" ", ".", "-", ". "]).join(word),
+        lambda word, at: word[:at] + word[at] * draw.randint(1, 5) + word[at:],
+        lambda word, at: word[:at] + draw.choice(" *_") + word[at:],
+    ]
+    words = ["idiot", "stupid", "loser", "moron", "worthless", "disgusting", "pathetic"] * 20
+    for style in styles:
+        restored = restore([f"the {style(word, draw.randrange(1, len(word)))}, and" for word in words])
+        assert np.mean([text == f"the {word}, and" for text, word in zip(restored, words)]) > 0.95
 
 
 @pytest.mark.parametrize("span", ["1d10t", "b a k 3", "l00$err", "x|.6"])
 def test_decoding_finds_the_cheapest_of_all_paths(model, span):
-    restore = Restorer(model.character_costs)
+    restore = Restorer(model.characters)
+
+    def word_cost(word):
+        context, spelt = 0, RARE_WORD_COST
+        for symbol in [*word, 0]:
+            context = context % CONTEXTS * SYMBOLS + symbol
+            spelt += float(model.characters.grams[context])
+        return min(spelt, model.characters.word_costs.get(word, np.inf))
 
     def cost(path):
-        context, total = 0, sum(channel for _, channel in path)
-        for character in "".join(meant for meant, _ in path) + " ":
-            context = context % CONTEXTS * SYMBOLS + int(restore.table[ord(character)])
-            total += float(model.character_costs[context])
-        return total
+        symbols = bytes(restore.table[ord(character)] for meant, _ in path for character in meant)
+        return sum(channel for _, channel in path) + sum(map(word_cost, filter(None, symbols.split(b"\0"))))
 
     assert restore.decode(span) == "".join(meant for meant, _ in min(product(*lattice(span)), key=cost))
 
 
 def test_the_character_model_is_a_distribution_whatever_the_batches(model):
-    np.testing.assert_allclose(np.exp(-model.character_costs.reshape(-1, SYMBOLS)).sum(axis=1), 1, rtol=1e-5)
-    texts, table = ["ab", "", "Cd e"], symbol_table()
-    assert (count_grams(texts, table) == sum(count_grams([text], table) for text in texts)).all()
+    np.testing.assert_allclose(np.exp(-model.characters.grams.reshape(-1, SYMBOLS)).sum(axis=1), 1, rtol=1e-5)
+    words = pa.array([b"\1\2", b"\3", b"\1\2\3\4\5"])
+    assert (count_grams(words) == count_grams(words[:1]) + count_grams(words[1:])).all()
+    assert count_grams(words).sum() == 8 + 3
+
+
+def test_the_frequent_words_are_bounded_and_the_others_are_still_spelt(spark):
+    docs = documents(spark, [(1, "the the the the cat cat cat sat sat " + " ".join(f"{a}idiot" for a in "bcdfghjklm"))])
+    small = fit_character_model(docs, frequent_words=2)
+    assert len(small.words) == 2 and Restorer(small)(["th3 c4t bid1ot"]) == ["the cat bidiot"]
 
 
 def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(spark, model):
@@ -80,6 +112,14 @@ def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(
     assert "Exchange" not in plan(scored)
 
 
+def test_a_term_that_was_only_seen_beside_another_counts_alone_too(spark):
+    rows = [(i, f"{prose(i, 40)} {'idiot' * (i % 5 == 0)} {'clown' * (i % 15 == 0)}") for i in range(300)]
+    learnt = fit_toxicity(documents(spark, rows), labels(spark, [(i, int(i % 5 == 0)) for i in range(300)]))
+    assert learnt.weights.keys() == {"idiot ", "clown "}
+    scored = score_toxicity(documents(spark, enumerate(["what a cl0wn", "cloud"])), learnt)
+    assert tuples(scored, "doc_id", "predicted") == [(0, 1), (1, 0)]
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     docs = documents(spark, [*odd_rows(), (99, "stupid loser")])
     kept = drop_toxic(docs, model)
@@ -102,5 +142,6 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, market_d
     assert tested.predicted[tested.toxic == 1].mean() > 0.6 and tested.predicted[tested.toxic == 0].mean() < 0.03
 
     (tmp_path / "documents.parquet").symlink_to(f"{market_dir}/documents.parquet")
-    truth.assign(toxic=truth.toxic ^ truth.doc_id.isin(tested.doc_id).astype(int)).to_parquet(tmp_path / "labels.parquet")
+    flipped = truth.assign(toxic=truth.toxic ^ truth.doc_id.isin(tested.doc_id).astype(int))
+    flipped.to_parquet(tmp_path / "labels.parquet")
     assert frame(queries.toxicity_scores(spark, str(tmp_path)), "doc_id").score.equals(scores.score)

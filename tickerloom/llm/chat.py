@@ -7,11 +7,14 @@ texts, a backslash is put after every `<|`, so that they cannot hold a control s
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.corpus import id_key, key_id
+from tickerloom.llm.corpus import id_key
+from tickerloom.operators.joins import union_all
+from tickerloom.operators.long_series import split_by_length
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 OPENER, ESCAPED_OPENER, ESCAPED_BREAK = "<|", "<|\\", "<|n"
@@ -41,25 +44,32 @@ def estimated_tokens(text: Column | str = "text") -> Column:
     return F.ceil(F.octet_length(text) / 4)
 
 
-def _numbered(conversations: DataFrame, text_tokens: Column, page_turns: int) -> DataFrame:
-    """Turns with their `position` from 0 and their conversation's `n_turns`, ranked in blocks of turn numbers."""
+def _numbered(conversations: DataFrame, text_tokens: Column, page_turns: int) -> Iterator[DataFrame]:
+    """Turns with their `position` from 0 and their conversation's `n_turns`: those of short ones, then of any others.
+
+    A conversation of one page is shuffled once for all steps. A longer one is ranked in blocks of turn numbers.
+    """
     turns = conversations.select(
-        id_key("conv_id"),
+        F.col("conv_id").cast("long"),
+        id_key("conv_id").alias("conversation"),
         id_key("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         (F.greatest(text_tokens.cast("long"), F.lit(0)) + FRAME_TOKENS).alias("tokens"),
-    ).withColumn("block", F.expr(f"turn div {page_turns}"))
-    conversation = Window.partitionBy("conv_id")
-    blocks = turns.groupBy("conv_id", "block").count()
-    blocks = blocks.select(
-        "conv_id",
-        "block",
-        (F.sum("count").over(conversation.orderBy("block")) - F.col("count")).alias("earlier"),
-        F.sum("count").over(conversation).alias("n_turns"),
     )
-    rank = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text", "tokens"))
-    return turns.join(blocks, ["conv_id", "block"]).withColumn("position", F.col("earlier") + rank - 1)
+
+    def rank(*within: str) -> Column:
+        order = Window.partitionBy(*within).orderBy("turn", "role", "text", "tokens")
+        return F.row_number().over(order).cast("long") - 1
+
+    short, long = split_by_length(turns, "conversation", page_turns)
+    yield short.withColumns({"position": rank("conv_id"), "n_turns": F.count("*").over(Window.partitionBy("conv_id"))})
+    if long is not None:
+        block, whole = ["conversation", "block"], Window.partitionBy("conversation")
+        long = long.withColumn("block", F.expr(f"turn div {page_turns}"))
+        earlier = F.sum("count").over(whole.orderBy("block")) - F.col("count")
+        sizes = long.groupBy(*block).count().withColumns({"earlier": earlier, "n_turns": F.sum("count").over(whole)})
+        yield long.join(sizes, block).withColumn("position", F.col("earlier") + rank(*block))
 
 
 def _pages(turns: DataFrame, budget: int, history_turns: int, history_tokens: int, page_turns: int) -> DataFrame:
@@ -143,14 +153,15 @@ def format_windows(
     A null role or text is empty, null turn numbers come last, and the rows with a null id are one conversation. Rows
     with the same turn number, repeated ones too, are all turns, in the order of role and text. No rows give no rows.
     """
-    turns = _numbered(conversations, estimated_tokens() if text_tokens is None else text_tokens, page_turns)
-    spans = _pages(turns, budget, history_turns, history_tokens, page_turns).select("*", F.inline(_spans(page_turns)))
+    parts = _numbered(conversations, estimated_tokens() if text_tokens is None else text_tokens, page_turns)
+    pages = union_all(_pages(turns, budget, history_turns, history_tokens, page_turns) for turns in parts)
+    spans = pages.select("*", F.inline(_spans(page_turns)))
     first, last, reach, shown = F.col("first"), F.col("last"), F.col("reach"), F.col("shown")
     members = F.filter("turns", lambda turn: turn.is_system | (turn.start >= reach) & (turn.position <= last))
     n_tokens = F.aggregate(shown, F.lit(0).cast("long"), lambda total, turn: total + turn.tokens)
     written = F.transform(shown, lambda turn: F.concat(turn.header, turn.body, F.lit(TURN_END)))
     return spans.withColumn("shown", members).select(
-        key_id("conv_id"),
+        "conv_id",
         first.alias("first_turn"),
         F.size(shown).alias("n_turns"),
         F.size(F.filter(shown, lambda turn: turn.position < first)).alias("n_repeated"),

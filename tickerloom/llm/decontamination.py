@@ -7,11 +7,13 @@ each hit is extended word by word, so that no hash decides. All of it runs in Sp
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.corpus import key_id, keyed_texts, lower_words, one_row_per_id, without_ids
-from tickerloom.llm.workspace import materialized
+from tickerloom.llm.workspace import Workspace, materialized
 from tickerloom.operators.joins import balanced_join
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -21,47 +23,76 @@ BROADCAST_BYTES = 64 << 20
 LOW_HALF = 0xFFFFFFFF
 
 
-def _gram_words(window: Column) -> Column:
-    """The k for windows of that many words: half of them, which leaves the other half as choices."""
-    return F.shiftright(window, 1) + 1
+def _sliding(rows: DataFrame, array: str, size: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace an array by the combination of every `size` consecutive values, in passes that double the reach."""
+    covered = 1
+    while step := min(covered, size - covered):
+        count = F.greatest(F.size(array) - step, F.lit(0))
+        rows = rows.withColumn(array, F.zip_with(F.slice(array, 1, count), F.slice(array, 1 + step, count), combine))
+        covered += step
+    return rows
 
 
-def _winnowed(texts: DataFrame) -> DataFrame:
-    """From rows with `words` and a `window` size, one row per fingerprint, or one with a null if there is none.
+def _winnowed(texts: DataFrame, scales: Sequence[int]) -> DataFrame:
+    """From rows with `words`, one row per fingerprint for windows of each of the sizes, or one with a null if none.
 
-    Adds `nth` (from 0), `start` (the k-gram's first word, from 1), `fingerprint`, and `context`, the words that any
-    window around the k-gram covers, `before` of which precede it.
+    Adds `scale`, `nth` (from 0), `start` (the k-gram's first word, from 1) and `fingerprint`. A k-gram is half a
+    window, which leaves the other half as choices.
     """
-    words, window, start = F.col("words"), F.col("window"), F.col("start")
-    gram = _gram_words(window)
-    reach = window - gram
-
-    def gram_hash(first: Column) -> Column:
-        return F.xxhash64(window, F.slice(words, first, gram))
-
-    # The position sits in the low half, so that the least value names the leftmost k-gram with the least hash.
-    ranks = F.transform(F.sequence(F.lit(1), F.size(words) - gram + 1), lambda i: gram_hash(i).bitwiseAND(~LOW_HALF) + i)
-    ranked = texts.withColumn("ranks", F.when(F.size(words) >= window, ranks))
-    windows = F.sequence(F.lit(1), F.array_size("ranks") - reach)
-    least = F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice("ranks", i, reach + 1))))
-    chosen = ranked.select(*texts.columns, F.posexplode_outer(least).alias("nth", "rank"))
-    chosen = chosen.withColumn("start", F.col("rank").bitwiseAND(LOW_HALF).cast("int")).drop("rank")
-    before = F.least(start - 1, reach)
-    context = F.slice(words, start - before, before + window)
-    fingerprint = F.when(start.isNotNull(), gram_hash(start))
-    return chosen.withColumns({"fingerprint": fingerprint, "before": before, "context": context}).drop("words")
+    rows, choices = texts, []
+    for scale in scales:
+        gram, ranks = scale // 2 + 1, f"ranks_{scale}"
+        rows = rows.withColumn(ranks, F.transform("words", lambda word: F.xxhash64(word)))
+        rows = _sliding(rows, ranks, gram, lambda first, second: F.xxhash64(first, second))
+        # The position sits in the low half, so that the least value names the leftmost k-gram with the least hash.
+        rows = rows.withColumn(ranks, F.transform(ranks, lambda hashed, place: hashed.bitwiseAND(~LOW_HALF) + place))
+        rows = _sliding(rows, ranks, scale - gram + 1, lambda first, second: F.least(first, second))
+        choices.append(F.expr(f"named_struct('scale', {scale}, 'gram', {gram}, 'least', array_distinct({ranks}))"))
+    chosen = rows.select(*texts.columns, F.inline(F.array(*choices)))
+    chosen = chosen.select("*", F.posexplode_outer("least").alias("nth", "rank"))
+    start = F.col("rank").bitwiseAND(LOW_HALF).cast("int") + 1
+    fingerprint = F.when(start.isNotNull(), F.xxhash64(F.slice("words", start, F.col("gram"))))
+    return chosen.select(*texts.columns, "scale", "nth", start.alias("start"), fingerprint.alias("fingerprint"))
+
+
+def _with_context(prints: DataFrame, window_words: int) -> DataFrame:
+    """Replace the `words` by the `context` that any window over `start` covers, `before` of which precede it."""
+    before = F.least(F.col("start") - 1, F.lit(window_words - 1))
+    context = F.slice("words", F.col("start") - before, before + window_words)
+    return prints.withColumns({"n_words": F.size("words"), "before": before, "context": context}).drop("words")
 
 
 def _item_fingerprints(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select("item_id", lower_words("text", WORD).alias("words")).where(F.size("words") > 0)
-    winnowed = _winnowed(items.withColumn("window", F.least(F.size("words"), F.lit(window_words))))
-    renamed = [F.col(name).alias(f"item_{name}") for name in ("window", "before", "context")]
-    return winnowed.select("fingerprint", "item_id", *renamed).distinct()
-
-
-def _extended_hit() -> Column:
+    """The items' fingerprints. A short item is winnowed at a half, a quarter ... of the window, whichever fits it."""
+    scales = [window_words >> halvings for halvings in range(window_words.bit_length())]
+    fitting = F.array_max(F.filter(F.lit(scales), lambda scale: scale <= F.size("words")))
+    items = benchmark.select("item_id", lower_words("text", WORD).alias("words")).withColumn("fitting", fitting)
+    prints = _with_context(_winnowed(items, scales).where(F.col("scale") == F.col("fitting")), window_words)
+    renamed = [F.col(name).alias(f"item_{name}") for name in ("scale", "n_words", "before", "context")]
+    return prints.select("fingerprint", "item_id", *renamed).distinct()
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("words", lower_words("text", WORD)).drop("text")
+
+
+def _join_by_shuffle(texts: DataFrame, items: DataFrame, scales: Sequence[int], window_words: int) -> DataFrame:
+    """Join bare fingerprints first, so that only those which the items have too get their contexts shuffled."""
+    scratch, key = Workspace(texts.sparkSession), ["fingerprint"]
+    bare = scratch.write("bare", _winnowed(_words(texts), scales).select("doc_id", "start", *key).dropna())
+    shared = balanced_join(bare, items.select(*key).distinct(), key, ["doc_id", "start"], "semi")
+    marks = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", *key)).alias("marks"))
+    marked = _words(texts.join(marks, "doc_id", "left")).select("*", F.posexplode_outer("marks").alias("nth", "mark"))
+    prints = _with_context(marked.select("doc_id", "words", "nth", "mark.*"), window_words)
+    # Documents without a mark would otherwise all meet in one task.
+    prints = scratch.write("prints", prints.withColumn("fingerprint", F.coalesce(*key, F.xxhash64("doc_id"))))
+    scratch.release("bare")
+    return balanced_join(prints, items, key, ["doc_id", "start"])
+
+
+def _extended_hit(window_words: int) -> Column:
     """The `first` and `last` document word of the match around a hit, or null unless it spans a whole window."""
-    window, start = F.col("window"), F.col("start")
+    window, start = F.lit(window_words), F.col("start")
 
     def agreeing(steps: Column) -> Column:
         """For how many of the steps from the k-gram's first word both contexts agree, up to the first that fails."""
@@ -74,7 +105,7 @@ def _extended_hit() -> Column:
 
     left, right = agreeing(F.sequence(F.lit(-1), -window)), agreeing(F.sequence(F.lit(0), window))
     span = F.struct((start - left).alias("first"), (start + right - 1).alias("last"))
-    return F.when((window == F.col("item_window")) & (left + right >= window), span)
+    return F.when(left + right >= F.least("item_n_words", window), span)
 
 
 def _united(spans: Column) -> Column:
@@ -103,25 +134,20 @@ def find_contamination(
     documents give no rows. The items' fingerprints are broadcast if they measure at most `broadcast_bytes`; otherwise
     both sides are shuffled, with frequent fingerprints split.
     """
-    items = materialized(_item_fingerprints(benchmark, window_words))
+    texts, items = keyed_texts(docs), materialized(_item_fingerprints(benchmark, window_words))
     row_bytes = F.octet_length(F.array_join("item_context", "")) + 16 * F.size("item_context") + 64
-    sizes, item_bytes = items.agg(F.collect_set("item_window"), F.sum(row_bytes)).first()
-
-    texts = keyed_texts(docs).select("doc_id", lower_words("text", WORD).alias("words"))
-    # Items shorter than a window need documents winnowed for their own length too.
-    window = F.explode(F.lit(sorted(sizes) or [window_words]))
-    prints = _winnowed(texts.withColumn("window", window).withColumn("n_words", F.size("words")))
+    scales, item_bytes = items.agg(F.collect_set("item_scale"), F.sum(row_bytes)).first()
+    scales = sorted(scales) or [window_words]
     if (item_bytes or 0) <= broadcast_bytes:
+        prints = _with_context(_winnowed(_words(texts), scales), window_words)
         joined = prints.join(F.broadcast(items), "fingerprint", "left")
     else:
-        # Documents without a fingerprint would otherwise all meet in one task.
-        prints = prints.withColumn("fingerprint", F.coalesce("fingerprint", F.xxhash64("doc_id")))
-        joined = balanced_join(materialized(prints), items, ["fingerprint"], ["doc_id"])
+        joined = _join_by_shuffle(texts, items, scales, window_words)
 
     # Its first fingerprint stands for a document without hits, so that the texts are read only once.
-    is_hit = F.col("item_window").isNotNull()
+    is_hit = F.col("item_n_words").isNotNull()
     rows = joined.where(is_hit | (F.coalesce("nth", F.lit(0)) == 0))
-    rows = rows.select("doc_id", "n_words", "item_id", F.when(is_hit, _extended_hit()).alias("span"))
+    rows = rows.select("doc_id", "n_words", "item_id", F.when(is_hit, _extended_hit(window_words)).alias("span"))
     found = rows.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.collect_set("span").alias("hits"),

@@ -2,149 +2,152 @@
 
 from __future__ import annotations
 
-import unicodedata
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-
-from tickerloom.llm.kernels.arrays import prefix_sums, true_runs
-
-# The model sees a to z, with accents folded, as 1 to 26, and three classes of other characters.
-GAP, FOREIGN, SIGN = 0, 27, 28
-SYMBOLS = 29
-ORDER = 4
-CONTEXTS = SYMBOLS ** (ORDER - 1)
-PADDING = "\n" * (ORDER - 1)
-# How many observations the shorter context weighs in each estimate.
-BACKOFF_WEIGHT = 5.0
-
-# The letters that a sign may stand for.
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tickerloom.llm.kernels.arrays import buffers, from_buffers, is_run_start, prefix_sums, true_runs
+from tickerloom.llm.kernels.characters import (
+    BETWEEN_WORDS,
+    FOREIGN,
+    GAP,
+    SIGN,
+    CharacterModel,
+    State,
+    normalised,
+    spell,
+    symbol_table,
+)
+
+# The letters that a sign, or a Cyrillic or Greek letter, may stand for.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "\u20ac": "e",
+    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
+    "\u0430": "a", "\u0441": "c", "\u0435": "e", "\u0456": "i", "\u043e": "o", "\u0440": "p", "\u0455": "s",
+    "\u0445": "x", "\u0443": "y", "\u03b1": "a", "\u03bf": "o",
 }
 SPACERS = " .-_*"
+WIDEST_SPACING = 3
+# A place in the lattice: a run of spacers, or any other character.
+PLACE = re.compile(f"[{re.escape(SPACERS)}]+|.")
 
 # Negative log probabilities of what the channel does.
 SUBSTITUTION_COST = 3.0
 LITERAL_SIGN_COST = 2.0
 SPELLING_OUT_COST = 1.0
-SPLITTING_COST = 8.0
+SPLITTING_BY_MARK_COST = 3.0
+SPLITTING_BY_BLANK_COST = 6.0
 DOUBLING_COST = 5.0
 STRETCHING_COST = 1.5
-# A doubled letter or a single blank is only doubted if it and the next character cost more than this.
-SURPRISE = 11.0
-
-
-def symbol_table() -> np.ndarray:
-    """The symbol of every code point of the basic plane. Its last one, a gap, stands for those beyond."""
-
-    def symbol(character: str) -> int:
-        if character.isalpha():
-            base = unicodedata.normalize("NFKD", character)[0]
-            return ord(base) - ord("a") + 1 if "a" <= base <= "z" else FOREIGN
-        return SIGN if character in LOOKALIKES else GAP
-
-    return np.array([symbol(chr(point)) for point in range(0x10000)], np.uint8)
-
-
-def _spell(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The code points and symbols of the texts, with enough padding around each that no gram touches two."""
-    points = np.frombuffer(PADDING.join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-    return points, table.take(points, mode="clip")
-
-
-def _grams(symbols: np.ndarray) -> np.ndarray:
-    """For every position, the number of the gram that ends there."""
-    grams = symbols.astype(np.int32)
-    for back in range(1, ORDER):
-        grams[back:] += symbols[:-back] * np.int32(SYMBOLS**back)
-    return grams
-
-
-def count_grams(texts: list[str], table: np.ndarray) -> np.ndarray:
-    """How often each gram occurs in the texts, in lower case."""
-    _, symbols = _spell([text.lower() for text in texts], table)
-    return np.bincount(_grams(symbols)[len(PADDING) :], minlength=SYMBOLS**ORDER)
-
-
-def gram_costs(counts: np.ndarray) -> np.ndarray:
-    """For each gram, the negative log probability of its last symbol, interpolated with all shorter contexts."""
-    table, chances = counts.reshape([SYMBOLS] * ORDER), np.float64(1 / SYMBOLS)
-    for forgotten in reversed(range(ORDER)):
-        seen = table.sum(axis=tuple(range(forgotten)))
-        chances = (seen + BACKOFF_WEIGHT * chances) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_WEIGHT)
-    return -np.log(chances).astype(np.float32).ravel()
+# Stands for the cost of a rare word when deciding whether a stretch is worth decoding.
+PROHIBITIVE_COST = 1000.0
 
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what the writer may have meant by it, possibly nothing, and at what cost."""
-    padded = f"  {span}  "
-    for far_left, left, character, right, far_right in zip(*(padded[shift:] for shift in range(5))):
-        readings = [(character, LITERAL_SIGN_COST if character in LOOKALIKES else 0.0)]
-        readings += [(letter, SUBSTITUTION_COST) for letter in LOOKALIKES.get(character, "")]
-        if character in SPACERS:
-            between_single_letters = far_left in SPACERS and far_right in SPACERS
-            readings.append(("", SPELLING_OUT_COST if between_single_letters else SPLITTING_COST))
-        elif character == left:
-            readings.append(("", STRETCHING_COST if character in (far_left, right) else DOUBLING_COST))
+    """For each place, what the writer may have meant there, possibly nothing, and at what cost."""
+    places = [" ", " ", *PLACE.findall(span), " ", " "]
+    for far_left, left, written, right, far_right in zip(*(places[shift:] for shift in range(5))):
+        readings = [(written, LITERAL_SIGN_COST if written in LOOKALIKES else 0.0)]
+        readings += [(letter, SUBSTITUTION_COST) for letter in LOOKALIKES.get(written, "")]
+        if written[0] in SPACERS:
+            between_single_letters = far_left[0] in SPACERS and far_right[0] in f"{SPACERS}!"
+            splitting_cost = SPLITTING_BY_BLANK_COST if written.endswith(" ") else SPLITTING_BY_MARK_COST
+            readings.append(("", SPELLING_OUT_COST if between_single_letters else splitting_cost))
+        elif written == left:
+            readings.append(("", STRETCHING_COST if written in (far_left, right) else DOUBLING_COST))
         yield readings
 
 
+def _without_repeats(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The words between the bounds, with every run of one symbol cut to one."""
+    kept = is_run_start(symbols)
+    kept[bounds[bounds < len(kept)]] = True
+    return from_buffers(symbols[kept], prefix_sums(kept)[bounds], pa.binary())
+
+
 class Restorer:
-    """Finds the likeliest plain text behind leetspeak, spacing and repetition, given the costs of all grams."""
+    """Finds the likeliest plain text behind leetspeak, spacing and repetition."""
 
-    def __init__(self, costs: np.ndarray):
-        self.costs, self.table = costs, symbol_table()
-        self._decode_short = lru_cache(200_000)(self.decode)
+    def __init__(self, model: CharacterModel):
+        self.model, self.table = model, symbol_table()
+        likeliest_first = sorted(model.words, key=model.word_costs.get)
+        self.words = pa.array(likeliest_first, pa.binary())
+        self.skeletons = _without_repeats(*buffers(self.words))
+        self.costs = np.array([*map(model.word_costs.get, likeliest_first), PROHIBITIVE_COST], np.float32)
+        self._decode_short = lru_cache(50_000)(self.decode)
 
     def decode(self, span: str) -> str:
-        """The cheapest path through a span's lattice (Viterbi); a state is the model's context."""
-        costs, table = memoryview(self.costs), memoryview(self.table)
-        paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for readings in lattice(span):
-            reached: dict[int, tuple[float, tuple]] = {}
+        """The cheapest path through a span's lattice and the model's states (Viterbi)."""
+        paths: dict[State, tuple[float, tuple]] = {BETWEEN_WORDS: (0.0, ())}
+        for readings in [*lattice(span), [("\n", 0.0)]]:
+            reached: dict[State, tuple[float, tuple]] = {}
             for meant, channel_cost in readings:
-                for context, (cost, path) in paths.items():
-                    cost += channel_cost
-                    if meant:
-                        gram = context * SYMBOLS + table[ord(meant)]
-                        context, cost, path = gram % CONTEXTS, cost + costs[gram], (path, meant)
-                    if context not in reached or cost < reached[context][0]:
-                        reached[context] = cost, path
+                for state, (cost, path) in paths.items():
+                    steps = self.model.steps(state, self.table.item(ord(meant[0]))) if meant else [(state, 0.0)]
+                    for following, model_cost in steps:
+                        total = cost + channel_cost + model_cost
+                        if following not in reached or total < reached[following][0]:
+                            reached[following] = total, (path, meant)
             paths = reached
-        _, path = paths[min(paths, key=lambda context: paths[context][0] + costs[context * SYMBOLS + GAP])]
-        letters = []
+        (path, _), letters = paths[BETWEEN_WORDS][1], []
         while path:
             path, meant = path
             letters.append(meant)
         return "".join(reversed(letters))
 
+    def _savings(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What a frequent word could save against each word if repeats were undone, and if it joined the next."""
+
+        def costs_of(words: list[pa.Array], known: pa.Array) -> np.ndarray:
+            return self.costs[pc.index_in(pa.chunked_array(words), known).fill_null(-1).to_numpy()]
+
+        count, joined = len(bounds) - 1, np.empty(len(bounds) - 2, np.float32)
+        stretches = [from_buffers(symbols, cuts, pa.binary()) for cuts in (bounds, bounds[::2], bounds[1::2])]
+        alone, joined[::2], joined[1::2] = np.split(costs_of(stretches, self.words), [count, count + count // 2])
+        shortened = costs_of([_without_repeats(symbols, bounds)], self.skeletons)
+        apart = np.minimum(alone[:-1] + alone[1:], PROHIBITIVE_COST)
+        return alone - shortened, apart - joined
+
     def _doubtful_spans(self, points: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches that may be obfuscated. All other text has a single reading."""
-        in_word, sign = symbols != GAP, symbols == SIGN
-        letter = in_word & ~sign
-        costs = self.costs[_grams(symbols)]
-        surprising = costs + np.roll(costs, -1) > SURPRISE
-
-        joint = np.any([points == ord(spacer) for spacer in SPACERS], axis=0)
-        joint &= np.roll(in_word, 1) & np.roll(in_word, -1)
-        spelt = joint & ~np.roll(in_word, 2) & np.roll(~in_word | (points == ord("!")), -2)
-        spelt &= np.roll(spelt, 2) | np.roll(spelt, -2)
-        spacing = spelt | joint & (surprising | (points != ord(" ")))
-        doubled = letter & (points == np.roll(points, 1))
-        doubt = spacing | sign | doubled & (surprising | np.roll(doubled, 1))
-
-        starts, stops = true_runs(in_word | spacing)
-        doubtful = np.unique(np.searchsorted(stops, np.flatnonzero(doubt), "right"))
-        return starts[doubtful], stops[doubtful]
+        """The stretches that may be obfuscated. Only they are decoded; all other text is taken as it is written."""
+        is_bang = points == ord("!")
+        in_word = (symbols != GAP) | is_bang
+        starts, stops = true_runs(in_word)
+        if not len(starts):
+            return starts, stops
+
+        def per_word(flags: np.ndarray) -> np.ndarray:
+            """How many are set in each word and the gap after it."""
+            return np.add.reduceat(flags, starts, dtype=np.int32)
+
+        lengths = per_word(symbols != GAP)
+        by_shortening, by_joining = self._savings(symbols[symbols != GAP], prefix_sums(lengths))
+        is_foreign, is_latin = symbols == FOREIGN, (symbols != GAP) & (symbols < FOREIGN)
+        mixed = is_foreign & (np.roll(is_latin, 1) | np.roll(is_latin, -1))
+        doubled = is_latin & (points == np.roll(points, 1))
+        doubt = per_word((symbols == SIGN) | is_bang | mixed | doubled & np.roll(doubled, 1)) > 0
+        doubt |= (by_shortening > STRETCHING_COST) & (per_word(doubled) > 0)
+
+        spelt, gaps = (lengths[:-1] <= 1) & (lengths[1:] <= 1), starts[1:] - stops[:-1]
+        by_blank = points[starts[1:] - 1] == ord(" ")
+        joined = by_joining > np.where(by_blank, SPLITTING_BY_BLANK_COST, SPLITTING_BY_MARK_COST)
+        joined |= spelt & (np.append(spelt[1:], False) | np.append(False, spelt[:-1]))
+        spacers = per_word(np.any([points == ord(spacer) for spacer in SPACERS], axis=0))[:-1]
+        joined &= (spacers == gaps) & (gaps <= WIDEST_SPACING)
+
+        firsts, lasts = np.flatnonzero(np.append(True, ~joined)), np.flatnonzero(np.append(~joined, True))
+        doubtful = doubt[firsts] | (firsts < lasts)
+        return starts[firsts[doubtful]], stops[lasts[doubtful]]
 
     def __call__(self, texts: list[str]) -> list[str]:
         """The restored texts, in lower case."""
-        texts = [text.lower() for text in texts]
-        starts, stops = self._doubtful_spans(*_spell(texts, self.table))
-        origins = prefix_sums(np.array([len(text) + len(PADDING) for text in texts], np.int64)) + len(PADDING)
+        texts = list(map(normalised, texts))
+        starts, stops = self._doubtful_spans(*spell(texts, self.table))
+        origins = prefix_sums(np.array([len(text) + 1 for text in texts], np.int64)) + 1
         firsts = np.searchsorted(starts, origins)
         for row in np.flatnonzero(np.diff(firsts)):
             text, own, parts, done = texts[row], slice(firsts[row], firsts[row + 1]), [], 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import ahocorasick
 import numpy as np
@@ -13,6 +13,8 @@ SATURATION = 3
 RIDGE = 0.05
 # The chi-square statistic from which a term is taken for more than chance.
 MIN_EVIDENCE = 16.0
+# The share of positives among its texts from which a term decides a text on its own.
+TELLING_SHARE = 0.9
 
 
 class TermFinder:
@@ -22,7 +24,8 @@ class TermFinder:
         self.automaton = ahocorasick.Automaton()
         for number, term in enumerate(terms):
             letters = term.rstrip()
-            self.automaton.add_word(letters, [*self.automaton.get(letters, []), (number, len(letters), term != letters)])
+            alike = self.automaton.get(letters, [])
+            self.automaton.add_word(letters, [*alike, (number, len(letters), term != letters)])
         self.automaton.make_automaton()
 
     def __call__(self, text: str) -> dict[int, int]:
@@ -86,3 +89,26 @@ def select_terms(
         design = np.column_stack([design, np.bincount(rows, counts * (terms == best), len(labels))])
         weights = _newton(design, labels, np.append(weights, 0))
     return float(weights[0]), dict(zip(chosen, weights[1:].tolist()))
+
+
+def telling_terms(
+    names: Sequence[str], rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, selected: Collection[int]
+) -> dict[int, float]:
+    """The log odds of the terms whose texts are nearly all positive, and too many for chance among so many terms.
+
+    `select_terms` passes over a term that always comes with others, though a new text may have it alone. Of terms
+    that begin with one another, a `selected` one stays, else that with the strongest evidence and the lower number.
+    """
+    if len(set(labels)) < 2:
+        return {}
+    texts, positives = np.bincount(terms, minlength=len(names)), np.bincount(terms, labels[rows], len(names))
+    overall = labels.mean()
+    shares = (positives + overall) / (texts + 1)
+    evidence = positives * np.log(shares / overall) + (texts - positives) * np.log((1 - shares) / (1 - overall))
+    proven = np.flatnonzero((shares >= TELLING_SHARE) & (evidence >= 2 * np.log(len(labels))))
+    odds: dict[int, float] = {}
+    for term in sorted(proven.tolist(), key=lambda term: -evidence[term]):
+        others = (names[other] for other in (*selected, *odds) if other != term)
+        if not any(names[term].startswith(other) or other.startswith(names[term]) for other in others):
+            odds[term] = float(np.log(shares[term] / (1 - shares[term])))
+    return odds

@@ -16,37 +16,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.corpus import map_texts, per_worker
+from tickerloom.llm.kernels import characters
 from tickerloom.llm.kernels.arrays import text_slices
-from tickerloom.llm.kernels.lattice import ORDER, SYMBOLS, Restorer, count_grams, gram_costs, symbol_table
-from tickerloom.llm.kernels.terms import TermFinder, logistic, select_terms
+from tickerloom.llm.kernels.characters import ORDER, SIGN, SYMBOLS, CharacterModel
+from tickerloom.llm.kernels.lattice import Restorer
+from tickerloom.llm.kernels.terms import TermFinder, logistic, select_terms, telling_terms
 from tickerloom.llm.workspace import Workspace
 from tickerloom.runtime import spread
 
 THRESHOLD = 0.7
+FREQUENT_WORDS = 100_000
+LONGEST_FREQUENT_WORD = 32
 MAX_LABELLED = 16_000
 MAX_TERMS = 256
 CANDIDATES_PER_TERM = 16
 TERM_LENGTHS = (3, 12)
 
 
-def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """The cost of every character after every context, from the counts of all texts. The alphabet fixes its size."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = characters.symbol_table()
+    for batch in batches:
+        yield from (characters.count_words(texts.to_pylist(), table) for _, texts in text_slices(batch["text"]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counts = symbol_table(), np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                counts += count_grams(texts.to_pylist(), table)
-        yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    by_task = docs.select("text").mapInArrow(count, "gram long, count long")
-    totals = by_task.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
-    return gram_costs(np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), SYMBOLS**ORDER))
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = sum((characters.count_grams(batch["word"]) for batch in batches), np.zeros(SYMBOLS**ORDER, np.int64))
+    yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def restored_text(spark: SparkSession, character_costs: np.ndarray, text: Column | str = "text") -> Column:
+def fit_character_model(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> CharacterModel:
+    """Count the words of all texts, and the grams of all distinct words.
+
+    The model keeps the whole context of at most `frequent_words` words and spells all others by grams, whose number
+    the alphabet fixes. So its size is bounded.
+    """
+    scratch, total = Workspace(docs.sparkSession), F.sum("count").alias("count")
+    by_slice = docs.select("text").mapInArrow(_count_words, "word binary, count long")
+    words = scratch.write("words", by_slice.groupBy("word").agg(total))
+    grams = words.select("word").mapInArrow(_count_grams, "gram long, count long").groupBy("gram").agg(total).toArrow()
+    is_plain = (F.length("word") <= LONGEST_FREQUENT_WORD) & ~F.contains("word", F.lit(bytes([SIGN])))
+    frequent = words.where(is_plain & (F.col("count") > 1)).orderBy(F.desc("count"), "word").limit(frequent_words)
+    known, size = frequent.toArrow(), words.agg(total).first()[0] or 1
+    scratch.release("words")
+    # The text to be restored is among those counted, so each word's own occurrence is left out.
+    word_costs = dict(zip(known["word"].to_pylist(), np.log(size / (known["count"].to_numpy() - 1)).tolist()))
+    gram_counts = np.bincount(grams["gram"].to_numpy(), grams["count"].to_numpy(), SYMBOLS**ORDER)
+    return CharacterModel(word_costs, characters.gram_costs(gram_counts))
+
+
+def restored_text(spark: SparkSession, model: CharacterModel, text: Column | str = "text") -> Column:
     """A text in lower case with its obfuscation undone; null gives an empty text."""
-    restorer = per_worker(spark, Restorer, character_costs)
+    restorer = per_worker(spark, Restorer, model)
     return map_texts(lambda texts: pa.array(restorer()(texts.to_pylist())), "string", text)
 
 
@@ -54,14 +74,14 @@ def restored_text(spark: SparkSession, character_costs: np.ndarray, text: Column
 class ToxicityModel:
     """The character model, and the log odds of a text without terms and of each occurrence of a term."""
 
-    character_costs: np.ndarray
+    characters: CharacterModel
     intercept: float
     weights: dict[str, float]
 
     def assess(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of the text's `score`, from 0 to 1, and the `terms` that were found in it once restored."""
         terms, weights, intercept = list(self.weights), list(self.weights.values()), self.intercept
-        restorer, finder = per_worker(spark, Restorer, self.character_costs), per_worker(spark, TermFinder, terms)
+        restorer, finder = per_worker(spark, Restorer, self.characters), per_worker(spark, TermFinder, terms)
 
         def assess(texts: pa.Array) -> pa.Array:
             found = [sorted(finder()(restored).items()) for restored in restorer()(texts.to_pylist())]
@@ -110,11 +130,12 @@ def fit_toxicity(
     """Count the character model over all `docs`, and fit the classifier on at most `max_labelled` labelled ones.
 
     `labels` has `doc_id` and `toxic` (0 or 1). Labels with a null or without a document are ignored, and of several
-    for one document, toxic wins. Without any, every text scores 0.5. The model has at most `max_terms` terms.
+    for one document, toxic wins. Without any, every text scores 0.5. The model has at most `max_terms` terms that are
+    weighed together, and beside them those that are telling on their own.
     """
     spark, scratch = docs.sparkSession, Workspace(docs.sparkSession)
-    costs = fit_character_model(docs)
-    restored = _labelled_sample(docs, labels, max_labelled).withColumn("text", restored_text(spark, costs))
+    spelling = fit_character_model(docs)
+    restored = _labelled_sample(docs, labels, max_labelled).withColumn("text", restored_text(spark, spelling))
     sample = scratch.write("sample", restored)
     candidates = _candidate_terms(sample, max_terms * CANDIDATES_PER_TERM)
     finder = per_worker(spark, TermFinder, candidates)
@@ -128,8 +149,11 @@ def fit_toxicity(
     scratch.release("sample")
     rows = pc.list_parent_indices(matrix["found"]).to_numpy()
     terms, counts = (column.to_numpy() for column in pc.list_flatten(matrix["found"]).flatten())
-    intercept, weights = select_terms(rows, terms, counts, matrix["toxic"].to_numpy(), max_terms)
-    return ToxicityModel(costs, intercept, {candidates[term]: weight for term, weight in weights.items()})
+    toxic = matrix["toxic"].to_numpy()
+    intercept, weights = select_terms(rows, terms, counts, toxic, max_terms)
+    for term, log_odds in telling_terms(candidates, rows, terms, toxic, weights).items():
+        weights[term] = max(weights.get(term, 0.0), log_odds - intercept)
+    return ToxicityModel(spelling, intercept, {candidates[term]: weight for term, weight in weights.items()})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
