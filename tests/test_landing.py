@@ -42,7 +42,8 @@ def test_kafka_records_become_rows_of_the_message_log(spark, empty_dir):
 
 def test_collections_become_documents_in_the_order_of_their_ids(spark):
     stored = small_frame(spark, [("02", NOON, 2.0), ("01", NOON, 1.0)], "_id string, date timestamp, `4. close` double")
-    bars = documents.bars(connectors.as_store_documents({"stock_data.abc": stored}))
+    landed = connectors.as_store_documents({"stock_data.abc": stored})
+    bars = documents.bars(landed, documents.bar_collections(landed))
     assert tuples(bars, "ticker", "trade_date", "close_price", "doc_id") == [("ABC", NOON.date(), 2.0, 2)]
 
 

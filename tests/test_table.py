@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 
 from tests.support import tuples
 from tickerloom import folders
-from tickerloom.runtime import small_frame
+from tickerloom.runtime import concurrently, small_frame
 from tickerloom.sinks import table as table_module
+from tickerloom.sinks.journal import Journal
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Label
 
@@ -106,3 +107,10 @@ def test_a_compacted_table_needs_only_its_last_version(spark, out_dir, rows):
 def test_a_table_without_schema_or_rows_cannot_be_read(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         Store(spark, out_dir).table("nothing").read()
+
+
+def test_threads_that_share_a_journal_all_find_its_last_note(spark, out_dir):
+    for number in range(1, 6):
+        Journal(spark, out_dir).append({"number": number})
+    for _ in range(10):
+        assert concurrently(spark, [Journal(spark, out_dir).last] * 8) == [{"number": 5}] * 8

@@ -20,12 +20,13 @@ class Journal:
         return f"{self.folder}/{number}.json"
 
     def last_number(self) -> int:
-        """The number of notes, found in steps that double and then halve."""
-        step = 1
+        """The number of notes, found in steps that double and then halve. Several threads may ask at once."""
+        known, step = self._known, 1
         while step:
-            found = folders.exists(self.spark, self._path(self._known + step))
-            self._known, step = (self._known + step, step * 2) if found else (self._known, step // 2)
-        return self._known
+            found = folders.exists(self.spark, self._path(known + step))
+            known, step = (known + step, step * 2) if found else (known, step // 2)
+        self._known = known
+        return known
 
     def last(self) -> dict:
         """The last note; empty if there is none."""
