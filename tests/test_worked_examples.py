@@ -52,6 +52,19 @@ def test_the_name_of_a_bar_collection_decides_and_not_its_size(result):
     ]
 
 
+def test_the_shared_bar_collection_serves_only_tickers_without_their_own(spark, tables):
+    owners = [{"ticker": "AB"}, {"ticker": "CD"}, {"symbol": " cd"}, {"ticker": "EF"}, {}]
+    shared = [("stock_data", {"date": "2024-01-02", "close": close, **owner}) for close, owner in enumerate(owners, 1)]
+    data_dir = tables(store_documents=documents(("ab_stock", {"date": "2024-01-01", "Close": 9}), *shared))
+
+    def closes(**options):
+        return tuples(JOBS["legacy_bars_normalize"](spark, data_dir, **options), "ticker", "close_price")
+
+    assert closes() == [("AB", 9.0)]
+    assert closes(shared_fallback=True) == [("AB", 9.0), ("CD", 3.0), ("EF", 4.0)]
+    assert closes(shared_fallback=True, tickers=["cd"]) == [("CD", 3.0)]
+
+
 OLD_POSTS = documents(
     ("ab_reddit", {"created_utc": "soon", "date": "2024-01-02", "title": "good", "selftext": 5, "body": "not good"}),
     ("reddit_data", {"ticker": " ", "symbol": " cd ", "timestamp": "2024-01-01T07:00:00-05:00", "text": "bad"}),

@@ -31,9 +31,16 @@ def resolve_bar_collections(spark: SparkSession, data_dir: str, *, tickers: Sequ
     return for_tickers(documents.bar_collections(MarketData(spark, data_dir).table("store_documents")), tickers)
 
 
-def legacy_bars_normalize(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:
-    """Read bar documents with mixed field names, date forms and number types into one typed bar table."""
-    return documents.bars(_documents(spark, data_dir), resolve_bar_collections(spark, data_dir, tickers=tickers))
+def legacy_bars_normalize(
+    spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None, shared_fallback: bool = False
+) -> DataFrame:
+    """Read bar documents with mixed field names, date forms and number types into one typed bar table.
+
+    With `shared_fallback`, a ticker without a collection of its own gets the documents of `stock_data` that name it.
+    """
+    stored, collections = _documents(spark, data_dir), resolve_bar_collections(spark, data_dir, tickers=tickers)
+    bars = documents.bars(stored, collections)
+    return bars.union(for_tickers(documents.shared_bars(stored, collections), tickers)) if shared_fallback else bars
 
 
 def legacy_posts_normalize(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ FOLDERS = ("stock_data", "economic_indicators", "reddit_data", "twitter_data", "
 # The names under which a ticker's bars and forum posts have been stored over time, the preferred one first.
 BAR_COLLECTIONS = ("stock_data.{}", "stock_data_{}", "{}_stock_data", "{}_stock")
 POST_COLLECTIONS = ("reddit_data.{}", "reddit_data_{}", "{}_reddit", "{}_reddit_data")
-SHARED_POST_COLLECTION = "reddit_data"
+SHARED_BAR_COLLECTION, SHARED_POST_COLLECTION = "stock_data", "reddit_data"
 
 # The fields that may hold a value, the preferred one first.
 BAR_VALUE_FIELDS = {
@@ -129,11 +129,11 @@ def bar_collections(documents: DataFrame) -> DataFrame:
     )
 
 
-def bars(documents: DataFrame, collections: DataFrame) -> DataFrame:
-    """One bar per ticker and day from the chosen `collections`: the last document with a day and a close.
+def _ticker_inside() -> Column:
+    return normal_ticker(*(as_string(F.col("fields")[name]) for name in ("ticker", "symbol")))
 
-    The documents of other collections are not parsed.
-    """
+
+def _typed_bars(documents: DataFrame, ticker: Column) -> DataFrame:
     fields = F.col("fields")
     values = {
         column: F.coalesce(*(as_lenient_number(fields[name]) for name in names))
@@ -141,10 +141,24 @@ def bars(documents: DataFrame, collections: DataFrame) -> DataFrame:
     }
     values["volume"] = truncate(values["volume"])
     day = utc_day(first_time(fields, BAR_TIME_FIELDS)["instant"])
+    typed = _decoded(documents).select(ticker.alias("ticker"), day.alias("trade_date"), *named(values), "doc_id")
+    return keep_latest(typed.dropna(subset=[*BAR_KEY, "close_price"]), BAR_KEY, "doc_id")
+
+
+def bars(documents: DataFrame, collections: DataFrame) -> DataFrame:
+    """One bar per ticker and day from the chosen `collections`: the last document with a day and a close.
+
+    The documents of other collections are not parsed.
+    """
     owners = Lookup.computed(collections.select("collection_name", "ticker"))
     chosen = owners.attach_to(documents, "collection_name", spread_by=["doc_id"]).where(F.col("ticker").isNotNull())
-    typed = _decoded(chosen).select("ticker", day.alias("trade_date"), *named(values), "doc_id")
-    return keep_latest(typed.dropna(subset=["trade_date", "close_price"]), BAR_KEY, "doc_id")
+    return _typed_bars(chosen, F.col("ticker"))
+
+
+def shared_bars(documents: DataFrame, collections: DataFrame) -> DataFrame:
+    """Like `bars`, from the collection that all tickers share, for the tickers that have none among `collections`."""
+    shared = documents.where(F.col("collection_name") == SHARED_BAR_COLLECTION)
+    return _typed_bars(shared, _ticker_inside()).join(collections, "ticker", "left_anti")
 
 
 def forum_posts(documents: DataFrame) -> DataFrame:
@@ -152,13 +166,12 @@ def forum_posts(documents: DataFrame) -> DataFrame:
     name, fields = F.col("collection_name"), F.col("fields")
     owned = documents.withColumn("owner", match_template(name, POST_COLLECTIONS)["value"])
     is_shared = name == SHARED_POST_COLLECTION
-    named_inside = normal_ticker(as_string(fields["ticker"]), as_string(fields["symbol"]))
     return (
         _decoded(owned.where(is_shared | F.col("owner").isNotNull()))
         .select("*", F.inline(F.array(first_time(fields, POST_TIME_FIELDS))))
         .select(
             "doc_id",
-            F.when(is_shared, named_inside).otherwise(normal_ticker("owner")).alias("ticker"),
+            F.when(is_shared, _ticker_inside()).otherwise(normal_ticker("owner")).alias("ticker"),
             F.col("instant").alias("created_at"),
             F.col("field").alias("time_field"),
             as_string(fields["title"]).alias("title"),
