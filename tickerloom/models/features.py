@@ -23,6 +23,7 @@ from tickerloom.operators.splits import time_split
 from tickerloom.runtime import spread
 
 LABEL = "target"
+CLOSE = "close_price"
 LAGS = range(1, 6)
 LAG_NAMES = tuple(f"close_lag_{bars}" for bars in LAGS)
 ECONOMIC_FEATURES = tuple(code.lower() for code in ANALYSED_SERIES)
@@ -44,6 +45,8 @@ class FeatureSet:
     # The columns that a forecast cannot know, and keeps at their latest non-null value or as on the latest bar.
     held: tuple[str, ...] = ()
     holds_last_known: bool = True
+    # The value of a later bar that is predicted. Only a model of the close can feed a forecast.
+    target: str = CLOSE
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -198,11 +201,11 @@ def text_sentiment_table(merged: DataFrame) -> DataFrame:
     return merged.fillna(0, list(TEXT_SENTIMENT.held)).withColumns(_text_sentiment_columns(WindowSeries("close_price")))
 
 
-def with_label(table: DataFrame, horizon: int = 1) -> DataFrame:
-    """Add the label: the close `horizon` bars later."""
+def with_label(table: DataFrame, horizon: int = 1, target: str = CLOSE) -> DataFrame:
+    """Add the label: the column `target`, `horizon` bars later."""
     if horizon < 1:
         raise ValueError("the label must lie at least one bar ahead")
-    return table.withColumn(LABEL, WindowSeries("close_price").lead(horizon))
+    return table.withColumn(LABEL, WindowSeries(target).lead(horizon).cast("double"))
 
 
 def is_sample(features: FeatureSet) -> Column:

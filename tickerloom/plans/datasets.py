@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import finite
 from tickerloom.models import features
 from tickerloom.operators.columns import BAR_VALUES
 from tickerloom.operators.fusion import with_platform_sentiment, with_text_sentiment
 from tickerloom.operators.macro import ANALYSED_SERIES, attach_series
 from tickerloom.operators.selection import with_enough_rows
 from tickerloom.operators.splits import FOLDS, is_train
+from tickerloom.options import require_known
 from tickerloom.runtime import checkpointed
 from tickerloom.sources.market import MarketData
 
@@ -51,9 +53,13 @@ def trainable(table: DataFrame) -> DataFrame:
     return checkpointed(with_enough_rows(table, 1, is_train()))
 
 
-def all_source_bars(data: MarketData, horizon: int = 1) -> DataFrame:
+def all_source_bars(data: MarketData, horizon: int = 1, target: str = features.CLOSE) -> DataFrame:
     """All features and the label for the bars of tickers with enough samples for every fold, computed once."""
-    merged = merged_sources(data, data.bars().withColumn("traded_volume", F.col("volume")))
-    labelled = features.with_label(merged.fillna(0, list(features.SENTIMENT_FEATURES)), horizon)
-    table = features.with_momentum_features(labelled).withColumn("is_sample", features.is_sample(features.ALL_SOURCES))
+    require_known("target", [target], BAR_VALUES)
+    bars = data.bars([name for name in BAR_VALUES if name in (features.CLOSE, "volume", target)])
+    # The merge fills gaps, and a filled value must not pass for a bar's own.
+    merged = merged_sources(data, bars.withColumns({"traded_volume": F.col("volume"), "own_value": finite(target)}))
+    labelled = features.with_label(merged.fillna(0, list(features.SENTIMENT_FEATURES)), horizon, "own_value")
+    table = features.with_momentum_features(labelled.drop("own_value"))
+    table = table.withColumn("is_sample", features.is_sample(features.ALL_SOURCES))
     return checkpointed(with_enough_rows(table, FOLDS + 1, F.col("is_sample")))
