@@ -43,7 +43,7 @@ def test_every_stages_decisions_reach_the_packed_sequences(spark, corpus_dir):
     assert tuples(corpus_pipeline.run(spark, corpus_dir), "doc_id", "ids") == wanted
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), (None, f"\u00ff {prose(5, 40)}")], []], ids=["odd", "empty"])
 def test_stages_keep_the_columns_of_odd_or_no_documents(spark, corpus_dir, rows):
     docs = first = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     *filters, (_, packing) = corpus_pipeline.STAGES
@@ -51,7 +51,7 @@ def test_stages_keep_the_columns_of_odd_or_no_documents(spark, corpus_dir, rows)
         docs = materialized(stage(spark, docs, corpus_dir))
         assert docs.dtypes == first.dtypes
     assert docs.where("NOT n_chars <=> length(text) OR row != 'extra'").isEmpty()
-    # The texts without words are copies of the null text.
+    # The texts without words are copies of the null text. The null id stays, since its greatest text is no copy.
     assert {row.doc_id for row in packing(spark, docs, corpus_dir).collect()} == {i for i, _ in rows} - {1, 2}
 
 

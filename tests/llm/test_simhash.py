@@ -53,10 +53,13 @@ def clustered_keys(count):
     return sorted(set(keys))
 
 
-def test_the_sample_corpus_matches_brute_force(spark, market_dir):
-    wanted = [(i, f"{bits:016x}", first) for i, (bits, first) in brute_force(sample_rows(market_dir)).items()]
+def test_the_sample_corpus_with_edited_copies_matches_brute_force(spark, market_dir, out_dir):
+    rows = sample_rows(market_dir)
+    rows += [(-1 - doc_id, f"{text} edited") for doc_id, text in rows[::10]]
+    documents(spark, rows).write.parquet(f"{out_dir}/documents.parquet")
+    wanted = [(i, f"{bits:016x}", first) for i, (bits, first) in brute_force(rows).items()]
     assert len({row[1] for row in wanted}) > len({row[2] for row in wanted})
-    assert tuples(queries.near_duplicates(spark, market_dir)) == wanted
+    assert tuples(queries.near_duplicates(spark, out_dir)) == wanted
 
 
 def test_odd_rows_ties_and_a_hot_group_of_copies(spark):
