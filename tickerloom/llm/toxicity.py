@@ -44,6 +44,20 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
+def _most_frequent(words: DataFrame, size: int) -> pa.Table:
+    """The `size` most frequent words; ties go to the first in the alphabet.
+
+    A histogram of the counts by powers of two rules out most words first. Otherwise every partition would hand its
+    own `size` best to a single task.
+    """
+    octave, reached = F.floor(F.log2("count")), 0
+    for least, number in sorted(words.groupBy(octave).count().collect(), reverse=True):
+        if (reached := reached + number) >= size:
+            words = words.where(octave >= least)
+            break
+    return words.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def fit_character_model(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> CharacterModel:
     """Count the words of all texts, and the grams of all distinct words.
 
@@ -55,8 +69,8 @@ def fit_character_model(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -
     words = scratch.write("words", by_slice.groupBy("word").agg(total))
     grams = words.select("word").mapInArrow(_count_grams, "gram long, count long").groupBy("gram").agg(total).toArrow()
     is_plain = (F.length("word") <= LONGEST_FREQUENT_WORD) & ~F.contains("word", F.lit(bytes([SIGN])))
-    frequent = words.where(is_plain & (F.col("count") > 1)).orderBy(F.desc("count"), "word").limit(frequent_words)
-    known, size = frequent.toArrow(), words.agg(total).first()[0] or 1
+    known = _most_frequent(words.where(is_plain & (F.col("count") > 1)), frequent_words)
+    size = words.agg(total).first()[0] or 1
     scratch.release("words")
     # The text to be restored is among those counted, so each word's own occurrence is left out.
     word_costs = dict(zip(known["word"].to_pylist(), np.log(size / (known["count"].to_numpy() - 1)).tolist()))
