@@ -77,6 +77,15 @@ def test_the_sample_conversations_come_back_without_python_after_one_shuffle(spa
     assert not re.search("Python|Pandas|Arrow|SinglePartition|NestedLoop", steps) and steps.count("Exchange") == 1
 
 
+def test_a_long_conversation_comes_back_and_only_its_windows_are_shuffled_again(spark):
+    lengths = {1: 3, 2: 900, 3: 40, None: 300}
+    rows = [(key, i, ("user", "assistant")[i % 2], prose(i, 30)) for key, size in lengths.items() for i in range(size)]
+    turns = conversations(spark, rows)
+    assert_round_trip(turns)
+    steps = plan(queries.conversation_digests(turns))
+    assert steps.index("Union") < steps.index("Exchange")
+
+
 def test_hostile_and_odd_rows_come_back_and_forge_no_turn(spark):
     texts = [*HOSTILE, *ODD_TEXTS, prose(1, 30_000)]
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]

@@ -132,6 +132,40 @@ def _loss_spans(turns: Column) -> Column:
     return F.aggregate(turns, F.struct(F.lit(0).alias("offset"), none.alias("spans")), advance, lambda end: end.spans)
 
 
+def _windows(pages: DataFrame, budget: int, page_turns: int) -> DataFrame:
+    spans = pages.select("*", F.inline(_spans(page_turns)))
+    first, last, reach, shown = F.col("first"), F.col("last"), F.col("reach"), F.col("shown")
+    members = F.filter("turns", lambda turn: turn.is_system | (turn.start >= reach) & (turn.position <= last))
+    n_tokens = F.aggregate(shown, F.lit(0).cast("long"), lambda total, turn: total + turn.tokens)
+    written = F.transform(shown, lambda turn: F.concat(turn.header, turn.body, F.lit(TURN_END)))
+    return spans.withColumn("shown", members).select(
+        "conv_id",
+        first.alias("first_turn"),
+        F.size(shown).alias("n_turns"),
+        F.size(F.filter(shown, lambda turn: turn.position < first)).alias("n_repeated"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens > budget).alias("over_budget"),
+        F.array_join(written, "").alias("text"),
+        _loss_spans(shown).alias("loss_spans"),
+    )
+
+
+def window_parts(
+    conversations: DataFrame,
+    budget: int = BUDGET,
+    history_turns: int = HISTORY_TURNS,
+    history_tokens: int = HISTORY_TOKENS,
+    text_tokens: Column | None = None,
+    page_turns: int = PAGE_TURNS,
+) -> Iterator[DataFrame]:
+    """The rows of `format_windows`: those of conversations of one page, then those of any others.
+
+    The first part is partitioned by `conv_id`, so grouping it by that needs no shuffle, which their union would.
+    """
+    for turns in _numbered(conversations, estimated_tokens() if text_tokens is None else text_tokens, page_turns):
+        yield _windows(_pages(turns, budget, history_turns, history_tokens, page_turns), budget, page_turns)
+
+
 def format_windows(
     conversations: DataFrame,
     budget: int = BUDGET,
@@ -153,23 +187,7 @@ def format_windows(
     A null role or text is empty, null turn numbers come last, and the rows with a null id are one conversation. Rows
     with the same turn number, repeated ones too, are all turns, in the order of role and text. No rows give no rows.
     """
-    parts = _numbered(conversations, estimated_tokens() if text_tokens is None else text_tokens, page_turns)
-    pages = union_all(_pages(turns, budget, history_turns, history_tokens, page_turns) for turns in parts)
-    spans = pages.select("*", F.inline(_spans(page_turns)))
-    first, last, reach, shown = F.col("first"), F.col("last"), F.col("reach"), F.col("shown")
-    members = F.filter("turns", lambda turn: turn.is_system | (turn.start >= reach) & (turn.position <= last))
-    n_tokens = F.aggregate(shown, F.lit(0).cast("long"), lambda total, turn: total + turn.tokens)
-    written = F.transform(shown, lambda turn: F.concat(turn.header, turn.body, F.lit(TURN_END)))
-    return spans.withColumn("shown", members).select(
-        "conv_id",
-        first.alias("first_turn"),
-        F.size(shown).alias("n_turns"),
-        F.size(F.filter(shown, lambda turn: turn.position < first)).alias("n_repeated"),
-        n_tokens.alias("n_tokens"),
-        (n_tokens > budget).alias("over_budget"),
-        F.array_join(written, "").alias("text"),
-        _loss_spans(shown).alias("loss_spans"),
-    )
+    return union_all(window_parts(conversations, budget, history_turns, history_tokens, text_tokens, page_turns))
 
 
 def parse_turns(text: Column | str = "text") -> Column:

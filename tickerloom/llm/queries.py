@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm.chat import BUDGET, format_windows, loss_text, parse_turns
+from tickerloom.llm.chat import BUDGET, format_windows, loss_text, parse_turns, window_parts
 from tickerloom.llm.corpus import read_table
 from tickerloom.llm.decontamination import find_contamination
 from tickerloom.llm.licenses import scan_licenses
@@ -21,6 +21,7 @@ from tickerloom.llm.token_counts import count_word_pieces, read_word_pieces
 from tickerloom.llm.token_files import read_token_files, write_token_files
 from tickerloom.llm.tokenizing import tokenizer_file
 from tickerloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tickerloom.operators.joins import union_all
 from tickerloom.runtime import new_run_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
@@ -98,16 +99,11 @@ def conversation_windows(spark: SparkSession, data_dir: str, *, budget: int = BU
     return format_windows(read_table(spark, data_dir, "conversations"), budget)
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations as windows, and digest the turns and the loss text that are read back from the windows.
-
-    SHA-256 cannot be taken in parts, so this report, unlike the windows, holds each conversation in one row.
-    """
+def _read_back(windows: DataFrame) -> DataFrame:
     new_turns = F.slice(parse_turns(), F.col("n_repeated") + 1, F.col("n_turns"))
-    windows = format_windows(conversations).withColumn("turns", new_turns)
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     part = F.struct("first_turn", F.array_join(lines, "").alias("turns"), loss_text().alias("loss"))
-    whole = windows.groupBy("conv_id").agg(
+    whole = windows.withColumn("turns", new_turns).groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length("text")).alias("formatted_chars"),
@@ -124,6 +120,14 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as windows, and digest the turns and the loss text that are read back from the windows.
+
+    SHA-256 cannot be taken in parts, so this report, unlike the windows, holds each conversation in one row.
+    """
+    return union_all(map(_read_back, window_parts(conversations)))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in 13-word passages of the benchmark, and a digest of the items' ids."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
