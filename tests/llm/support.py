@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
-from importlib import resources
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickerloom.llm.equivalent_sql import statement
 from tickerloom.llm.tokenizing import tokenizer_file
 from tickerloom.runtime import small_frame
 
@@ -74,7 +74,7 @@ def stated(name: str, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for table, rows in tables.items():
             connection.register(table, rows)
-        return connection.sql((resources.files("tickerloom.llm") / "sql" / f"{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(statement(name)).to_arrow_table()
 
 
 def plan(rows: DataFrame) -> str:
