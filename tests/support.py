@@ -80,10 +80,10 @@ def as_text(value: object) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
 
-def run_sql(data_dir: str, query: str) -> pa.Table:
+def run_sql(data_dir: str, query: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = f"{data_dir}/{name}.parquet"
             connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return connection.sql(query).to_arrow_table()
