@@ -112,6 +112,22 @@ def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(
     assert "Exchange" not in plan(scored)
 
 
+def test_chance_hits_in_a_long_text_are_kept_but_a_dense_passage_is_not(spark):
+    def text(seed, size, hits):
+        words = prose(seed, size).split()
+        for place in random.Random(seed).sample(range(size), hits):
+            words[place] = "trash"
+        return " ".join(words)
+
+    rows = [(i, text(i, 200, 3 + i % 3 if i % 5 == 0 else int(i % 12 == 1))) for i in range(600)]
+    learnt = fit_toxicity(documents(spark, rows), labels(spark, [(i, int(i % 5 == 0)) for i in range(600)]))
+    clean = [text(seed, 20_000, 8) for seed in range(1000, 1005)]
+    toxic = [text(2000, 200, 4), text(2001, 20_000, 400), f"{clean[0]} {text(2002, 200, 5)} {clean[1]}"]
+    scores = frame(score_toxicity(documents(spark, enumerate(clean + toxic)), learnt), "doc_id")
+    assert scores.predicted.tolist() == [0] * len(clean) + [1] * len(toxic)
+    assert scores.score[len(clean)] < scores.score[len(clean) + 1]
+
+
 def test_a_term_that_was_only_seen_beside_another_counts_alone_too(spark):
     rows = [(i, f"{prose(i, 40)} {'idiot' * (i % 5 == 0)} {'clown' * (i % 15 == 0)}") for i in range(300)]
     learnt = fit_toxicity(documents(spark, rows), labels(spark, [(i, int(i % 5 == 0)) for i in range(300)]))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 
-# Further occurrences of a term add no evidence.
-SATURATION = 3
 RIDGE = 0.05
 # The chi-square statistic from which a term is taken for more than chance.
 MIN_EVIDENCE = 16.0
@@ -17,27 +18,82 @@ MIN_EVIDENCE = 16.0
 TELLING_SHARE = 0.9
 
 
+class Rates(NamedTuple):
+    """A term's occurrences per character of toxic text and, by chance, of clean text."""
+
+    toxic: float
+    clean: float
+
+
+def chance_rates(totals: Mapping[str, tuple[float, float, int]], size_ratio: float) -> dict[str, Rates]:
+    """The rates of the terms that clean text may contain by chance.
+
+    `totals` has each term's occurrences in toxic and in clean texts, and the length of the toxic texts that have it:
+    its rate is taken only there, as it may belong to one language of several. `size_ratio` is the length of all toxic
+    texts over that of all clean ones. A term leans like its beginning unless its own counts prove otherwise, or the
+    rare forms of a stem that clean text has too would look certain.
+    """
+    shares: dict[str, float] = {}
+    rates = {}
+    for term, (toxic, clean, extent) in sorted(totals.items()):
+        own = toxic / (toxic + clean)
+        stem = next((shares[term[:size]] for size in reversed(range(len(term))) if term[:size] in shares), own)
+        sides = (toxic, own, stem), (clean, 1 - own, 1 - stem)
+        evidence = 2 * sum(count * math.log(seen / expected) for count, seen, expected in sides if count)
+        share = shares[term] = own if evidence >= MIN_EVIDENCE else stem
+        if share < 1:
+            rates[term] = Rates(toxic / extent, toxic / extent * size_ratio * (1 - share) / share)
+    return rates
+
+
+def beyond_chance(places: Sequence[int], length: int, rates: Rates | None) -> float:
+    """How many of a term's occurrences, at these places of a text, chance does not explain; all if it has no rates.
+
+    This is the log likelihood ratio of the two rates in the passage, of any size, where it is greatest, in units of
+    one occurrence. The log of the number of passages is taken off, since a longer text has more chance clusters.
+    """
+    if rates is None:
+        return len(places)
+    if rates.toxic <= rates.clean:
+        return 0.0
+    best = ending_here = worth = math.log(rates.toxic / rates.clean)
+    for before, place in pairwise(places):
+        ending_here = worth + max(ending_here - (rates.toxic - rates.clean) * (place - before), 0.0)
+        best = max(best, ending_here)
+    return max(best - math.log1p(rates.toxic * length), 0.0) / worth
+
+
 class TermFinder:
-    """Finds terms in a text. A term is the beginning of a word, or a whole word if it ends in a blank."""
+    """Finds terms in a text. A term is the beginning of a word, or a whole word if it ends in a blank.
+
+    `rates` has the terms that clean text contains too.
+    """
 
-    def __init__(self, terms: Sequence[str]):
-        self.automaton = ahocorasick.Automaton()
+    def __init__(self, terms: Sequence[str], rates: Mapping[str, Rates]):
+        self.automaton, self.rates = ahocorasick.Automaton(), list(map(rates.get, terms))
         for number, term in enumerate(terms):
             letters = term.rstrip()
             alike = self.automaton.get(letters, [])
             self.automaton.add_word(letters, [*alike, (number, len(letters), term != letters)])
         self.automaton.make_automaton()
 
-    def __call__(self, text: str) -> dict[int, int]:
-        """How often each term that the text has occurs, up to the saturation, by the term's number."""
-        counts = Counter(
-            number
-            for last, terms in (self.automaton.iter(text) if len(self.automaton) else ())
-            for number, length, is_whole in terms
-            if (last < length or not text[last - length].isalpha())
-            and not (is_whole and text[last + 1 : last + 2].isalpha())
-        )
-        return {number: min(count, SATURATION) for number, count in counts.items()}
+    def __call__(self, text: str) -> dict[int, float]:
+        """How often each term that the text has occurs beyond chance, by the term's number."""
+        places = defaultdict(list)
+        for last, terms in self.automaton.iter(text) if len(self.automaton) else ():
+            for number, length, is_whole in terms:
+                begins_word = last < length or not text[last - length].isalpha()
+                if begins_word and not (is_whole and text[last + 1 : last + 2].isalpha()):
+                    places[number].append(last)
+        return {number: beyond_chance(found, len(text), self.rates[number]) for number, found in places.items()}
+
+
+def strength(counts: np.ndarray | float) -> np.ndarray | float:
+    """What the model weighs: 1 for one occurrence, and more, without bound, for every further one.
+
+    The log keeps a few long texts from deciding the fit.
+    """
+    return np.log2(1 + counts)
 
 
 def logistic(logits: np.ndarray) -> np.ndarray:

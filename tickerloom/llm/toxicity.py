@@ -20,7 +20,15 @@ from tickerloom.llm.kernels import characters
 from tickerloom.llm.kernels.arrays import text_slices
 from tickerloom.llm.kernels.characters import ORDER, SIGN, SYMBOLS, CharacterModel
 from tickerloom.llm.kernels.lattice import Restorer
-from tickerloom.llm.kernels.terms import TermFinder, logistic, select_terms, telling_terms
+from tickerloom.llm.kernels.terms import (
+    Rates,
+    TermFinder,
+    chance_rates,
+    logistic,
+    select_terms,
+    strength,
+    telling_terms,
+)
 from tickerloom.llm.workspace import Workspace
 from tickerloom.runtime import spread
 
@@ -86,20 +94,25 @@ def restored_text(spark: SparkSession, model: CharacterModel, text: Column | str
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, and the log odds of a text without terms and of each occurrence of a term."""
+    """The character model, and the log odds of a text without terms and of one occurrence of each term.
+
+    A term that clean text contains too has `rates`, and only its occurrences beyond chance count.
+    """
 
     characters: CharacterModel
     intercept: float
     weights: dict[str, float]
+    rates: dict[str, Rates]
 
     def assess(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of the text's `score`, from 0 to 1, and the `terms` that were found in it once restored."""
         terms, weights, intercept = list(self.weights), list(self.weights.values()), self.intercept
-        restorer, finder = per_worker(spark, Restorer, self.characters), per_worker(spark, TermFinder, terms)
+        restorer = per_worker(spark, Restorer, self.characters)
+        finder = per_worker(spark, TermFinder, terms, self.rates)
 
         def assess(texts: pa.Array) -> pa.Array:
             found = [sorted(finder()(restored).items()) for restored in restorer()(texts.to_pylist())]
-            logits = np.array([intercept + sum(weights[term] * count for term, count in counts) for counts in found])
+            logits = intercept + np.array([sum(weights[term] * strength(n) for term, n in counts) for counts in found])
             names = pa.array([[terms[term].rstrip() for term, _ in counts] for counts in found], pa.list_(pa.string()))
             return pa.StructArray.from_arrays([logistic(logits), names], ["score", "terms"])
 
@@ -138,6 +151,29 @@ def _candidate_terms(sample: DataFrame, size: int) -> list[str]:
     return [row.term for row in ranked.orderBy(F.desc("lean"), F.length("term").desc(), "term").take(size)]
 
 
+def _found_terms(spark: SparkSession, terms: list[str], rates: dict[str, Rates]) -> Column:
+    """The number of each `term` that a restored text has, with its `count` beyond chance."""
+    finder = per_worker(spark, TermFinder, terms, rates)
+
+    def find(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct({"term": pa.int32(), "count": pa.float32()}))
+        return pa.array([list(finder()(text).items()) for text in texts.to_pylist()], kind)
+
+    return map_texts(find, "array<struct<term: int, count: float>>")
+
+
+def _term_rates(sample: DataFrame, terms: list[str]) -> dict[str, Rates]:
+    """The rates, from all their occurrences in the sample, of the terms that clean text may contain by chance."""
+    size, toxic, count = F.length("text").alias("size"), F.col("toxic"), F.col("count")
+    sizes = dict(sample.select("toxic", size).groupBy("toxic").sum("size").collect())
+    if not (sizes.get(0) and sizes.get(1)):
+        return {}
+    found = sample.select("toxic", size, F.inline_outer(_found_terms(sample.sparkSession, terms, {})))
+    sums = F.sum(toxic * count), F.sum((1 - toxic) * count), F.sum(toxic * F.col("size"))
+    totals = found.groupBy("term").agg(*sums).collect()
+    return chance_rates({terms[row[0]]: row[1:] for row in totals if row[1]}, sizes[1] / sizes[0])
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
@@ -152,22 +188,18 @@ def fit_toxicity(
     restored = _labelled_sample(docs, labels, max_labelled).withColumn("text", restored_text(spark, spelling))
     sample = scratch.write("sample", restored)
     candidates = _candidate_terms(sample, max_terms * CANDIDATES_PER_TERM)
-    finder = per_worker(spark, TermFinder, candidates)
-
-    def find(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct({"term": pa.int32(), "count": pa.int8()}))
-        return pa.array([list(finder()(text).items()) for text in texts.to_pylist()], kind)
-
-    found = map_texts(find, "array<struct<term: int, count: tinyint>>")
+    rates = _term_rates(sample, candidates)
+    found = _found_terms(spark, candidates, rates)
     matrix = sample.select("doc_id", "toxic", found.alias("found")).toArrow().sort_by("doc_id")
     scratch.release("sample")
     rows = pc.list_parent_indices(matrix["found"]).to_numpy()
     terms, counts = (column.to_numpy() for column in pc.list_flatten(matrix["found"]).flatten())
     toxic = matrix["toxic"].to_numpy()
-    intercept, weights = select_terms(rows, terms, counts, toxic, max_terms)
+    intercept, weights = select_terms(rows, terms, strength(counts), toxic, max_terms)
     for term, log_odds in telling_terms(candidates, rows, terms, toxic, weights).items():
         weights[term] = max(weights.get(term, 0.0), log_odds - intercept)
-    return ToxicityModel(spelling, intercept, {candidates[term]: weight for term, weight in weights.items()})
+    learnt = {candidates[term]: weight for term, weight in weights.items()}
+    return ToxicityModel(spelling, intercept, learnt, {term: rates[term] for term in learnt if term in rates})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
