@@ -72,6 +72,30 @@ def test_nearly_every_disguise_is_undone_under_the_sample_corpus(spark, market_d
         assert np.mean([text == f"the {word}, and" for text, word in zip(restored, words)]) > 0.95
 
 
+def test_words_in_many_pieces_and_mixed_disguises_are_restored_as_by_decoding_everything(spark, market_dir):
+    draw, restore = random.Random(2), Restorer(fit_character_model(documents(spark, sample_rows(market_dir))))
+    examples = ["dis gus ting", "pa-the-tic", "st up id", "stu-p1d", "1d-10t", "stuu pid", "stu....p!d!"]
+    assert restore(examples) == ["disgusting", "pathetic", "stupid", "stupid", "idiot", "stupid", "stupid!"]
+
+    def disguised(letter):
+        signs = [sign for sign, meant in LOOKALIKES.items() if letter in meant]
+        written = draw.choice(signs) if signs and draw.random() < 0.2 else letter
+        return written * draw.choice([1] * 8 + [2, 4]) + draw.choice([""] * 8 + [" ", " ", "-", ". "])
+
+    words = ["idiot", "stupid", "loser", "moron", "worthless", "disgusting", "pathetic"] * 100
+    texts = ["".join(map(disguised, word)) for word in words]
+    decodable = [(word, text) for word, text in zip(words, texts) if word in restore.decode(text)]
+    assert len(decodable) > 0.9 * len(words)
+    assert [text for word, text in decodable if word not in restore([text])[0]] == []
+
+
+def test_an_unknown_word_that_begins_with_a_term_is_decoded(spark):
+    forms = " ".join(f"idiot{a}{b}" for a, b in product("aeu", "klmnp"))
+    spelling = fit_character_model(documents(spark, [(1, forms)]))
+    texts = ["id-io-tak", "iddiotak"]
+    assert Restorer(spelling, ["idiot"])(texts) == ["idiotak"] * len(texts)
+
+
 @pytest.mark.parametrize("span", ["1d10t", "b a k 3", "l00$err", "x|.6"])
 def test_decoding_finds_the_cheapest_of_all_paths(model, span):
     restore = Restorer(model.characters)

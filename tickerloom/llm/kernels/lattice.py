@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickerloom.llm.kernels.arrays import buffers, from_buffers, is_run_start, prefix_sums, true_runs
+from tickerloom.llm.kernels.arrays import buffers, is_run_start, prefix_sums, run_starts, true_runs
 from tickerloom.llm.kernels.characters import (
     BETWEEN_WORDS,
     FOREIGN,
     GAP,
     SIGN,
+    SYMBOLS,
     CharacterModel,
     State,
     normalised,
     spell,
     symbol_table,
 )
+from tickerloom.llm.kernels.spellings import CostTable, HashFilter, Stretches
 
 # The letters that a sign, or a Cyrillic or Greek letter, may stand for.
 LOOKALIKES = {
@@ -31,7 +33,6 @@ LOOKALIKES = {
     "\u0445": "x", "\u0443": "y", "\u03b1": "a", "\u03bf": "o",
 }
 SPACERS = " .-_*"
-WIDEST_SPACING = 3
 # A place in the lattice: a run of spacers, or any other character.
 PLACE = re.compile(f"[{re.escape(SPACERS)}]+|.")
 
@@ -45,6 +46,7 @@ DOUBLING_COST = 5.0
 STRETCHING_COST = 1.5
 # Stands for the cost of a rare word when deciding whether a stretch is worth decoding.
 PROHIBITIVE_COST = 1000.0
+WORDS_AT_ONCE = 50_000
 
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
@@ -62,22 +64,64 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
         yield readings
 
 
-def _without_repeats(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The words between the bounds, with every run of one symbol cut to one."""
-    kept = is_run_start(symbols)
-    kept[bounds[bounds < len(kept)]] = True
-    return from_buffers(symbols[kept], prefix_sums(kept)[bounds], pa.binary())
+def _folding_tables(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By symbol and by code point, one symbol for each look-alike and all the letters that it may stand for."""
+    by_symbol = np.arange(SYMBOLS, dtype=np.uint8)
+    for letters in LOOKALIKES.values():
+        alike = by_symbol[table[list(map(ord, letters))]]
+        by_symbol[np.isin(by_symbol, alike)] = alike[0]
+    by_point = by_symbol[table]
+    for sign, letters in LOOKALIKES.items():
+        by_point[ord(sign)] = by_point[ord(letters[0])]
+    return by_symbol, by_point
+
+
+class Skeletons:
+    """Consecutive pieces of folded symbols with every run of one symbol cut to one, which no disguise changes."""
+
+    def __init__(self, folded: np.ndarray, bounds: np.ndarray):
+        kept = is_run_start(folded)
+        ranks = prefix_sums(kept)
+        self.stretches, self.starts, self.stops = Stretches(folded[kept]), ranks[bounds[:-1] + 1] - 1, ranks[bounds[1:]]
+        self.each = self.stretches(self.starts, self.stops)
+
+    def joined(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """The hashes of the skeletons of runs of pieces."""
+        return self.stretches(self.starts[firsts], self.stops[lasts])
+
+    def beginnings(self) -> np.ndarray:
+        """The hashes of all beginnings of all pieces, the whole ones included."""
+        sizes = self.stops - self.starts
+        starts = np.repeat(self.starts, sizes)
+        return self.stretches(starts, starts + 1 + np.arange(len(starts)) - np.repeat(prefix_sums(sizes)[:-1], sizes))
 
 
 class Restorer:
-    """Finds the likeliest plain text behind leetspeak, spacing and repetition."""
+    """Finds the likeliest plain text behind leetspeak, spacing and repetition.
+
+    Whatever may begin with one of the `terms` is decoded even if it is no word of the model.
+    """
 
-    def __init__(self, model: CharacterModel):
+    def __init__(self, model: CharacterModel, terms: Iterable[str] = ()):
         self.model, self.table = model, symbol_table()
-        likeliest_first = sorted(model.words, key=model.word_costs.get)
-        self.words = pa.array(likeliest_first, pa.binary())
-        self.skeletons = _without_repeats(*buffers(self.words))
-        self.costs = np.array([*map(model.word_costs.get, likeliest_first), PROHIBITIVE_COST], np.float32)
+        by_symbol, self.folding = _folding_tables(self.table)
+        words = pa.array(model.words, pa.binary())
+        costs = np.array(list(map(model.word_costs.get, model.words)))
+        self.longest, self.beginnings = 0, HashFilter(words.nbytes)
+        written, folded = np.empty((2, len(words)), np.uint64)
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = slice(first, first + WORDS_AT_ONCE)
+            symbols, bounds = buffers(words[part])
+            skeletons = Skeletons(by_symbol[symbols], bounds)
+            written[part], folded[part] = Stretches(symbols)(bounds[:-1], bounds[1:]), skeletons.each
+            self.beginnings.add(skeletons.beginnings())
+            self.longest = max(self.longest, int(np.diff(bounds).max()))
+        self.written_costs = CostTable(written, costs, PROHIBITIVE_COST)
+        self.skeleton_costs = CostTable(folded, costs, PROHIBITIVE_COST)
+
+        points, symbols = spell(list(terms), self.table)
+        starts, stops = true_runs(symbols != GAP)
+        self.terms = Skeletons(self.folding[points[symbols != GAP]], prefix_sums(stops - starts))
         self._decode_short = lru_cache(50_000)(self.decode)
 
     def decode(self, span: str) -> str:
@@ -99,47 +143,86 @@ class Restorer:
             letters.append(meant)
         return "".join(reversed(letters))
 
-    def _savings(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What a frequent word could save against each word if repeats were undone, and if it joined the next."""
-
-        def costs_of(words: list[pa.Array], known: pa.Array) -> np.ndarray:
-            return self.costs[pc.index_in(pa.chunked_array(words), known).fill_null(-1).to_numpy()]
-
-        count, joined = len(bounds) - 1, np.empty(len(bounds) - 2, np.float32)
-        stretches = [from_buffers(symbols, cuts, pa.binary()) for cuts in (bounds, bounds[::2], bounds[1::2])]
-        alone, joined[::2], joined[1::2] = np.split(costs_of(stretches, self.words), [count, count + count // 2])
-        shortened = costs_of([_without_repeats(symbols, bounds)], self.skeletons)
-        apart = np.minimum(alone[:-1] + alone[1:], PROHIBITIVE_COST)
-        return alone - shortened, apart - joined
+    def _word_runs(
+        self, pieces: Skeletons, alone: np.ndarray, splitting: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first and last pieces of the runs that may cost less as one frequent word than as they are written.
+
+        A run grows for as long as its skeleton begins that of a word. Every piece gives the word at least one letter.
+        """
+        firsts, apart = np.arange(len(alone)), alone
+        for more in range(1, self.longest):
+            goes_on = np.isfinite(splitting[firsts + more - 1])
+            firsts = firsts[goes_on]
+            apart = apart[goes_on] + alone[firsts + more] - splitting[firsts + more - 1]
+            hashes = pieces.joined(firsts, firsts + more)
+            begins_word = self.beginnings[hashes]
+            firsts, apart = firsts[begins_word], apart[begins_word]
+            if not len(firsts):
+                return
+            cheaper = firsts[self.skeleton_costs[hashes[begins_word]] < np.minimum(apart, PROHIBITIVE_COST)]
+            yield cheaper, cheaper + more
+
+    def _term_runs(self, pieces: Skeletons, splitting: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first and last pieces of the runs that begin like a term, with all that a split word may go on with."""
+        opening = np.flatnonzero(pc.is_in(pieces.each, pa.array(self.terms.beginnings())))
+        ends = np.flatnonzero(np.isinf(splitting))
+        ends, starts = ends[np.searchsorted(ends, opening)], pieces.starts[opening]
+        for size in np.unique(self.terms.stops - self.terms.starts):
+            found = np.isin(pieces.stretches(starts, np.minimum(starts + size, pieces.stops[ends])), self.terms.each)
+            found &= np.searchsorted(pieces.starts, starts + size) > opening + 1
+            reach = np.searchsorted(pieces.starts, starts[found] + size + self.longest) - 1
+            yield opening[found], np.minimum(reach, ends[found])
+
+    def _begins_with_term(self, pieces: Skeletons, numbers: np.ndarray) -> np.ndarray:
+        """Whether each of these pieces begins like a whole term."""
+        starts, stops, found = pieces.starts[numbers], pieces.stops[numbers], np.zeros(len(numbers), bool)
+        for size in np.unique(self.terms.stops - self.terms.starts):
+            found |= np.isin(pieces.stretches(starts, np.minimum(starts + size, stops)), self.terms.each)
+        return found
 
     def _doubtful_spans(self, points: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretches that may be obfuscated. Only they are decoded; all other text is taken as it is written."""
         is_bang = points == ord("!")
-        in_word = (symbols != GAP) | is_bang
-        starts, stops = true_runs(in_word)
+        in_piece = (symbols != GAP) | is_bang
+        # Exclamation marks are pieces of their own, since they may be letters or end a word.
+        edges = run_starts(in_piece, is_bang)
+        starts, stops = edges[in_piece[edges]], edges[1:][in_piece[edges[:-1]]]
         if not len(starts):
             return starts, stops
 
-        def per_word(flags: np.ndarray) -> np.ndarray:
-            """How many are set in each word and the gap after it."""
-            return np.add.reduceat(flags, starts, dtype=np.int32)
+        def per_piece(flags: np.ndarray) -> np.ndarray:
+            """Whether any is set in each piece or the gap after it."""
+            return np.logical_or.reduceat(flags, starts)
+
+        lengths, bangs = stops - starts, is_bang[starts]
+        bounds = prefix_sums(lengths)
+        alone = self.written_costs[Stretches(symbols[in_piece])(bounds[:-1], bounds[1:])]
+        alone[bangs] = LITERAL_SIGN_COST * lengths[bangs]
+        pieces = Skeletons(self.folding.take(points[in_piece]), bounds)
 
-        lengths = per_word(symbols != GAP)
-        by_shortening, by_joining = self._savings(symbols[symbols != GAP], prefix_sums(lengths))
         is_foreign, is_latin = symbols == FOREIGN, (symbols != GAP) & (symbols < FOREIGN)
         mixed = is_foreign & (np.roll(is_latin, 1) | np.roll(is_latin, -1))
         doubled = is_latin & (points == np.roll(points, 1))
-        doubt = per_word((symbols == SIGN) | is_bang | mixed | doubled & np.roll(doubled, 1)) > 0
-        doubt |= (by_shortening > STRETCHING_COST) & (per_word(doubled) > 0)
-
-        spelt, gaps = (lengths[:-1] <= 1) & (lengths[1:] <= 1), starts[1:] - stops[:-1]
-        by_blank = points[starts[1:] - 1] == ord(" ")
-        joined = by_joining > np.where(by_blank, SPLITTING_BY_BLANK_COST, SPLITTING_BY_MARK_COST)
-        joined |= spelt & (np.append(spelt[1:], False) | np.append(False, spelt[:-1]))
-        spacers = per_word(np.any([points == ord(spacer) for spacer in SPACERS], axis=0))[:-1]
-        joined &= (spacers == gaps) & (gaps <= WIDEST_SPACING)
-
-        firsts, lasts = np.flatnonzero(np.append(True, ~joined)), np.flatnonzero(np.append(~joined, True))
+        doubt = per_piece((symbols == SIGN) | is_bang | mixed | doubled & np.roll(doubled, 1))
+        repeating = np.flatnonzero(per_piece(doubled))
+        doubt[repeating] |= alone[repeating] - self.skeleton_costs[pieces.each[repeating]] > STRETCHING_COST
+        doubt[repeating] |= self._begins_with_term(pieces, repeating)
+
+        # The least that the lattice charges for joining each piece to the next.
+        following, spelt = np.roll(starts, -1), (lengths == 1) | bangs
+        splitting = np.where(points[following - 1] == ord(" "), SPLITTING_BY_BLANK_COST, SPLITTING_BY_MARK_COST)
+        splitting[spelt & np.roll(spelt, -1)] = SPELLING_OUT_COST
+        splitting[following == stops] = 0.0
+        splitting[per_piece(~in_piece & np.all([points != ord(spacer) for spacer in SPACERS], axis=0))] = np.inf
+
+        spelling_out = splitting == SPELLING_OUT_COST
+        joined = (splitting == 0) | spelling_out & (np.roll(spelt, 1) | np.roll(spelt, -2))
+        reach = np.arange(len(starts)) + joined
+        for firsts, lasts in (*self._word_runs(pieces, alone, splitting), *self._term_runs(pieces, splitting)):
+            reach[firsts] = np.maximum(reach[firsts], lasts)
+        lasts = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(starts)))
+        firsts = np.append(0, lasts[:-1] + 1)
         doubtful = doubt[firsts] | (firsts < lasts)
         return starts[firsts[doubtful]], stops[lasts[doubtful]]
 

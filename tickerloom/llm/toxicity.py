@@ -107,7 +107,7 @@ class ToxicityModel:
     def assess(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of the text's `score`, from 0 to 1, and the `terms` that were found in it once restored."""
         terms, weights, intercept = list(self.weights), list(self.weights.values()), self.intercept
-        restorer = per_worker(spark, Restorer, self.characters)
+        restorer = per_worker(spark, Restorer, self.characters, terms)
         finder = per_worker(spark, TermFinder, terms, self.rates)
 
         def assess(texts: pa.Array) -> pa.Array:
