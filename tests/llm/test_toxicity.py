@@ -127,6 +127,15 @@ def test_the_frequent_words_are_bounded_and_the_others_are_still_spelt(spark):
     assert len(small.words) == 2 and Restorer(small)(["th3 c4t bid1ot"]) == ["the cat bidiot"]
 
 
+def test_the_word_list_grows_with_the_corpus(spark):
+    common = " ".join(map("".join, product("bcdfghjklmnpqrstvwx", repeat=4)))
+    large = fit_character_model(documents(spark, enumerate([common, common, common, "zealot zealot"])))
+    assert Restorer(large)(["zeallot", "zea lot", "z3-al-ot"]) == ["zealot"] * 3
+    assert len(large.words) == 19**4 + 1
+    assert list(map(large.word_costs.get, large.words.to_pylist())) == large.word_costs.costs.tolist()
+    assert all(large.word_costs.begins_word(word[:3]) for word in large.words.to_pylist())
+
+
 def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(spark, model):
     texts = [f"{prose(1, 9)} {word}, {prose(2, 9)} {word}" for pair in DISGUISES.items() for word in pair]
     texts += [f"{prose(3, 30_000)} 1d10t l0ser", "idiot loser"]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickerloom.llm.kernels.arrays import buffers, from_buffers, prefix_sums, true_runs
 
@@ -23,6 +25,7 @@ CONTEXTS = SYMBOLS ** (ORDER - 1)
 BACKOFF_WEIGHT = 5.0
 # The negative log probability that a word is none of the frequent ones.
 RARE_WORD_COST = 2.0
+BLOCK_WORDS = 32
 
 # The symbols so far of a frequent word, or the context of a rare one as a number.
 State = bytes | int
@@ -79,15 +82,41 @@ def gram_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log(chances).astype(np.float32).ravel()
 
 
+class WordCosts:
+    """Sorted words with their costs. They are searched in blocks, as an object for each would take far more memory."""
+
+    def __init__(self, words: pa.Array, costs: np.ndarray):
+        order = pc.sort_indices(words).to_numpy()
+        self.words, self.costs = words.take(order), costs[order].astype(np.float32)
+
+    @cached_property
+    def _heads(self) -> list[bytes]:
+        """The first word of every block but the first."""
+        return [self.words[first].as_py() for first in range(BLOCK_WORDS, len(self.words), BLOCK_WORDS)]
+
+    @cached_property
+    def _blocks(self) -> list[bytes]:
+        """The words of each block and the first of the next, between gaps."""
+        parts = (self.words.slice(number * BLOCK_WORDS, BLOCK_WORDS + 1) for number in range(len(self._heads) + 1))
+        return [b"\0".join([b"", *part.to_pylist(), b""]) for part in parts]
+
+    def begins_word(self, symbols: bytes) -> bool:
+        """Whether any word begins with these symbols."""
+        return b"\0" + symbols in self._blocks[bisect_right(self._heads, symbols)]
+
+    def get(self, word: bytes, default: float | None = None) -> float | None:
+        """The cost of a word, or the default if it is unknown."""
+        number = bisect_right(self._heads, word)
+        block = self._blocks[number]
+        place = block.find(b"\0" + word + b"\0")
+        return default if place < 0 else self.costs.item(number * BLOCK_WORDS + block.count(GAP, 0, place))
+
+
 class CharacterModel:
     """The costs, as negative log probabilities, of the frequent words and of all grams."""
 
-    def __init__(self, word_costs: dict[bytes, float], grams: np.ndarray):
-        self.word_costs, self.grams, self.words = word_costs, grams, sorted(word_costs)
-
-    def _begins_word(self, symbols: bytes) -> bool:
-        place = bisect_left(self.words, symbols)
-        return place < len(self.words) and self.words[place].startswith(symbols)
+    def __init__(self, word_costs: WordCosts, grams: np.ndarray):
+        self.word_costs, self.grams, self.words = word_costs, grams, word_costs.words
 
     def steps(self, state: State, symbol: int) -> Iterator[tuple[State, float]]:
         """The states that a symbol may lead to, with their costs. A frequent word is paid for where it ends."""
@@ -95,10 +124,11 @@ class CharacterModel:
             gram = state * SYMBOLS + symbol
             yield BETWEEN_WORDS if symbol == GAP else gram % CONTEXTS, self.grams.item(gram)
         elif symbol == GAP:
-            if state == BETWEEN_WORDS or state in self.word_costs:
-                yield BETWEEN_WORDS, self.word_costs.get(state, 0.0)
+            cost = 0.0 if state == BETWEEN_WORDS else self.word_costs.get(state)
+            if cost is not None:
+                yield BETWEEN_WORDS, cost
         else:
-            if self._begins_word(longer := state + bytes([symbol])):
+            if self.word_costs.begins_word(longer := state + bytes([symbol])):
                 yield longer, 0.0
             if state == BETWEEN_WORDS:
                 yield symbol, RARE_WORD_COST + self.grams.item(symbol)

@@ -105,8 +105,7 @@ class Restorer:
     def __init__(self, model: CharacterModel, terms: Iterable[str] = ()):
         self.model, self.table = model, symbol_table()
         by_symbol, self.folding = _folding_tables(self.table)
-        words = pa.array(model.words, pa.binary())
-        costs = np.array(list(map(model.word_costs.get, model.words)))
+        words, costs = model.words, model.word_costs.costs
         self.longest, self.beginnings = 0, HashFilter(words.nbytes)
         written, folded = np.empty((2, len(words)), np.uint64)
         for first in range(0, len(words), WORDS_AT_ONCE):

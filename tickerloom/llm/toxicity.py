@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.corpus import map_texts, per_worker
 from tickerloom.llm.kernels import characters
 from tickerloom.llm.kernels.arrays import text_slices
-from tickerloom.llm.kernels.characters import ORDER, SIGN, SYMBOLS, CharacterModel
+from tickerloom.llm.kernels.characters import ORDER, SIGN, SYMBOLS, CharacterModel, WordCosts
 from tickerloom.llm.kernels.lattice import Restorer
 from tickerloom.llm.kernels.terms import (
     Rates,
@@ -33,7 +33,6 @@ from tickerloom.llm.workspace import Workspace
 from tickerloom.runtime import spread
 
 THRESHOLD = 0.7
-FREQUENT_WORDS = 100_000
 LONGEST_FREQUENT_WORD = 32
 MAX_LABELLED = 16_000
 MAX_TERMS = 256
@@ -66,22 +65,23 @@ def _most_frequent(words: DataFrame, size: int) -> pa.Table:
     return words.orderBy(F.desc("count"), "word").limit(size).toArrow()
 
 
-def fit_character_model(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> CharacterModel:
+def fit_character_model(docs: DataFrame, frequent_words: int | None = None) -> CharacterModel:
     """Count the words of all texts, and the grams of all distinct words.
 
-    The model keeps the whole context of at most `frequent_words` words and spells all others by grams, whose number
-    the alphabet fixes. So its size is bounded.
+    The model keeps the whole context of every plain word that occurs more than once, so it grows with the corpus, and
+    spells all others by grams. `frequent_words` keeps only so many, at the price of missing disguises of the rest.
     """
     scratch, total = Workspace(docs.sparkSession), F.sum("count").alias("count")
     by_slice = docs.select("text").mapInArrow(_count_words, "word binary, count long")
     words = scratch.write("words", by_slice.groupBy("word").agg(total))
     grams = words.select("word").mapInArrow(_count_grams, "gram long, count long").groupBy("gram").agg(total).toArrow()
     is_plain = (F.length("word") <= LONGEST_FREQUENT_WORD) & ~F.contains("word", F.lit(bytes([SIGN])))
-    known = _most_frequent(words.where(is_plain & (F.col("count") > 1)), frequent_words)
+    repeated = words.where(is_plain & (F.col("count") > 1))
+    known = repeated.toArrow() if frequent_words is None else _most_frequent(repeated, frequent_words)
     size = words.agg(total).first()[0] or 1
     scratch.release("words")
     # The text to be restored is among those counted, so each word's own occurrence is left out.
-    word_costs = dict(zip(known["word"].to_pylist(), np.log(size / (known["count"].to_numpy() - 1)).tolist()))
+    word_costs = WordCosts(known["word"].combine_chunks(), np.log(size / (known["count"].to_numpy() - 1)))
     gram_counts = np.bincount(grams["gram"].to_numpy(), grams["count"].to_numpy(), SYMBOLS**ORDER)
     return CharacterModel(word_costs, characters.gram_costs(gram_counts))
 
