@@ -41,6 +41,27 @@ def test_an_edited_licence_matches_but_half_of_one_and_mere_mentions_do_not():
     assert MATCHER(MIT[:400]) == MATCHER("MIT sells no driving license. All rights matter. Seats are reserved.") == []
 
 
+def test_a_notice_is_found_inside_a_longer_sentence():
+    (match,) = MATCHER("This project is licensed under the MIT License - see the LICENSE file for details.")
+    assert match.license == "MIT"
+    # Made up for the test: the company and its address.
+    text = "Copyright 2020 Acme O\ufb03ce & Co (https://example.org), all rights reserved, as ever."
+    assert [text[match.start : match.stop] for match in MATCHER(text)] == ["all rights reserved"]
+    for license, wording in TEMPLATES:
+        matches = MATCHER(f"{prose(1, 50)} {' '.join(wording.split()).rstrip('.')} {prose(2, 50)}")
+        assert [(match.license, match.dice) for match in matches] == [(license, 1.0)]
+
+
+def test_the_opening_of_a_notice_names_no_licence():
+    for name in ["the terms of our own contract", "a Creative Commons Attribution 3.0 Unported License", "CC BY 2.5"]:
+        assert MATCHER(f"This work is licensed under {name}.") == []
+
+
+def test_a_verbatim_notice_takes_no_word_from_the_sentence_before():
+    text = "So it is.\nReleased under the MIT License."
+    assert [text[match.start : match.stop] for match in MATCHER(text)] == ["Released under the MIT License."]
+
+
 def test_a_header_counts_once_though_it_holds_a_notice():
     assert [match.shared_bigrams > 60 for match in MATCHER(APACHE_HEADER)] == [True]
     assert len(MATCHER("All rights reserved.\n" * 5000)) == 5000
@@ -52,8 +73,9 @@ def test_the_bounds_prune_no_passage_that_reaches_the_threshold(threshold):
     for draw in map(random.Random, range(500)):
         wording = " ".join(draw.choices("abc", k=draw.randint(2, 9)))
         lines = [" ".join(draw.choices("abcd", k=draw.randint(1, 4))) for _ in range(draw.randint(1, 9))]
-        best = max(dice(" ".join(lines[a:b]), wording) for a, b in combinations(range(len(lines) + 1), 2))
         text = "\n".join(lines)
+        words = text.split()
+        best = max(dice(" ".join(words[a:b]), wording) for a, b in combinations(range(len(words) + 1), 2))
         matches = LicenseMatcher([("any", wording)], threshold)(text)
         assert bool(matches) == (best >= threshold)
         assert all(match.dice == dice(text[match.start : match.stop], wording) for match in matches)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -28,6 +29,7 @@ MIN_DICE = 0.8
 MATCHES = "array<struct<license: string, dice: double, start: int, stop: int, shared_bigrams: int>>"
 
 WORD = re.compile(r"[^\W_]+")
+CHUNK = re.compile(r"\S+")
 ADDRESS = re.compile(r"https?://\S+")
 SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
 # Words that licences use interchangeably.
@@ -61,12 +63,13 @@ class Template(NamedTuple):
     most: int
 
 
-class Sentence(NamedTuple):
-    """A sentence or line of a document."""
+class Word(NamedTuple):
+    """A normalised word, where it is written, and the numbers of the words of its sentence or line."""
 
+    text: str
     start: int
     stop: int
-    words: list[str]
+    sentence: range
 
 
 class Match(NamedTuple):
@@ -79,21 +82,26 @@ class Match(NamedTuple):
     shared_bigrams: int
 
 
-def _passages(sentences: Sequence[Sentence], first: int, template: Template) -> Iterator[Match]:
-    """The runs of sentences from `first` on whose size is within the template's bounds, with their coefficients."""
-    used: Counter[Bigram] = Counter()
-    size, shared, last_word = -1, 0, []
-    for sentence in map(sentences.__getitem__, range(first, len(sentences))):
-        size += len(sentence.words)
-        if size > template.most:
-            return
-        for bigram in filter(template.bigrams.__contains__, pairwise(last_word + sentence.words)):
-            used[bigram] += 1
-            shared += used[bigram] <= template.bigrams[bigram]
-        last_word = sentence.words[-1:]
-        if size >= template.least:
-            dice = 2 * shared / (size + template.size)
-            yield Match(template.license, dice, sentences[first].start, sentence.stop, shared)
+def _word_spans(sentence: str) -> Iterator[tuple[str, int, int]]:
+    """The normalised words with their offsets. Those that normalising cuts anew get all between the nearest blanks."""
+    for chunk in CHUNK.finditer(sentence):
+        words = normalised_words(sentence[max(chunk.start() - 1, 0) : chunk.end() + 1])
+        written = list(WORD.finditer(sentence, *chunk.span()))
+        for word, found in zip(words, written if len(written) == len(words) else [chunk] * len(words)):
+            yield word, *found.span()
+
+
+def _placed_words(text: str) -> list[Word]:
+    """The words of a text. The first and last of a sentence take its outer punctuation with them."""
+    words: list[Word] = []
+    for sentence in SENTENCE.finditer(text):
+        spans, origin = list(_word_spans(sentence[0])), sentence.start()
+        numbers = range(len(words), len(words) + len(spans))
+        words += (Word(word, origin + start, origin + stop, numbers) for word, start, stop in spans)
+        if spans:
+            words[numbers[0]] = words[numbers[0]]._replace(start=origin)
+            words[-1] = words[-1]._replace(stop=sentence.end())
+    return words
 
 
 class LicenseMatcher:
@@ -119,25 +127,55 @@ class LicenseMatcher:
         reachable = ((self.templates[number], min(count, len(words) - 1)) for number, count in shared.items())
         return [template for template, count in reachable if count >= template.least]
 
+    def _passages(self, words: Sequence[Word], bigrams: Sequence[Bigram], template: Template) -> Iterator[Match]:
+        """The passages from one shared bigram to another that reach the threshold.
+
+        Part of a template that another licence has too, such as "this work is licensed under the", names neither.
+        It is judged together with the rest of its sentences.
+        """
+
+        def dice(first: int, last: int, shared: int) -> float:
+            return 2 * shared / (last - first + template.size)
+
+        def match(first: int, last: int, shared: int) -> Match:
+            return Match(template.license, dice(first, last, shared), words[first].start, words[last].stop, shared)
+
+        places = [place for place, bigram in enumerate(bigrams) if bigram in template.bigrams]
+        others = {number for number, other in enumerate(self.templates) if other.license != template.license}
+        widened = set()
+        for index, first in enumerate(places):
+            within = places[index : bisect_left(places, first + template.most)]
+            if len(within) < template.least:
+                continue
+            used, shared, rivals = Counter(), 0, others
+            for place in within:
+                bigram = bigrams[place]
+                used[bigram] += 1
+                shared += used[bigram] <= template.bigrams[bigram]
+                rivals = rivals and rivals & self.users[bigram].keys()
+                if dice(first, place + 1, shared) < self.min_dice:
+                    continue
+                if rivals and shared < template.size:
+                    widened.add((words[first].sentence[0], words[place + 1].sentence[-1]))
+                else:
+                    yield match(first, place + 1, shared)
+        for first, last in widened:
+            if last - first <= template.most:
+                shared = (Counter(bigrams[first:last]) & template.bigrams).total()
+                if dice(first, last, shared) >= self.min_dice:
+                    yield match(first, last, shared)
+
     def __call__(self, text: str) -> list[Match]:
         """The matches that overlap no better one, best first."""
         templates = self.candidates(normalised_words(text))
         if not templates:
             return []
-        sentences = [Sentence(*found.span(), normalised_words(found[0])) for found in SENTENCE.finditer(text)]
-        sentences = [sentence for sentence in sentences if sentence.words]
-        followers = [sentence.words[:1] for sentence in sentences[1:]] + [[]]
-        openings = [set(pairwise(sentence.words + word)) for sentence, word in zip(sentences, followers)]
-        matches = [
-            match
-            for template in templates
-            for first, bigrams in enumerate(openings)
-            if not template.bigrams.keys().isdisjoint(bigrams)
-            for match in _passages(sentences, first, template)
-            if match.dice >= self.min_dice
-        ]
-        # Weighing by size lets a whole licence win over a notice inside it.
-        matches.sort(key=lambda match: (-match.dice * match.shared_bigrams, match.start, match.license, match.stop))
+        words = _placed_words(text)
+        bigrams = list(pairwise(word.text for word in words))
+        matches = [match for template in templates for match in self._passages(words, bigrams, template)]
+        # Weighing by size lets a whole licence win over a notice inside it. Squaring keeps a verbatim notice from
+        # losing to a longer template that shares one neighbouring word by chance.
+        matches.sort(key=lambda match: (-match.shared_bigrams * match.dice**2, match.start, match.license, match.stop))
         chosen, taken = [], bytearray(len(text))
         for match in matches:
             if taken.find(1, match.start, match.stop) < 0:
@@ -149,11 +187,11 @@ class LicenseMatcher:
 def scan_licenses(
     docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """Find the runs of whole sentences or lines, anywhere in a text, that match a template; no shuffle.
+    """Find the runs of words, anywhere in a text or a sentence, that match a template; no shuffle.
 
     Returns for every row `doc_id`, the best match's `license` and `dice`, all `licenses` found (sorted), and the
     `matches` with their `start` and `stop` in code points. Of overlapping matches, the one with the greatest product
-    of coefficient and shared bigrams stays; ties go to the earlier passage, then to the first name.
+    of squared coefficient and shared bigrams stays; ties go to the earlier passage, then to the first name.
 
     A text without a match, null and empty ones included, has a null `license` and `dice` and empty lists. Rows with
     null or repeated ids are scanned like any other, and no rows give no rows.
