@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+# A table has an entry for every outcome of its splits.
+TABLE_SPLITS = 9
+
 
 class Leaf(NamedTuple):
     """A leaf as the box `low < x <= high` over some features, with the Shapley values of its term in the prediction.
@@ -34,14 +37,59 @@ def pattern_values(prediction: float, shares: np.ndarray) -> np.ndarray:
     return prediction * gain * ((factors.prod(axis=0) / factors) @ weights) / 2
 
 
-def shapley_values(rows: np.ndarray, leaves: Sequence[Leaf]) -> dict[str, np.ndarray]:
+class SplitTable(NamedTuple):
+    """The summed Shapley values of some leaves, by the outcome of their `splits`, each a feature and a threshold.
+
+    `values[i, outcome]` is that of the i-th feature when the splits whose threshold is exceeded are the bits of
+    `outcome`, the first split being the highest.
+    """
+
+    splits: list[tuple[int, float]]
+    features: list[int]
+    values: np.ndarray
+
+
+def _splits(leaf: Leaf) -> set[tuple[int, float]]:
+    bounds = zip(leaf.features.tolist() * 2, [*leaf.low.tolist(), *leaf.high.tolist()], strict=True)
+    return {(feature, bound) for feature, bound in bounds if np.isfinite(bound)}
+
+
+def _split_table(leaves: Sequence[Leaf], splits: list[tuple[int, float]]) -> SplitTable:
+    outcomes, features = np.arange(2 ** len(splits)), sorted({feature for feature, _ in splits})
+    above = {split: outcomes >> place & 1 for place, split in enumerate(reversed(splits))}
+    values = np.zeros((len(features), len(outcomes)))
+    for leaf in leaves:
+        box = zip(leaf.features.tolist(), leaf.low.tolist(), leaf.high.tolist(), strict=True)
+        met = (above.get((feature, low), 1) & ~above.get((feature, high), 0) for feature, low, high in box)
+        pattern = sum(bits << place for place, bits in enumerate(met))
+        values[np.searchsorted(features, leaf.features)] += leaf.values[:, pattern]
+    return SplitTable(splits, features, values)
+
+
+def split_tables(leaves: Iterable[Leaf]) -> Iterator[SplitTable]:
+    """Sum up consecutive leaves, which share most of their splits, so that a row is looked up once for them all."""
+    group, splits = [], set()
+    for leaf in leaves:
+        own = _splits(leaf)
+        if group and len(splits | own) > max(TABLE_SPLITS, len(splits)):
+            yield _split_table(group, sorted(splits))
+            group, splits = [], set()
+        group.append(leaf)
+        splits |= own
+    if group:
+        yield _split_table(group, sorted(splits))
+
+
+def shapley_values(rows: np.ndarray, tables: Sequence[SplitTable]) -> dict[str, np.ndarray]:
     """Each feature's contribution to each row's prediction."""
     columns = np.ascontiguousarray(rows.T)
     contributions = np.zeros_like(columns)
-    for leaf in leaves:
-        tested = columns[leaf.features]
-        met = (leaf.low[:, None] < tested) & (tested <= leaf.high[:, None])
-        pattern = sum(bits.astype(np.uint32) << place for place, bits in enumerate(met)).astype(np.intp)
-        for feature, values in zip(leaf.features, leaf.values, strict=True):
-            contributions[feature] += values.take(pattern)
+    for table in tables:
+        outcome = np.zeros(len(rows), np.min_scalar_type(table.values.shape[1] - 1))
+        for feature, threshold in table.splits:
+            outcome += outcome
+            outcome += columns[feature] > threshold
+        outcome = outcome.astype(np.intp)
+        for feature, values in zip(table.features, table.values, strict=True):
+            contributions[feature] += values.take(outcome, mode="clip")
     return {"contributions": contributions.T}
