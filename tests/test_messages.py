@@ -14,7 +14,8 @@ from tickerloom.sinks import messages as sink
 from tickerloom.sinks.messages import as_messages, outbox, publish
 from tickerloom.sinks.store import Store
 from tickerloom.sinks.table import Label
-from tickerloom.streaming.documents import Documents, stream_store_consumer
+from tickerloom.streaming import documents
+from tickerloom.streaming.documents import DOCUMENT_SCHEMA, Documents, merge_documents, stream_store_consumer
 from tickerloom.streaming.monitoring import stream_topic_report
 from tickerloom.streaming.round_trip import publish_consume_round_trip, reconcile
 
@@ -109,3 +110,21 @@ def test_a_round_trip_doubles_nothing_and_shows_what_was_not_consumed(spark, odd
     publish(own, "indicators", messages("stock_data_up.b"))
     behind = reconcile(outbox(own).table("stream_messages"), Documents(own)).where("unaccounted != 0")
     assert tuples(behind, "topic", "published", "consumed", "unaccounted") == [("stock_data_up.b", 3, 2, 1)]
+
+
+def test_only_documents_of_several_parts_are_taken_apart(spark, store, monkeypatch):
+    texts = [("one", '{"z": 1, "a": [{"y": null}], "n": null, "z": 2.50}'), (None, '{"b":1,"a":1}'), (None, '{"b":2}')]
+    rows = [("c", subject, "2024-01-02", True, text, "t", 0, offset, 1) for offset, (subject, text) in enumerate(texts)]
+    schema = f"{DOCUMENT_SCHEMA}, topic string, partition_no int, msg_offset bigint, messages bigint"
+    taken_apart, by_field = [], documents._merged_by_field
+    monkeypatch.setattr(documents, "_merged_by_field", lambda parts: taken_apart.append(parts) or by_field(parts))
+    merged = merge_documents(Documents(store).merged.read(), small_frame(spark, rows, schema))
+    assert tuples(taken_apart[0], "msg_offset") == [(1,), (2,)]
+    found = {
+        row.subject: (row.doc_json, row.messages, {name: place.offset for name, place in row.set_by.items()})
+        for row in merged.collect()
+    }
+    assert found == {
+        "one": ('{"a":[{"y":null}],"n":null,"z":2.5}', 1, {"a": 0, "n": 0, "z": 0}),
+        None: ('{"a":1,"b":2}', 2, {"a": 1, "b": 2}),
+    }

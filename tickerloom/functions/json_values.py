@@ -53,6 +53,12 @@ def with_fields(rows: DataFrame, text: str) -> DataFrame:
     return rows.select("*", F.explode_outer(F.transform(F.array(parsed), sole_object)).alias("fields"))
 
 
+def with_sorted_names(rows: DataFrame, text: str) -> DataFrame:
+    """Rewrite the well-formed JSON objects in the column `text` with their names in order, each with its last value."""
+    rows.sparkSession.conf.set(REPEATED_NAMES, "true")
+    return rows.withColumn(text, F.to_json(F.parse_json(text)))
+
+
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one well-formed JSON value of any kind; for rows from `with_fields`."""
     values = F.try_parse_json(_followed_by_marker(text))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.json_values import encode_object, with_fields
+from tickerloom.functions.json_values import encode_object, with_fields, with_sorted_names
 from tickerloom.functions.topics import carries, collection_of
 from tickerloom.operators.joins import union_all
 from tickerloom.operators.selection import is_among
@@ -52,9 +52,16 @@ def route(messages: DataFrame, tickers: Sequence[str] | None = None) -> DataFram
     )
 
 
-def merge_documents(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Merge dated messages into their stored documents: of each field, the value from the last message stays."""
-    parts = stored.unionByName(messages.withColumn("position", message_position()), allowMissingColumns=True)
+def _taken_whole(parts: DataFrame) -> DataFrame:
+    """The documents that consist of one part each, with their fields in the order of their names."""
+    names = F.json_object_keys("doc_json")
+    positions = F.transform(names, lambda name: F.struct(name, F.coalesce("position", F.col("set_by")[name])))
+    return with_sorted_names(parts, "doc_json").select(
+        *DOCUMENT_KEY, "is_merged", "doc_json", "messages", F.map_from_entries(positions).alias("set_by")
+    )
+
+
+def _merged_by_field(parts: DataFrame) -> DataFrame:
     position = F.coalesce("position", F.col("set_by")[F.col("name")])
     fields = (
         with_fields(parts, "doc_json")
@@ -75,6 +82,19 @@ def merge_documents(stored: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def merge_documents(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Merge dated messages into their stored documents: of each field, the value from the last message stays.
+
+    Only the documents that have several parts are taken apart into their fields.
+    """
+    parts = stored.unionByName(messages.withColumn("position", message_position()), allowMissingColumns=True)
+    # Keys that share a hash by chance are merely merged by field, each under its own key.
+    parts = parts.withColumn("_key", F.xxhash64(*DOCUMENT_KEY))
+    repeated = parts.groupBy("_key").count().where(F.col("count") > 1)
+    alone, several = (parts.join(repeated, "_key", how) for how in ("left_anti", "left_semi"))
+    return _taken_whole(alone).unionByName(_merged_by_field(several))
+
+
 class Documents:
     """The documents of all collections, in the tables `<name>/merged` and `<name>/appended`.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json_values import as_number, with_fields
+from tickerloom.functions.json_values import READ_OPTIONS, as_number
 from tickerloom.functions.numbers import or_zero
 from tickerloom.operators.joins import union_all
 from tickerloom.plans.feeds import quote_messages
@@ -31,7 +31,10 @@ CHECKED_FIELDS = ("close_price", "price", "sentiment_polarity", "obs_value")
 def reconcile(published: DataFrame, documents: Documents) -> DataFrame:
     """Per topic: the messages published and consumed, the documents stored from them, and those `unaccounted` for."""
     value = F.coalesce(*(as_number(F.col("fields")[name]) for name in CHECKED_FIELDS))
-    by_document = with_fields(documents.inbox.read(), "doc_json").groupBy("topic", *DOCUMENT_KEY)
+    # The inbox holds only well-formed objects, so their other fields are skipped. The generator parses each once.
+    checked = F.from_json("doc_json", ", ".join(f"{name} variant" for name in CHECKED_FIELDS), READ_OPTIONS)
+    by_document = documents.inbox.read().withColumn("fields", F.explode_outer(F.array(checked)))
+    by_document = by_document.groupBy("topic", *DOCUMENT_KEY)
     consumed = by_document.agg(F.count("*").alias("consumed"), F.sum(value).alias("value"))
     stored = consumed.join(documents.read().select(*DOCUMENT_KEY, "is_merged"), list(DOCUMENT_KEY), "left")
     sent = published.groupBy("topic").agg(F.count("*").alias("published"))
