@@ -115,6 +115,13 @@ def test_a_new_batch_is_shuffled_but_no_level(spark, monkeypatch):
     assert [text.count("Bucketed: true") for text in plans] == [0, 1, 1, 2]
 
 
+def test_the_texts_are_not_shuffled_again_to_cut_them(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cut = cut_repeats(documents(spark, [(i, prose(0, 40)) for i in range(3)]), batches=1)
+    assert plan(cut).count("Exchange") == 1 and "Bucketed: true" in plan(cut)
+    assert tuples(cut, "doc_id", "text") == [(0, prose(0, 40)), (1, ""), (2, "")]
+
+
 def test_shards_beyond_the_fan_out_are_reached_in_steps(spark, monkeypatch):
     monkeypatch.setattr(suffix_index, "FAN_OUT", 2)
     assert_exact(spark, [(i, f"{prose(i, 30)} {prose(100 + i % 7, 60)}") for i in range(40)])

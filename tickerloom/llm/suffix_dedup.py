@@ -13,11 +13,13 @@ from tickerloom.llm.corpus import id_key, one_row_per_id
 from tickerloom.llm.kernels.arrays import whole_groups
 from tickerloom.llm.kernels.suffixes import settle_ties
 from tickerloom.llm.suffix_index import MIN_LENGTH, SHARD_BYTES, SuffixIndex
-from tickerloom.llm.workspace import Workspace, materialized
-from tickerloom.operators.joins import hot_keys, with_salt
+from tickerloom.llm.workspace import Buckets, Workspace, materialized
+from tickerloom.operators.joins import hot_keys, union_all, with_salt
 from tickerloom.runtime import shuffle_partitions, spread
 
 BATCHES = 4
+# Ties are compared in so many shares, so that the shuffle files of only one are on disk at a time.
+TIE_SHARES = 2
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -37,10 +39,10 @@ def build_index(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = BA
     return index
 
 
-def _contexts(docs: DataFrame, ties: DataFrame, min_length: int) -> DataFrame:
+def _contexts(texts: DataFrame, ties: DataFrame, min_length: int) -> DataFrame:
     """Each tied suffix once, with the bytes of the windows that it anchors."""
     by_doc = ties.groupBy("doc_id").agg(F.collect_set(F.struct("head", "start", "lead", "windows")).alias("ties"))
-    joined = _texts(docs).select("doc_id", F.col("text").cast("binary").alias("bytes")).join(by_doc, "doc_id")
+    joined = texts.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(by_doc, "doc_id")
     context = F.substring("bytes", F.col("start") + 1, F.col("windows") + (min_length - 1))
     return joined.select("*", F.inline("ties")).select("head", "doc_id", "start", "lead", context.alias("context"))
 
@@ -54,16 +56,16 @@ def _maximal(spans: DataFrame) -> DataFrame:
     return numbered.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
-def _settled(docs: DataFrame, index: SuffixIndex, ties: DataFrame) -> DataFrame:
-    """Compare tied suffixes by their bytes, so that no hash decides.
+def _settled(texts: DataFrame, index: SuffixIndex, ties: DataFrame) -> DataFrame:
+    """Compare tied suffixes by their bytes in the `texts`, whose ids are keys, so that no hash decides.
 
     A tie too large for one task is spread over several, and each hands on only its earliest copy of a window. Every
     step is written and frees the one before it.
     """
-    min_length, scratch, part = index.min_length, Workspace(docs.sparkSession), ["head", "_salt"]
+    min_length, scratch, part = index.min_length, Workspace(texts.sparkSession), ["head", "_salt"]
     ties = scratch.write("ties", ties)
     index.close()
-    contexts = scratch.write("contexts", _contexts(docs, ties, min_length))
+    contexts = scratch.write("contexts", _contexts(texts, ties.repartition(index.buckets.count, "doc_id"), min_length))
     scratch.release("ties")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +73,13 @@ def _settled(docs: DataFrame, index: SuffixIndex, ties: DataFrame) -> DataFrame:
             yield from settle_ties(rows, min_length)
 
     salted = with_salt(contexts, hot_keys(contexts, ["head"]), ["doc_id", "start"])
-    grouped = spread(salted, *part).sortWithinPartitions(*part)
-    findings = scratch.write("findings", grouped.mapInArrow(settle, "doc_id long, start int, stop int, window binary"))
+
+    def findings_in(share: int) -> DataFrame:
+        grouped = spread(salted.where(F.col("head") % TIE_SHARES == share), *part).sortWithinPartitions(*part)
+        found = grouped.mapInArrow(settle, "doc_id long, start int, stop int, window binary")
+        return scratch.write(f"findings-{share}", found)
+
+    findings = union_all(map(findings_in, range(TIE_SHARES)))
     scratch.release("contexts")
     copy = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "start"))
     later = findings.where(F.col("window").isNotNull()).withColumn("copy", copy).where(F.col("copy") > 1).drop("copy")
@@ -84,7 +91,7 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
 
     `docs` are those in the index. One without a folder is closed.
     """
-    return _settled(docs, index, index.ties())
+    return _settled(_texts(docs), index, index.ties())
 
 
 def add_batch(batch: DataFrame, indexed: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -102,9 +109,13 @@ def _with_spans(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
     """Each document as a struct `row`, with its removed `spans` and the `pieces` of its text between them."""
     docs = one_row_per_id(docs)
     index = build_index(docs, min_length, batches)
+    index.release_levels()
+    # The documents meet first their ties and then their spans, and are shuffled once for both.
+    rows = docs.select(id_key("doc_id"), F.struct("*").alias("row"))
+    rows = Workspace(docs.sparkSession).write_by_key("rows", rows, Buckets(index.buckets.count, "doc_id"))
     spans = F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans")
-    by_doc = materialized(repeated_spans(docs, index).groupBy("doc_id").agg(spans))
-    joined = docs.select(id_key("doc_id"), F.struct("*").alias("row")).join(by_doc, "doc_id", "left")
+    by_doc = materialized(_settled(rows.select("doc_id", "row.text"), index, index.ties()).groupBy("doc_id").agg(spans))
+    joined = rows.join(by_doc, "doc_id", "left")
     data = F.coalesce("row.text", F.lit("")).cast("binary")
     cut = joined.select("row", F.coalesce("spans", F.array()).alias("spans"), data.alias("bytes"))
     starts, stops = F.array_prepend("spans.stop", 0), F.array_append("spans.start", F.length("bytes"))

@@ -193,6 +193,11 @@ class SuffixIndex:
         heads = logged(self._steps[-1:]).select("head").distinct()
         return balanced_join(logged(self._steps), heads, ["head"], ["doc_id", "start"], "semi")
 
+    def release_levels(self) -> None:
+        """Free the arrays of an index without a folder. Its `ties` stay, but no batch can be added afterwards."""
+        for level in self.levels:
+            self.tables.release(f"level-{level}/kind={SUFFIXES}")
+
     def close(self) -> None:
         """Free the space of an index without a folder, which cannot be used afterwards."""
         for step in self._steps:

@@ -80,6 +80,12 @@ class Workspace:
             self.spark.sql(f"CREATE TABLE {table} ({schema}) {layout} LOCATION {{path}}", path=self._address(name))
             return self.spark.table(table)
 
+    def write_by_key(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """Shuffle `rows` once into a new table of buckets, and read it. Joins on its column leave it where it lies."""
+        with self._writer(rows.repartition(*buckets)) as writer, self._catalog_name() as table:
+            writer.bucketBy(*buckets).saveAsTable(table, path=self._address(name))
+            return self.spark.table(table)
+
     def _address(self, name: str) -> str:
         file_system, location = folders.locate(self.spark, self.path(name))
         return file_system.makeQualified(location).toString()
