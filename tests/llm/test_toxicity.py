@@ -4,6 +4,7 @@ The insults and their disguises are made up for the tests.
 """
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -57,6 +58,22 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert restore(plain) == plain == [restore([text])[0] for text in plain]
 
 
+def test_restoring_a_large_batch_takes_little_more_memory_than_a_small_one(model):
+    restore, plain = Restorer(model.characters), prose(1, 300)
+
+    def peak(size):
+        texts = [f"{plain} 1d10t {plain}"] * (size // (2 * len(plain)))
+        tracemalloc.start()
+        try:
+            assert restore(texts) == [f"{plain} idiot {plain}"] * len(texts)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(4 << 20) < 2 * peak(1 << 19)
+    assert restore([]) == []
+
+
 def test_nearly_every_disguise_is_undone_under_the_sample_corpus(spark, market_dir):
     draw, restore = random.Random(1), Restorer(fit_character_model(documents(spark, sample_rows(market_dir))))
     signs = {letter: [sign for sign, meant in LOOKALIKES.items() if letter in meant] for letter in "aeiost"}

@@ -47,6 +47,8 @@ STRETCHING_COST = 1.5
 # Stands for the cost of a rare word when deciding whether a stretch is worth decoding.
 PROHIBITIVE_COST = 1000.0
 WORDS_AT_ONCE = 50_000
+# Finding the doubtful spans takes dozens of bytes for each character, which a worker does not give back.
+CHARACTERS_AT_ONCE = 1 << 19
 
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
@@ -227,6 +229,11 @@ class Restorer:
 
     def __call__(self, texts: list[str]) -> list[str]:
         """The restored texts, in lower case."""
+        origins = prefix_sums(np.array(list(map(len, texts)), np.int64))[:-1]
+        cuts = run_starts(origins // CHARACTERS_AT_ONCE).tolist()
+        return [text for rows in map(slice, cuts, [*cuts[1:], len(texts)]) for text in self._restored(texts[rows])]
+
+    def _restored(self, texts: list[str]) -> list[str]:
         texts = list(map(normalised, texts))
         starts, stops = self._doubtful_spans(*spell(texts, self.table))
         origins = prefix_sums(np.array([len(text) + 1 for text in texts], np.int64)) + 1
